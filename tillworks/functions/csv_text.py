@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.binding import let, map_of_last
 
-# The look-behind tries each run of white space once, which keeps matching linear.
+# White space that starts or ends a value. Each run is tried once, which keeps matching linear.
 _SPACE = r"\p{IsWhite_Space}"
-_SPACE_RUN = rf"(?<!{_SPACE}){_SPACE}++"
-_OUTER_SPACE = rf"\A{_SPACE_RUN}|{_SPACE_RUN}\z"
-_PADDED_COMMA = rf"(?:{_SPACE_RUN})?,{_SPACE}*+"
+_PADDING = rf"{_SPACE}(?:(?<![^,].){_SPACE}*+|(?<!{_SPACE}.){_SPACE}*+(?![^,]))"
 _CELL_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
@@ -27,13 +25,18 @@ def header_names(header: Column | str) -> Column:
     return F.split(header, ",")
 
 
+def header_position(name: str, header: Column | str) -> Column:
+    """Where a header line first has that name, counted from 1; 0 if it does not."""
+    return F.find_in_set(F.lit(name), header)
+
+
 def plain_fields(header: Column | str, line: Column | str) -> Column:
     """Map header names to the trimmed values of a line that knows no quoting.
 
     Names for which the line is too short are left out, values beyond the header are ignored, and
     of a repeated name the last value counts. A null line reads as empty.
     """
-    values = F.split(F.regexp_replace(F.coalesce(line, F.lit("")), _OUTER_SPACE, ""), _PADDED_COMMA)
+    values = F.split(F.regexp_replace(F.coalesce(line, F.lit("")), f"(?s){_PADDING}", ""), ",")
     return let(values, lambda given: _pair_up(F.slice(header_names(header), 1, F.size(given)), given))
 
 
@@ -43,11 +46,12 @@ def _pair_up(names: Column, values: Column) -> Column:
 
 def quoted_cells(line: Column | str) -> Column:
     """Split a line at the commas outside double quotes. Cells keep their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    return F.when(F.contains(line, F.lit('"')), minding_quotes).otherwise(F.split(line, ","))
 
 
-def cell_named(name: str, names: Column | str, cells: Column | str) -> Column:
-    """The unquoted value under a header name; null if it is empty or the line has none."""
-    cell = F.get(cells, (F.array_position(names, name) - 1).cast("int"))
+def unquote(cell: Column) -> Column:
+    """The value that a cell of `quoted_cells` stands for; null if it is empty."""
+    is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(cell.like('"%"'), inner).otherwise(cell), F.lit(""))
+    return F.when(cell.isin("", '""'), None).when(is_quoted, inner).otherwise(cell)

@@ -14,6 +14,7 @@ from tillworks.schemas import MONEY
 BLANKS = " \t\r\n"
 SECONDS_PER_DAY = 86_400
 
+_ANY_BLANKS = r"[ \t\r\n]*+"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _INTEGER = r"[+-]?[0-9]++"
@@ -22,7 +23,13 @@ _NAN = r"[+-]?(?i:nan)"
 
 
 def _is(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A(?:{form})\z")
+    """Whether the text has that form, apart from outer blanks, which Spark's casts skip as well."""
+    return text.rlike(rf"\A{_ANY_BLANKS}(?:{form}){_ANY_BLANKS}\z")
+
+
+def is_blank(text: Column) -> Column:
+    """Whether the text is null or holds nothing but spaces, tabs and line breaks."""
+    return text.isNull() | _is(text, "")
 
 
 def strip_blanks(text: Column | str) -> Column:
@@ -30,35 +37,29 @@ def strip_blanks(text: Column | str) -> Column:
     return F.btrim(text, F.lit(BLANKS))
 
 
-def parse_date(text: Column | str) -> Column:
+def parse_date(text: Column) -> Column:
     """The day that starts the text as year-month-day. A space or T and anything may follow."""
-    return F.regexp_substr(strip_blanks(text), F.lit(rf"\A{_DAY}(?=[ T]|\z)")).try_cast("date")
+    return F.when(_is(text, f"{_DAY}(?s:[ T].*+)?"), text.try_cast("date"))
 
 
-def parse_bare_date(text: Column | str) -> Column:
+def parse_bare_date(text: Column) -> Column:
     """The day that the text states as year-month-day, with nothing after it."""
-    text = strip_blanks(text)
     return F.when(_is(text, _DAY), text.try_cast("date"))
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(text: Column) -> Column:
     """A UTC instant from a day alone, or from a day and a clock time down to microseconds."""
-    text = strip_blanks(text)
-    in_utc = F.when(_is(text, f"{_DAY}[ T]{_CLOCK}"), F.concat(text, F.lit("Z"))).when(
-        _is(text, _DAY), F.concat(text, F.lit(" 00:00:00Z"))
-    )
-    return in_utc.try_cast("timestamp")
+    missing_end = F.when(_is(text, f"{_DAY}[ T]{_CLOCK}"), "Z").when(_is(text, _DAY), " 00:00:00Z")
+    return F.concat(strip_blanks(text), missing_end).try_cast("timestamp")
 
 
-def parse_integer(text: Column | str) -> Column:
+def parse_integer(text: Column) -> Column:
     """A 32-bit integer written as an optional sign and digits, so "3.0" is not one."""
-    text = strip_blanks(text)
     return F.when(_is(text, _INTEGER), text.try_cast("int"))
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: Column) -> Column:
     """A double in plain or exponent notation, or nan, inf or infinity in any case."""
-    text = strip_blanks(text)
     return F.when(_is(text, _NUMBER), text.try_cast("double")).when(_is(text, _NAN), float("nan"))
 
 

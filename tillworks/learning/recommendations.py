@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import count_or_zero
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
-from tillworks.operators.ordered import with_preceding
+from tillworks.operators.ordered import sum_before, with_running
 from tillworks.operators.ranges import expand_range
 from tillworks.operators.ranking import top_per_group
 from tillworks.reports.customers import dated_customer_orders
@@ -47,12 +48,8 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     by_taste = lookup(purchases, customers.dropna(), "customer_id", "inner").groupBy("taste", "product_id").count()
     by_taste = lookup(by_taste, popularity, "product_id").withColumn("votes", F.col("count") + prior)
     by_all = popularity.withColumn("votes", prior)
-    rankings = with_preceding(
-        by_taste.unionByName(by_all, allowMissingColumns=True).select(F.array("taste").alias("ranking"), "product_id", "votes"),
-        ["ranking"],
-        [-F.col("votes"), "product_id"],
-        sums={"place": F.lit(1)},
-    )
+    votes = union_all([by_taste, by_all]).select(F.array("taste").alias("ranking"), "product_id", "votes")
+    rankings = with_running(votes, ["ranking"], [-F.col("votes"), "product_id"], place=sum_before(F.lit(1)))
 
     # A product that nobody of the customer's taste bought can only come from the overall ranking.
     both_rankings = F.explode(F.array_distinct(F.array(F.array("taste"), F.array(F.lit(None)))))

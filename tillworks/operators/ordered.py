@@ -2,20 +2,24 @@
 
 A window over `partitionBy(key)` sorts all rows of a key in a single task. Here a sample finds the
 keys that are too large for that and cuts each into consecutive slices. The window runs per slice,
-and a small table carries the aggregates of earlier slices into later ones. Results are exact
-wherever the cuts fall.
+and a small table carries the aggregates of the other slices into it. Results are exact wherever
+the cuts fall.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import join_null_safe
 from tillworks.session import materialize, shuffle_partitions
 
+# Up to this many rows in all, slicing would cost more than it saves.
+UNSLICED_ROWS = 20_000
+
 _CUTS_PER_PARTITION = 16
 _MAX_CUTS = 100_000
 # A key that draws this many cuts holds about a quarter of one shuffle partition.
@@ -23,94 +27,124 @@ _CUTS_OF_A_HOT_KEY = 4
 
 
 @dataclass(frozen=True)
-class _Running:
+class Running:
+    """An aggregate over a key's rows that can be put together from slices.
+
+    Attributes:
+        value: what each row contributes.
+        of_slice: what a whole slice contributes.
+        over: aggregates contributions, of rows or of slices, in a window.
+        combine: joins the result within a row's slice with the result over the slices.
+    """
+
     value: Column
-    aggregate: Callable[[Column | str], Column]
+    of_slice: Column
+    over: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def _add(first: Column, second: Column) -> Column:
-    return F.coalesce(first + second, first, second, F.lit(0))
+def sum_before(value: Column) -> Running:
+    """The sum over the earlier rows, 0 for the first row."""
+    return Running(
+        value,
+        of_slice=F.sum(value),
+        over=lambda part, window: F.sum(part).over(_earlier(window)),
+        combine=lambda own, carried: F.coalesce(own + carried, own, carried, F.lit(0)),
+    )
+
+
+def max_before(value: Column) -> Running:
+    """The greatest value among the earlier rows."""
+    return Running(
+        value,
+        of_slice=F.max(value),
+        over=lambda part, window: F.max(part).over(_earlier(window)),
+        combine=F.greatest,
+    )
 
 
-def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-    lasts: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add aggregates over the rows of the same key that come strictly before each row.
+def last_before(value: Column) -> Running:
+    """The last value among the earlier rows that is not null."""
+    return Running(
+        value,
+        of_slice=F.max_by(value, F.when(value.isNotNull(), F.col("_position"))),
+        over=lambda part, window: F.last(part, ignorenulls=True).over(_earlier(window)),
+        combine=F.coalesce,
+    )
+
+
+def sum_of_all(value: Column) -> Running:
+    """The sum over all rows of the key, null if they have no value."""
+    return Running(
+        value,
+        of_slice=F.sum(value),
+        over=lambda part, window: F.sum(part).over(_whole(window)),
+        combine=lambda own, carried: F.coalesce(carried, own),
+    )
+
+
+def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **running: Running) -> DataFrame:
+    """Add a column for each of the `running` aggregates.
 
     Args:
         keys: columns that form a group; none means one group of all rows.
         order: ascending sort expressions, which must tell a group's rows apart.
-        sums: new column -> expression summed over the earlier rows, 0 for the first row.
-        maxima: new column -> expression whose greatest value among the earlier rows is taken.
-        lasts: new column -> expression whose last non-null value among the earlier rows is taken.
     """
-    sums, maxima, lasts = sums or {}, maxima or {}, lasts or {}
-    running = {name: _Running(value, F.sum, _add) for name, value in sums.items()}
-    running |= {name: _Running(value, F.max, F.greatest) for name, value in maxima.items()}
-    for name, value in lasts.items():
-        placed = F.when(value.isNotNull(), F.struct("_position", value.alias("value")))
-        running[name] = _Running(placed, F.max, F.coalesce)
-
-    group = F.struct(*keys) if keys else F.lit(0)
-    placed_rows = materialize(rows.withColumns({"_group": group, "_position": F.struct(*order)}))
-    sliced = _slice_hot_groups(placed_rows, running)
-
-    earlier = _before(Window.partitionBy("_group", "_slice").orderBy("_position"))
-    results = {
-        name: each.combine(each.aggregate(each.value).over(earlier), F.col(f"_carried_{name}"))
+    group = list(keys) or ["_all"]
+    stored = materialize(rows if keys else rows.withColumn("_all", F.lit(True)))
+    sliced = _slice_hot_groups(stored.withColumn("_position", F.struct(*order)), group, running)
+
+    in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
+    results = [
+        each.combine(each.over(each.value, in_slice), F.col(f"_carried_{name}")).alias(name)
         for name, each in running.items()
-    }
-    return sliced.select(
-        *rows.columns,
-        *[results[name].alias(name) for name in (*sums, *maxima)],
-        *[results[name]["value"].alias(name) for name in lasts],
-    )
+    ]
+    return sliced.select(*rows.columns, *results)
 
 
-def _before(window: WindowSpec) -> WindowSpec:
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_hot_groups(rows: DataFrame, running: Mapping[str, _Running]) -> DataFrame:
-    """Add `_slice` and, per aggregate, what the group's earlier slices hold."""
-    cuts = materialize(_cuts(rows))
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    if most_cuts is None:
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _slice_hot_groups(rows: DataFrame, group: list[str], running: dict[str, Running]) -> DataFrame:
+    """Add `_slice` and, per aggregate, what the group's slices carry into this one."""
+    cuts, most_cuts = _cuts(rows, group)
+    if not most_cuts:
         return rows.withColumns({"_slice": F.lit(0), **{f"_carried_{name}": F.lit(None) for name in running}})
 
     # Both broadcasts hold at most a few times _MAX_CUTS entries, whatever the size of the data.
-    sliced = _count_cuts_before(rows.join(F.broadcast(cuts), "_group", "left"), most_cuts)
-    per_slice = (
+    sliced = _count_cuts_before(join_null_safe(rows, F.broadcast(cuts), group, "left"), most_cuts)
+    slices = (
         sliced.where(F.col("_cuts").isNotNull())
-        .groupBy("_group", "_slice")
-        .agg(*[each.aggregate(each.value).alias(f"_own_{name}") for name, each in running.items()])
+        .groupBy(*group, "_slice")
+        .agg(*[each.of_slice.alias(name) for name, each in running.items()])
     )
-    earlier = _before(Window.partitionBy("_group").orderBy("_slice"))
-    carried = per_slice.select(
-        "_group",
-        "_slice",
-        *[each.aggregate(f"_own_{name}").over(earlier).alias(f"_carried_{name}") for name, each in running.items()],
+    in_group = Window.partitionBy(*group).orderBy("_slice")
+    carried = slices.select(
+        *group, "_slice", *[each.over(F.col(name), in_group).alias(f"_carried_{name}") for name, each in running.items()]
     )
-    return sliced.drop("_cuts").join(F.broadcast(carried), ["_group", "_slice"], "left")
-
-
-def _cuts(rows: DataFrame) -> DataFrame:
-    """For each hot group, the sorted positions of its rows in an even sample of all rows."""
-    wanted = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CUTS)
-    one_in = max(rows.count() // wanted, 1)
-    sample = rows.select("_group", "_position").where(F.pmod(F.xxhash64("_group", "_position"), one_in) == 0)
-    return (
-        sample.limit(2 * _MAX_CUTS)
-        .groupBy("_group")
+    return join_null_safe(sliced, F.broadcast(carried), [*group, "_slice"], "left")
+
+
+def _cuts(rows: DataFrame, group: list[str]) -> tuple[DataFrame | None, int]:
+    """Per hot group the sorted positions of its rows in an even sample, and the most that one has."""
+    row_count = rows.count()
+    if row_count <= UNSLICED_ROWS:
+        return None, 0
+    wanted = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CUTS, row_count)
+    sample = rows.where(F.pmod(F.xxhash64(*group, "_position"), row_count // wanted) == 0)
+    cuts = materialize(
+        sample.select(*group, "_position")
+        .limit(2 * _MAX_CUTS)
+        .groupBy(*group)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         .where(F.size("_cuts") >= _CUTS_OF_A_HOT_KEY)
     )
+    return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
 
 def _count_cuts_before(rows: DataFrame, most_cuts: int) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
-from tillworks.schemas import Entity
+from tillworks.schemas import Entity, Field
 
 # Each common column with its type, and the entity columns that can fill it.
 _ROLES = {
@@ -21,13 +21,13 @@ _ROLES = {
 }
 
 
-def common_columns(entity: Entity, values: Mapping[str, Column]) -> Column:
-    """A struct of `record_id` and the common columns, from the entity's values by column name."""
-    members = [values[entity.id.column].alias("record_id")]
+def common_columns(entity: Entity, value_of: Callable[[Field], Column]) -> dict[str, Column]:
+    """`record_id` and the common columns, null where the entity has no field to fill one."""
+    columns = {"record_id": value_of(entity.id)}
     for role, (kind, candidates) in _ROLES.items():
-        filling = [values[name] for name in candidates if name in values]
-        members.append((filling[0] if filling else F.lit(None).cast(kind)).alias(role))
-    return F.struct(*members)
+        filling = next((field for field in entity.fields if field.column in candidates), None)
+        columns[role] = value_of(filling) if filling else F.lit(None).cast(kind)
+    return columns
 
 
 def record_overview(records: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -36,7 +36,7 @@ def record_overview(records: Mapping[Entity, DataFrame]) -> DataFrame:
         rows.select(
             *[name for name in rows.columns if name not in entity.columns],
             F.lit(entity.name).alias("record_type"),
-            common_columns(entity, {name: F.col(name) for name in entity.columns}).alias("common"),
+            *[value.alias(name) for name, value in common_columns(entity, lambda field: F.col(field.column)).items()],
         )
         for entity, rows in records.items()
-    ).select("*", "common.*").drop("common")
+    )

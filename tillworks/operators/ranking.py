@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 def latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ("seq_no",)) -> DataFrame:
     """Per key the row that is greatest in the `by` columns, where null loses to any value.
 
-    Rows that tie in `by` must be copies. This is an aggregation rather than a window, so every
-    task first reduces a hot key to one row, and columns that nobody reads are never scanned.
+    Rows that tie in `by` must be copies. Every task first reduces a hot key to one row, and the
+    result is partitioned and sorted by the keys, ready for a join on them.
     """
-    recency = F.struct(*by) if len(by) > 1 else F.col(by[0])
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*[F.max_by(name, recency).alias(name) for name in others])
+    return top_per_group(rows, keys, [F.desc(name) for name in by], count=1).drop("rank_no")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -35,17 +35,13 @@ def publish_feeds(spark: SparkSession, data_dir: str, max_records_per_file: int
     archive = Archive(spark, f"{root}/archive", max_records_per_file)
     publishing.publish_lines(Shop(spark, data_dir).csv_lines(), at.log, archive, at.quarantine)
 
-    common = {
-        feed.name: common_columns(feed, {field.column: sent_value(field) for field in feed.fields})
-        for feed in schemas.FEEDS
-    }
-    published = parse_log(at.log.read(), schemas.FEEDS).withColumn("common", choose("record_type", common))
-    return published.select(
-        F.col("seq_no").alias("line_id"),
-        "record_type",
-        *[f"common.{name}" for name in ("record_id", "order_id", "amount", "units", "time_text")],
-        "partition_key",
-    )
+    common = {feed.name: common_columns(feed, sent_value) for feed in schemas.FEEDS}
+    listed = [
+        choose("record_type", {feed: columns[name] for feed, columns in common.items()}).alias(name)
+        for name in ("record_id", "order_id", "amount", "units", "time_text")
+    ]
+    published = parse_log(at.log.read(), schemas.FEEDS)
+    return published.select(F.col("seq_no").alias("line_id"), "record_type", *listed, "partition_key")
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

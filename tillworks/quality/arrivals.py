@@ -56,27 +56,27 @@ def field_drift(log: DataFrame) -> DataFrame:
 
 def repeats(landed: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per table, the rows landed twice, the records sent again unchanged, and the ids that changed."""
-    contents = union_all(
-        rows.groupBy(*entity.columns)
-        .agg(F.count("*").alias("rows"), F.countDistinct("seq_no").alias("records"))
-        .select(F.lit(entity.table).alias("table_name"), F.col(entity.id.column).alias("id"), "rows", "records")
-        for entity, rows in landed.items()
+    counts = union_all(_count_repeats(rows, entity) for entity, rows in landed.items())
+    return counts.groupBy("table_name").agg(
+        count_sum("rows").alias("total_rows"),
+        (count_sum("rows") - count_sum("records")).alias("replayed_rows"),
+        (count_sum("records") - count_sum("contents")).alias("resent_records"),
+        count_sum("ids").alias("distinct_ids"),
+        count_sum("changed_ids").alias("changed_ids"),
     )
-    ids = contents.groupBy("table_name", "id").agg(
-        F.sum("rows").alias("rows"), F.sum("records").alias("records"), F.count("*").alias("contents")
-    )
-    every_table = constant_rows(ids.sparkSession, ["table_name"], [[entity.table] for entity in landed])
-    return (
-        union_all([ids, every_table])
-        .groupBy("table_name")
-        .agg(
-            count_sum("rows").alias("total_rows"),
-            count_sum(F.col("rows") - F.col("records")).alias("replayed_rows"),
-            count_sum(F.col("records") - F.col("contents")).alias("resent_records"),
-            F.count("id").alias("distinct_ids"),
-            F.count(F.when(F.col("contents") > 1, F.col("id"))).alias("changed_ids"),
-        )
+
+
+def _count_repeats(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Positions and contents are counted apart, so that the wide contents are shuffled only once."""
+    own_id, count = F.col(entity.id.column), F.col("count")
+    positions = rows.groupBy("seq_no").count().agg(F.sum(count).alias("rows"), F.count("*").alias("records"))
+    contents_per_id = rows.select(*entity.columns).distinct().groupBy(own_id).count()
+    contents = contents_per_id.agg(
+        F.sum(count).alias("contents"),
+        F.count(own_id).alias("ids"),
+        F.count(F.when(count > 1, own_id)).alias("changed_ids"),
     )
+    return union_all([positions, contents]).withColumn("table_name", F.lit(entity.table))
 
 
 def lag_profile(orders: DataFrame, parts: Mapping[Entity, DataFrame]) -> DataFrame:

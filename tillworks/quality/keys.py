@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillworks import schemas
 from tillworks.functions.measures import choose, count_sum
 from tillworks.operators.frames import constant_rows, union_all
+from tillworks.operators.joins import lookup
 from tillworks.schemas import Entity, TableSchema
 
 # All rows of some entities. Rows that are equal in `seq_no` are copies and count once.
@@ -61,43 +62,45 @@ LOADED_TEXTS = (
 
 
 def dangling_keys(tables: Rows) -> DataFrame:
-    """Per foreign key, the rows checked, those that point nowhere, and the distinct missing ids.
-
-    Rows are counted per id before the join, so a much used id is looked up once.
-    """
+    """Per foreign key, the rows checked, those that point nowhere, and the distinct missing ids."""
     check = ["table_name", "column_name"]
-    pointers = union_all(
-        tables[child].select(
-            F.lit(child.table).alias("table_name"),
-            F.lit(parent.id.column).alias("column_name"),
-            F.col(parent.id.column).alias("id"),
-            "seq_no",
-        )
-        for child, parent in FOREIGN_KEYS
-    )
-    known = union_all(
-        tables[parent].select(F.lit(parent.id.column).alias("column_name"), F.col(parent.id.column).alias("id"))
-        for parent in dict.fromkeys(key.parent for key in FOREIGN_KEYS)
-    )
-    looked_up = (
-        pointers.groupBy(*check, "id")
+    unmatched = (
+        union_all(_unmatched(tables, parent) for parent in dict.fromkeys(key.parent for key in FOREIGN_KEYS))
+        .groupBy(*check, "id")
         .agg(F.countDistinct("seq_no").alias("rows"))
-        .join(known.distinct().withColumn("is_known", F.lit(True)), ["column_name", "id"], "left")
     )
-    every_check = constant_rows(known.sparkSession, check, [(child.table, parent.id.column) for child, parent in FOREIGN_KEYS])
-    is_orphan = F.col("id").isNotNull() & F.col("is_known").isNull()
+    checked = [_checked(tables, child) for child in dict.fromkeys(key.child for key in FOREIGN_KEYS)]
     return (
-        union_all([looked_up, every_check])
+        union_all([unmatched, *checked])
         .groupBy(*check)
         .agg(
-            count_sum("rows").alias("checked_rows"),
+            count_sum("checked_rows").alias("checked_rows"),
             count_sum(F.when(F.col("id").isNull(), F.col("rows"))).alias("null_rows"),
-            count_sum(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_keys"),
+            count_sum(F.when(F.col("id").isNotNull(), F.col("rows"))).alias("orphan_rows"),
+            F.count("id").alias("orphan_keys"),
         )
     )
 
 
+def _unmatched(tables: Rows, parent: Entity) -> DataFrame:
+    """The rows, of all tables that point to `parent`, whose `id` is null or unknown."""
+    parent_id = F.col(parent.id.column).alias("id")
+    pointers = union_all(
+        tables[key.child].select(F.lit(key.child.table).alias("table_name"), parent_id, "seq_no")
+        for key in FOREIGN_KEYS
+        if key.parent == parent
+    )
+    known = tables[parent].select(parent_id).distinct()
+    return lookup(pointers, known, "id", "left_anti").withColumn("column_name", F.lit(parent.id.column))
+
+
+def _checked(tables: Rows, child: Entity) -> DataFrame:
+    """One row per foreign key of `child`. Its rows are counted once, however many keys it has."""
+    columns = [key.parent.id.column for key in FOREIGN_KEYS if key.child == child]
+    counted = tables[child].agg(F.lit(child.table).alias("table_name"), F.countDistinct("seq_no").alias("checked_rows"))
+    return counted.withColumn("column_name", F.explode(F.lit(columns)))
+
+
 def repeated_dimension_keys(exports: Rows) -> DataFrame:
     """The keys that the static load would write more than once or as null.
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import count_sum, money_sum, ratio
 from tillworks.functions.values import strip_blanks
 from tillworks.operators.components import connected_components
-from tillworks.operators.frames import grand_total
 from tillworks.operators.joins import lookup
-from tillworks.operators.ordered import with_preceding
+from tillworks.operators.ordered import sum_before, sum_of_all, with_running
 from tillworks.schemas import CANCELED
 from tillworks.session import materialize
 
@@ -103,13 +102,14 @@ def rfm_scores(orders: DataFrame, as_of: dt.date) -> DataFrame:
         "frequency_score": F.col("order_count"),
         "spend_score": F.col("spend"),
     }
-    counts = customers.withColumns(merits).unpivot([], list(merits), "measure", "merit").groupBy("measure", "merit").count()
-    ranked = with_preceding(counts, ["measure"], ["merit"], sums={"worse": F.col("count")})
-    fifth = F.call_function("div", _SCORES * F.col("worse"), grand_total(customers, F.count("*")))
-    steps = ranked.withColumn("score", fifth + 1).groupBy("measure", "score").agg(F.min("merit").alias("least")).collect()
+    values = customers.withColumns(merits).unpivot([], list(merits), "measure", "merit")
+    counts, count = values.groupBy("measure", "merit").count(), F.col("count")
+    ranked = with_running(counts, ["measure"], ["merit"], worse=sum_before(count), everyone=sum_of_all(count))
+    score = F.call_function("div", _SCORES * F.col("worse"), F.col("everyone")) + 1
+    steps = ranked.groupBy("measure", score.alias("score")).agg(F.min("merit").alias("least"))
 
     scores = dict.fromkeys(merits, F.lit(1))
-    for step in steps:
+    for step in steps.collect():
         reached = F.when(merits[step.measure] >= step.least, step.score)
         scores[step.measure] = F.greatest(scores[step.measure], reached)
     return customers.withColumns(scores)

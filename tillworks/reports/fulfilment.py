@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.measures import count_sum, ratio
 from tillworks.operators.joins import lookup
-from tillworks.operators.ordered import with_preceding
+from tillworks.operators.ordered import last_before, sum_before, with_running
 from tillworks.schemas import CANCELED, DELIVERED, PAID, SHIPPED
 
 # The delivery time that the shop promises, in days after the order.
@@ -34,7 +34,7 @@ def with_previous_step(history: DataFrame, order: list[Column | str]) -> DataFra
     """The dated steps of known orders, each with the `previous` one in the given order."""
     steps = history.dropna(subset=["order_id", "status_date"])
     steps = steps.select("order_status_id", "order_id", "order_status", "status_date", "seq_no")
-    return with_preceding(steps, ["order_id"], order, lasts={"previous": F.struct("order_status", "status_date")})
+    return with_running(steps, ["order_id"], order, previous=last_before(F.struct("order_status", "status_date")))
 
 
 def step_durations(history: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def backlog(orders: DataFrame, history: DataFrame) -> DataFrame:
         .agg(count_sum(1 - F.col("is_closing")).alias("opened"), count_sum("is_closing").alias("closed"))
     )
     change = F.col("opened") - F.col("closed")
-    running = with_preceding(days, [], ["calendar_date"], sums={"backlog": change})
+    running = with_running(days, [], ["calendar_date"], backlog=sum_before(change))
     return running.withColumn("backlog", F.col("backlog") + change)
 
 

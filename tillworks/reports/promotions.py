@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import count_sum, divide_cents, money_or_zero, money_sum, ratio, to_cents
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
-from tillworks.operators.ordered import with_preceding
+from tillworks.operators.ordered import sum_before, sum_of_all, with_running
 from tillworks.reports.sales import daily_sales
 from tillworks.schemas import MONEY_TOTAL
-from tillworks.session import materialize
 
 _DAYS_PER_BIN = 64
 
@@ -95,17 +95,23 @@ def allocate_discounts(lines: DataFrame, uses: DataFrame) -> DataFrame:
 
     The running share is rounded, not each line's, so an order's shares add up to the cent.
     """
-    sharing = materialize(lines.drop("quantity").where(F.col("order_id").isNotNull() & (F.col("subtotal") > 0)))
-    discounts = uses.groupBy("order_id").agg(F.sum("discount_applied").alias("discount"))
-    totals = sharing.groupBy("order_id").agg(F.sum("subtotal").alias("total")).join(discounts, "order_id")
-    running = with_preceding(sharing, ["order_id"], ["order_detail_id"], sums={"before": F.col("subtotal")})
+    sharing = lines.where(F.col("subtotal") > 0).select("order_detail_id", "order_id", "product_id", "subtotal")
+    discounts = uses.groupBy("order_id").agg(F.sum("discount_applied").alias("granted"))
+    running = with_running(
+        union_all([sharing, discounts]).dropna(subset="order_id"),
+        keys=["order_id"],
+        order=["order_detail_id"],
+        before=sum_before(F.col("subtotal")),
+        total=sum_of_all(F.col("subtotal")),
+        discount=sum_of_all(F.col("granted")),
+    )
 
     def allocated(up_to: Column) -> Column:
         return divide_cents(to_cents(F.col("discount")) * to_cents(up_to), to_cents(F.col("total")))
 
     share = money_or_zero(allocated(F.col("before") + F.col("subtotal")) - allocated(F.col("before")))
     return (
-        lookup(running, totals, "order_id")
+        running.where(F.col("order_detail_id").isNotNull())
         .select("order_detail_id", "order_id", "product_id", "subtotal", share.alias("discount_share"))
         .withColumn("net_amount", (F.col("subtotal") - F.col("discount_share")).cast(MONEY_TOTAL))
     )

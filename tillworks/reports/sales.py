@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import count_sum, first_that_applies, money_sum, ratio
 from tillworks.operators.frames import grand_total
 from tillworks.operators.joins import lookup
-from tillworks.operators.ordered import with_preceding
+from tillworks.operators.ordered import sum_before, sum_of_all, with_running
 from tillworks.operators.ranking import top_per_group
 from tillworks.schemas import MONEY_TOTAL
 from tillworks.session import materialize
@@ -133,22 +133,23 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
     The running total over the whole catalog is computed in parallel slices, not in one task.
     """
-    earners = materialize(
-        lines.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(money_sum("subtotal").alias("revenue"))
-        .where(F.col("revenue") > 0)
+    revenue = F.col("revenue")
+    products = lines.dropna(subset="product_id").groupBy("product_id").agg(money_sum("subtotal").alias("revenue"))
+    ranked = with_running(
+        products.where(revenue > 0),
+        keys=[],
+        order=[-revenue, "product_id"],
+        products_ahead=sum_before(F.lit(1)),
+        ahead=sum_before(revenue),
+        total=sum_of_all(revenue),
     )
-    ranked = with_preceding(
-        earners, [], [-F.col("revenue"), "product_id"], sums={"products_ahead": F.lit(1), "ahead": F.col("revenue")}
-    ).withColumn("total", grand_total(earners, F.sum("revenue")))
     ahead, total = F.col("ahead"), F.col("total")
     classes = {"A": 100 * ahead < a_percent * total, "B": 100 * ahead < b_percent * total}
     return ranked.select(
         "product_id",
         "revenue",
         (F.col("products_ahead") + 1).alias("rank_no"),
-        ratio(ahead + F.col("revenue"), total).alias("cumulative_share"),
+        ratio(ahead + revenue, total).alias("cumulative_share"),
         first_that_applies(classes, otherwise="C").alias("abc_class"),
     )
 

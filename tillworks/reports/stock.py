@@ -11,7 +11,7 @@ from tillworks.functions.measures import count_or_zero, count_sum, money_sum, ra
 from tillworks.functions.values import utc_day
 from tillworks.operators.frames import grand_total, union_all
 from tillworks.operators.joins import lookup
-from tillworks.operators.ordered import with_preceding
+from tillworks.operators.ordered import last_before, sum_before, with_running
 from tillworks.operators.ranges import expand_days
 from tillworks.operators.ranking import latest
 from tillworks.session import materialize
@@ -85,7 +85,7 @@ def stock_before_lines(lines: DataFrame, readings: DataFrame) -> DataFrame:
         ]
     )
     # A reading has no line id, so it sorts before the lines of the same instant.
-    carried = with_preceding(events, ["product_id"], ["time", "order_detail_id"], lasts={"seen": F.col("reading")})
+    carried = with_running(events, ["product_id"], ["time", "order_detail_id"], seen=last_before(F.col("reading")))
     return carried.where(F.col("order_detail_id").isNotNull()).select(
         "order_detail_id",
         "product_id",
@@ -102,7 +102,7 @@ def stockouts(readings: DataFrame) -> DataFrame:
     A run and the reading that ends it have the same number of in-stock readings before them.
     """
     is_out = F.col("stock_level") <= 0
-    runs = with_preceding(_timeline(readings), ["product_id"], ["last_updated"], sums={"run": (~is_out).cast("int")})
+    runs = with_running(_timeline(readings), ["product_id"], ["last_updated"], run=sum_before((~is_out).cast("int")))
     return (
         runs.groupBy("product_id", "run")
         .agg(

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.csv_text import cell_named, header_names, quoted_cells, text_array
+from tillworks.functions.csv_text import header_position, quoted_cells, unquote
 from tillworks.functions.measures import choose
-from tillworks.functions.values import strip_blanks
+from tillworks.functions.values import is_blank
 from tillworks.operators.frames import with_column_once
 from tillworks.schemas import Entity
 from tillworks.sources.shop import typed
@@ -23,10 +23,9 @@ def export_texts(lines: DataFrame, entity: Entity) -> DataFrame:
     """
     loadable = _filled_lines(lines, [entity]).where(_header_is_complete(entity))
     split = with_column_once(loadable, "cells", quoted_cells("line_text"))
-    return split.withColumn("names", header_names("header_text")).select(
-        "line_id",
-        F.col("drop_date").alias("ingest_date"),
-        *[cell_named(field.name, "names", "cells").alias(field.column) for field in entity.fields],
+    cells = {field.column: F.get("cells", header_position(field.name, "header_text") - 1) for field in entity.fields}
+    return split.withColumns(cells).select(
+        "line_id", F.col("drop_date").alias("ingest_date"), *[unquote(F.col(name)).alias(name) for name in cells]
     )
 
 
@@ -47,8 +46,8 @@ def count_export_lines(lines: DataFrame, entities: Sequence[Entity]) -> DataFram
 
 def _filled_lines(lines: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     wanted = F.col("entity").isin([entity.name for entity in entities])
-    return lines.where(wanted & (strip_blanks("line_text") != ""))
+    return lines.where(wanted & ~is_blank(F.col("line_text")))
 
 
 def _header_is_complete(entity: Entity) -> Column:
-    return F.size(F.array_except(text_array(entity.field_names), header_names("header_text"))) == 0
+    return F.least(*[header_position(name, "header_text") for name in entity.field_names]) > 0

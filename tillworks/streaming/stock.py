@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import KeySet
-from tillworks.operators.ordered import with_preceding
+from tillworks.operators.ordered import max_before, with_running
 from tillworks.operators.ranking import latest
 from tillworks.schemas import INVENTORY, TableSchema
 from tillworks.session import materialize
@@ -51,7 +51,7 @@ def raise_stock_alerts(
 def _changes(readings: DataFrame) -> DataFrame:
     """The newest of a reading's predecessors is the last one that counted, so one look back decides."""
     reading = F.struct("last_updated", "is_new", "seq_no", "is_low")
-    compared = with_preceding(readings, ["product_id"], ["is_new", "seq_no"], maxima={"newest": reading})
+    compared = with_running(readings, ["product_id"], ["is_new", "seq_no"], newest=max_before(reading))
     counts = F.col("newest").isNull() | (F.col("last_updated") >= F.col("newest.last_updated"))
     changes = F.col("is_low") != F.coalesce("newest.is_low", F.lit(False))
     alerts = compared.where(F.col("is_new") & counts & changes)

@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 from tests.dirty_shop import dirty_tables
 from tests.support import write_shop
+from tillworks.plans.daily import Locations
 from tillworks.session import CHECKPOINT_DIR, build_session
+from tillworks.sinks.parquet import ParquetStore
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            # Short jobs on small tables never earn back the work of the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
@@ -31,6 +35,16 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def store(spark, tmp_path) -> ParquetStore:
+    return ParquetStore(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def at(spark, tmp_path) -> Locations:
+    return Locations.under(spark, str(tmp_path))
+
+
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

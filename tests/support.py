@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import os
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +27,7 @@ STORED_TABLES = [
     schemas.CSV_LINES,
 ]
 START = dt.datetime(2025, 11, 10, tzinfo=dt.UTC)
+DAY = dt.date(2025, 12, 15)
 
 
 def arrow_table(ddl: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -41,6 +47,69 @@ def write_shop(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def log_frame(spark: SparkSession, payloads: Iterable[bytes | str | dict | None]) -> DataFrame:
+    return frame(spark, schemas.RECORD_LOG.ddl, log_rows(payloads))
+
+
+def log_rows(payloads: Iterable[bytes | str | dict | None], first_seq_no: int = 0) -> list[tuple]:
+    """Log rows a minute apart. Dictionaries are written as JSON."""
+    texts = [json.dumps(payload) if isinstance(payload, dict) else payload for payload in payloads]
+    return [
+        (number, "1", START + dt.timedelta(minutes=number), text.encode() if isinstance(text, str) else text)
+        for number, text in enumerate(texts, first_seq_no)
+    ]
+
+
+def add_log_file(folder: Path, rows: Iterable[Sequence]) -> None:
+    """Add a file to a log, dated after those that are there."""
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.iterdir()))
+    path = folder / f"part-{number}.parquet"
+    pq.write_table(arrow_table(schemas.RECORD_LOG.ddl, rows), path)
+    os.utime(path, (START.timestamp() + number,) * 2)
+
+
+def line_rows(files: Mapping[str, Sequence[str | None]], day: dt.date = DAY, first_id: int = 1) -> list[tuple]:
+    """The rows of `csv_lines` for files that are given as their header and their lines."""
+    lines = [(entity, day, header, text) for entity, (header, *texts) in files.items() for text in texts]
+    return [(number, *line) for number, line in enumerate(lines, first_id)]
+
+
+def line_frame(
+    spark: SparkSession, files: Mapping[str, Sequence[str | None]], day: dt.date = DAY, first_id: int = 1
+) -> DataFrame:
+    return frame(spark, schemas.CSV_LINES.ddl, line_rows(files, day, first_id))
+
+
+def data_files(folder: Path) -> list[Path]:
+    """The Parquet files below a folder that Spark would read."""
+    found = folder.rglob("*.parquet")
+    return sorted(path for path in found if not any(part[0] in "_." for part in path.relative_to(folder).parts))
+
+
+class Crash(RuntimeError):
+    """A failure that a test brings about on purpose."""
+
+
+def crash(*_arguments: object, **_options: object) -> None:
+    raise Crash("made up for the test")
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, test: Callable, run: Callable) -> Iterator[Callable]:
+    """Start `run` for the selected cases of a parametrised test, since small tables leave most cores idle.
+
+    Yields a function that waits for the result of the case with the given parameters.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(5)
+    started = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+    try:
+        yield lambda **case: started[frozenset(case.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for schema in STORED_TABLES:

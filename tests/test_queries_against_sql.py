@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_ahead, run_sql
 from tillworks import crosscheck
 from tillworks.registry import all_queries
 
@@ -22,28 +20,23 @@ STATED = sorted(QUERIES.keys() & {*crosscheck.names(), *PARTLY_STATED})
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases, started ahead of their tests: tables this small leave most cores idle."""
+def result_of(request, spark):
+    folders = {shop: request.getfixturevalue(shop) for shop in SHOPS}
 
-    def run(name: str, data_dir: str):
-        return QUERIES[name](spark, data_dir).toArrow()
+    def run(name: str, shop: str):
+        return QUERIES[name](spark, folders[shop]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.name.startswith("test_query_equals")]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (case["name"], case["shop"]): pool.submit(run, case["name"], request.getfixturevalue(case["shop"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with run_ahead(request, test_query_equals_its_sql, run) as wait_for:
+        yield wait_for
 
 
 @pytest.mark.parametrize("shop", SHOPS)
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(request, results, name, shop):
+def test_query_equals_its_sql(request, result_of, name, shop):
     statement, *free_columns = PARTLY_STATED.get(name, [name])
     expected = run_sql(request.getfixturevalue(shop), crosscheck.statement(statement))
 
-    assert_same_table(results[name, shop].result().drop_columns(free_columns), expected)
+    assert_same_table(result_of(name=name, shop=shop).drop_columns(free_columns), expected)
     assert expected.num_rows > 0 or shop == "empty_shop"
 
 

@@ -7,6 +7,7 @@ views below, and `statement` puts the views that it needs in front of it.
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
@@ -60,11 +61,13 @@ def _field(name: str) -> str:
 
 
 def _sent_number(name: str) -> str:
-    return f"CASE WHEN json_type(body, '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(body ->> '{name}' AS DOUBLE) END"
+    is_number = f"json_type(body, '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_number} THEN CAST(body ->> '{name}' AS DOUBLE) END"
 
 
 def _sent_integer(name: str) -> str:
-    return f"CASE WHEN json_type(body, '{name}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(body ->> '{name}' AS INTEGER) END"
+    is_integer = f"json_type(body, '{name}') IN ('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_integer} THEN TRY_CAST(body ->> '{name}' AS INTEGER) END"
 
 
 def _mistyped(name: str, value: str) -> str:
@@ -169,7 +172,8 @@ SHARED_VIEWS = {
     "feed_texts": f"""SELECT line_id, entity, drop_date, line_text,
             CASE entity WHEN 'orders' THEN {_field("OrderID")} WHEN 'order_details' THEN {_field("OrderDetailID")}
                 WHEN 'order_promotions' THEN {_field("OrderPromotionID")} WHEN 'payments' THEN {_field("PaymentID")}
-                WHEN 'order_status_history' THEN {_field("OrderStatusID")} ELSE {_field("InventoryID")} END AS record_id,
+                WHEN 'order_status_history' THEN {_field("OrderStatusID")}
+                ELSE {_field("InventoryID")} END AS record_id,
             CASE WHEN entity <> 'inventory' THEN {_field("OrderID")} END AS order_id,
             CASE entity WHEN 'orders' THEN coalesce({_field("TotalAmount")}, '0')
                 WHEN 'order_details' THEN coalesce({_field("Subtotal")}, '0')
@@ -226,7 +230,8 @@ SHARED_VIEWS = {
     "logged_lines": f"""SELECT seq_no, arrived_at, record_id AS order_detail_id, order_id,
             body ->> 'ProductID' AS product_id, units AS quantity, {_money("amount")} AS subtotal
         FROM log_records WHERE record_type = 'order_details'""",
-    "logged_uses": f"""SELECT seq_no, order_id, body ->> 'PromotionID' AS promo_id, {_money("amount")} AS discount_applied
+    "logged_uses": f"""SELECT seq_no, order_id, body ->> 'PromotionID' AS promo_id,
+            {_money("amount")} AS discount_applied
         FROM log_records WHERE record_type = 'order_promotions'""",
     "logged_payments": f"""SELECT seq_no, arrived_at, record_id AS payment_id, order_id,
             body ->> 'PaymentMethod' AS payment_method, body ->> 'PaymentStatus' AS payment_status,
@@ -251,21 +256,25 @@ SHARED_VIEWS = {
 }
 
 
+@cache
+def _statements() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(_ROOT.glob("*/sql/*.sql"))}
+
+
 def names() -> list[str]:
     """What there is a statement for."""
-    return sorted(path.stem for path in _ROOT.glob("*/sql/*.sql"))
+    return sorted(_statements())
 
 
 def statement(name: str) -> str:
     """The statement of that name, ready to run on the stored tables."""
-    (path,) = _ROOT.glob(f"*/sql/{name}.sql")
-    return with_views(path.read_text(encoding="utf-8"))
+    return with_views(_statements()[name])
 
 
 def with_views(sql: str) -> str:
-    """Put the shared views that a statement uses, directly or not, in front of it."""
+    """Put the shared views and other statements that a statement uses, directly or not, in front of it."""
     words, needed = set(re.findall(r"\w+", sql)), []
-    for name, view in reversed(SHARED_VIEWS.items()):
+    for name, view in reversed((SHARED_VIEWS | _statements()).items()):
         if name in words:
             needed.insert(0, f"{name} AS MATERIALIZED ({view})")
             words.update(re.findall(r"\w+", view))

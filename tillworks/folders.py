@@ -35,9 +35,12 @@ class Folder:
     def name(self) -> str:
         return posixpath.basename(self.path)
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -53,8 +56,13 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern; none if the folder is absent."""
         matches = self._file_system.globStatus(Folder(self.spark, f"{escape_glob(self.path)}/{pattern}")._location)
+        if not matches:
+            return []
+        # Joined inside the JVM, since fetching thousands of paths one by one takes seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\r\n")
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches or [])
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\r\n"))
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._location)
@@ -63,6 +71,10 @@ class Folder:
         finally:
             stream.close()
 
+    def touch(self) -> None:
+        """Create an empty file that must not exist yet."""
+        self._file_system.create(self._location, False).close()
+
     def write_text(self, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = Folder(self.spark, f"{self.path}.{uuid.uuid4().hex}")

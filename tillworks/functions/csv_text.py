@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.binding import let, map_of_last
-
 # White space that starts or ends a value. Each run is tried once, which keeps matching linear.
 _SPACE = r"\p{IsWhite_Space}"
 _PADDING = rf"{_SPACE}(?:(?<![^,].){_SPACE}*+|(?<!{_SPACE}.){_SPACE}*+(?![^,]))"
@@ -30,18 +28,9 @@ def header_position(name: str, header: Column | str) -> Column:
     return F.find_in_set(F.lit(name), header)
 
 
-def plain_fields(header: Column | str, line: Column | str) -> Column:
-    """Map header names to the trimmed values of a line that knows no quoting.
-
-    Names for which the line is too short are left out, values beyond the header are ignored, and
-    of a repeated name the last value counts. A null line reads as empty.
-    """
-    values = F.split(F.regexp_replace(F.coalesce(line, F.lit("")), f"(?s){_PADDING}", ""), ",")
-    return let(values, lambda given: _pair_up(F.slice(header_names(header), 1, F.size(given)), given))
-
-
-def _pair_up(names: Column, values: Column) -> Column:
-    return let(names, lambda keys: map_of_last(keys, F.slice(values, 1, F.size(keys))))
+def plain_values(line: Column | str) -> Column:
+    """The trimmed values of a line that knows no quoting. A null line reads as empty."""
+    return F.split(F.regexp_replace(F.coalesce(line, F.lit("")), f"(?s){_PADDING}", ""), ",")
 
 
 def quoted_cells(line: Column | str) -> Column:
@@ -50,8 +39,10 @@ def quoted_cells(line: Column | str) -> Column:
     return F.when(F.contains(line, F.lit('"')), minding_quotes).otherwise(F.split(line, ","))
 
 
-def unquote(cell: Column) -> Column:
-    """The value that a cell of `quoted_cells` stands for; null if it is empty."""
-    is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(is_quoted, inner).otherwise(cell)
+def unquote(cell: str) -> Column:
+    """The value that the cell in the named column stands for; null if it is empty."""
+    return F.expr(
+        f"""CASE WHEN {cell} IN ('', '""') THEN NULL
+            WHEN {cell} LIKE '"%"' THEN replace(substr({cell}, 2, length({cell}) - 2), '""', '"')
+            ELSE {cell} END"""
+    )

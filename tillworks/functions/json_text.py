@@ -7,67 +7,68 @@ writes NaN as a string. Either would let a damaged record pass as a sound one, o
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.binding import let, map_of_last
-
+_END = "end_of_text"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # The parser hands the bare numbers NaN and Infinity over with quotes around them.
-_NOT_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
-
+_NOT_FINITE = """'"NaN"', '"Infinity"', '"-Infinity"'"""
 
-def utf8_text(payload: Column | str) -> Column:
-    """Bytes as text, null unless they are valid UTF-8."""
-    payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_validate_utf8(payload.cast("string"))
 
-
-def parse_object(text: Column, object_type: str) -> Column:
-    """The text as a struct or map of strings; null unless it is exactly one JSON object.
+def parse_attempt(text: Column, fields: Sequence[str] | None = None, numbers: Sequence[str] = ()) -> Column:
+    """Parse text as a struct of those string fields, or else as a map of all, for `whole_object` to judge.
 
     The text is parsed as the first of two array items, so the parser must find its end, and
-    anything after it breaks the array. A value that is not a string reads as its JSON text.
+    anything after it breaks the array. A value that is not a string reads as its JSON text. In the
+    fields named by `numbers`, a string gets a mark in front so that "12" cannot read as 12.
     """
-    checked = let(text, lambda given: F.when(~_misspells_infinity(given), given))
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), checked, F.lit(",null]}")),
-        f"items array<{object_type}>, damaged string",
+    is_clean = F.is_valid_utf8(text) & ~_misspells_infinity(text)
+    if numbers:
+        alternatives = "|".join(map(re.escape, numbers))
+        text = F.regexp_replace(text, rf'"(?:{alternatives})"\s*:\s*"', "$0?")
+    members = ", ".join(f"{name}: string" for name in [*(fields or ()), _END])
+    item_type = f"struct<{members}>" if fields else "map<string, string>"
+    return F.from_json(
+        F.when(is_clean, F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))),
+        f"items array<{item_type}>, damaged string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"},
     )
-    return let(parsed, _first_item_if_whole)
 
 
-def _first_item_if_whole(parsed: Column) -> Column:
-    return F.when(parsed["damaged"].isNull() & (F.array_size(parsed["items"]) == 2), parsed["items"][0])
+def whole_object(attempt: Column) -> Column:
+    """What a `parse_attempt` found; null unless the text was exactly one UTF-8 JSON object."""
+    items = attempt["items"]
+    is_whole = attempt["damaged"].isNull() & (F.array_size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+    return F.when(is_whole, F.get(items, 0))
 
 
-def _misspells_infinity(text: Column) -> Column:
-    """Whether INF or +Infinity stands outside a string, which the parser would let pass."""
-    suspect = text.contains("INF") | text.contains("+Inf")
-    return suspect & F.regexp_replace(text, _STRING, "").rlike(r"INF|\+Inf")
+def value_text(member: str) -> Column:
+    """A member of a `whole_object`, by its column path, with bare NaN and Infinity as they were written."""
+    return F.expr(f"""CASE WHEN {member} IN ({_NOT_FINITE}) THEN btrim({member}, '"') ELSE {member} END""")
 
 
-def last_members(parsed: Column) -> Column:
-    """A map from `parse_object` with each name once. Of a repeated name the last counts, as in a struct."""
-    return let(parsed, lambda members: map_of_last(F.map_keys(members), F.map_values(members)))
+def write_object(texts: Mapping[str, Column], numbers: Mapping[str, Column], extras: Column | None = None) -> Column:
+    """One JSON object from named strings, named numbers and a map of further strings.
 
-
-def spoil_quoted_numbers(text: Column, names: Iterable[str]) -> Column:
-    """Put a mark into the string values of those fields, so that "12" cannot read as 12."""
-    alternatives = "|".join(re.escape(name) for name in names)
-    return F.regexp_replace(text, rf'"(?:{alternatives})"\s*:\s*"', "$0?")
+    Null strings and numbers are left out. At least one string must remain, and a map that has no
+    entries must be null.
+    """
+    named = F.struct(*[text.alias(name) for name, text in texts.items()])
+    members = [_members(named), *[F.concat(F.lit(f'"{name}":'), each.cast("string")) for name, each in numbers.items()]]
+    if extras is not None:
+        members.append(_members(extras))
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
-def value_text(value: Column) -> Column:
-    """A value of `parse_object`, with bare NaN and Infinity as they were written."""
-    return F.when(value.isin(*_NOT_FINITE), F.btrim(value, F.lit('"'))).otherwise(value)
+def _members(strings: Column) -> Column:
+    """A struct or map of strings as JSON without the outer braces."""
+    return F.btrim(F.to_json(strings, {"ignoreNullFields": "true"}), F.lit("{}"))
 
 
-def write_object(texts: Column, numbers: Mapping[str, Column]) -> Column:
-    """One JSON object from a non-empty map of strings and some numbers; null numbers are left out."""
-    head = F.to_json(texts)
-    members = [F.concat(F.lit(f'"{name}":'), number.cast("string")) for name, number in numbers.items()]
-    return F.concat(F.lit("{"), F.concat_ws(",", *members, F.substr(head, F.lit(2))))
+def _misspells_infinity(text: Column) -> Column:
+    """Whether INF or +Infinity stands outside a string, which the parser would let pass."""
+    suspect = text.contains("INF") | text.contains("+Inf")
+    return suspect & F.regexp_replace(text, _STRING, "").rlike(r"INF|\+Inf")

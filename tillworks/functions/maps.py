@@ -1,18 +1,11 @@
-"""Expression helpers that Spark lacks."""
+"""Maps from names that a sender may have repeated."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` mentions it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def map_of_last(keys: Column, values: Column) -> Column:
     """A map from two arrays of one length, in which a repeated key has its last value."""
     distinct = F.array_distinct(keys)

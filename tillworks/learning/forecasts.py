@@ -61,7 +61,8 @@ def daily_units(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
     """The `units` sold per known `category` and `calendar_date`; returns are left out."""
     days = orders.select("order_id", F.col("order_date").alias("calendar_date")).dropna()
     categories = products.select("product_id", "category").dropna()
-    sold = lookup(lookup(lines.where(F.col("quantity") > 0), days, "order_id", "inner"), categories, "product_id", "inner")
+    dated = lookup(lines.where(F.col("quantity") > 0), days, "order_id", "inner")
+    sold = lookup(dated, categories, "product_id", "inner")
     return sold.groupBy("category", "calendar_date").agg(F.sum("quantity").alias("units"))
 
 

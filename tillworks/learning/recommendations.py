@@ -69,7 +69,8 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
 
 def _tastes(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
     """Start each customer at their favourite product, then let customers and products vote in turn."""
-    telling = materialize(lookup(purchases, popularity.where(F.col("overall_share") < _STAPLE_SHARE), "product_id", "inner"))
+    without_staples = popularity.where(F.col("overall_share") < _STAPLE_SHARE)
+    telling = materialize(lookup(purchases, without_staples, "product_id", "inner"))
     favourite = F.max(F.struct("times", "overall_share", "product_id"))["product_id"]
     of_customers = telling.groupBy("customer_id").agg(favourite.alias("taste"))
     of_products = _majority(lookup(telling, of_customers, "customer_id"), "product_id")

@@ -38,9 +38,11 @@ def cancellation_risk(orders: DataFrame, payments: DataFrame, uses: DataFrame, c
     methods = materialize(payments.select("order_id", "payment_method").dropna().distinct())
 
     past, canceled = orders.where("is_past"), F.col("is_canceled").cast("double")
-    excess = lookup(methods, past, "order_id", "inner").withColumn("excess", canceled - grand_total(past, F.avg(canceled)))
+    base_rate = grand_total(past, F.avg(canceled))
+    excess = lookup(methods, past, "order_id", "inner").withColumn("excess", canceled - base_rate)
     method_risks = group_effects(excess, "payment_method", F.col("excess"), "risk", _METHOD_PRIOR_ORDERS)
-    order_risks = lookup(methods, method_risks, "payment_method").groupBy("order_id").agg(F.max("risk").alias("method_risk"))
+    rated = lookup(methods, method_risks, "payment_method")
+    order_risks = rated.groupBy("order_id").agg(F.max("risk").alias("method_risk"))
     described = materialize(orders.join(order_risks, "order_id", "left"))
 
     features = [

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.measures import count_sum
 from tillworks.operators.frames import union_all
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import Size, lookup
 from tillworks.operators.ranking import top_overall
 from tillworks.session import materialize, shuffle_partitions
 
 BULK_SIZE = 64
 _MASK_BITS = 63
-_STRIPE_SIZE = 256
+STRIPE_SIZE = 256
 _ITERATIONS_PER_CHECKPOINT = 2
 
 
@@ -95,29 +95,28 @@ class Baskets:
         is linear in the memberships. A basket also returns to an item what the item sent itself;
         a private basket per item, with a negative return, takes that out again.
         """
-        shared = lookup(self.members, _sizes(self.members), "basket", "inner")
-        nodes = materialize(
-            shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets"))
-        )
-        node_count = max(nodes.count(), 1)
+        number = F.monotonically_increasing_id()
+        baskets = materialize(_sizes(self.members).withColumn("via", number))
+        shared = lookup(self.members, baskets, "basket", "inner")
+        nodes = shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets"))
+        nodes = materialize(nodes.withColumn("node", number))
 
         sent = (1 / F.col("strength")).alias("sent")
-        real = lookup(shared, nodes, "item").select("item", "basket", sent, F.lit(1).alias("returned"))
-        private = nodes.select("item", F.col("item").alias("owner"), sent, (-F.col("baskets")).alias("returned"))
-        links = materialize(
-            union_all([real, private]).select("item", F.struct("basket", "owner").alias("via"), "sent", "returned")
-        )
-
-        scores = nodes.select("item", F.lit(1 / node_count).alias("score"))
+        real = lookup(shared, nodes, "item").select("node", "via", sent, F.lit(1).alias("returned"))
+        private = nodes.select("node", (-1 - F.col("node")).alias("via"), sent, (-F.col("baskets")).alias("returned"))
+        links = materialize(real.unionByName(private))
+        per_node, per_via = Size(nodes.select("node")), Size(baskets.select("via").union(private.select("via")))
+
+        even_share = 1 / max(per_node.rows, 1)
+        pooled = F.sum(F.col("score") * F.col("sent")).alias("pooled")
+        score = ((1 - damping) * even_share + damping * F.sum(F.col("pooled") * F.col("returned"))).alias("score")
+        scores = nodes.select("node", F.lit(even_share).alias("score"))
         for iteration in range(1, iterations + 1):
-            sending = lookup(links, scores, "item")
-            pooled = sending.groupBy("via").agg(F.sum(F.col("score") * F.col("sent")).alias("pooled"))
-            received = F.sum(F.col("pooled") * F.col("returned"))
-            score = (1 - damping) / node_count + damping * received
-            scores = lookup(links, pooled, "via").groupBy("item").agg(score.alias("score"))
+            pools = lookup(links, per_node.hint(scores), "node").groupBy("via").agg(pooled)
+            scores = lookup(links, per_via.hint(pools), "via").groupBy("node").agg(score)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
-        return nodes.join(scores, "item").select("item", "strength", "score")
+        return nodes.join(scores, "node").select("item", "strength", "score")
 
     def _mark_bulk(self, members: DataFrame) -> DataFrame:
         """Add the basket's `size` and `bit` (0 unless bulk) and the item's `mask`; drop lone items."""
@@ -157,7 +156,7 @@ def _side_by_side(rows: DataFrame, group: Sequence[str], columns: Sequence[str])
 
     A group of at most `size` rows is cut into stripes that meet the group in different tasks.
     """
-    stripes = F.ceil(F.col("size") / _STRIPE_SIZE)
+    stripes = F.ceil(F.col("size") / STRIPE_SIZE)
     keys = [*group, "_stripe"]
     own = rows.withColumn("_stripe", F.pmod(F.xxhash64(*columns), stripes))
     others = rows.select(

@@ -2,7 +2,8 @@
 
 In every pass each node merges into the neighbour with the smallest hash. That shrinks any graph
 by a constant factor on average, so even a long chain needs only a logarithmic number of passes,
-and each pass has fewer nodes than the one before.
+and each pass has fewer nodes than the one before. A pass has at most two nodes per edge, so once
+few edges are left its merges are broadcast.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import Size, lookup
 from tillworks.session import materialize
 
 
@@ -20,14 +21,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. A node whose only edges are loops is left out.
     """
     edges = materialize(_without_loops(edges))
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
-
-    labels = merges.pop()
-    while merges:
-        labels = _relabel(merges.pop(), "component", labels)
+    merges: list[tuple[DataFrame, Size]] = []
+    while (size := Size(edges)).rows:
+        targets = materialize(_merge_targets(edges, seed=len(merges)))
+        edges = materialize(_contract(edges, size.hint(targets)))
+        merges.append((targets, size))
+
+    if not merges:
+        return edges.toDF("node", "component")
+    labels, size = merges.pop()
+    for targets, earlier_size in reversed(merges):
+        labels, size = _relabel(targets, "component", size.hint(labels)), earlier_size
     return labels
 
 

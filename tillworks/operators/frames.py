@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillworks.schemas import TableSchema
 
+_ROWS_PER_WRITER = 100_000
+
 
 class SchemaMismatch(ValueError):
     """Rows or a stored table do not have the declared columns."""
@@ -40,6 +42,19 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Share a scan out over all cores if it has so few splits that costly parsing would leave most idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, unique_column)
+
+
+def fewer_writers(rows: DataFrame, row_count: int) -> DataFrame:
+    """Merge small partitions without a shuffle, so that writing them does not leave tiny files."""
+    return rows.coalesce(row_count // _ROWS_PER_WRITER + 1)
+
+
 def grand_total(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all `rows`, for use beside the columns of any frame."""
     return rows.agg(aggregate).scalar()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.frames import grand_total
 from tillworks.session import materialize
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_BROADCAST_ROW = 64
 
 
@@ -46,20 +47,34 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
     return rows.join(nearby, id_column, "left_anti")
 
 
+class Size:
+    """The measured size of stored rows, which decides how they, or fewer like them, are joined."""
+
+    def __init__(self, rows: DataFrame):
+        text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
+        self.rows, text_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(text))).first()
+        self.bytes = (text_bytes or 0) + self.rows * _BYTES_PER_BROADCAST_ROW
+
+    def hint(self, side: DataFrame) -> DataFrame:
+        """Mark a join side of at most this size for broadcast if that is small; else leave it to a shuffle."""
+        return F.broadcast(side) if self.bytes <= MAX_BROADCAST_BYTES else side
+
+
 class KeySet:
     """The distinct keys that a change touches, for picking their rows out of large tables.
 
-    The keys are measured once. If they are few they are broadcast, and the large tables are only
-    scanned; otherwise both sides are shuffled.
+    The keys are stored and measured when they are first needed. If they are few they are broadcast,
+    and the large tables are only scanned; otherwise both sides are shuffled.
     """
 
-    def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self.keys = materialize(keys.distinct())
-        text = F.concat_ws("", *[F.col(name).cast("string") for name in keys.columns])
-        size = self.keys.agg(F.sum(F.octet_length(text) + _BYTES_PER_BROADCAST_ROW)).first()[0]
-        self.is_empty = size is None
-        self._strategy = "broadcast" if self.is_empty or size <= max_broadcast_bytes else "merge"
+    def __init__(self, mentions: DataFrame):
+        self._mentions = mentions
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        stored = materialize(self._mentions.distinct())
+        return Size(stored).hint(stored)
 
     def pick_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Null is a key like any other."""
-        return join_null_safe(rows, self.keys.hint(self._strategy), self.keys.columns, "left_semi")
+        return join_null_safe(rows, self.keys, self.keys.columns, "left_semi")

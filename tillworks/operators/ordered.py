@@ -124,10 +124,8 @@ def _slice_hot_groups(rows: DataFrame, group: list[str], running: dict[str, Runn
         .agg(*[each.of_slice.alias(name) for name, each in running.items()])
     )
     in_group = Window.partitionBy(*group).orderBy("_slice")
-    carried = slices.select(
-        *group, "_slice", *[each.over(F.col(name), in_group).alias(f"_carried_{name}") for name, each in running.items()]
-    )
-    return join_null_safe(sliced, F.broadcast(carried), [*group, "_slice"], "left")
+    carried = [each.over(F.col(name), in_group).alias(f"_carried_{name}") for name, each in running.items()]
+    return join_null_safe(sliced, F.broadcast(slices.select(*group, "_slice", *carried)), [*group, "_slice"], "left")
 
 
 def _cuts(rows: DataFrame, group: list[str]) -> tuple[DataFrame | None, int]:

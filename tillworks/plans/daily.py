@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.catalog import load_product_dimension
 from tillworks.plans.publishing import publish_lines, publish_shipments
-from tillworks.schemas import STAR_SCHEMA
+from tillworks.schemas import RECORD_LOG, STAR_SCHEMA
 from tillworks.sinks.archive import Archive
 from tillworks.sinks.base import Store
 from tillworks.sinks.log import StoredLog
@@ -34,12 +34,15 @@ class Locations:
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, warehouse: Store | None = None) -> Locations:
-        """The usual layout below one folder, with the warehouse there unless another is given."""
+        """The usual layout below one folder, with the warehouse there unless another is given.
+
+        The log lies beside the landed tables, so that `<root>/tables` can be read as a `Shop`.
+        """
         return cls(
-            log=StoredLog(spark, f"{root}/log"),
+            log=StoredLog(spark, f"{root}/tables/{RECORD_LOG.name}"),
             archive=Archive(spark, f"{root}/archive"),
             quarantine=ParquetStore(spark, f"{root}/quarantine"),
-            landing=ParquetStore(spark, f"{root}/landing"),
+            landing=ParquetStore(spark, f"{root}/tables"),
             checkpoint=f"{root}/checkpoint",
             warehouse=warehouse or ParquetStore(spark, f"{root}/warehouse"),
         )

@@ -25,7 +25,7 @@ from tillworks.schemas import (
 )
 from tillworks.session import materialize
 from tillworks.sinks.base import Store
-from tillworks.sources.shop import typed
+from tillworks.sources.shop import Shop, typed
 
 # Landed rows of the entities that the order fact is made of. The greatest `seq_no` is the latest.
 OrderRecords = Mapping[Entity, DataFrame]
@@ -38,6 +38,11 @@ _COLUMNS_FROM_LATEST = {
 }
 
 
+def landed_order_records(shop: Shop) -> OrderRecords:
+    """Everything that the shop has landed for the order fact."""
+    return {entity: shop.landed(entity) for entity in ORDER_FACT_ENTITIES}
+
+
 def order_facts(records: OrderRecords, calendar: DataFrame) -> DataFrame:
     """One row per order and product in it, described by the order's latest record of each entity.
 
@@ -71,12 +76,12 @@ def inventory_facts(readings: DataFrame, product_dimension: DataFrame) -> DataFr
     return lookup(typed(readings, INVENTORY), suppliers, "product_id").select(*FACT_INVENTORY.columns)
 
 
-def rebuild_order_facts(records: OrderRecords, warehouse: Store) -> bool:
+def rebuild_order_facts(records: OrderRecords, warehouse: Store, label: str | None = None) -> bool:
     """Replace `fact_orders` by the facts of all records. Without orders, nothing is written."""
     table = warehouse.table(FACT_ORDERS)
     if records[ORDERS].isEmpty():
         return False
-    table.replace(_with_calendar(records, warehouse))
+    table.replace(_with_calendar(records, warehouse), label)
     return True
 
 
@@ -90,8 +95,6 @@ def revise_order_facts(
     """
     table = warehouse.table(FACT_ORDERS)
     if touched is not None:
-        if touched.is_empty:
-            return False
         records = {entity: touched.pick_from(rows) for entity, rows in records.items()}
         records[ORDERS] = materialize(records[ORDERS])
     if records[ORDERS].isEmpty():
@@ -133,5 +136,14 @@ def load_inventory_facts(readings: DataFrame, warehouse: Store, label: str | Non
     return True
 
 
+def rebuild_inventory_facts(readings: DataFrame, warehouse: Store, label: str | None = None) -> bool:
+    """Replace `fact_inventory`, giving every reading today's suppliers. Without readings, nothing is written."""
+    table = warehouse.table(FACT_INVENTORY)
+    if readings.isEmpty():
+        return False
+    table.replace(inventory_facts(readings, warehouse.table(DIM_PRODUCTS).read()), label)
+    return True
+
+
 def _with_calendar(records: OrderRecords, warehouse: Store) -> DataFrame:
     return order_facts(records, extend_calendar(warehouse, typed(records[ORDERS], ORDERS)))

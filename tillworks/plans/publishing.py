@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import union_all
+from tillworks.functions.measures import choose
+from tillworks.operators.frames import fewer_writers, union_all
 from tillworks.operators.joins import not_yet_in
 from tillworks.schemas import CSV_LINES, FEEDS, SHIPMENTS, Entity, TableSchema
 from tillworks.session import cached
 from tillworks.sinks.archive import Archive
-from tillworks.sinks.log import StoredLog, to_envelopes
+from tillworks.sinks.log import StoredLog, envelope, to_log_rows
 from tillworks.sinks.parquet import ParquetStore
 from tillworks.sources.exports import export_texts
-from tillworks.sources.feeds import accepted_records, check_feed_lines, record_schema
+from tillworks.sources.feeds import accepted_records, check_feed_lines, checked_value, record_schema
 from tillworks.steps import Step, run_all
 
 logger = logging.getLogger(__name__)
@@ -45,36 +45,27 @@ def publish_lines(lines: DataFrame, log: StoredLog, archive: Archive, quarantine
     failure at any point. Returns whether any feed was delivered.
     """
     with cached(check_feed_lines(lines)) as checked:
-        delivered = _delivered_days(checked)
-        if not delivered:
-            return False
-        records = {entity: accepted_records(checked, entity) for entity in delivered}
-        steps = {
-            "publish": lambda: log.publish(union_all(to_envelopes(records[entity], entity) for entity in records)),
-            **_archive_steps(records, delivered, archive),
-            **_quarantine_steps(checked, quarantine),
-        }
+        delivery = _Delivery(checked)
+        steps = delivery.log_steps(log) | delivery.archive_steps(archive) | delivery.quarantine_steps(quarantine)
         run_all(lines.sparkSession, steps)
-    return True
+    return bool(delivery.days)
 
 
 def quarantine_lines(lines: DataFrame, quarantine: ParquetStore) -> None:
     """Only store the rejected lines and the counts, to vet a delivery without publishing it."""
-    with cached(check_feed_lines(lines).drop("fields")) as checked:
-        run_all(lines.sparkSession, _quarantine_steps(checked, quarantine))
+    with cached(check_feed_lines(lines).select(*QUARANTINED_LINES.columns)) as checked:
+        run_all(lines.sparkSession, _Delivery(checked).quarantine_steps(quarantine))
 
 
 def archive_lines(lines: DataFrame, archive: Archive) -> None:
     """Only archive the valid lines, to fill the archive from deliveries published long ago."""
-    with cached(check_feed_lines(lines)) as checked:
-        delivered = _delivered_days(checked)
-        records = {entity: accepted_records(checked, entity) for entity in delivered}
-        run_all(lines.sparkSession, _archive_steps(records, delivered, archive))
+    with cached(check_feed_lines(lines).drop("header_text", "line_text")) as checked:
+        run_all(lines.sparkSession, _Delivery(checked).archive_steps(archive))
 
 
 def publish_shipments(lines: DataFrame, log: StoredLog) -> None:
     """Publish the shipments export, which is no feed but gives orders their delivery date."""
-    log.publish(to_envelopes(export_texts(lines, SHIPMENTS), SHIPMENTS))
+    log.publish(to_log_rows(export_texts(lines, SHIPMENTS), envelope(SHIPMENTS, SHIPMENTS.columns)))
 
 
 def replay(archive: Archive, log: StoredLog, first_day: dt.date, last_day: dt.date) -> dict[Entity, DataFrame]:
@@ -83,11 +74,13 @@ def replay(archive: Archive, log: StoredLog, first_day: dt.date, last_day: dt.da
     Records keep their old position, so those that the log still holds are not repeated, and a
     replayed record never passes for newer than a later correction.
     """
-    records = {}
+    records, log_rows = {}, []
     for entity in FEEDS:
         folders = archive.of(record_schema(entity))
+        folders.finish_interrupted()
         records[entity] = folders.read([day for day in folders.days() if first_day <= day <= last_day])
-    log.publish(union_all(to_envelopes(rows, entity) for entity, rows in records.items()))
+        log_rows.append(to_log_rows(records[entity], envelope(entity, entity.columns, F.col("extra_fields"))))
+    log.publish(union_all(log_rows))
     return records
 
 
@@ -100,34 +93,42 @@ def line_counts(checked: DataFrame) -> DataFrame:
     )
 
 
-def _delivered_days(checked: DataFrame) -> dict[Entity, list[dt.date]]:
-    days = dict(checked.groupBy("entity").agg(F.collect_set("drop_date")).collect())
-    for entity in FEEDS:
-        if entity.name not in days:
-            logger.warning("the %s feed is missing and is skipped", entity.name)
-    return {entity: days[entity.name] for entity in FEEDS if entity.name in days}
-
-
-def _archive_steps(
-    records: Mapping[Entity, DataFrame], delivered: Mapping[Entity, Sequence[dt.date]], archive: Archive
-) -> dict[str, Step]:
-    def archive_feed(entity: Entity) -> None:
-        folders, rows = archive.of(record_schema(entity)), records[entity]
-        folders.finish_interrupted()
-        if set(folders.days()).intersection(delivered[entity]):
-            rows = not_yet_in(rows, folders.read(delivered[entity]), "line_id")
-        folders.append(rows)
-
-    return {f"archive {entity.name}": partial(archive_feed, entity) for entity in records}
-
-
-def _quarantine_steps(checked: DataFrame, quarantine: ParquetStore) -> dict[str, Step]:
-    def keep_rejected() -> None:
-        table = quarantine.table(QUARANTINED_LINES)
-        rejected = checked.where(F.col("reason").isNotNull()).select(*QUARANTINED_LINES.columns)
-        table.append(not_yet_in(rejected, table.read(), "line_id"))
-
-    return {
-        "quarantine": keep_rejected,
-        "count lines": lambda: quarantine.table(FEED_LINE_COUNTS).upsert(line_counts(checked)),
-    }
+class _Delivery:
+    """Checked feed lines, and the independent steps that write them to each target."""
+
+    def __init__(self, checked: DataFrame):
+        files = checked.groupBy("entity", "drop_date").agg(F.count("*").alias("lines")).collect()
+        self._checked = fewer_writers(checked, sum(file.lines for file in files))
+        self.days: dict[Entity, list[dt.date]] = {}
+        for entity in FEEDS:
+            if days := [file.drop_date for file in files if file.entity == entity.name]:
+                self.days[entity] = days
+            else:
+                logger.warning("the %s feed is missing and is skipped", entity.name)
+
+    def log_steps(self, log: StoredLog) -> dict[str, Step]:
+        def publish() -> None:
+            envelopes = {
+                feed.name: envelope(feed, [checked_value(feed, field) for field in feed.fields], F.col("extra_fields"))
+                for feed in FEEDS
+            }
+            log.publish(to_log_rows(self._checked.where(F.col("reason").isNull()), choose("entity", envelopes)))
+
+        return {"publish": publish}
+
+    def archive_steps(self, archive: Archive) -> dict[str, Step]:
+        def archive_feed(entity: Entity) -> None:
+            folders, rows = archive.of(record_schema(entity)), accepted_records(self._checked, entity)
+            folders.finish_interrupted()
+            if set(folders.days()).intersection(self.days[entity]):
+                rows = not_yet_in(rows, folders.read(self.days[entity]), "line_id")
+            folders.append(rows)
+
+        return {f"archive {entity.name}": partial(archive_feed, entity) for entity in self.days}
+
+    def quarantine_steps(self, quarantine: ParquetStore) -> dict[str, Step]:
+        rejected = self._checked.where(F.col("reason").isNotNull()).select(*QUARANTINED_LINES.columns)
+        return {
+            "quarantine": lambda: quarantine.table(QUARANTINED_LINES).append_new_ids(rejected, "line_id"),
+            "count lines": lambda: quarantine.table(FEED_LINE_COUNTS).upsert(line_counts(self._checked)),
+        }

@@ -20,6 +20,7 @@ from tillworks.operators.overview import common_columns, record_overview
 from tillworks.plans import catalog, dashboard, facts, publishing, static_load
 from tillworks.plans.calendar import extend_calendar
 from tillworks.plans.daily import Locations, run_daily
+from tillworks.reports.star import quarterly_sales
 from tillworks.session import materialize, scratch_folder
 from tillworks.sinks.archive import RECORDS_PER_FILE, Archive
 from tillworks.sinks.database import Database, embedded_database_url
@@ -117,7 +118,7 @@ def build_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact, built from the five landed order entities and loaded into the warehouse."""
     warehouse = _scratch_store(spark, "warehouse")
-    facts.rebuild_order_facts(_landed_order_records(Shop(spark, data_dir)), warehouse)
+    facts.rebuild_order_facts(facts.landed_order_records(Shop(spark, data_dir)), warehouse)
     return warehouse.table(schemas.FACT_ORDERS).read()
 
 
@@ -129,11 +130,18 @@ def build_fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(schemas.FACT_INVENTORY).read()
 
 
+def warehouse_sales_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly sales read from the loaded star schema, with each order's total counted once."""
+    warehouse = _scratch_store(spark, "warehouse")
+    facts.rebuild_order_facts(facts.landed_order_records(Shop(spark, data_dir)), warehouse)
+    return quarterly_sales(warehouse.table(schemas.FACT_ORDERS).read(), warehouse.table(schemas.DIM_TIME).read())
+
+
 def refresh_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order fact after revising just the orders that the record log has `touched`."""
     shop, warehouse = Shop(spark, data_dir), _scratch_store(spark, "warehouse")
     has_order = F.col("order_id").isNotNull()
-    landed = {entity: rows.where(has_order) for entity, rows in _landed_order_records(shop).items()}
+    landed = {entity: rows.where(has_order) for entity, rows in facts.landed_order_records(shop).items()}
     facts.rebuild_order_facts(landed, warehouse)
 
     parsed = materialize(parse_records(shop.record_log(), facts.ORDER_FACT_ENTITIES).drop("payload"))
@@ -185,10 +193,6 @@ def _scratch_store(spark: SparkSession, purpose: str) -> ParquetStore:
     return ParquetStore(spark, scratch_folder(spark, purpose))
 
 
-def _landed_order_records(shop: Shop) -> facts.OrderRecords:
-    return {entity: shop.landed(entity) for entity in facts.ORDER_FACT_ENTITIES}
-
-
 def _load_dimension(spark: SparkSession, data_dir: str, target: static_load.Target) -> DataFrame:
     at = Locations.under(spark, scratch_folder(spark, target.name))
     load = static_load.StaticLoad(Shop(spark, data_dir).csv_lines(), at.archive, at.warehouse)

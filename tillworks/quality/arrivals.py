@@ -1,4 +1,4 @@
-"""How records reach the shop: with which fields, how often, and how late."""
+"""How records reach the shop: with which fields, at what rate, how often, and how late."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.csv_text import text_array
-from tillworks.functions.json_text import last_members, parse_object, utf8_text
 from tillworks.functions.measures import choose, count_sum, first_that_applies, ratio
-from tillworks.operators.frames import constant_rows, union_all, with_column_once
+from tillworks.functions.values import time_slot
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
+from tillworks.operators.ranking import top_per_group
 from tillworks.schemas import STREAMED, Entity
 from tillworks.session import materialize
+from tillworks.sources.record_log import is_record_of, parse_log_without_schema
 
 # Upper bounds in seconds: the warehouse's write interval, a stream's run time, the log's retention.
 LAG_BANDS = {"within_300s": 300, "within_840s": 840, "within_24h": 24 * 3600}
@@ -21,10 +23,9 @@ LAG_BANDS = {"within_300s": 300, "within_840s": 840, "within_24h": 24 * 3600}
 
 def field_drift(log: DataFrame) -> DataFrame:
     """Per entity, every top-level field that senders use, declared or not, and how often."""
-    parsed = with_column_once(log, "sent", last_members(parse_object(utf8_text("payload"), "map<string,string>")))
     fields = materialize(
-        parsed.withColumn("record_type", F.col("sent")["record_type"])
-        .where(F.col("record_type").isin([entity.name for entity in STREAMED]))
+        parse_log_without_schema(log)
+        .where(is_record_of(STREAMED))
         .select("record_type", "arrived_at", F.explode("sent").alias("field_name", "value"))
         .groupBy("record_type", "field_name")
         .agg(
@@ -54,6 +55,28 @@ def field_drift(log: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(log: DataFrame) -> DataFrame:
+    """Per partition key its records and bytes, in all and in its busiest minute, and its largest record."""
+    size = F.coalesce(F.octet_length("payload"), F.lit(0))
+    minutes = log.groupBy("partition_key", time_slot("arrived_at", 60)).agg(
+        F.count("*").alias("records"), F.sum(size).alias("bytes"), F.max(size).alias("largest")
+    )
+    return minutes.groupBy("partition_key").agg(
+        F.sum("records").alias("records"),
+        F.sum("bytes").alias("payload_bytes"),
+        F.max("records").alias("peak_records_per_minute"),
+        F.max("bytes").alias("peak_bytes_per_minute"),
+        F.max("largest").alias("largest_payload_bytes"),
+    )
+
+
+def newest_records(log: DataFrame, count: int) -> DataFrame:
+    """The last `count` rows of each partition key. A payload that is not UTF-8 is shown in hexadecimal."""
+    text = F.coalesce(F.try_validate_utf8(F.col("payload").cast("string")), F.hex("payload"))
+    newest = top_per_group(log, ["partition_key"], [F.desc("seq_no")], count)
+    return newest.select("partition_key", "rank_no", "seq_no", "arrived_at", text.alias("payload_text"))
+
+
 def repeats(landed: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per table, the rows landed twice, the records sent again unchanged, and the ids that changed."""
     counts = union_all(_count_repeats(rows, entity) for entity, rows in landed.items())

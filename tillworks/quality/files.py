@@ -54,10 +54,10 @@ def cast_failures(lines: DataFrame) -> DataFrame:
         ]
         values.append(export_texts(lines, entity).select("line_id", F.inline(F.array(*cells))))
 
-    every_field = constant_rows(lines.sparkSession, check, [(entity.name, field.name) for entity, field in typed_fields])
+    every_field = [(entity.name, field.name) for entity, field in typed_fields]
     failed_line = F.when(F.col("text").isNotNull() & F.col("is_null"), F.col("line_id"))
     return (
-        union_all([*values, every_field])
+        union_all([*values, constant_rows(lines.sparkSession, check, every_field)])
         .groupBy(*check)
         .agg(
             F.count("line_id").alias("lines_read"),

@@ -107,25 +107,25 @@ def repeated_dimension_keys(exports: Rows) -> DataFrame:
     `row_count` is worked out from line counts, without building the dimensions. Where it exceeds
     `source_lines`, the cause is a product with several suppliers rather than a repeated line.
     """
-    links = exports[schemas.PRODUCT_SUPPLIERS]
-    mentions = [(name, exports[entity], entity, "source_lines") for name, entity in DIMENSION_EXPORTS.items()]
-    mentions += [(name, links, entity, "links") for name, entity in DIMENSION_EXPORTS.items() if entity.id.column in links.columns]
-    counts = (
-        union_all(
-            rows.select(F.lit(name).alias("table_name"), F.col(entity.id.column).alias("key_value"), F.lit(1).alias(kind))
-            for name, rows, entity, kind in mentions
-        )
+    mentions = [
+        rows.select(F.lit(name).alias("table_name"), F.col(entity.id.column).alias("key_value"), F.lit(1).alias(kind))
+        for name, entity in DIMENSION_EXPORTS.items()
+        for kind, rows in {"source_lines": exports[entity], "links": exports[schemas.PRODUCT_SUPPLIERS]}.items()
+        if entity.id.column in rows.columns
+    ]
+    matches = F.when(F.col("key_value").isNotNull(), F.col("links")).otherwise(0)
+    rows_per_line = {
+        schemas.DIM_PRODUCTS.name: F.greatest(matches, F.lit(1)),
+        schemas.DIM_SUPPLIERS.name: F.least(matches, F.lit(1)),
+    }
+    row_count = F.col("source_lines") * F.coalesce(choose("table_name", rows_per_line), F.lit(1))
+    return (
+        union_all(mentions)
         .groupBy("table_name", "key_value")
         .agg(F.count("source_lines").alias("source_lines"), F.count("links").alias("links"))
+        .select("table_name", "key_value", row_count.alias("row_count"), "source_lines")
+        .where(F.col("row_count") > F.when(F.col("key_value").isNull(), 0).otherwise(1))
     )
-    matches = F.when(F.col("key_value").isNotNull(), F.col("links")).otherwise(0)
-    rows_per_line = choose(
-        "table_name",
-        {schemas.DIM_PRODUCTS.name: F.greatest(matches, F.lit(1)), schemas.DIM_SUPPLIERS.name: F.least(matches, F.lit(1))},
-    )
-    row_count = F.col("source_lines") * F.coalesce(rows_per_line, F.lit(1))
-    allowed = F.col("key_value").isNotNull().cast("int")
-    return counts.select("table_name", "key_value", row_count.alias("row_count"), "source_lines").where(F.col("row_count") > allowed)
 
 
 def overlong_texts(tables: Rows) -> DataFrame:

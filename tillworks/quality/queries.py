@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
 from tillworks.quality import arrivals, files, keys, rules
+from tillworks.quality.corrections import corrections
+from tillworks.quality.scorecard import scorecard
 from tillworks.schemas import Entity
 from tillworks.session import scratch_folder
 from tillworks.sinks.parquet import ParquetStore
@@ -51,6 +53,11 @@ def check_promo_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.odd_promotion_windows(shop.promotions, shop.promotion_uses)
 
 
+def quality_scorecard(spark: SparkSession, data_dir: str, tolerated_share: float = 0.05) -> DataFrame:
+    """The six business rules above with their share of violations, and whether each is tolerable."""
+    return scorecard(Shop(spark, data_dir), tolerated_share)
+
+
 def check_money_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts that pass the feed checks but are missing, not finite, too large or negative."""
     return rules.unusable_amounts(_landed(Shop(spark, data_dir), (each for each in schemas.STREAMED if each.money)))
@@ -98,6 +105,30 @@ def log_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.field_drift(Shop(spark, data_dir).record_log())
 
 
+def log_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic and the busiest minute of each partition key, to size the log and spot a hot key."""
+    return arrivals.partition_load(Shop(spark, data_dir).record_log())
+
+
+def log_newest_records(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The newest records under each partition key, as text, for a look at what senders write."""
+    return arrivals.newest_records(Shop(spark, data_dir).record_log(), count)
+
+
+def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time an order was sent again with other values, as an audit trail of amounts and statuses."""
+    return corrections(Shop(spark, data_dir).versions(schemas.ORDERS), schemas.ORDERS).selectExpr(
+        "order_id",
+        "seq_no",
+        "arrived_at",
+        "changed_fields",
+        "previous.order_status AS previous_status",
+        "order_status",
+        "previous.total_amount AS previous_amount",
+        "total_amount",
+    )
+
+
 def count_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each landed table stems from restarts, sender retries and real changes."""
     return arrivals.repeats(_landed(Shop(spark, data_dir), schemas.STREAMED))

@@ -36,11 +36,12 @@ def wrong_order_totals(orders: DataFrame, lines: DataFrame, uses: DataFrame) ->
     """
     subtotals = lines.groupBy("order_id").agg(F.sum("subtotal").alias("line_total"))
     discounts = uses.groupBy("order_id").agg(F.sum("discount_applied").alias("discount_total"))
+    totals = [money_or_zero(name).alias(name) for name in ("line_total", "discount_total")]
     expected = F.col("line_total") - F.col("discount_total")
     return (
         orders.join(subtotals, "order_id", "left")
         .join(discounts, "order_id", "left")
-        .select("order_id", "total_amount", *[money_or_zero(name).alias(name) for name in ("line_total", "discount_total")])
+        .select("order_id", "total_amount", *totals)
         .withColumn("difference", (F.col("total_amount") - expected).cast(MONEY_TOTAL))
         .where(~F.col("difference").eqNullSafe(0))
     )
@@ -128,7 +129,9 @@ def odd_promotion_windows(promotions: DataFrame, uses: DataFrame) -> DataFrame:
         "too_long": days > LONGEST_PROMOTION_DAYS,
     }
     windows = promotions.select("promo_id", F.datediff("end_date", "start_date").alias("window_days"))
-    applied = uses.groupBy("promo_id").agg(F.count("*").alias("use_count"), F.sum("discount_applied").alias("discount_total"))
+    applied = uses.groupBy("promo_id").agg(
+        F.count("*").alias("use_count"), F.sum("discount_applied").alias("discount_total")
+    )
     return (
         _violations(windows, problems)
         .join(applied, "promo_id", "left")

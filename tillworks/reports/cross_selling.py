@@ -18,8 +18,8 @@ def baskets_of(lines: DataFrame) -> Baskets:
 
 def product_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
     """The pairs in at least `min_orders` orders, with confidence in both directions and lift."""
-    pairs = baskets.frequent_sets(min_orders, sizes=[2]).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), F.col("support").alias("pair_orders")
+    pairs = baskets.frequent_sets(min_orders, sizes=[2]).selectExpr(
+        "items[0] AS product_a", "items[1] AS product_b", "support AS pair_orders"
     )
     for side in "ab":
         pairs = lookup(pairs, baskets.supports().toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")

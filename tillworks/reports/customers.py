@@ -122,7 +122,9 @@ def households(accounts: DataFrame) -> DataFrame:
     of its contacts, so a contact that many accounts share costs one edge per account.
     """
     accounts = materialize(accounts.select("customer_id", "email", "address").dropna(subset="customer_id"))
-    kinds = [F.struct(F.lit(kind).alias("kind"), F.lower(strip_blanks(kind)).alias("text")) for kind in ("email", "address")]
+    kinds = [
+        F.struct(F.lit(kind).alias("kind"), F.lower(strip_blanks(kind)).alias("text")) for kind in ("email", "address")
+    ]
     contacts = accounts.select(F.col("customer_id").alias("node"), F.explode(F.array(*kinds)).alias("contact"))
     contacts = contacts.where(F.col("contact.text") != "")
     least_ids = contacts.groupBy("contact").agg(F.min("node").alias("neighbour"))

@@ -12,7 +12,9 @@ from tillworks.functions.measures import count_or_zero, to_cents
 from tillworks.operators.frames import constant_rows, union_all
 from tillworks.schemas import MONEY, TableSchema
 
-DAILY_BUYER_SKETCHES = TableSchema("daily_buyer_sketches", {"order_date": "date", "buyers": "binary"}, key=("order_date",))
+DAILY_BUYER_SKETCHES = TableSchema(
+    "daily_buyer_sketches", {"order_date": "date", "buyers": "binary"}, key=("order_date",)
+)
 
 # 2**14 registers take at most 16 KB and give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -54,7 +56,9 @@ def daily_buyer_sketches(versions: DataFrame) -> DataFrame:
 def active_customers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """For each day with a sketch, the distinct buyers of each span of days that ends with it."""
     reaching = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
-    estimates = [_distinct_count(F.when(F.col("age") < span, F.col("buyers"))).alias(f"active_{span}d") for span in spans]
+    estimates = [
+        _distinct_count(F.when(F.col("age") < span, F.col("buyers"))).alias(f"active_{span}d") for span in spans
+    ]
     return (
         reaching.groupBy(F.date_add("order_date", "age").alias("order_date"))
         .agg(F.min("age").alias("youngest"), *estimates)
@@ -85,7 +89,8 @@ def frequent_products(lines: DataFrame, min_share: float) -> DataFrame:
 
     A frequent-items sketch that tracks m items is off by at most 2.7/m of the rows. It is sized to
     keep that under a quarter of `min_share`, and the list is cut at three quarters of it. Sketches
-    are merged in two steps, so that no task receives one from every input file.
+    are merged in two steps, so that no task receives one from every input file. The last step has a
+    constant key because Spark cannot merge no sketches at all.
     """
     tracked, listed = math.ceil(12 / min_share), math.ceil(2 / min_share)
     merged = (
@@ -93,6 +98,7 @@ def frequent_products(lines: DataFrame, min_share: float) -> DataFrame:
         .select("product_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows"))
     )
     return (

@@ -96,8 +96,8 @@ def backlog(orders: DataFrame, history: DataFrame) -> DataFrame:
 
 def with_delivery_lag(shipments: DataFrame, orders: DataFrame, how: str) -> DataFrame:
     """Shipments with their `order_date`, `has_order`, and the `lag_days` from order to delivery."""
-    ordered = lookup(shipments, orders.select("order_id", "order_date", F.lit(True).alias("has_order")), "order_id", how)
-    return ordered.withColumn("lag_days", F.datediff("delivery_date", "order_date"))
+    dates = orders.select("order_id", "order_date", F.lit(True).alias("has_order"))
+    return lookup(shipments, dates, "order_id", how).withColumn("lag_days", F.datediff("delivery_date", "order_date"))
 
 
 def carrier_delivery_times(shipments: DataFrame, orders: DataFrame) -> DataFrame:

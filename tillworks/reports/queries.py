@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.reports import cross_selling, customers, estimates, fulfilment, kpis, promotions, sales, stock
+from tillworks.reports import cross_selling, customers, estimates, fulfilment, kpis, promotions, sales, stock, suppliers
 from tillworks.schemas import CANCELED, CUSTOMERS, INVENTORY, ORDER_DETAILS, ORDERS, PRODUCT_SUPPLIERS
 from tillworks.session import scratch_folder
 from tillworks.sinks.parquet import ParquetStore
@@ -131,6 +131,12 @@ def daily_stock_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.daily_stock(shop.versions(INVENTORY), shop.products)
 
 
+def report_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's products, sales and stock-outs, and the revenue that depends on it alone."""
+    shop = Shop(spark, data_dir)
+    return suppliers.dependence(shop.versions(PRODUCT_SUPPLIERS), shop.order_lines, shop.versions(INVENTORY))
+
+
 def report_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses, orders, discounts, revenue and in-window share per campaign type."""
     shop = Shop(spark, data_dir)
@@ -194,7 +200,9 @@ def frequent_product_bundles(spark: SparkSession, data_dir: str, min_orders: int
     return cross_selling.bundles(cross_selling.baskets_of(Shop(spark, data_dir).order_lines), min_orders)
 
 
-def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def product_copurchase_rank(
+    spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85
+) -> DataFrame:
     """Products by how central they are among joint purchases, as recommendations for newcomers."""
     return cross_selling.centrality(cross_selling.baskets_of(Shop(spark, data_dir).order_lines), iterations, damping)
 

@@ -97,7 +97,8 @@ def cube(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
             F.sum("subtotal").alias("revenue"),
         )
     )
-    described = orders.select("order_id", "customer_id", "order_status", F.trunc("order_date", "month").alias("month_start"))
+    described = orders.withColumn("month_start", F.trunc("order_date", "month"))
+    measures = ["order_count", "customer_count", "units", "revenue"]
     always = ["all_categories", "category"]
     subsets = [[], ["month_start"], ["order_status"], ["month_start", "order_status"]]
     rolled_up = 4 * F.grouping("month_start") + 2 * F.col("all_categories") + F.grouping("order_status")
@@ -111,7 +112,7 @@ def cube(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
             count_sum("units").alias("units"),
             money_sum("revenue").alias("revenue"),
         )
-        .select("rolled_up", "month_start", "category", "order_status", "order_count", "customer_count", "units", "revenue")
+        .select("rolled_up", "month_start", "category", "order_status", *measures)
     )
 
 

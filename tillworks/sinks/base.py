@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.operators.joins import not_yet_in
 from tillworks.schemas import TableSchema
 from tillworks.session import materialize
 
@@ -47,6 +48,10 @@ class Table(ABC):
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Let the rows take the place of all stored rows."""
 
+    def append_new_ids(self, rows: DataFrame, id_column: str, label: str | None = None) -> None:
+        """Append the rows whose unique, ever growing id is not stored yet."""
+        self.append(rows if self.is_empty() else not_yet_in(rows, self.read(), id_column), label)
+
     def append_missing(self, rows: DataFrame) -> None:
         """Append rows that have no key, so that loading the same input again adds nothing.
 

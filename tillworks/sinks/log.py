@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.folders import Folder
@@ -10,31 +12,27 @@ from tillworks.functions.json_text import write_object
 from tillworks.operators.frames import conform, no_rows
 from tillworks.operators.joins import not_yet_in
 from tillworks.schemas import RECORD_LOG, Entity
-from tillworks.sources.record_log import FILES_PER_BATCH, read_log_stream
+from tillworks.sources.record_log import FILES_PER_BATCH, as_record_log, read_log_stream
 
 PARTITION_KEYS = 10
 
 
-def to_envelopes(records: DataFrame, entity: Entity, partition_keys: int = PARTITION_KEYS) -> DataFrame:
-    """Record log rows for records that have a `line_id` and the entity's landed columns.
+def envelope(entity: Entity, values: Sequence[Column | str], extra_fields: Column | None = None) -> Column:
+    """The JSON text of a record from the `values` of its declared fields. Null ones are left out."""
+    given = {field: F.col(value) if isinstance(value, str) else value for field, value in zip(entity.fields, values)}
+    texts = {field.name: value for field, value in given.items() if not field.is_number}
+    numbers = {field.name: value for field, value in given.items() if field.is_number}
+    return write_object({**texts, "record_type": F.lit(entity.name)}, numbers, extra_fields)
+
+
+def to_log_rows(lines: DataFrame, payload: Column, partition_keys: int = PARTITION_KEYS) -> DataFrame:
+    """A record log row for each line.
 
-    The line id becomes the position in the log and also picks the partition key, so keys are
-    evenly used however large one order is, and a retry picks the same ones. Null fields are left
-    out of the envelope; a map `extra_fields`, if there is one, is added to it.
+    Its `line_id` becomes the position in the log and also picks the partition key, so keys are
+    evenly used however large one order is, and a retry picks the same ones.
     """
-    texts = {field.name: F.col(field.column) for field in entity.fields if not field.is_number}
-    texts["record_type"] = F.lit(entity.name)
-    members = F.create_map(*[part for name, value in texts.items() for part in (F.lit(name), value)])
-    members = F.map_filter(members, lambda _, value: value.isNotNull())
-    if "extra_fields" in records.columns:
-        members = F.map_concat(members, "extra_fields")
-    numbers = {field.name: F.col(field.column) for field in entity.fields if field.is_number}
-    return records.select(
-        F.col("line_id").alias("seq_no"),
-        (F.pmod(F.xxhash64("line_id"), partition_keys) + 1).cast("string").alias("partition_key"),
-        F.current_timestamp().alias("arrived_at"),
-        write_object(members, numbers).cast("binary").alias("payload"),
-    )
+    partition_key = F.pmod(F.xxhash64("line_id"), partition_keys) + 1
+    return as_record_log(lines, F.col("line_id"), partition_key, F.current_timestamp(), payload)
 
 
 class StoredLog:

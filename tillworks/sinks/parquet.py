@@ -1,14 +1,16 @@
 """Tables in plain Parquet folders, for deployments without a transactional table format.
 
-Each write is one Spark job into a new subfolder, `commit=<number>.<kind>.<label>`, and counts once
-Spark has put its `_SUCCESS` marker there. Nothing is ever overwritten or deleted, so a stopped job
-leaves the table as it was and a running reader keeps the state it started with.
+Spark's own `overwrite` deletes before it writes, and its `append` repeats rows on a retry. Here
+each write is one Spark job into a new subfolder, which counts once an empty file of the same name
+is in `_commits`. Nothing is overwritten or deleted, so a stopped job leaves the table as it was and
+a running reader keeps the state it started with.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,36 +23,43 @@ from tillworks.operators.joins import KeySet, join_null_safe
 from tillworks.schemas import TableSchema
 from tillworks.sinks.base import Store, Table
 
+MAX_FOLDERS = 32
+
 _DESCRIPTION = "_table.json"
-_FULL, _CHANGE = "full", "change"
-_UPSERTS_BEFORE_COMPACTION = 32
+_COMMITS = "_commits"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One write: the whole table (`full`), or rows to add or upsert (`change`)."""
+    """One write. It takes the place of the earlier writes from number `since` on, if there are any."""
 
     number: int
-    kind: str
+    since: int
+    attempt: str
     label: str
 
     @classmethod
     def from_folder(cls, folder: str) -> Commit:
-        number, kind, label = re.match(r"commit=(\d+)\.(\w+)\.?([\w-]*)", folder).groups()
-        return cls(int(number), kind, label)
+        number, since, attempt, *label = folder.removeprefix("commit=").split(".")
+        return cls(int(number), int(since), attempt, "".join(label))
 
     @property
     def folder(self) -> str:
-        return f"commit={self.number:010d}.{self.kind}.{self.label}".rstrip(".")
+        return f"commit={self.number:010d}.{self.since}.{self.attempt}.{self.label}".rstrip(".")
 
 
 class ParquetTable(Table):
-    """An upsert writes only the changed keys; reading lays those changes over the last full write."""
+    """An upsert writes only the changed keys; reading lays newer folders over older ones.
+
+    When a table has reached `max_folders`, the next write also merges the small ones.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: TableSchema):
+    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, max_folders: int = MAX_FOLDERS):
         self.schema = schema
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._markers = self._folder / _COMMITS
+        self._max_folders = max_folders
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ParquetTable:
@@ -70,74 +79,70 @@ class ParquetTable(Table):
         elif (stored := description.read_text()) != declared:
             raise SchemaMismatch(f"{self._folder} is {stored}, not {declared}")
 
-    def commits(self) -> list[Commit]:
-        """The completed writes, oldest first."""
-        return [Commit.from_folder(marker) for marker in self._folder.find("commit=*/_SUCCESS")]
+    def version(self) -> int:
+        """The number of the newest write, 0 before the first."""
+        return max((commit.number for commit in self._commits()), default=0)
 
     def labels(self) -> list[str]:
-        return [commit.label for commit in self.commits() if commit.label]
+        return [commit.label for commit in self._commits() if commit.label]
 
     def is_empty(self) -> bool:
-        commits = self._commits_in_effect()
+        commits = _in_effect(self._commits())
         return not commits or self._scan(commits).isEmpty()
 
-    def read(self, only: KeySet | None = None) -> DataFrame:
-        """The rows stored at this moment, or just those with the given keys."""
-        commits = self._commits_in_effect()
-        if not self.schema.key or len(commits) < 2:
-            return self._scan(commits, only).drop("commit")
+    def read(self, only: KeySet | None = None, version: int | None = None) -> DataFrame:
+        """The rows stored now or at an earlier version; all of them, or just those with the given keys."""
+        commits = [commit for commit in self._commits() if version is None or commit.number <= version]
+        return self._combine(_in_effect(commits), only)
 
-        key = list(self.schema.key)
-        base, changes = self._scan(commits[:1], only), self._scan(commits[1:], only)
-        newest = changes.groupBy(*key).agg(F.max("commit").alias("commit"))
-        if len(commits) > 2:
-            changes = join_null_safe(changes, newest, [*key, "commit"], "left_semi")
-        return join_null_safe(base, newest.select(*key), key, "left_anti").unionByName(changes).drop("commit")
-
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that those writes brought."""
-        return self._scan(commits).drop("commit")
+    def read_appended(self, after_version: int, up_to_version: int) -> DataFrame:
+        """The rows that were appended between two versions."""
+        added = [each for each in self._commits() if after_version < each.since == each.number <= up_to_version]
+        return self._scan(added).drop("commit")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         if self.schema.key:
             raise ValueError(f"{self.schema.name} has a key; upsert instead")
-        self._write(rows, _CHANGE, label)
+        self._write(rows, label)
+        self._merge_small_folders()
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.schema.key:
             raise ValueError(f"{self.schema.name} has no key; append instead")
-        self._write(rows, _CHANGE, label)
-        if self._changes_outweigh_base():
-            self.compact()
+        self._write(rows, label)
+        self._merge_small_folders()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        self._write(rows, _FULL, label)
-
-    def compact(self) -> None:
-        """Fold the upserts of a keyed table into one full write, which reads without a join."""
-        if self.schema.key and len(self._commits_in_effect()) > 1:
-            self.replace(self.read())
+        self._write(rows, label, since=0)
 
     def superseded_paths(self) -> list[str]:
-        """Folders that no new reader needs, for whoever looks after the storage to expire.
-
-        The newest labelled write is never listed, since a restarted job asks for its label.
-        """
-        commits = self.commits()
-        needed = {*self._commits_in_effect(), *[commit for commit in commits if commit.label][-1:]}
+        """Folders that the current version does not need, to be expired once no job lags behind them."""
+        commits = self._commits()
+        needed = set(_in_effect(commits))
         return [(self._folder / commit.folder).path for commit in commits if commit not in needed]
 
-    def _commits_in_effect(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[max((at for at, commit in enumerate(commits) if commit.kind == _FULL), default=0) :]
+    def _commits(self) -> list[Commit]:
+        return [Commit.from_folder(marker) for marker in self._markers.find("commit=*")]
 
-    def _changes_outweigh_base(self) -> bool:
-        """Waiting for this keeps the cost of compaction proportional to what was upserted."""
-        commits = self._commits_in_effect()
-        if len(commits) % _UPSERTS_BEFORE_COMPACTION:
-            return False
-        base, *changes = [(self._folder / commit.folder).size() for commit in commits]
-        return 4 * sum(changes) >= base
+    def _combine(self, commits: Sequence[Commit], only: KeySet | None = None) -> DataFrame:
+        if not self.schema.key or len(commits) < 2:
+            return self._scan(commits, only).drop("commit")
+        key = list(self.schema.key)
+        oldest, changes = self._scan(commits[:1], only), self._scan(commits[1:], only)
+        newest = changes.groupBy(*key).agg(F.max("commit").alias("commit"))
+        if len(commits) > 2:
+            changes = join_null_safe(changes, newest, [*key, "commit"], "left_semi")
+        return join_null_safe(oldest, newest.select(*key), key, "left_anti").unionByName(changes).drop("commit")
+
+    def _merge_small_folders(self) -> None:
+        """A folder that outweighs all newer ones together stays, so large ones are seldom rewritten."""
+        commits = _in_effect(self._commits())
+        if len(commits) <= self._max_folders:
+            return
+        sizes = [(self._folder / commit.folder).size() for commit in commits]
+        while len(commits) > 2 and sizes[0] > sum(sizes[1:]):
+            del commits[0], sizes[0]
+        self._write(self._combine(commits), label=None, since=commits[0].number)
 
     def _scan(self, commits: Sequence[Commit], only: KeySet | None = None) -> DataFrame:
         if not commits:
@@ -146,26 +151,39 @@ class ParquetTable(Table):
         rows = reader.parquet(*[(self._folder / commit.folder).path for commit in commits])
         return only.pick_from(rows) if only else rows
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _write(self, rows: DataFrame, label: str | None, since: int | None = None) -> None:
         if label is not None and not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"a label holds only letters, digits, _ and -, unlike {label!r}")
-        if label is not None and label in self.labels():
+        commits = self._commits()
+        if any(commit.label == label for commit in commits):
             return
-        begun = [Commit.from_folder(folder).number for folder in self._folder.find("commit=*")]
-        commit = Commit(max(begun, default=0) + 1, kind, label or "")
-        writer = conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        number = commits[-1].number + 1 if commits else 1
+        commit = Commit(number, number if since is None else since, uuid.uuid4().hex[:8], label or "")
+        writer = conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet((self._folder / commit.folder).path, compression="snappy")
+        (self._markers / commit.folder).touch()
+
+
+def _in_effect(commits: Sequence[Commit]) -> list[Commit]:
+    """The writes that no later one has taken the place of, oldest first."""
+    kept: list[Commit] = []
+    for commit in commits:
+        while kept and kept[-1].number >= commit.since:
+            kept.pop()
+        kept.append(commit)
+    return kept
 
 
 class ParquetStore(Store):
     """A folder with one `ParquetTable` per subfolder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_folders: int = MAX_FOLDERS):
         self.spark = spark
         self.path = str(path)
+        self._max_folders = max_folders
 
     def table(self, schema: TableSchema) -> ParquetTable:
-        table = ParquetTable(self.spark, f"{self.path}/{schema.name}", schema)
+        table = ParquetTable(self.spark, f"{self.path}/{schema.name}", schema, self._max_folders)
         table.create()
         return table
 

@@ -25,7 +25,7 @@ def export_texts(lines: DataFrame, entity: Entity) -> DataFrame:
     split = with_column_once(loadable, "cells", quoted_cells("line_text"))
     cells = {field.column: F.get("cells", header_position(field.name, "header_text") - 1) for field in entity.fields}
     return split.withColumns(cells).select(
-        "line_id", F.col("drop_date").alias("ingest_date"), *[unquote(F.col(name)).alias(name) for name in cells]
+        "line_id", F.col("drop_date").alias("ingest_date"), *[unquote(name).alias(name) for name in cells]
     )
 
 

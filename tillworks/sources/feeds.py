@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import schemas
-from tillworks.functions.csv_text import plain_fields
+from tillworks.functions.csv_text import header_names, plain_values
+from tillworks.functions.maps import map_of_last
 from tillworks.functions.measures import any_of, choose, first_that_applies
-from tillworks.functions.values import convert, parse_bare_date
-from tillworks.operators.frames import with_column_once
+from tillworks.functions.values import parse_bare_date, parse_integer, parse_number
+from tillworks.operators.frames import spread, with_column_once
 from tillworks.schemas import FEEDS, Entity, Field, TableSchema
 
 # Fields that a line must carry with a non-empty value.
@@ -19,57 +20,99 @@ REQUIRED_FIELDS = {
     schemas.ORDER_PROMOTIONS: ("OrderPromotionID", "PromotionID"),
     schemas.PAYMENTS: ("PaymentID", "OrderID"),
     schemas.ORDER_STATUS_HISTORY: ("OrderStatusID", "OrderID", "StatusDate"),
-    schemas.INVENTORY: (),
 }
 # Numbers that count as 0 when a line does not carry them. An empty value is still an error.
 ZERO_IF_ABSENT = ("TotalAmount", "Quantity", "Subtotal", "DiscountApplied", "Amount")
 
 
 def record_schema(entity: Entity) -> TableSchema:
-    """An accepted line: its id, its declared fields, and whatever else the sender added."""
+    """An accepted line: its id, its declared fields, and what else the sender added, if anything."""
     columns = {"line_id": "bigint", **entity.landed_types, "extra_fields": "map<string,string>"}
     return TableSchema(entity.name, columns)
 
 
 def check_feed_lines(lines: DataFrame) -> DataFrame:
-    """Keep the lines of feeds, adding their `fields` by name and the `reason` to reject them, if any."""
-    feed_lines = lines.where(F.col("entity").isin([entity.name for entity in FEEDS]))
-    split = with_column_once(feed_lines, "fields", plain_fields("header_text", "line_text"))
-    return split.withColumn("reason", choose("entity", {entity.name: _reason(entity) for entity in FEEDS}))
+    """Keep the lines of feeds, adding their values and the `reason` to reject them, if any.
+
+    All six feeds are checked in one pass. `checked_value` gives the values by field.
+    """
+    feed_lines = spread(lines.where(F.col("entity").isin([entity.name for entity in FEEDS])), "line_id")
+    texts = {"amount": _number_text("double"), "units": _number_text("int")}
+    numbers = {"amount": parse_number(F.col("amount")), "units": parse_integer(F.col("units"))}
+    parsed = _in_declared_order(feed_lines).withColumns(texts).withColumns(numbers)
+    return with_column_once(parsed, "reason", _reason())
+
+
+def checked_value(entity: Entity, field: Field) -> Column:
+    """A field of a checked line as it is published: numbers typed, and times cut to whole seconds."""
+    if field.is_number:
+        return F.col("amount" if field.is_money else "units")
+    text = _text(entity, field.name)
+    return F.substring_index(text, ".", 1) if field.type == "timestamp" else text
 
 
 def accepted_records(checked: DataFrame, entity: Entity) -> DataFrame:
     """One feed's valid lines in its `record_schema`, with their `ingest_date`."""
-    known = [*entity.field_names, "record_type"]
-    return checked.where((F.col("entity") == entity.name) & F.col("reason").isNull()).select(
+    return checked.where(_is_line_of(entity) & F.col("reason").isNull()).select(
         "line_id",
-        *[_value(field).alias(field.column) for field in entity.fields],
-        F.map_filter("fields", lambda name, _: ~name.isin(known)).alias("extra_fields"),
+        *[checked_value(entity, field).alias(field.column) for field in entity.fields],
+        "extra_fields",
         F.col("drop_date").alias("ingest_date"),
     )
 
 
-def _text(name: str) -> Column:
-    return F.col("fields")[name]
+def _in_declared_order(lines: DataFrame) -> DataFrame:
+    """Add the `texts` of the declared fields, null where one is absent, and the `extra_fields`.
+
+    Names and values pair up by position, and of a repeated name the last value counts. Only lines
+    under a header other than the declared one need to be taken apart by name.
+    """
+    declared_header = choose("entity", {entity.name: F.lit(",".join(entity.field_names)) for entity in FEEDS})
+    names, values, declared = map(F.col, ("names", "values", "declared"))
+    is_unusual = F.col("header_text") != declared_header
+    by_name = (
+        lines.withColumn("values", plain_values("line_text"))
+        .withColumn("declared", F.when(is_unusual, header_names(declared_header)))
+        .withColumn("names", F.when(is_unusual, F.slice(header_names("header_text"), 1, F.size(values))))
+        .withColumn("fields", map_of_last(names, F.slice(values, 1, F.array_size(names))))
+    )
+    texts = F.coalesce(F.transform(declared, lambda name: F.col("fields")[name]), values)
+    extras = F.map_filter("fields", lambda name, _: ~F.array_contains(declared, name) & (name != "record_type"))
+    return by_name.select(
+        *lines.columns, texts.alias("texts"), F.when(F.size(extras) > 0, extras).alias("extra_fields")
+    )
 
 
-def _value(field: Field) -> Column:
-    """A field as it is published: numbers typed, and times cut to whole seconds."""
-    text = _text(field.name)
-    if field.name in ZERO_IF_ABSENT:
-        text = F.coalesce(text, F.lit("0"))
-    if field.type == "timestamp":
-        text = F.substring_index(text, ".", 1)
-    return convert(text, "string", field.landed_type)
+def _number_text(number_type: str) -> Column:
+    """The text of the one number of that type in a line's feed; "0" for a feed without one."""
+    texts = {
+        entity.name: F.coalesce(_text(entity, field.name), F.lit("0" if field.name in ZERO_IF_ABSENT else ""))
+        for entity in FEEDS
+        for field in entity.fields
+        if field.landed_type == number_type
+    }
+    return F.coalesce(choose("entity", texts), F.lit("0"))
 
 
-def _reason(entity: Entity) -> Column:
-    rules = {
-        "bad_number": any_of(_value(field).isNull() for field in entity.fields if field.is_number),
-        "missing_id": any_of(F.coalesce(_text(name), F.lit("")) == "" for name in REQUIRED_FIELDS[entity]),
+def _reason() -> Column:
+    lacks_required = {
+        entity.name: any_of(F.coalesce(_text(entity, name), F.lit("")) == "" for name in names)
+        for entity, names in REQUIRED_FIELDS.items()
     }
-    if entity == schemas.ORDER_STATUS_HISTORY:
-        rules["bad_date"] = parse_bare_date(_text("StatusDate")).isNull()
-    if entity == schemas.INVENTORY:
-        rules["missing_field"] = _text("LastUpdated").isNull()
-    return first_that_applies(rules)
+    history, inventory = schemas.ORDER_STATUS_HISTORY, schemas.INVENTORY
+    return first_that_applies(
+        {
+            "bad_number": F.col("amount").isNull() | F.col("units").isNull(),
+            "missing_id": choose("entity", lacks_required),
+            "bad_date": _is_line_of(history) & parse_bare_date(_text(history, "StatusDate")).isNull(),
+            "missing_field": _is_line_of(inventory) & _text(inventory, "LastUpdated").isNull(),
+        }
+    )
+
+
+def _is_line_of(entity: Entity) -> Column:
+    return F.col("entity") == entity.name
+
+
+def _text(entity: Entity, name: str) -> Column:
+    return F.get("texts", entity.field_names.index(name))

@@ -7,15 +7,16 @@ A log is any batch or streaming DataFrame with `seq_no`, `partition_key`, `arriv
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.folders import escape_glob
-from tillworks.functions.json_text import parse_object, spoil_quoted_numbers, utf8_text, value_text
+from tillworks.functions.json_text import parse_attempt, value_text, whole_object
+from tillworks.functions.maps import map_of_last
 from tillworks.functions.measures import any_of, choose, first_that_applies
-from tillworks.operators.frames import with_column_once
+from tillworks.operators.frames import spread, with_column_once
 from tillworks.schemas import RECORD_LOG, STREAMED, Entity, Field
 
 FILES_PER_BATCH = 1000
@@ -33,10 +34,22 @@ def read_log_stream(
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
+def read_connector_stream(
+    spark: SparkSession, connector: str, options: Mapping[str, str], columns: Mapping[str, str]
+) -> DataFrame:
+    """Follow a log in any system that Spark has a connector for, such as a message broker.
+
+    `options` go to the connector, including where to start and how much to take per batch.
+    `columns` gives an SQL expression over the connector's rows for each column of the log.
+    """
+    source = spark.readStream.format(connector).options(**options).load()
+    return as_record_log(source, **{name: F.expr(sql) for name, sql in columns.items()})
+
+
 def as_record_log(
     source: DataFrame, seq_no: Column, partition_key: Column, arrived_at: Column, payload: Column
 ) -> DataFrame:
-    """Shape the rows of any other connector, such as a message broker, into a record log."""
+    """Shape any rows into a record log."""
     given = {"seq_no": seq_no, "partition_key": partition_key, "arrived_at": arrived_at, "payload": payload}
     return source.select(*[given[name].cast(kind).alias(name) for name, kind in RECORD_LOG.columns.items()])
 
@@ -47,11 +60,20 @@ def parse_log(log: DataFrame, entities: Sequence[Entity] = STREAMED) -> DataFram
     `sent` is null where the payload is not one UTF-8 JSON object. No row is dropped.
     """
     fields = {field.name: field for entity in entities for field in entity.fields}
-    numeric = [name for name, field in fields.items() if field.is_number]
-    text = spoil_quoted_numbers(utf8_text("payload"), numeric) if numeric else utf8_text("payload")
-    members = ", ".join(f"{name}: string" for name in ["record_type", *fields])
-    parsed = with_column_once(log, "sent", parse_object(text, f"struct<{members}>"))
-    return parsed.withColumn("record_type", value_text(F.col("sent.record_type")))
+    numbers = [name for name, field in fields.items() if field.is_number]
+    return _parse(log, ["record_type", *fields], numbers).withColumn("record_type", value_text("sent.record_type"))
+
+
+def parse_log_without_schema(log: DataFrame) -> DataFrame:
+    """Like `parse_log`, but `sent` maps every top-level field, declared or not, to its text."""
+    members = map_of_last(F.map_keys("sent"), F.map_values("sent"))
+    parsed = with_column_once(_parse(log), "sent", members)
+    return parsed.withColumn("record_type", F.col("sent")["record_type"])
+
+
+def _parse(log: DataFrame, fields: Sequence[str] | None = None, numbers: Sequence[str] = ()) -> DataFrame:
+    attempt = parse_attempt(F.col("payload").cast("string"), fields, numbers)
+    return with_column_once(spread(log, "seq_no").withColumn("sent", attempt), "sent", whole_object(F.col("sent")))
 
 
 def parse_records(log: DataFrame, entities: Sequence[Entity] = STREAMED) -> DataFrame:
@@ -72,19 +94,19 @@ def is_record_of(entities: Sequence[Entity]) -> Column:
 
 def sent_value(field: Field) -> Column:
     """A field of a parsed payload in its landed type; null if it is missing or mistyped."""
-    text = value_text(F.col(f"sent.{field.name}"))
+    text = value_text(f"sent.{field.name}")
     return text.try_cast(field.landed_type) if field.is_number else text
 
 
-def fault() -> Column:
-    """Why a parsed payload cannot be landed intact; null if it can."""
+def fault(entities: Sequence[Entity] = STREAMED) -> Column:
+    """Why a payload that was parsed for those entities cannot be landed intact; null if it can."""
     mistyped = {
         entity.name: any_of(
             F.col(f"sent.{field.name}").isNotNull() & sent_value(field).isNull()
             for field in entity.fields
             if field.is_number
         )
-        for entity in STREAMED
+        for entity in entities
     }
     return first_that_applies(
         {

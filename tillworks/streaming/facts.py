@@ -8,52 +8,62 @@ and position change in one atomic step, and a fact that failed simply has more t
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 from functools import partial
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 
 from tillworks.operators.joins import KeySet
-from tillworks.plans.facts import ORDER_FACT_ENTITIES, load_inventory_facts, revise_order_facts, touched_orders
+from tillworks.plans.facts import (
+    ORDER_FACT_ENTITIES,
+    load_inventory_facts,
+    rebuild_inventory_facts,
+    rebuild_order_facts,
+    revise_order_facts,
+    touched_orders,
+)
 from tillworks.schemas import FACT_INVENTORY, FACT_ORDERS, INVENTORY, STREAMED, Entity, TableSchema, stored_schema
-from tillworks.sinks.base import Store, Table
+from tillworks.sinks.base import Store
 from tillworks.sinks.parquet import ParquetStore
 from tillworks.steps import Outcome, run_all, run_side_by_side
 from tillworks.streaming.landing import land_batch
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 
-_POSITION = "landed-"
+WRITE_INTERVAL_SECONDS = 300
+
+_POSITION = "_landed_"
 
 
 class _Backlog:
     """The landed tables of some entities as they stand now, and what a fact has not read of them."""
 
-    def __init__(self, landing: ParquetStore, entities: Sequence[Entity], fact: Table):
+    def __init__(self, landing: ParquetStore, entities: Sequence[Entity], fact_labels: Sequence[str] = ()):
         self._tables = {entity: landing.table(stored_schema(entity)) for entity in entities}
-        self._commits = {entity: table.commits() for entity, table in self._tables.items()}
-        positions = [label.removeprefix(_POSITION) for label in fact.labels() if label.startswith(_POSITION)]
-        read = [int(number) for number in positions[-1].split("-")] if positions else [0] * len(entities)
-        newest = [commits[-1].number if commits else 0 for commits in self._commits.values()]
-        if any(seen > there for seen, there in zip(read, newest)):
-            raise ValueError(f"{fact.schema.name} was loaded from other landed tables than {landing.path}")
-        self._read = dict(zip(entities, read))
+        self._newest = {entity: table.version() for entity, table in self._tables.items()}
+        positions = [label.partition(_POSITION)[2] for label in fact_labels if _POSITION in label]
+        self._read = dict(zip(entities, map(int, positions[-1].split("-")) if positions else repeat(0)))
+        if any(self._read[entity] > self._newest[entity] for entity in entities):
+            raise ValueError(f"the fact was loaded from other landed tables than {landing.path}; rebuild it")
         self.is_first = not positions
-        self.is_empty = read == newest
-        self.label = _POSITION + "-".join(map(str, newest))
+        self.is_empty = self._read == self._newest
+        self.label = uuid.uuid4().hex[:8] + _POSITION + "-".join(map(str, self._newest.values()))
 
     def all_records(self) -> dict[Entity, DataFrame]:
-        return {entity: table.read_commits(self._commits[entity]) for entity, table in self._tables.items()}
+        return {entity: table.read(version=self._newest[entity]) for entity, table in self._tables.items()}
 
     def new_records(self) -> dict[Entity, DataFrame]:
         return {
-            entity: table.read_commits([each for each in self._commits[entity] if each.number > self._read[entity]])
+            entity: table.read_appended(self._read[entity], self._newest[entity])
             for entity, table in self._tables.items()
         }
 
 
 def catch_up_order_facts(landing: ParquetStore, warehouse: Store) -> bool:
     """Revise the orders that newly landed records touch. Returns whether anything was written."""
-    backlog = _Backlog(landing, ORDER_FACT_ENTITIES, warehouse.table(FACT_ORDERS))
+    backlog = _Backlog(landing, ORDER_FACT_ENTITIES, warehouse.table(FACT_ORDERS).labels())
     if backlog.is_empty:
         return False
     touched = None if backlog.is_first else KeySet(touched_orders(backlog.new_records()))
@@ -62,12 +72,26 @@ def catch_up_order_facts(landing: ParquetStore, warehouse: Store) -> bool:
 
 def catch_up_inventory_facts(landing: ParquetStore, warehouse: Store) -> bool:
     """Append the newly landed stock readings. Returns whether anything was written."""
-    backlog = _Backlog(landing, [INVENTORY], warehouse.table(FACT_INVENTORY))
+    backlog = _Backlog(landing, [INVENTORY], warehouse.table(FACT_INVENTORY).labels())
     if backlog.is_empty:
         return False
     return load_inventory_facts(backlog.new_records()[INVENTORY], warehouse, backlog.label)
 
 
+def rebuild_from_landing(landing: ParquetStore, warehouse: Store) -> list[Outcome]:
+    """Replace both facts by those of all landed records. Later runs catch up from there."""
+
+    def rebuild_orders() -> bool:
+        backlog = _Backlog(landing, ORDER_FACT_ENTITIES)
+        return rebuild_order_facts(backlog.all_records(), warehouse, backlog.label)
+
+    def rebuild_inventory() -> bool:
+        backlog = _Backlog(landing, [INVENTORY])
+        return rebuild_inventory_facts(backlog.all_records()[INVENTORY], warehouse, backlog.label)
+
+    return run_all(landing.spark, {FACT_ORDERS.name: rebuild_orders, FACT_INVENTORY.name: rebuild_inventory})
+
+
 _CATCH_UP = {FACT_ORDERS.name: catch_up_order_facts, FACT_INVENTORY.name: catch_up_inventory_facts}
 
 
@@ -79,19 +103,29 @@ def stream_to_facts(
     pace: Pace = CATCH_UP,
     facts: Sequence[TableSchema] = (FACT_ORDERS, FACT_INVENTORY),
     entities: Sequence[Entity] = STREAMED,
+    write_interval_seconds: float = WRITE_INTERVAL_SECONDS,
 ) -> list[Outcome]:
-    """Land the `entities` of a streaming log, and bring the `facts` up to date after every batch.
+    """Land the `entities` of a streaming log, and keep the `facts` up to date.
 
-    A fact that fails stops neither the stream nor the other fact. It is tried again with the next
-    batch and once more at the end, and only a failure that is left then is raised.
+    Facts are written after the first batch, then at most once per write interval, and at the end.
+    A fact that fails stops neither the stream nor the other fact. It is tried again the next
+    time, and only a failure that is left at the end is raised.
     """
-    loads = {fact.name: partial(_CATCH_UP[fact.name], landing, warehouse) for fact in facts}
+    written, next_write = set(), time.monotonic()
+
+    def catch_up(name: str) -> bool:
+        if _CATCH_UP[name](landing, warehouse):
+            written.add(name)
+        return name in written
+
+    loads = {fact.name: partial(catch_up, fact.name) for fact in facts}
 
     def handle(batch: DataFrame, label: str) -> None:
+        nonlocal next_write
         land_batch(landing, batch, label, entities)
-        run_side_by_side(landing.spark, loads)
+        if time.monotonic() >= next_write:
+            next_write = time.monotonic() + write_interval_seconds
+            run_side_by_side(landing.spark, loads)
 
-    for entity in entities:
-        landing.table(stored_schema(entity))
     run_stream(log, handle, checkpoint, pace)
     return run_all(landing.spark, loads)

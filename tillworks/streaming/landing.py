@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import not_yet_in
+from tillworks.operators.frames import fewer_writers, with_column_once
 from tillworks.schemas import RECORD_LOG, STREAMED, Entity, TableSchema, stored_schema
 from tillworks.session import cached
-from tillworks.sinks.parquet import ParquetStore, ParquetTable
-from tillworks.sources.record_log import entity_rows, fault, parse_log
+from tillworks.sinks.base import Table
+from tillworks.sinks.parquet import ParquetStore
+from tillworks.sources.record_log import entity_rows, fault, is_record_of, parse_log, parse_records
 from tillworks.steps import run_all
-from tillworks.streaming.runner import CATCH_UP, Pace, run_stream, stream_of
+from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ DEAD_LETTERS = TableSchema("dead_letters", {**RECORD_LOG.columns, "reason": "str
 
 def dead_letters(log: DataFrame) -> DataFrame:
     """The log rows that parsing would lose or damage, with their bytes and the reason."""
-    return _faulty(parse_log(log).withColumn("reason", fault()))
+    return _faulty(_judge(log, STREAMED))
 
 
 def land_entities(log: DataFrame, landing: ParquetStore, checkpoint: str, pace: Pace = CATCH_UP) -> None:
@@ -39,41 +39,55 @@ def land_batch(landing: ParquetStore, batch: DataFrame, label: str, entities: Se
     """Append one micro-batch to the tables of those entities and to the dead letters.
 
     A record with a mistyped number goes to both: it lands with a null in that field, and its
-    original bytes are kept for repair.
+    original bytes are kept for repair. Positions that have landed before are left out, so neither
+    a lost checkpoint nor a replay from the archive repeats a record.
     """
-    judged = parse_log(batch).withColumn("reason", fault())
-    judged = judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    with cached(judged) as parsed:
-        records, faults = _count(parsed)
-        logger.info("batch %s: records %s, faults %s", label, dict(records), dict(faults))
-        arrivals = {stored_schema(entity).name: entity for entity in entities if records[entity.name]}
-
-        def land(entity: Entity) -> None:
-            _append_once(landing.table(stored_schema(entity)), entity_rows(parsed, entity), label)
-
-        steps = {name: partial(land, entity) for name, entity in arrivals.items()}
-        if faults:
-            steps[DEAD_LETTERS.name] = lambda: _append_once(landing.table(DEAD_LETTERS), _faulty(parsed), label)
+    with cached(_judge(batch, entities)) as judged:
+        groups = _summarise(judged)
+        if not groups:
+            return
+        logger.info("batch %s: %s", label, {(group.entity, group.reason): group.records for group in groups})
+        positions = range(min(group.first for group in groups), max(group.last for group in groups) + 1)
+        merged = fewer_writers(judged, sum(group.records for group in groups))
+
+        arrived = {group.entity for group in groups}
+        targets = [(stored_schema(each), entity_rows(merged, each)) for each in entities if each.name in arrived]
+        if any(group.reason for group in groups):
+            targets.append((DEAD_LETTERS, _faulty(merged)))
+        steps = {
+            schema.name: partial(_append_once, landing.table(schema), rows, label, positions)
+            for schema, rows in targets
+        }
         run_all(batch.sparkSession, steps)
 
 
+def _judge(log: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """Parse the log and add each row's `reason` to be a dead letter; only those keep their payload.
+
+    Payloads that belong to no entity are left to the job that lands all of them.
+    """
+    parsed = parse_log(log) if set(entities) == set(STREAMED) else parse_records(log, entities)
+    judged = with_column_once(parsed, "reason", fault(entities))
+    return judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def _faulty(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select(*DEAD_LETTERS.columns)
 
 
-def _count(judged: DataFrame) -> tuple[Counter, Counter]:
-    """Records per known entity and faults per reason. Unknown types are one group, however many."""
-    known_type = F.when(F.col("record_type").isin([entity.name for entity in STREAMED]), F.col("record_type"))
-    records, faults = Counter(), Counter()
-    for record_type, reason, count in judged.groupBy(known_type, "reason").count().collect():
-        if record_type:
-            records[record_type] += count
-        if reason:
-            faults[reason] += count
-    return records, faults
+def _summarise(judged: DataFrame) -> list[Row]:
+    """Records and positions per entity and fault. Unknown types are one group, so there are at most 32."""
+    entity = F.when(is_record_of(STREAMED), F.col("record_type")).alias("entity")
+    summary = [F.count("*").alias("records"), F.min("seq_no").alias("first"), F.max("seq_no").alias("last")]
+    return judged.groupBy(entity, "reason").agg(*summary).collect()
 
 
-def _append_once(table: ParquetTable, rows: DataFrame, label: str) -> None:
-    """After a checkpoint was lost the log is read again, so leave out what earlier streams landed."""
-    earlier = [commit for commit in table.commits() if stream_of(commit.label) != stream_of(label)]
-    table.append(not_yet_in(rows, table.read_commits(earlier), "seq_no") if earlier else rows, label)
+def _append_once(table: Table, rows: DataFrame, label: str, positions: range) -> None:
+    """Labels end with the highest position landed, so only a batch that reaches back reads the table."""
+    earlier = table.labels()
+    highest = int(earlier[-1].rpartition("_")[2]) if earlier else positions[0] - 1
+    label = f"{label}_{max(highest, positions[-1])}"
+    if positions[0] > highest:
+        table.append(rows, label)
+    else:
+        table.append_new_ids(rows, "seq_no", label)

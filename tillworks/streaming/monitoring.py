@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import count_sum
 from tillworks.functions.values import time_slot
 from tillworks.operators.joins import KeySet
+from tillworks.quality.arrivals import newest_records
 from tillworks.schemas import STREAMED, TableSchema
 from tillworks.session import materialize
 from tillworks.sinks.parquet import ParquetStore
@@ -108,7 +109,9 @@ def _join_slots(slots: DataFrame, gap: Column) -> DataFrame:
     return (
         marked.withColumn("silent_since", F.max("silence_from").over(in_time_order))
         .groupBy("record_type", "silent_since")
-        .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("records").alias("record_count"))
+        .agg(
+            F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("records").alias("record_count")
+        )
     )
 
 
@@ -116,7 +119,7 @@ def show_records(log: DataFrame, checkpoint: str, pace: Pace = CATCH_UP, rows_pe
     """Print the newest records of each batch, for a look at a live log."""
 
     def handle(batch: DataFrame, _label: str) -> None:
-        readable = batch.withColumn("payload", F.make_valid_utf8(F.col("payload").cast("string")))
-        readable.orderBy(F.desc("seq_no")).show(rows_per_batch, truncate=False)
+        newest = newest_records(batch, rows_per_batch).drop("rank_no")
+        newest.orderBy(F.desc("seq_no")).show(rows_per_batch, truncate=False)
 
     run_stream(log, handle, checkpoint, pace)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -29,11 +30,6 @@ class Pace:
 CATCH_UP = Pace(trigger_seconds=None, max_run_seconds=None)
 
 
-def stream_of(label: str) -> str:
-    """The part of a batch label that all batches of one checkpoint share."""
-    return label.rpartition("-")[0]
-
-
 def run_stream(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace = CATCH_UP, output_mode: str = "append"
 ) -> None:
@@ -41,17 +37,21 @@ def run_stream(
 
     Handlers pass the label on to their table writes, which makes these happen exactly once. It
     names the checkpoint as well as the batch, so a new checkpoint's batch 0 is not taken for the
-    old one's.
+    old one's. When the run time is up, the batch in hand is finished first.
     """
-    context = stream.sparkSession.sparkContext
+    spark = stream.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    in_batch, time_is_up = threading.Lock(), threading.Event()
 
     def handle_labelled(batch: DataFrame, batch_id: int) -> None:
-        # Spark turns this off for the stateful part of a stream; the handler's joins need it.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
-        handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
+        with in_batch:
+            if time_is_up.is_set():
+                raise InterruptedError(f"batch {batch_id} is left to the next run")
+            # Spark turns this off for the stateful part of a stream; the handler's joins need it.
+            batch.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
+            handle(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
         logger.info("%s: batch %d is done", checkpoint, batch_id)
 
-    adaptive = stream.sparkSession.conf.get("spark.sql.adaptive.enabled")
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", str(checkpoint))
     if pace.trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
@@ -61,4 +61,7 @@ def run_stream(
     try:
         query.awaitTermination(pace.max_run_seconds)
     finally:
+        time_is_up.set()
+        with in_batch:
+            logger.info("%s: stopping", checkpoint)
         query.stop()

@@ -21,7 +21,13 @@ STOCK_ALERTS = TableSchema(
 )
 _LAST_READINGS = TableSchema(
     "last_readings",
-    {"seq_no": "bigint", "product_id": "string", "is_low": "boolean", "stock_level": "int", "last_updated": "timestamp"},
+    {
+        "seq_no": "bigint",
+        "product_id": "string",
+        "is_low": "boolean",
+        "stock_level": "int",
+        "last_updated": "timestamp",
+    },
     key=("product_id",),
 )
 
@@ -54,5 +60,8 @@ def _changes(readings: DataFrame) -> DataFrame:
     compared = with_running(readings, ["product_id"], ["is_new", "seq_no"], newest=max_before(reading))
     counts = F.col("newest").isNull() | (F.col("last_updated") >= F.col("newest.last_updated"))
     changes = F.col("is_low") != F.coalesce("newest.is_low", F.lit(False))
-    alerts = compared.where(F.col("is_new") & counts & changes)
-    return alerts.withColumn("alert", F.when(F.col("is_low"), "low").otherwise("recovered")).select(*STOCK_ALERTS.columns)
+    return (
+        compared.where(F.col("is_new") & counts & changes)
+        .withColumn("alert", F.when(F.col("is_low"), "low").otherwise("recovered"))
+        .select(*STOCK_ALERTS.columns)
+    )

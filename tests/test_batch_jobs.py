@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, crash, data_files, frame, line_frame, rows_of
+from tests.support import Crash, assert_rows, assert_same_table, crash, data_files, frame, line_frame, rows_of, run_sql
 from tillworks import schemas
-from tillworks.operators.joins import KeySet
+from tillworks.crosscheck import with_views
+from tillworks.folders import Folder
 from tillworks.plans import catalog, daily, facts
 from tillworks.plans.calendar import extend_calendar
 from tillworks.plans.dashboard import DASHBOARD, store_dashboard
@@ -88,17 +89,31 @@ def test_the_calendar_grows_only_by_the_missing_days(spark, store):
     )
 
 
-def test_building_or_revising_the_order_fact_again_changes_nothing(spark, store, dirty_shop):
+def test_building_the_order_fact_again_changes_nothing(spark, store, dirty_shop):
     records, table = facts.landed_order_records(Shop(spark, dirty_shop)), store.table(schemas.FACT_ORDERS)
     facts.rebuild_order_facts(records, store)
     built = rows_of(table.read())
 
     facts.rebuild_order_facts(records, store)
-    facts.revise_order_facts(records, store, KeySet(records[schemas.PAYMENTS].select("order_id")))
 
     assert_rows(table.read(), built)
 
 
+def test_a_log_can_be_applied_again_after_a_stop_or_a_success(spark, store, dirty_shop, monkeypatch):
+    shop = Shop(spark, dirty_shop)
+    landed = facts.landed_order_records(shop)
+    facts.rebuild_order_facts(landed, store)
+    with monkeypatch.context() as broken, pytest.raises(Crash):
+        broken.setattr(Folder, "touch", crash)
+        facts.apply_log(shop.record_log(), landed, store)
+
+    facts.apply_log(shop.record_log(), landed, store)
+    facts.apply_log(shop.record_log(), landed, store)
+
+    expected = run_sql(dirty_shop, with_views("SELECT * FROM refreshed_order_facts WHERE order_id IS NOT NULL"))
+    assert_same_table(store.table(schemas.FACT_ORDERS).read().dropna(subset="order_id"), expected)
+
+
 def test_loading_the_same_readings_again_adds_no_rows(spark, store, dirty_shop):
     shop = Shop(spark, dirty_shop)
     catalog.load_product_dimension(shop, store)

@@ -10,8 +10,8 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows
-from tillworks import schemas
+from tests.support import assert_rows, assert_same_table, run_sql
+from tillworks import crosscheck, schemas
 from tillworks.cli import main
 from tillworks.registry import all_queries
 from tillworks.sinks.database import Database, embedded_database_url
@@ -80,6 +80,15 @@ def test_the_facts_are_loaded_and_stay_the_same_through_maintenance(run, deliver
     assert_rows(result_of("sql", "SELECT reason FROM quarantined_lines"), [("bad_number",)])
 
 
+def test_a_shop_can_start_from_existing_tables(spark, dirty_shop, at, tmp_path):
+    assert main(["import-tables", dirty_shop, "--root", str(tmp_path)], spark) == 0
+    assert main(["rebuild-facts", "--root", str(tmp_path)], spark) == 0
+
+    for fact in (schemas.FACT_ORDERS, schemas.FACT_INVENTORY):
+        expected = run_sql(dirty_shop, crosscheck.statement(f"build_{fact.name}"))
+        assert_same_table(at.warehouse.table(fact).read(), expected)
+
+
 def test_the_warehouse_can_be_a_database(spark, run, delivery, store, tmp_path):
     url, login = embedded_database_url(spark, f"test{uuid.uuid4().hex}"), {"user": "tester", "password": "made-up"}
     (tmp_path / "login.json").write_text(json.dumps(login))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tests.support import DAY, assert_rows, line_frame
-from tillworks.schemas import SUPPLIERS
+from tillworks.plans.intake import DeliveryChanged, take_delivery
+from tillworks.schemas import PRODUCTS, SUPPLIERS, stored_schema
 from tillworks.sources.csv_drop import read_csv_drop
 from tillworks.sources.exports import read_export
 
@@ -47,6 +50,20 @@ def test_line_ids_follow_the_file_however_it_is_split_and_grow_with_the_day(spar
     assert next_day.line_id > whole[-1].line_id
 
 
+def test_a_delivery_is_stored_once_and_may_grow_but_not_change(store, tmp_path):
+    export = tmp_path / "products.csv"
+    export.write_text("ProductID,Name,Category,Price\n7,Kettle,Home,19.995\n")
+    take_delivery(str(tmp_path), DAY, store)
+
+    export.write_text(export.read_text() + "8,Mug,,tbd\n")
+    assert take_delivery(str(tmp_path), DAY, store).count() == 2
+    assert_rows(store.table(stored_schema(PRODUCTS)).read().select("product_id", "price"), [("7", 19.995), ("8", None)])
+
+    export.write_text(export.read_text().replace("tbd", "4"))
+    with pytest.raises(DeliveryChanged, match="products.csv"):
+        take_delivery(str(tmp_path), DAY, store)
+
+
 def test_exports_mind_quotes_and_find_fields_by_name(spark):
     texts = ['"a, ""b""",x,1,c:\\', ' padded ,x,"2",""', "short", '"""",x,3,d,surplus', "", " \t", None]
     lines = line_frame(spark, {"suppliers": ["Name,Spare,SupplierID,ContactInfo", *texts]})

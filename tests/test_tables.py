@@ -13,6 +13,7 @@ from tests.support import assert_rows, frame
 from tillworks.operators.frames import SchemaMismatch
 from tillworks.operators.joins import KeySet
 from tillworks.schemas import TableSchema
+from tillworks.sinks import parquet
 from tillworks.sinks.database import Database, embedded_database_url
 from tillworks.sinks.parquet import ParquetStore
 
@@ -44,7 +45,7 @@ def test_a_write_under_a_known_label_is_skipped(any_store, notes):
     table.append(notes(("b", 2)), "first")
 
     assert_rows(table.read(), [("a", 1), ("a", 1)])
-    assert table.labels() == ["first", "second"]
+    assert [table.last_label(prefix) for prefix in ("", "fi", "f_")] == ["second", "first", None]
 
 
 def test_an_upsert_replaces_all_rows_of_exactly_its_keys(any_store, notes):
@@ -123,6 +124,21 @@ def test_a_reader_keeps_the_state_it_started_with(store, notes):
     assert_rows(table.read(version=1), [("old", 1)])
 
 
+def test_the_later_of_two_overlapping_writes_is_refused(store, notes, monkeypatch):
+    table = store.table(NOTES)
+
+    def let_another_job_finish_first(rows, schema):
+        monkeypatch.undo()
+        table.append(notes(("fast", 1)))
+        return rows
+
+    monkeypatch.setattr(parquet, "conform", let_another_job_finish_first)
+    with pytest.raises(parquet.ConcurrentWrite):
+        table.append(notes(("slow", 2)))
+
+    assert_rows(table.read(), [("fast", 1)])
+
+
 def test_merging_folders_keeps_appended_rows_and_what_each_version_added(spark, tmp_path, notes):
     table = ParquetStore(spark, tmp_path, max_folders=2).table(NOTES)
     versions = []

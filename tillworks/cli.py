@@ -64,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.publish, _delivery)
     add(commands.daily, _delivery, _retries)
     add(commands.merge_catalog, _delivery)
+    add(commands.import_tables).add_argument("folder", help="holds one <table>.parquet per entity")
     add(commands.rebuild_facts)
     add(commands.dashboard)
 

@@ -13,11 +13,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
-from tillworks.plans import catalog, publishing
+from tillworks.plans import catalog, intake, publishing
 from tillworks.plans.compaction import compact_days
 from tillworks.plans.daily import Locations, run_daily
 from tillworks.plans.dashboard import store_dashboard
-from tillworks.plans.intake import keep_delivery
 from tillworks.plans.static_load import TARGETS, StaticLoad
 from tillworks.quality.scorecard import scorecard
 from tillworks.registry import all_queries
@@ -27,7 +26,6 @@ from tillworks.sinks.base import Store
 from tillworks.sinks.database import Database
 from tillworks.sinks.log import StoredLog
 from tillworks.sinks.parquet import ParquetStore
-from tillworks.sources.csv_drop import read_csv_drop
 from tillworks.sources.feeds import record_schema
 from tillworks.sources.record_log import read_connector_stream
 from tillworks.sources.shop import Shop
@@ -93,9 +91,7 @@ class Invocation:
         return CATCH_UP if given.catch_up else Pace(given.trigger_seconds, given.run_seconds or None)
 
     def take_delivery(self) -> DataFrame:
-        lines = read_csv_drop(self.spark, self.options.csv, self.options.date)
-        keep_delivery(lines, self.at.landing)
-        return lines
+        return intake.take_delivery(self.options.csv, self.options.date, self.at.landing)
 
     def log_stream(self) -> DataFrame:
         if self.options.source:
@@ -136,6 +132,12 @@ def merge_catalog(run: Invocation) -> None:
     catalog.merge_products_export(run.take_delivery(), stored).groupBy("outcome").count().show()
 
 
+def import_tables(run: Invocation) -> None:
+    """Start a shop from landed and catalog tables in plain Parquet."""
+    print_outcomes(intake.import_history(Shop(run.spark, run.options.folder), run.at.landing))
+    catalog.load_product_dimension(run.shop, run.at.warehouse)
+
+
 def rebuild_facts(run: Invocation) -> None:
     """Replace both facts by those of everything that has landed."""
     print_outcomes(rebuild_from_landing(run.at.landing, run.at.warehouse))

@@ -12,37 +12,33 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END = "end_of_text"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # The parser hands the bare numbers NaN and Infinity over with quotes around them.
 _NOT_FINITE = """'"NaN"', '"Infinity"', '"-Infinity"'"""
 
 
-def parse_attempt(text: Column, fields: Sequence[str] | None = None, numbers: Sequence[str] = ()) -> Column:
-    """Parse text as a struct of those string fields, or else as a map of all, for `whole_object` to judge.
+def parse_attempt(text: Column, object_type: str, numbers: Sequence[str] = ()) -> Column:
+    """Parse text as a struct or map of strings, for `whole_object` to judge.
 
-    The text is parsed as the first of two array items, so the parser must find its end, and
-    anything after it breaks the array. A value that is not a string reads as its JSON text. In the
-    fields named by `numbers`, a string gets a mark in front so that "12" cannot read as 12.
+    The text is parsed inside a wrapper, whose last field the parser only reaches if nothing follows
+    the object. A value that is not a string reads as its JSON text. In the fields named by
+    `numbers`, a string gets a mark in front so that "12" cannot read as 12.
     """
     is_clean = F.is_valid_utf8(text) & ~_misspells_infinity(text)
     if numbers:
         alternatives = "|".join(map(re.escape, numbers))
         text = F.regexp_replace(text, rf'"(?:{alternatives})"\s*:\s*"', "$0?")
-    members = ", ".join(f"{name}: string" for name in [*(fields or ()), _END])
-    item_type = f"struct<{members}>" if fields else "map<string, string>"
     return F.from_json(
-        F.when(is_clean, F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))),
-        f"items array<{item_type}>, damaged string",
+        F.when(is_clean, F.concat(F.lit('{"items":['), text, F.lit('],"reached_end":true}'))),
+        f"items array<{object_type}>, reached_end boolean, damaged string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"},
     )
 
 
 def whole_object(attempt: Column) -> Column:
     """What a `parse_attempt` found; null unless the text was exactly one UTF-8 JSON object."""
-    items = attempt["items"]
-    is_whole = attempt["damaged"].isNull() & (F.array_size(items) == 2) & F.get(items, 1)[_END].isNotNull()
-    return F.when(is_whole, F.get(items, 0))
+    is_whole = attempt["reached_end"] & attempt["damaged"].isNull() & (F.array_size(attempt["items"]) == 1)
+    return F.when(is_whole, F.get(attempt["items"], 0))
 
 
 def value_text(member: str) -> Column:

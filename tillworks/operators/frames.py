@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -27,10 +28,14 @@ def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     return spark.range(1).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]).limit(0)
 
 
-def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:
-    """A few literal rows, such as the labels that a report lists even when they have no data."""
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in zip(columns, row)]) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+def constant_rows(spark: SparkSession, types: Mapping[str, str], rows: Iterable[Sequence[object]]) -> DataFrame:
+    """A few literal rows, such as the labels that a report lists even when they have no data.
+
+    Unlike `createDataFrame`, this needs no Python worker on the executors.
+    """
+    text = json.dumps([dict(zip(types, row, strict=True)) for row in rows], default=str)
+    members = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{members}>>")))
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -49,10 +49,11 @@ def compact_days(folders: DatedFolders, target_file_bytes: int = TARGET_FILE_BYT
 
 
 def _one_partition_per_file(folders: DatedFolders, wanted: dict[dt.date, int]) -> DataFrame:
+    """Deal each day's rows out to its `wanted` files. The layout that is broadcast has one row per day."""
     rows = folders.read_with_origin(list(wanted))
     layout = constant_rows(
         rows.sparkSession,
-        ["ingest_date", "files", "first_file"],
+        {"ingest_date": "date", "files": "int", "first_file": "int"},
         zip(wanted, wanted.values(), accumulate(wanted.values(), initial=0)),
     )
     file_no = (F.col("first_file") + F.pmod(F.xxhash64("origin"), "files")).cast("int")
@@ -63,7 +64,6 @@ def _one_partition_per_file(folders: DatedFolders, wanted: dict[dt.date, int]) -
 def compact_log_archive(folders: DatedFolders, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact an archive of unparsed log records, and describe each day as it is stored afterwards."""
     files_before = compact_days(folders, target_file_bytes)
-    had = F.create_map(*[F.lit(part) for day_and_files in files_before.items() for part in day_and_files])
     files = (
         folders.read_with_origin()
         .groupBy("ingest_date", "origin.file_path")
@@ -74,11 +74,16 @@ def compact_log_archive(folders: DatedFolders, target_file_bytes: int = TARGET_F
             F.max("seq_no").alias("last_seq_no"),
         )
     )
-    return files.groupBy("ingest_date").agg(
-        F.sum("records").alias("records"),
-        F.sum("payload_bytes").alias("payload_bytes"),
-        F.min("first_seq_no").alias("first_seq_no"),
-        F.max("last_seq_no").alias("last_seq_no"),
-        had.cast("map<date,bigint>")[F.col("ingest_date")].alias("files_before"),
-        F.count("*").alias("files_after"),
+    had = constant_rows(files.sparkSession, {"ingest_date": "date", "files_before": "bigint"}, files_before.items())
+    return (
+        files.join(had, "ingest_date", "left")
+        .groupBy("ingest_date")
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("payload_bytes").alias("payload_bytes"),
+            F.min("first_seq_no").alias("first_seq_no"),
+            F.max("last_seq_no").alias("last_seq_no"),
+            F.max("files_before").alias("files_before"),
+            F.count("*").alias("files_after"),
+        )
     )

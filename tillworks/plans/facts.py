@@ -25,6 +25,7 @@ from tillworks.schemas import (
 )
 from tillworks.session import materialize
 from tillworks.sinks.base import Store
+from tillworks.sources.record_log import entity_rows, parse_records, sent_value
 from tillworks.sources.shop import Shop, typed
 
 # Landed rows of the entities that the order fact is made of. The greatest `seq_no` is the latest.
@@ -108,15 +109,24 @@ def touched_orders(new_records: OrderRecords) -> DataFrame:
     return union_all(rows.select("order_id") for rows in new_records.values())
 
 
-def followed_by(earlier: OrderRecords, later: OrderRecords) -> OrderRecords:
-    """Both sets of records, ordered so that any of `later` is newer than all of `earlier`."""
-    return {
+def apply_log(log: DataFrame, landed: OrderRecords, warehouse: Store) -> DataFrame:
+    """Revise the orders that a log names, taking its records as newer than any landed row.
+
+    Returns the `order_id` of each. Applying the same log again stores the same rows.
+    """
+    named = parse_records(log, ORDER_FACT_ENTITIES).where(sent_value(ORDERS.id).isNotNull())
+    parsed = materialize(named.drop("payload"))
+    logged = {entity: entity_rows(parsed, entity) for entity in ORDER_FACT_ENTITIES}
+    history = {
         entity: union_all(
             source[entity].withColumn("seq_no", F.struct(F.lit(age).alias("source"), "seq_no"))
-            for age, source in enumerate([earlier, later])
+            for age, source in enumerate([landed, logged])
         )
         for entity in ORDER_FACT_ENTITIES
     }
+    touched = KeySet(parsed.select(sent_value(ORDERS.id).alias("order_id")))
+    revise_order_facts(history, warehouse, touched)
+    return touched.keys
 
 
 def load_inventory_facts(readings: DataFrame, warehouse: Store, label: str | None = None) -> bool:

@@ -1,31 +1,44 @@
-"""Keep what was delivered, so that checks and reports can look at it later."""
+"""Take deliveries and existing tables in, so that jobs, checks and reports find them in one place."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.values import convert
-from tillworks.schemas import CATALOG, CSV_LINES, Entity, stored_schema
+from tillworks.schemas import CATALOG, CSV_LINES, STREAMED, Entity, stored_schema
 from tillworks.sinks.base import Store
+from tillworks.sources.csv_drop import read_csv_drop
 from tillworks.sources.exports import export_texts
-from tillworks.steps import run_all
+from tillworks.sources.shop import Shop
+from tillworks.steps import Outcome, run_all
 
 
-def keep_delivery(lines: DataFrame, tables: Store) -> None:
-    """Append the lines to `csv_lines`, and the catalog exports among them to the catalog tables.
+class DeliveryChanged(ValueError):
+    """A file differs from the one that was taken in under the same name and day."""
 
-    Lines that are stored already are left out, so a delivery can be taken in any number of times.
+
+def take_delivery(folder: str, day: dt.date, tables: Store) -> DataFrame:
+    """Store the lines of the CSV files in `folder`, and return all stored lines of that day.
+
+    The catalog exports among them are also appended to the catalog tables. A delivery can be taken
+    in any number of times. A changed file is refused, since its lines would pass for a retry.
     """
+    table, lines = tables.table(CSV_LINES), read_csv_drop(tables.spark, folder, day)
+    is_of_day = F.col("drop_date") == day
+    if not table.is_empty():
+        _refuse_changes(lines, table.read().where(is_of_day))
+    table.append_new_ids(lines, "line_id")
+    stored = table.read().where(is_of_day)
 
     def extend_catalog(entity: Entity) -> None:
-        tables.table(stored_schema(entity)).append_new_ids(catalog_versions(lines, entity), "seq_no")
+        tables.table(stored_schema(entity)).append_new_ids(catalog_versions(stored, entity), "seq_no")
 
-    steps = {entity.name: partial(extend_catalog, entity) for entity in CATALOG}
-    steps[CSV_LINES.name] = lambda: tables.table(CSV_LINES).append_new_ids(lines, "line_id")
-    run_all(lines.sparkSession, steps)
+    run_all(tables.spark, {entity.name: partial(extend_catalog, entity) for entity in CATALOG})
+    return stored
 
 
 def catalog_versions(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -33,3 +46,19 @@ def catalog_versions(lines: DataFrame, entity: Entity) -> DataFrame:
     types = stored_schema(entity).columns
     values = [convert(F.col(name), "string", types[name]).alias(name) for name in entity.columns]
     return export_texts(lines, entity).select(F.col("line_id").alias("seq_no"), *values)
+
+
+def import_history(shop: Shop, tables: Store) -> list[Outcome]:
+    """Copy the landed and catalog tables of a shop, each record once, for the stream to carry on from."""
+
+    def copy(entity: Entity) -> None:
+        tables.table(stored_schema(entity)).append_new_ids(shop.landed(entity).distinct(), "seq_no")
+
+    return run_all(tables.spark, {entity.table: partial(copy, entity) for entity in (*STREAMED, *CATALOG)})
+
+
+def _refuse_changes(lines: DataFrame, stored: DataFrame) -> None:
+    content = F.struct("header_text", "line_text")
+    known = lines.join(stored.select("line_id", content.alias("before")), "line_id")
+    if changed := known.where(content != F.col("before")).first():
+        raise DeliveryChanged(f"another {changed.entity}.csv was delivered on {changed.drop_date}; use a later day")

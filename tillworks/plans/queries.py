@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.functions.measures import choose
-from tillworks.operators.joins import KeySet, lookup
+from tillworks.operators.joins import lookup
 from tillworks.operators.overview import common_columns, record_overview
 from tillworks.plans import catalog, dashboard, facts, publishing, static_load
 from tillworks.plans.calendar import extend_calendar
 from tillworks.plans.daily import Locations, run_daily
 from tillworks.reports.star import quarterly_sales
-from tillworks.session import materialize, scratch_folder
+from tillworks.session import scratch_folder
 from tillworks.sinks.archive import RECORDS_PER_FILE, Archive
 from tillworks.sinks.database import Database, embedded_database_url
 from tillworks.sinks.parquet import ParquetStore
-from tillworks.sources.record_log import entity_rows, parse_log, parse_records, sent_value
+from tillworks.sources.record_log import parse_log, sent_value
 from tillworks.sources.shop import Shop
 
 
@@ -143,13 +143,7 @@ def refresh_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     has_order = F.col("order_id").isNotNull()
     landed = {entity: rows.where(has_order) for entity, rows in facts.landed_order_records(shop).items()}
     facts.rebuild_order_facts(landed, warehouse)
-
-    parsed = materialize(parse_records(shop.record_log(), facts.ORDER_FACT_ENTITIES).drop("payload"))
-    logged = {entity: entity_rows(parsed, entity).where(has_order) for entity in landed}
-    touched = KeySet(facts.touched_orders(logged))
-    facts.revise_order_facts(facts.followed_by(landed, logged), warehouse, touched)
-
-    flags = touched.keys.withColumn("touched", F.lit(True))
+    flags = facts.apply_log(shop.record_log(), landed, warehouse).withColumn("touched", F.lit(True))
     return lookup(warehouse.table(schemas.FACT_ORDERS).read(), flags, "order_id").fillna(False, "touched")
 
 
@@ -195,13 +189,13 @@ def _scratch_store(spark: SparkSession, purpose: str) -> ParquetStore:
 
 def _load_dimension(spark: SparkSession, data_dir: str, target: static_load.Target) -> DataFrame:
     at = Locations.under(spark, scratch_folder(spark, target.name))
-    load = static_load.StaticLoad(Shop(spark, data_dir).csv_lines(), at.archive, at.warehouse)
+    load = static_load.StaticLoad(Shop(spark, data_dir).csv_lines(), at.archive, at.warehouse, targets=[target])
     load.load(target)
     return load.stored(target)
 
 
 def _stage(spark: SparkSession, data_dir: str, target: static_load.Target) -> DataFrame:
     at = Locations.under(spark, scratch_folder(spark, target.name))
-    static_load.StaticLoad(Shop(spark, data_dir).csv_lines(), at.archive, at.warehouse).load(target)
+    static_load.StaticLoad(Shop(spark, data_dir).csv_lines(), at.archive, at.warehouse, targets=[target]).load(target)
     folder = F.substring_index(F.substring_index("origin.file_path", "/", -5), "/", 4)
     return at.archive.of(target.staged).read_with_origin().select(*target.staged.columns, folder.alias("folder"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -86,26 +87,35 @@ class StaticLoad:
     Staging a day again replaces that day, and dimensions take only rows they do not hold yet.
     """
 
-    def __init__(self, lines: DataFrame, staging: Archive, warehouse: Store, run_date: dt.date | None = None):
+    def __init__(
+        self,
+        lines: DataFrame,
+        staging: Archive,
+        warehouse: Store,
+        run_date: dt.date | None = None,
+        targets: Sequence[Target] = TARGETS,
+    ):
         self._lines = lines
         self._staging = staging
         self._warehouse = warehouse
         self._run_date = run_date
-        counts = count_export_lines(lines, schemas.EXPORTS).collect()
-        self._loadable = {row.entity: row.source_lines for row in counts}
-        self._refused = {row.entity: row.refused_lines for row in counts}
+        self._targets = targets
+        needed = [entity for entity in schemas.EXPORTS if any(entity in target.needs for target in targets)]
+        counts = count_export_lines(lines, needed).collect()
+        self._loadable = Counter({row.entity: row.source_lines for row in counts})
+        self._refused = Counter({row.entity: row.refused_lines for row in counts})
 
     def run(self, retry: Retry = NO_RETRY) -> DataFrame:
         """Load all targets and return the `report`. A failure is raised after the others are loaded."""
         for schema in schemas.STAR_SCHEMA:
             self._warehouse.table(schema)
-        steps = {target.name: partial(self.load, target) for target in TARGETS}
+        steps = {target.name: partial(self.load, target) for target in self._targets}
         run_all(self._lines.sparkSession, {**steps, "check casts": self._log_failed_casts}, retry)
         return self.report()
 
     def load(self, target: Target) -> bool:
         """Stage one target and load its dimension from the staged files; False if it has no input."""
-        if refused := self._refused.get(target.export.name):
+        if refused := self._refused[target.export.name]:
             logger.warning("%s: refused %d lines whose file lacks a declared column", target.export.name, refused)
         if not self._has_input(target):
             logger.warning("%s is skipped: an export that it needs is missing", target.name)
@@ -126,30 +136,31 @@ class StaticLoad:
         days = [self._run_date] if self._run_date else None
         return self._staging.of(target.staged).read(days).drop("ingest_date")
 
-    def report(self, targets: Sequence[Target] = TARGETS) -> DataFrame:
+    def report(self) -> DataFrame:
         """Per target, the lines that its export offered and the rows and null cells now stored."""
+        counts = ("source_lines", "refused_lines", "written_rows", "null_cells")
         offered = constant_rows(
             self._lines.sparkSession,
-            ["target_name", "source_lines", "refused_lines"],
+            {"target_name": "string", **dict.fromkeys(counts, "bigint")},
             [
-                (target.name, self._loadable.get(target.export.name, 0), self._refused.get(target.export.name, 0))
-                for target in targets
+                (target.name, self._loadable[target.export.name], self._refused[target.export.name], 0, 0)
+                for target in self._targets
             ],
-        ).withColumns({"written_rows": F.lit(0), "null_cells": F.lit(0)})
+        )
         written = [
             self.stored(target).select(
                 F.lit(target.name).alias("target_name"),
                 F.lit(1).alias("written_rows"),
                 sum(F.col(name).isNull().cast("int") for name in target.staged.columns).alias("null_cells"),
             )
-            for target in targets
+            for target in self._targets
             if self._has_input(target)
         ]
-        counts = [count_sum(name).alias(name) for name in offered.columns[1:]]
-        return union_all([offered, *written]).groupBy("target_name").agg(*counts)
+        sums = [count_sum(name).alias(name) for name in counts]
+        return union_all([offered, *written]).groupBy("target_name").agg(*sums)
 
     def _has_input(self, target: Target) -> bool:
-        return all(self._loadable.get(entity.name) for entity in target.needs)
+        return all(self._loadable[entity.name] for entity in target.needs)
 
     def _log_failed_casts(self) -> None:
         for row in cast_failures(self._lines).where(F.col("failed_values") > 0).collect():

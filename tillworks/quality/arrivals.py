@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.csv_text import text_array
 from tillworks.functions.measures import choose, count_sum, first_that_applies, ratio
 from tillworks.functions.values import time_slot
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import constant_rows, union_all
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
 from tillworks.schemas import STREAMED, Entity
@@ -78,28 +79,40 @@ def newest_records(log: DataFrame, count: int) -> DataFrame:
 
 
 def repeats(landed: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Per table, the rows landed twice, the records sent again unchanged, and the ids that changed."""
-    counts = union_all(_count_repeats(rows, entity) for entity, rows in landed.items())
-    return counts.groupBy("table_name").agg(
-        count_sum("rows").alias("total_rows"),
-        (count_sum("rows") - count_sum("records")).alias("replayed_rows"),
-        (count_sum("records") - count_sum("contents")).alias("resent_records"),
-        count_sum("ids").alias("distinct_ids"),
-        count_sum("changed_ids").alias("changed_ids"),
+    """Per table, the rows landed twice, the records sent again unchanged, and the ids that changed.
+
+    Positions and contents are counted apart, so that the wide contents are shuffled only once.
+    """
+    records, count = union_all(_in_shared_columns(rows, entity) for entity, rows in landed.items()), F.col("count")
+    copies = records.groupBy("table_name", "seq_no").count()
+    positions = copies.groupBy("table_name").agg(F.sum(count).alias("rows"), F.count("*").alias("records"))
+    versions = records.drop("seq_no").distinct().groupBy("table_name", "id").count()
+    contents = versions.groupBy("table_name").agg(
+        F.sum(count).alias("contents"),
+        F.count("id").alias("ids"),
+        F.count(F.when(count > 1, F.col("id"))).alias("changed_ids"),
+    )
+    every_table = constant_rows(records.sparkSession, {"table_name": "string"}, [[entity.table] for entity in landed])
+    return (
+        union_all([positions, contents, every_table])
+        .groupBy("table_name")
+        .agg(
+            count_sum("rows").alias("total_rows"),
+            (count_sum("rows") - count_sum("records")).alias("replayed_rows"),
+            (count_sum("records") - count_sum("contents")).alias("resent_records"),
+            count_sum("ids").alias("distinct_ids"),
+            count_sum("changed_ids").alias("changed_ids"),
+        )
     )
 
 
-def _count_repeats(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Positions and contents are counted apart, so that the wide contents are shuffled only once."""
-    own_id, count = F.col(entity.id.column), F.col("count")
-    positions = rows.groupBy("seq_no").count().agg(F.sum(count).alias("rows"), F.count("*").alias("records"))
-    contents_per_id = rows.select(*entity.columns).distinct().groupBy(own_id).count()
-    contents = contents_per_id.agg(
-        F.sum(count).alias("contents"),
-        F.count(own_id).alias("ids"),
-        F.count(F.when(count > 1, own_id)).alias("changed_ids"),
-    )
-    return union_all([positions, contents]).withColumn("table_name", F.lit(entity.table))
+def _in_shared_columns(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Name the content columns by type and number, so that all entities stack into few columns."""
+    seen, content = Counter(), []
+    for field in entity.fields[1:]:
+        seen[field.landed_type] += 1
+        content.append(f"{field.column} AS {field.landed_type}_{seen[field.landed_type]}")
+    return rows.selectExpr(f"'{entity.table}' AS table_name", "seq_no", f"{entity.id.column} AS id", *content)
 
 
 def lag_profile(orders: DataFrame, parts: Mapping[Entity, DataFrame]) -> DataFrame:

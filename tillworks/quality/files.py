@@ -38,7 +38,7 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
 
 def cast_failures(lines: DataFrame) -> DataFrame:
     """Per typed field of the exports, the values that are empty or fail, and the first that fails."""
-    check = ["entity", "field_name"]
+    check = {"entity": "string", "field_name": "string"}
     typed_fields = [(entity, field) for entity in EXPORTS for field in entity.fields if field.type != "string"]
     values = []
     for entity in dict.fromkeys(entity for entity, _ in typed_fields):

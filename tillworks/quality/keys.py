@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import schemas
+from tillworks.functions.csv_text import text_array
 from tillworks.functions.measures import choose, count_sum
 from tillworks.operators.frames import constant_rows, union_all
 from tillworks.operators.joins import lookup
@@ -63,15 +65,15 @@ LOADED_TEXTS = (
 
 def dangling_keys(tables: Rows) -> DataFrame:
     """Per foreign key, the rows checked, those that point nowhere, and the distinct missing ids."""
-    check = ["table_name", "column_name"]
+    check = {"table_name": "string", "column_name": "string"}
     unmatched = (
         union_all(_unmatched(tables, parent) for parent in dict.fromkeys(key.parent for key in FOREIGN_KEYS))
         .groupBy(*check, "id")
         .agg(F.countDistinct("seq_no").alias("rows"))
     )
-    checked = [_checked(tables, child) for child in dict.fromkeys(key.child for key in FOREIGN_KEYS)]
+    every_key = [(key.child.table, key.parent.id.column) for key in FOREIGN_KEYS]
     return (
-        union_all([unmatched, *checked])
+        union_all([unmatched, _checked(tables), constant_rows(unmatched.sparkSession, check, every_key)])
         .groupBy(*check)
         .agg(
             count_sum("checked_rows").alias("checked_rows"),
@@ -94,11 +96,18 @@ def _unmatched(tables: Rows, parent: Entity) -> DataFrame:
     return lookup(pointers, known, "id", "left_anti").withColumn("column_name", F.lit(parent.id.column))
 
 
-def _checked(tables: Rows, child: Entity) -> DataFrame:
-    """One row per foreign key of `child`. Its rows are counted once, however many keys it has."""
-    columns = [key.parent.id.column for key in FOREIGN_KEYS if key.child == child]
-    counted = tables[child].agg(F.lit(child.table).alias("table_name"), F.countDistinct("seq_no").alias("checked_rows"))
-    return counted.withColumn("column_name", F.explode(F.lit(columns)))
+def _checked(tables: Rows) -> DataFrame:
+    """The `checked_rows` of each foreign key. A table is counted once, however many keys it has."""
+    columns = defaultdict(list)
+    for child, parent in FOREIGN_KEYS:
+        columns[child].append(parent.id.column)
+    names = choose("table_name", {child.table: text_array(each) for child, each in columns.items()})
+    return (
+        union_all(tables[child].select(F.lit(child.table).alias("table_name"), "seq_no") for child in columns)
+        .groupBy("table_name")
+        .agg(F.countDistinct("seq_no").alias("checked_rows"))
+        .withColumn("column_name", F.explode(names))
+    )
 
 
 def repeated_dimension_keys(exports: Rows) -> DataFrame:
@@ -133,7 +142,7 @@ def overlong_texts(tables: Rows) -> DataFrame:
 
     Columns of exports go by their header names, those of landed tables by their column names.
     """
-    check = ["source_name", "column_name", "max_length"]
+    check = {"source_name": "string", "column_name": "string", "max_length": "int"}
     checks, measured = [], []
     for source, target, columns in LOADED_TEXTS:
         cells = []

@@ -41,7 +41,7 @@ def distinct_orders_and_customers(versions: DataFrame) -> DataFrame:
     name = F.col("month").cast("string").substr(1, len("yyyy-MM"))
     periods = months.select(F.explode(F.array(name, F.lit("all"))).alias("period_name"), "orders", "customers")
     return (
-        union_all([periods, constant_rows(versions.sparkSession, ["period_name"], [["all"]])])
+        union_all([periods, constant_rows(versions.sparkSession, {"period_name": "string"}, [["all"]])])
         .groupBy("period_name")
         .agg(_distinct_count("orders").alias("approx_orders"), _distinct_count("customers").alias("approx_customers"))
     )

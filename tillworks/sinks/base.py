@@ -33,8 +33,8 @@ class Table(ABC):
         """Whether the table has no rows."""
 
     @abstractmethod
-    def labels(self) -> list[str]:
-        """The labels of completed writes, oldest first."""
+    def last_label(self, prefix: str = "") -> str | None:
+        """The newest label of a completed write that starts with the prefix."""
 
     @abstractmethod
     def append(self, rows: DataFrame, label: str | None = None) -> None:

@@ -29,6 +29,10 @@ _DESCRIPTION = "_table.json"
 _COMMITS = "_commits"
 
 
+class ConcurrentWrite(RuntimeError):
+    """Two jobs wrote to one table at the same time. The write that finished second does not count."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One write. It takes the place of the earlier writes from number `since` on, if there are any."""
@@ -83,8 +87,9 @@ class ParquetTable(Table):
         """The number of the newest write, 0 before the first."""
         return max((commit.number for commit in self._commits()), default=0)
 
-    def labels(self) -> list[str]:
-        return [commit.label for commit in self._commits() if commit.label]
+    def last_label(self, prefix: str = "") -> str | None:
+        labels = [commit.label for commit in self._commits() if commit.label]
+        return next((label for label in reversed(labels) if label.startswith(prefix)), None)
 
     def is_empty(self) -> bool:
         commits = _in_effect(self._commits())
@@ -161,6 +166,8 @@ class ParquetTable(Table):
         commit = Commit(number, number if since is None else since, uuid.uuid4().hex[:8], label or "")
         writer = conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet((self._folder / commit.folder).path, compression="snappy")
+        if self.version() >= number:
+            raise ConcurrentWrite(f"another job wrote to {self._folder} in the meantime")
         (self._markers / commit.folder).touch()
 
 

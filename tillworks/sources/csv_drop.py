@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.folders import Folder
 from tillworks.functions.csv_text import text_array
 from tillworks.operators.frames import no_rows
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import Size, lookup
 from tillworks.schemas import CSV_LINES, EXPORTS, FEEDS
 from tillworks.session import materialize
 
@@ -49,7 +49,8 @@ def read_csv_drop(spark: SparkSession, folder: str, drop_date: dt.date) -> DataF
             block.alias("block"), F.monotonically_increasing_id().alias("counter"), F.col("value").alias("line_text")
         )
     )
-    numbered = lookup(texts, _summarise_blocks(texts), "block")
+    blocks = materialize(_summarise_blocks(texts))
+    numbered = lookup(texts, Size(blocks).hint(blocks), "block")
     numbered = numbered.withColumn("line_no", F.col("counter") + F.col("shift")).where(F.col("line_no") > 0)
 
     day_no = (drop_date - dt.date(1970, 1, 1)).days

@@ -61,18 +61,19 @@ def parse_log(log: DataFrame, entities: Sequence[Entity] = STREAMED) -> DataFram
     """
     fields = {field.name: field for entity in entities for field in entity.fields}
     numbers = [name for name, field in fields.items() if field.is_number]
-    return _parse(log, ["record_type", *fields], numbers).withColumn("record_type", value_text("sent.record_type"))
+    members = ", ".join(f"{name}: string" for name in ["record_type", *fields])
+    return _parse(log, f"struct<{members}>", numbers).withColumn("record_type", value_text("sent.record_type"))
 
 
 def parse_log_without_schema(log: DataFrame) -> DataFrame:
     """Like `parse_log`, but `sent` maps every top-level field, declared or not, to its text."""
     members = map_of_last(F.map_keys("sent"), F.map_values("sent"))
-    parsed = with_column_once(_parse(log), "sent", members)
+    parsed = with_column_once(_parse(log, "map<string, string>"), "sent", members)
     return parsed.withColumn("record_type", F.col("sent")["record_type"])
 
 
-def _parse(log: DataFrame, fields: Sequence[str] | None = None, numbers: Sequence[str] = ()) -> DataFrame:
-    attempt = parse_attempt(F.col("payload").cast("string"), fields, numbers)
+def _parse(log: DataFrame, object_type: str, numbers: Sequence[str] = ()) -> DataFrame:
+    attempt = parse_attempt(F.col("payload").cast("string"), object_type, numbers)
     return with_column_once(spread(log, "seq_no").withColumn("sent", attempt), "sent", whole_object(F.col("sent")))
 
 

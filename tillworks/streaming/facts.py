@@ -34,22 +34,23 @@ from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 
 WRITE_INTERVAL_SECONDS = 300
 
-_POSITION = "_landed_"
+_POSITION = "landed_"
 
 
 class _Backlog:
     """The landed tables of some entities as they stand now, and what a fact has not read of them."""
 
-    def __init__(self, landing: ParquetStore, entities: Sequence[Entity], fact_labels: Sequence[str] = ()):
+    def __init__(self, landing: ParquetStore, entities: Sequence[Entity], position: str | None = None):
         self._tables = {entity: landing.table(stored_schema(entity)) for entity in entities}
         self._newest = {entity: table.version() for entity, table in self._tables.items()}
-        positions = [label.partition(_POSITION)[2] for label in fact_labels if _POSITION in label]
-        self._read = dict(zip(entities, map(int, positions[-1].split("-")) if positions else repeat(0)))
+        versions_read = map(int, position.split("-")[1:]) if position else repeat(0)
+        self._read = dict(zip(entities, versions_read))
         if any(self._read[entity] > self._newest[entity] for entity in entities):
             raise ValueError(f"the fact was loaded from other landed tables than {landing.path}; rebuild it")
-        self.is_first = not positions
+        self.is_first = position is None
         self.is_empty = self._read == self._newest
-        self.label = uuid.uuid4().hex[:8] + _POSITION + "-".join(map(str, self._newest.values()))
+        # The random part lets a rebuild write at a position that has been written before.
+        self.label = "-".join([_POSITION + uuid.uuid4().hex[:8], *map(str, self._newest.values())])
 
     def all_records(self) -> dict[Entity, DataFrame]:
         return {entity: table.read(version=self._newest[entity]) for entity, table in self._tables.items()}
@@ -63,7 +64,7 @@ class _Backlog:
 
 def catch_up_order_facts(landing: ParquetStore, warehouse: Store) -> bool:
     """Revise the orders that newly landed records touch. Returns whether anything was written."""
-    backlog = _Backlog(landing, ORDER_FACT_ENTITIES, warehouse.table(FACT_ORDERS).labels())
+    backlog = _Backlog(landing, ORDER_FACT_ENTITIES, warehouse.table(FACT_ORDERS).last_label(_POSITION))
     if backlog.is_empty:
         return False
     touched = None if backlog.is_first else KeySet(touched_orders(backlog.new_records()))
@@ -72,7 +73,7 @@ def catch_up_order_facts(landing: ParquetStore, warehouse: Store) -> bool:
 
 def catch_up_inventory_facts(landing: ParquetStore, warehouse: Store) -> bool:
     """Append the newly landed stock readings. Returns whether anything was written."""
-    backlog = _Backlog(landing, [INVENTORY], warehouse.table(FACT_INVENTORY).labels())
+    backlog = _Backlog(landing, [INVENTORY], warehouse.table(FACT_INVENTORY).last_label(_POSITION))
     if backlog.is_empty:
         return False
     return load_inventory_facts(backlog.new_records()[INVENTORY], warehouse, backlog.label)

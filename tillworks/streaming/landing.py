@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 DEAD_LETTERS = TableSchema("dead_letters", {**RECORD_LOG.columns, "reason": "string", "record_type": "string"})
 
+_UP_TO = "up_to_"
+
 
 def dead_letters(log: DataFrame) -> DataFrame:
     """The log rows that parsing would lose or damage, with their bytes and the reason."""
@@ -47,7 +49,7 @@ def land_batch(landing: ParquetStore, batch: DataFrame, label: str, entities: Se
         if not groups:
             return
         logger.info("batch %s: %s", label, {(group.entity, group.reason): group.records for group in groups})
-        positions = range(min(group.first for group in groups), max(group.last for group in groups) + 1)
+        first, last = min(group.first for group in groups), max(group.last for group in groups)
         merged = fewer_writers(judged, sum(group.records for group in groups))
 
         arrived = {group.entity for group in groups}
@@ -55,7 +57,7 @@ def land_batch(landing: ParquetStore, batch: DataFrame, label: str, entities: Se
         if any(group.reason for group in groups):
             targets.append((DEAD_LETTERS, _faulty(merged)))
         steps = {
-            schema.name: partial(_append_once, landing.table(schema), rows, label, positions)
+            schema.name: partial(_append_once, landing.table(schema), rows, label, first, last)
             for schema, rows in targets
         }
         run_all(batch.sparkSession, steps)
@@ -82,12 +84,16 @@ def _summarise(judged: DataFrame) -> list[Row]:
     return judged.groupBy(entity, "reason").agg(*summary).collect()
 
 
-def _append_once(table: Table, rows: DataFrame, label: str, positions: range) -> None:
-    """Labels end with the highest position landed, so only a batch that reaches back reads the table."""
-    earlier = table.labels()
-    highest = int(earlier[-1].rpartition("_")[2]) if earlier else positions[0] - 1
-    label = f"{label}_{max(highest, positions[-1])}"
-    if positions[0] > highest:
-        table.append(rows, label)
+def _append_once(table: Table, rows: DataFrame, batch_label: str, first: int, last: int) -> None:
+    """Labels note the highest position landed, so only a batch that reaches back reads the table."""
+    highest = _highest_position(table)
+    if highest is None or first > highest:
+        table.append(rows, f"{_UP_TO}{last}_{batch_label}")
     else:
-        table.append_new_ids(rows, "seq_no", label)
+        table.append_new_ids(rows, "seq_no", f"{_UP_TO}{max(highest, last)}_{batch_label}")
+
+
+def _highest_position(table: Table) -> int | None:
+    if label := table.last_label(_UP_TO):
+        return int(label.removeprefix(_UP_TO).partition("_")[0])
+    return None if table.is_empty() else table.read().agg(F.max("seq_no")).first()[0]

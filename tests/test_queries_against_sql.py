@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from tests.support import assert_same_table, run_ahead, run_sql
@@ -17,11 +19,13 @@ PARTLY_STATED = {
     "stream_dedup_records": ("distinct_payloads", "kept_seq_no"),
 }
 STATED = sorted(QUERIES.keys() & {*crosscheck.names(), *PARTLY_STATED})
+# Only the large shop has enough rows for these to slice hot keys or to meet many bulk orders.
+SIZE_DEPENDENT = ("allocate_discounts_to_lines", "stock_at_order_time", "stockout_periods", "products_bought_together")
 
 
 @pytest.fixture(scope="module")
 def result_of(request, spark):
-    folders = {shop: request.getfixturevalue(shop) for shop in SHOPS}
+    folders = {shop: request.getfixturevalue(shop) for shop in (*SHOPS, "large_shop")}
 
     def run(name: str, shop: str):
         return QUERIES[name](spark, folders[shop]).toArrow()
@@ -30,8 +34,7 @@ def result_of(request, spark):
         yield wait_for
 
 
-@pytest.mark.parametrize("shop", SHOPS)
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(("name", "shop"), [*product(STATED, SHOPS), *product(SIZE_DEPENDENT, ["large_shop"])])
 def test_query_equals_its_sql(request, result_of, name, shop):
     statement, *free_columns = PARTLY_STATED.get(name, [name])
     expected = run_sql(request.getfixturevalue(shop), crosscheck.statement(statement))

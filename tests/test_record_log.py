@@ -52,6 +52,7 @@ FAULTS = {
     "bad_number": [
         *[line(f'"Quantity": {value}') for value in ('"2"', "2.0", "1e1", "2147483648", "true", "[2]", "NaN")],
         *[line(f'"Subtotal" :\n{value}') for value in ('"12.5"', '"NaN"', '""', "false", "{}")],
+        line('"Subt\\u006ftal": "12.5"'),
     ],
 }
 
@@ -70,6 +71,8 @@ def test_fields_are_read_by_exact_name_and_other_values_as_their_json_text(spark
         line('"OrderDetailID": 7, "OrderID": true, "ProductID": {"a":[1]}, "Quantity": 2, "Subtotal": 3'),
         line('"OrderDetailID": "old", "OrderDetailID": " n\\u00e9w ", "orderid": "1", "Subtotal": -Infinity'),
         line('"OrderDetailID": NaN, "OrderID": "", "Quantity": "2", "Subtotal": 0.125'),
+        line('"Quantity": -0, "Subtotal": 0.30000000000000004'),
+        line('"Subtotal": 123456789012345678901234567890123456789012'),
     ]
 
     assert_rows(
@@ -78,6 +81,8 @@ def test_fields_are_read_by_exact_name_and_other_values_as_their_json_text(spark
             (0, "7", "true", '{"a":[1]}', 2, 3.0),
             (1, " néw ", None, None, None, float("-inf")),
             (2, "NaN", "", None, None, 0.125),
+            (3, None, None, None, 0, 0.30000000000000004),
+            (4, None, None, None, None, 1.2345678901234568e41),
         ],
     )
 

@@ -6,8 +6,7 @@ writes NaN as a string. Either would let a damaged record pass as a sound one, o
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,22 +16,18 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NOT_FINITE = """'"NaN"', '"Infinity"', '"-Infinity"'"""
 
 
-def parse_attempt(text: Column, object_type: str, numbers: Sequence[str] = ()) -> Column:
-    """Parse text as a struct or map of strings, for `whole_object` to judge.
+def parse_attempt(text: Column, object_type: str) -> Column:
+    """Parse text as a struct or map of strings and variants, for `whole_object` to judge.
 
     The text is parsed inside a wrapper, whose last field the parser only reaches if nothing follows
-    the object. A value that is not a string reads as its JSON text. In the fields named by
-    `numbers`, a string gets a mark in front so that "12" cannot read as 12.
+    the object. In a string member, any other value reads as its JSON text.
     """
-    is_clean = F.is_valid_utf8(text) & ~_misspells_infinity(text)
-    if numbers:
-        alternatives = "|".join(map(re.escape, numbers))
-        text = F.regexp_replace(text, rf'"(?:{alternatives})"\s*:\s*"', "$0?")
-    return F.from_json(
-        F.when(is_clean, F.concat(F.lit('{"items":['), text, F.lit('],"reached_end":true}'))),
+    parsed = F.from_json(
+        F.concat(F.lit('{"items":['), text, F.lit('],"reached_end":true}')),
         f"items array<{object_type}>, reached_end boolean, damaged string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"},
     )
+    return F.when(F.is_valid_utf8(text) & ~_misspells_infinity(text), parsed)
 
 
 def whole_object(attempt: Column) -> Column:
@@ -42,10 +37,21 @@ def whole_object(attempt: Column) -> Column:
 
 
 def value_text(member: str) -> Column:
-    """A member of a `whole_object`, by its column path, with bare NaN and Infinity as they were written."""
+    """A string member of a `whole_object`, by its column path, with bare NaN and Infinity as they were written."""
     return F.expr(f"""CASE WHEN {member} IN ({_NOT_FINITE}) THEN btrim({member}, '"') ELSE {member} END""")
 
 
+def value_number(member: str, number_type: str) -> Column:
+    """A variant member as an int or double; null unless it was written as such a number, without quotes."""
+    written_as = "= 'BIGINT'" if number_type == "int" else "NOT IN ('STRING', 'BOOLEAN')"
+    return F.expr(f"CASE WHEN schema_of_variant({member}) {written_as} THEN try_cast({member} AS {number_type}) END")
+
+
+def has_value(member: str) -> Column:
+    """Whether a variant member is there and not JSON null."""
+    return F.col(member).isNotNull() & ~F.is_variant_null(member)
+
+
 def write_object(texts: Mapping[str, Column], numbers: Mapping[str, Column], extras: Column | None = None) -> Column:
     """One JSON object from named strings, named numbers and a map of further strings.
 

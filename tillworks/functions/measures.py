@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.schemas import MONEY_TOTAL
+from tillworks.schemas import CENTS, MONEY_TOTAL
 
 
 def money_sum(amount: Column | str, decimal_type: str = MONEY_TOTAL) -> Column:
@@ -40,7 +40,7 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 
 def to_cents(amount: Column) -> Column:
     """An amount as a whole number of cents, narrow enough to multiply with another exactly."""
-    return (amount * 100).cast("decimal(18,0)")
+    return (amount * 100).cast(CENTS)
 
 
 def divide_cents(cents: Column, divisor: Column) -> Column:
@@ -50,7 +50,7 @@ def divide_cents(cents: Column, divisor: Column) -> Column:
     The result is null where the divisor is 0.
     """
     rounded = F.call_function("div", 2 * F.abs(cents) + divisor, 2 * F.nullif(divisor, F.lit(0)))
-    return (F.when(cents < 0, -rounded).otherwise(rounded).cast("decimal(18,0)") / 100).cast(MONEY_TOTAL)
+    return (F.when(cents < 0, -rounded).otherwise(rounded).cast(CENTS) / 100).cast(MONEY_TOTAL)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -9,6 +9,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.measures import count_sum
+from tillworks.session import materialize
+
 # Sums are taken in a different order in every run; this hides the noise that leaves in the last digits.
 DIGITS = 6
 
@@ -21,16 +24,21 @@ def feature_vector(features: Sequence[Column]) -> Column:
 def with_probability(training: DataFrame, outcome: str, scored: DataFrame, features: Sequence[Column]) -> DataFrame:
     """Fit a logistic regression for a boolean column and add its `probability` to `scored`.
 
-    If the training rows do not show both outcomes, every row gets their smoothed base rate.
+    Training rows whose features agree to two decimals are merged into one weighted row, so the
+    table is read once, however many iterations the fit takes. If they do not show both outcomes,
+    every row gets their smoothed base rate.
     """
-    rows, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
+    coarse = [(F.rint(100 * each.cast("double")) / 100).alias(f"feature_{at}") for at, each in enumerate(features)]
+    cases = materialize(training.groupBy(*coarse, F.col(outcome).cast("int").alias("label")).count())
+    rows, positives = cases.agg(count_sum("count"), count_sum(F.col("count") * F.col("label"))).first()
     if positives in (0, rows):
         return scored.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
-    vector = feature_vector(features).alias("features")
-    learner = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5, family="binomial")
-    model = learner.fit(training.select(vector, F.col(outcome).cast("double").alias("label")))
+
+    learner = LogisticRegression(weightCol="count", regParam=0.001, maxIter=50, tol=1e-5, family="binomial")
+    model = learner.fit(cases.withColumn("features", feature_vector([cases[at] for at in range(len(features))])))
     chance = F.round(vector_to_array("probability")[1], DIGITS)
-    return model.transform(scored.select("*", vector)).select(*scored.columns, chance.alias("probability"))
+    predicted = model.transform(scored.withColumn("features", feature_vector(features)))
+    return predicted.select(*scored.columns, chance.alias("probability"))
 
 
 def group_effects(rows: DataFrame, group: str, deviation: Column, name: str, prior_rows: float) -> DataFrame:

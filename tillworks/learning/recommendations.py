@@ -56,10 +56,11 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     places = expand_range(customers, "place", F.lit(0).cast("bigint"), F.col("owned") + count - 1)
     candidates = (
         places.withColumn("ranking", both_rankings)
-        .join(rankings, ["ranking", "place"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("votes").alias("votes"), F.max("taste").alias("taste"))
+        # Spark would judge the places by their size before they are expanded, and broadcast them.
+        .join(rankings.hint("merge"), ["ranking", "place"])
         .join(purchases, ["customer_id", "product_id"], "left_anti")
+        .groupBy("customer_id", "product_id", "taste")
+        .agg(F.max("votes").alias("votes"))
     )
     best = top_per_group(candidates, ["customer_id"], [F.desc("votes"), "product_id"], count)
     sizes = customers.groupBy("taste").agg(F.count("*").alias("peers"))

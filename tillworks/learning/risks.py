@@ -49,7 +49,7 @@ def cancellation_risk(orders: DataFrame, payments: DataFrame, uses: DataFrame, c
         F.log1p(F.greatest("total_amount", F.lit(0))),
         F.col("total_amount").isNull(),
         F.col("is_promoted"),
-        F.col("method_risk"),
+        100 * F.col("method_risk"),
     ]
     scored = with_probability(described.where("is_past"), "is_canceled", described.where("NOT is_past"), features)
     return scored.select("order_id", "is_canceled", "probability")

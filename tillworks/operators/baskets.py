@@ -10,6 +10,7 @@ level, and only for extensions of sets already known to be frequent. Nothing is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +34,14 @@ class Baskets:
         self.members = materialize(memberships.select("basket", "item").dropna().distinct())
         self._bulk_size = bulk_size
 
+    @cached_property
     def supports(self) -> DataFrame:
         """Each `item` with its `support`, the number of baskets that hold it."""
-        return self.members.groupBy("item").agg(F.count("*").alias("support"))
+        return materialize(self.members.groupBy("item").agg(F.count("*").alias("support")))
 
     def frequent_sets(self, min_support: int, sizes: Sequence[int]) -> DataFrame:
         """The sets of two or more items (sorted `items`, `support`) in at least `min_support` baskets."""
-        frequent_items = self.supports().where(F.col("support") >= min_support)
+        frequent_items = self.supports.where(F.col("support") >= min_support)
         marked = self._mark_bulk(lookup(self.members, frequent_items, "item", "left_semi"))
 
         # A set that only bulk baskets hold is found in the smallest of them, so an item needs to
@@ -112,8 +114,8 @@ class Baskets:
         score = ((1 - damping) * even_share + damping * F.sum(F.col("pooled") * F.col("returned"))).alias("score")
         scores = nodes.select("node", F.lit(even_share).alias("score"))
         for iteration in range(1, iterations + 1):
-            pools = lookup(links, per_node.hint(scores), "node").groupBy("via").agg(pooled)
-            scores = lookup(links, per_via.hint(pools), "via").groupBy("node").agg(score)
+            pools = lookup(links, scores, "node", size=per_node).groupBy("via").agg(pooled)
+            scores = lookup(links, pools, "via", size=per_via).groupBy("node").agg(score)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
         return nodes.join(scores, "node").select("item", "strength", "score")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import Size, lookup
 from tillworks.session import materialize
 
+_ENDS = ("node", "neighbour")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected (`node`, `neighbour`) edges with their `component`.
@@ -24,35 +26,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[tuple[DataFrame, Size]] = []
     while (size := Size(edges)).rows:
         targets = materialize(_merge_targets(edges, seed=len(merges)))
-        edges = materialize(_contract(edges, size.hint(targets)))
         merges.append((targets, size))
+        for end in _ENDS:
+            edges = _relabel(edges, end, targets, size)
+        edges = materialize(_without_loops(edges))
 
-    if not merges:
-        return edges.toDF("node", "component")
-    labels, size = merges.pop()
+    labels, size = merges.pop() if merges else (edges.toDF("node", "component"), size)
     for targets, earlier_size in reversed(merges):
-        labels, size = _relabel(targets, "component", size.hint(labels)), earlier_size
+        labels, size = _relabel(targets, "component", labels, size), earlier_size
     return labels
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
-    ends = ("node", "neighbour")
-    ordered = edges.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
+    ordered = edges.select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("neighbour"))
     return ordered.where(F.col("node") != F.col("neighbour")).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours draws the smallest hash."""
-    draws = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("node", "neighbour")]
-    offers = edges.select(F.explode(F.array("node", "neighbour")).alias("node"), F.least(*draws).alias("draw"))
+    draws = [F.struct(F.xxhash64(F.lit(str(seed)), end), F.col(end).alias("node")) for end in _ENDS]
+    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*draws).alias("draw"))
     return offers.groupBy("node").agg(F.min("draw")["node"].alias("component"))
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    return _without_loops(_relabel(_relabel(edges, "node", targets), "neighbour", targets))
-
-
-def _relabel(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, targets: DataFrame, size: Size) -> DataFrame:
     """Replace the nodes in `column` by what they merged into, where they did."""
-    merged = lookup(rows, targets.select(F.col("node").alias(column), F.col("component").alias("_into")), column)
-    return merged.withColumn(column, F.coalesce("_into", column)).drop("_into")
+    merged = lookup(rows, targets.selectExpr(f"node AS {column}", "component AS _into"), column, size=size)
+    return merged.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)

@@ -15,6 +15,15 @@ MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_BROADCAST_ROW = 64
 
 
+class Size:
+    """The measured size of stored rows, which tells whether they, or fewer like them, may be broadcast."""
+
+    def __init__(self, rows: DataFrame):
+        text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
+        self.rows, text_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(text))).first()
+        self.is_small = (text_bytes or 0) + self.rows * _BYTES_PER_BROADCAST_ROW <= MAX_BROADCAST_BYTES
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join with null equal to null. The key columns of the result are those of `left`."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -22,15 +31,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "left", size: Size | None = None) -> DataFrame:
     """Join `rows`, of which any share may have one key, to `details`. Null keys match nothing.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
     straight from a shuffle. `details` is usually an aggregate by the same key, whose partitioning
     a plain join would reuse, and that silently rules the split out. A null-safe join hashes the
     key differently, so both sides get their own shuffle unless `details` is small enough for
-    Spark to broadcast.
+    Spark to broadcast. Spark knows nothing of a checkpoint's size; a measured `size` stands in.
     """
+    if size and size.is_small:
+        return rows.join(F.broadcast(details), key, how)
     known = F.col(key).isNotNull()
     if how in ("inner", "left_semi"):
         rows = rows.where(known)
@@ -47,19 +58,6 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
     return rows.join(nearby, id_column, "left_anti")
 
 
-class Size:
-    """The measured size of stored rows, which decides how they, or fewer like them, are joined."""
-
-    def __init__(self, rows: DataFrame):
-        text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
-        self.rows, text_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(text))).first()
-        self.bytes = (text_bytes or 0) + self.rows * _BYTES_PER_BROADCAST_ROW
-
-    def hint(self, side: DataFrame) -> DataFrame:
-        """Mark a join side of at most this size for broadcast if that is small; else leave it to a shuffle."""
-        return F.broadcast(side) if self.bytes <= MAX_BROADCAST_BYTES else side
-
-
 class KeySet:
     """The distinct keys that a change touches, for picking their rows out of large tables.
 
@@ -73,7 +71,7 @@ class KeySet:
     @cached_property
     def keys(self) -> DataFrame:
         stored = materialize(self._mentions.distinct())
-        return Size(stored).hint(stored)
+        return F.broadcast(stored) if Size(stored).is_small else stored
 
     def pick_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Null is a key like any other."""

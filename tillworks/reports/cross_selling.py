@@ -22,7 +22,7 @@ def product_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
         "items[0] AS product_a", "items[1] AS product_b", "support AS pair_orders"
     )
     for side in "ab":
-        pairs = lookup(pairs, baskets.supports().toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        pairs = lookup(pairs, baskets.supports.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     all_orders = grand_total(baskets.members, F.countDistinct("basket"))
     return pairs.withColumns(
         {

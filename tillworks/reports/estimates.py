@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.measures import count_or_zero, to_cents
 from tillworks.operators.frames import constant_rows, union_all
-from tillworks.schemas import MONEY, TableSchema
+from tillworks.schemas import CENTS, MONEY, TableSchema
 
 DAILY_BUYER_SKETCHES = TableSchema(
     "daily_buyer_sketches", {"order_date": "date", "buyers": "binary"}, key=("order_date",)
@@ -77,7 +77,7 @@ def order_value_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90,
         .agg(
             F.count("*").alias("order_count"),
             *[
-                (quantiles[at].cast("decimal(18,0)") / 100).cast(MONEY).alias(f"p{percent}")
+                (quantiles[at].cast(CENTS) / 100).cast(MONEY).alias(f"p{percent}")
                 for at, percent in enumerate(percents)
             ],
         )

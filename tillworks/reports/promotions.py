@@ -10,7 +10,7 @@ from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import sum_before, sum_of_all, with_running
 from tillworks.reports.sales import daily_sales
-from tillworks.schemas import MONEY_TOTAL
+from tillworks.schemas import CENTS, MONEY_TOTAL
 
 _DAYS_PER_BIN = 64
 
@@ -95,23 +95,25 @@ def allocate_discounts(lines: DataFrame, uses: DataFrame) -> DataFrame:
 
     The running share is rounded, not each line's, so an order's shares add up to the cent.
     """
-    sharing = lines.where(F.col("subtotal") > 0).select("order_detail_id", "order_id", "product_id", "subtotal")
-    discounts = uses.groupBy("order_id").agg(F.sum("discount_applied").alias("granted"))
+    line = ["order_detail_id", "order_id", "product_id", "subtotal"]
+    cents = to_cents(F.col("subtotal")).cast("bigint").alias("cents")
+    granted = to_cents(F.sum("discount_applied")).cast("bigint").alias("granted")
+    sharing = lines.where(F.col("subtotal") > 0).select(*line, cents)
     running = with_running(
-        union_all([sharing, discounts]).dropna(subset="order_id"),
+        union_all([sharing, uses.groupBy("order_id").agg(granted)]).dropna(subset="order_id"),
         keys=["order_id"],
         order=["order_detail_id"],
-        before=sum_before(F.col("subtotal")),
-        total=sum_of_all(F.col("subtotal")),
+        before=sum_before(F.col("cents")),
+        total=sum_of_all(F.col("cents")),
         discount=sum_of_all(F.col("granted")),
     )
 
     def allocated(up_to: Column) -> Column:
-        return divide_cents(to_cents(F.col("discount")) * to_cents(up_to), to_cents(F.col("total")))
+        return divide_cents(F.col("discount").cast(CENTS) * up_to.cast(CENTS), F.col("total"))
 
-    share = money_or_zero(allocated(F.col("before") + F.col("subtotal")) - allocated(F.col("before")))
+    step = allocated(F.col("before") + F.col("cents")) - allocated(F.col("before"))
     return (
         running.where(F.col("order_detail_id").isNotNull())
-        .select("order_detail_id", "order_id", "product_id", "subtotal", share.alias("discount_share"))
+        .select(*line, money_or_zero(F.when(F.col("discount") != 0, step)).alias("discount_share"))
         .withColumn("net_amount", (F.col("subtotal") - F.col("discount_share")).cast(MONEY_TOTAL))
     )

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(18,2)"
+CENTS = "decimal(18,0)"
 
 # Status labels of orders and payments, as senders write them.
 PENDING, SHIPPED, DELIVERED, CANCELED = "Pending", "Shipped", "Delivered", "Canceled"

@@ -50,7 +50,7 @@ def read_csv_drop(spark: SparkSession, folder: str, drop_date: dt.date) -> DataF
         )
     )
     blocks = materialize(_summarise_blocks(texts))
-    numbered = lookup(texts, Size(blocks).hint(blocks), "block")
+    numbered = lookup(texts, blocks, "block", size=Size(blocks))
     numbered = numbered.withColumn("line_no", F.col("counter") + F.col("shift")).where(F.col("line_no") > 0)
 
     day_no = (drop_date - dt.date(1970, 1, 1)).days

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.folders import escape_glob
-from tillworks.functions.json_text import parse_attempt, value_text, whole_object
+from tillworks.functions.json_text import has_value, parse_attempt, value_number, value_text, whole_object
 from tillworks.functions.maps import map_of_last
 from tillworks.functions.measures import any_of, choose, first_that_applies
 from tillworks.operators.frames import spread, with_column_once
@@ -59,10 +59,9 @@ def parse_log(log: DataFrame, entities: Sequence[Entity] = STREAMED) -> DataFram
 
     `sent` is null where the payload is not one UTF-8 JSON object. No row is dropped.
     """
-    fields = {field.name: field for entity in entities for field in entity.fields}
-    numbers = [name for name, field in fields.items() if field.is_number]
-    members = ", ".join(f"{name}: string" for name in ["record_type", *fields])
-    return _parse(log, f"struct<{members}>", numbers).withColumn("record_type", value_text("sent.record_type"))
+    types = {field.name: "variant" if field.is_number else "string" for entity in entities for field in entity.fields}
+    members = ", ".join(f"{name}: {kind}" for name, kind in {"record_type": "string", **types}.items())
+    return _parse(log, f"struct<{members}>").withColumn("record_type", value_text("sent.record_type"))
 
 
 def parse_log_without_schema(log: DataFrame) -> DataFrame:
@@ -72,8 +71,8 @@ def parse_log_without_schema(log: DataFrame) -> DataFrame:
     return parsed.withColumn("record_type", F.col("sent")["record_type"])
 
 
-def _parse(log: DataFrame, object_type: str, numbers: Sequence[str] = ()) -> DataFrame:
-    attempt = parse_attempt(F.col("payload").cast("string"), object_type, numbers)
+def _parse(log: DataFrame, object_type: str) -> DataFrame:
+    attempt = parse_attempt(F.col("payload").cast("string"), object_type)
     return with_column_once(spread(log, "seq_no").withColumn("sent", attempt), "sent", whole_object(F.col("sent")))
 
 
@@ -95,17 +94,15 @@ def is_record_of(entities: Sequence[Entity]) -> Column:
 
 def sent_value(field: Field) -> Column:
     """A field of a parsed payload in its landed type; null if it is missing or mistyped."""
-    text = value_text(f"sent.{field.name}")
-    return text.try_cast(field.landed_type) if field.is_number else text
+    member = f"sent.{field.name}"
+    return value_number(member, field.landed_type) if field.is_number else value_text(member)
 
 
 def fault(entities: Sequence[Entity] = STREAMED) -> Column:
     """Why a payload that was parsed for those entities cannot be landed intact; null if it can."""
     mistyped = {
         entity.name: any_of(
-            F.col(f"sent.{field.name}").isNotNull() & sent_value(field).isNull()
-            for field in entity.fields
-            if field.is_number
+            has_value(f"sent.{field.name}") & sent_value(field).isNull() for field in entity.fields if field.is_number
         )
         for entity in entities
     }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.measures import choose
 from tillworks.schemas import STREAMED, TableSchema
+from tillworks.session import shuffle_partitions
 from tillworks.sinks.parquet import ParquetStore
 from tillworks.sources.record_log import is_record_of, parse_log, sent_value
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
@@ -18,7 +19,7 @@ DISTINCT_RECORDS = TableSchema(
     {"payload_text": "string", "record_type": "string", "record_id": "string", "kept_seq_no": "bigint"},
 )
 
-_LANES = 64
+_LANES_PER_PARTITION = 4
 
 
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,7 +28,8 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     Spark's streaming deduplication sends all copies of a value to one task. A first step thins
     them out in separate lanes by `seq_no`, so that the second sees only one copy per lane.
     """
-    in_lanes = stream.withColumn("lane", F.pmod(F.xxhash64("seq_no"), _LANES))
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(stream.sparkSession)
+    in_lanes = stream.withColumn("lane", F.pmod(F.xxhash64("seq_no"), lanes))
     return in_lanes.dropDuplicates([*columns, "lane"]).drop("lane").dropDuplicates(list(columns))
 
 

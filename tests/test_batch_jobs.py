@@ -179,3 +179,12 @@ def test_the_daily_run_retries_a_task_and_loads_one_fact_although_the_other_fail
     assert at.log.read().count() == 2
     assert at.warehouse.table(schemas.FACT_ORDERS).read().count() == 1
     assert at.warehouse.table(schemas.FACT_INVENTORY).read().count() == 1
+
+
+def test_a_warehouse_table_with_wrong_columns_stops_only_its_own_fact(spark, at):
+    at.warehouse.table(schemas.TableSchema(schemas.FACT_ORDERS.name, {"wrong": "int"}))
+
+    with pytest.raises(StepsFailed, match="fact_orders failed"):
+        daily.run_daily(line_frame(spark, FEEDS), at)
+
+    assert at.warehouse.table(schemas.FACT_INVENTORY).read().count() == 1

@@ -7,13 +7,14 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import add_log_file, assert_rows, log_rows
-from tillworks.schemas import FACT_INVENTORY, FACT_ORDERS, ORDERS, TableSchema, stored_schema
-from tillworks.sources.record_log import read_connector_stream, read_log_stream
+from tests.support import add_log_file, assert_rows, log_frame, log_rows
+from tillworks.schemas import FACT_INVENTORY, FACT_ORDERS, TableSchema
+from tillworks.sinks.log import BrokerLog
+from tillworks.sources.record_log import read_log_stream
 from tillworks.steps import StepsFailed
 from tillworks.streaming import monitoring
 from tillworks.streaming.facts import rebuild_from_landing, stream_to_facts
-from tillworks.streaming.landing import DEAD_LETTERS, land_entities
+from tillworks.streaming.landing import DEAD_LETTERS
 from tillworks.streaming.runner import Pace, run_stream
 
 ORDER = {"record_type": "orders", "OrderID": "1", "OrderDate": "2025-11-10", "TotalAmount": 9.5}
@@ -99,16 +100,22 @@ def test_every_batch_is_logged_with_its_rows_and_duration(spark, log, store, tmp
     assert_rows(batches.selectExpr("rows_read", "duration_seconds > 0"), [(2, True), (1, True)])
 
 
-def test_any_connector_can_stand_in_for_the_stored_log(spark, log, store, tmp_path):
-    log.mkdir()
-    (log / "messages.txt").write_text('41|{"record_type": "orders", "OrderID": "1"}\n')
-    columns = {
-        "seq_no": "split_part(value, '|', 1)",
-        "partition_key": "1",
-        "arrived_at": "current_timestamp()",
-        "payload": "split_part(value, '|', 2)",
-    }
+def test_any_connector_can_carry_the_log_and_a_record_published_twice_counts_once(spark, log, store, tmp_path):
+    broker = BrokerLog(
+        spark,
+        connector="text",
+        options={"path": str(log)},
+        to_message={"value": "concat(seq_no, '|', string(payload))"},
+        from_message={
+            "seq_no": "split_part(value, '|', 1)",
+            "partition_key": "1",
+            "arrived_at": "current_timestamp()",
+            "payload": "split_part(value, '|', 2)",
+        },
+    )
+    broker.publish(log_frame(spark, [READING]))
+    broker.publish(log_frame(spark, [READING, READING | {"StockLevel": 5}]))
+
+    stream_to_facts(broker.stream(), store, store, tmp_path / "state")
 
-    land_entities(read_connector_stream(spark, "text", {"path": str(log)}, columns), store, tmp_path / "state")
-
-    assert_rows(store.table(stored_schema(ORDERS)).read().select("seq_no", "order_id"), [(41, "1")])
+    assert_rows(store.table(FACT_INVENTORY).read().select("stock_level"), [(4,), (5,)])

@@ -91,12 +91,14 @@ def _locations(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("locations")
     group.add_argument("--root", required=True, help="the folder below which the locations lie unless given")
     group.add_argument("--tables", help="the landed and catalog tables")
-    group.add_argument("--log", help="the record log")
+    group.add_argument("--log", help="the folder of the record log")
+    group.add_argument("--broker", metavar="FILE", help="JSON that describes a log in a message broker instead")
     group.add_argument("--archive", help="the archived feeds and staged exports")
     group.add_argument("--checkpoint", help="the checkpoint of the stream")
     group.add_argument("--warehouse", help="a folder or a JDBC address")
     group.add_argument("--connection", metavar="FILE", help="JSON with the JDBC properties, such as user and password")
     group.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE, help="the most in an archive file")
+    group.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most log files in a batch")
 
 
 def _delivery(parser: argparse.ArgumentParser) -> None:
@@ -110,8 +112,6 @@ def _retries(parser: argparse.ArgumentParser) -> None:
 
 
 def _streaming(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--source", metavar="FILE", help="JSON with the connector, options and columns of another log")
-    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most log files in a batch")
     parser.add_argument("--trigger-seconds", type=float, default=Pace.trigger_seconds, help="time between batches")
     parser.add_argument("--run-seconds", type=float, default=Pace.max_run_seconds, help="when to stop; 0 means never")
     parser.add_argument("--catch-up", action="store_true", help="work off what is there, then stop")

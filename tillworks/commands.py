@@ -24,10 +24,9 @@ from tillworks.session import materialize, scratch_folder
 from tillworks.sinks.archive import Archive
 from tillworks.sinks.base import Store
 from tillworks.sinks.database import Database
-from tillworks.sinks.log import StoredLog
+from tillworks.sinks.log import BrokerLog, RecordLog, StoredLog
 from tillworks.sinks.parquet import ParquetStore
 from tillworks.sources.feeds import record_schema
-from tillworks.sources.record_log import read_connector_stream
 from tillworks.sources.shop import Shop
 from tillworks.steps import Outcome, Retry, run_all
 from tillworks.streaming import dedup, monitoring, orders, sales, stock
@@ -60,12 +59,12 @@ class Invocation:
     def at(self) -> Locations:
         given, usual = self.options, Locations.under(self.spark, self.options.root)
         return Locations(
-            log=StoredLog(self.spark, given.log) if given.log else usual.log,
+            log=self._open_log(given.log or usual.log.path),
             archive=Archive(self.spark, given.archive or usual.archive.path, given.records_per_file),
             quarantine=usual.quarantine,
             landing=ParquetStore(self.spark, given.tables) if given.tables else usual.landing,
             checkpoint=given.checkpoint or usual.checkpoint,
-            warehouse=self._open(given.warehouse, usual.quarantine) if given.warehouse else usual.warehouse,
+            warehouse=self._open_warehouse(given.warehouse or usual.warehouse.path, usual.quarantine),
         )
 
     @property
@@ -93,18 +92,18 @@ class Invocation:
     def take_delivery(self) -> DataFrame:
         return intake.take_delivery(self.options.csv, self.options.date, self.at.landing)
 
-    def log_stream(self) -> DataFrame:
-        if self.options.source:
-            return read_connector_stream(self.spark, **_read_json(self.options.source))
-        return self.at.log.stream(self.options.files_per_batch)
-
     def deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
             result.show(self.options.rows, truncate=False)
 
-    def _open(self, warehouse: str, set_aside: Store) -> Store:
+    def _open_log(self, folder: str) -> RecordLog:
+        if self.options.broker:
+            return BrokerLog(self.spark, **_read_json(self.options.broker))
+        return StoredLog(self.spark, folder, self.options.files_per_batch)
+
+    def _open_warehouse(self, warehouse: str, set_aside: Store) -> Store:
         if not warehouse.startswith("jdbc:"):
             return ParquetStore(self.spark, warehouse)
         properties = _read_json(self.options.connection) if self.options.connection else None
@@ -152,7 +151,7 @@ def stream(run: Invocation) -> None:
     """Follow the log, land its seven entities and keep both facts up to date."""
     at, interval = run.at, run.options.write_seconds
     outcomes = stream_to_facts(
-        run.log_stream(), at.landing, at.warehouse, at.checkpoint, run.pace, write_interval_seconds=interval
+        at.log.stream(), at.landing, at.warehouse, at.checkpoint, run.pace, write_interval_seconds=interval
     )
     print_outcomes(outcomes)
 
@@ -162,12 +161,12 @@ def track(run: Invocation) -> None:
     table = run.options.table
     checkpoint = run.options.checkpoint or f"{run.options.root}/live-checkpoints/{table}"
     inputs = {"products": run.shop.products} if table == sales.REVENUE_BY_CATEGORY.name else {}
-    LIVE_TABLES[table](run.log_stream(), run.live, checkpoint, run.pace, **inputs)
+    LIVE_TABLES[table](run.at.log.stream(), run.live, checkpoint, run.pace, **inputs)
 
 
 def watch(run: Invocation) -> None:
     """Print the newest records of the log as they arrive."""
-    monitoring.show_records(run.log_stream(), scratch_folder(run.spark, "watch"), run.pace, run.options.rows)
+    monitoring.show_records(run.at.log.stream(), scratch_folder(run.spark, "watch"), run.pace, run.options.rows)
 
 
 def replay(run: Invocation) -> None:

@@ -11,7 +11,7 @@ from tillworks.plans.publishing import publish_lines, publish_shipments
 from tillworks.schemas import RECORD_LOG, STAR_SCHEMA
 from tillworks.sinks.archive import Archive
 from tillworks.sinks.base import Store
-from tillworks.sinks.log import StoredLog
+from tillworks.sinks.log import RecordLog, StoredLog
 from tillworks.sinks.parquet import ParquetStore
 from tillworks.sources.shop import Shop
 from tillworks.steps import Outcome, Retry, raise_failures, run_side_by_side, run_step
@@ -25,7 +25,7 @@ RETRY_ONCE = Retry(times=1)
 class Locations:
     """Where the daily run keeps its data from one day to the next."""
 
-    log: StoredLog
+    log: RecordLog
     archive: Archive
     quarantine: ParquetStore
     landing: ParquetStore
@@ -67,15 +67,16 @@ def run_daily(
             load_product_dimension(catalog, at.warehouse)
         return catch_up_inventory_facts(at.landing, at.warehouse)
 
-    one_after_another = {
+    publishing = {
         "publish feeds": lambda: publish_lines(lines, at.log, at.archive, at.quarantine),
         "publish shipments": lambda: publish_shipments(lines, at.log),
-        "consume log": lambda: land_entities(at.log.stream(), at.landing, at.checkpoint),
-        "create tables": create_tables,
     }
-    outcomes = []
-    for name, task in one_after_another.items():
-        outcomes = raise_failures([*outcomes, run_step(name, task, retry)])
-
+    consume = {"consume log": lambda: land_entities(at.log.stream(), at.landing, at.checkpoint)}
     facts = {"fact_orders": lambda: catch_up_order_facts(at.landing, at.warehouse), "fact_inventory": load_inventory}
-    return raise_failures(outcomes + run_side_by_side(lines.sparkSession, facts, retry))
+
+    spark, outcomes = lines.sparkSession, []
+    for needed in (publishing, consume):
+        outcomes = raise_failures(outcomes + run_side_by_side(spark, needed, retry))
+    # A table that cannot be created must not keep the facts that do not need it from loading.
+    outcomes.append(run_step("create tables", create_tables, retry))
+    return raise_failures(outcomes + run_side_by_side(spark, facts, retry))

@@ -72,9 +72,13 @@ def _order_grain(records: OrderRecords) -> DataFrame:
 
 
 def inventory_facts(readings: DataFrame, product_dimension: DataFrame) -> DataFrame:
-    """Each stock reading once per supplier of its product, or once with a null supplier."""
+    """Each stock reading once per supplier of its product, or once with a null supplier.
+
+    Rows with the same `seq_no` are one reading that landed twice.
+    """
     suppliers = product_dimension.select("product_id", "supplier_id").dropna().distinct()
-    return lookup(typed(readings, INVENTORY), suppliers, "product_id").select(*FACT_INVENTORY.columns)
+    once = readings.select("seq_no", *INVENTORY.columns).distinct()
+    return lookup(typed(once, INVENTORY), suppliers, "product_id").select(*FACT_INVENTORY.columns)
 
 
 def rebuild_order_facts(records: OrderRecords, warehouse: Store, label: str | None = None) -> bool:
@@ -138,11 +142,11 @@ def load_inventory_facts(readings: DataFrame, warehouse: Store, label: str | Non
     table = warehouse.table(FACT_INVENTORY)
     if readings.isEmpty():
         return False
-    dimension = warehouse.table(DIM_PRODUCTS).read()
+    facts = inventory_facts(readings, warehouse.table(DIM_PRODUCTS).read())
     if label is None:
-        table.append_missing(inventory_facts(readings.drop("arrived_at").distinct(), dimension))
+        table.append_missing(facts)
     else:
-        table.append(inventory_facts(readings, dimension), label)
+        table.append(facts, label)
     return True
 
 

@@ -15,7 +15,7 @@ from tillworks.operators.joins import not_yet_in
 from tillworks.schemas import CSV_LINES, FEEDS, SHIPMENTS, Entity, TableSchema
 from tillworks.session import cached
 from tillworks.sinks.archive import Archive
-from tillworks.sinks.log import StoredLog, envelope, to_log_rows
+from tillworks.sinks.log import RecordLog, envelope, to_log_rows
 from tillworks.sinks.parquet import ParquetStore
 from tillworks.sources.exports import export_texts
 from tillworks.sources.feeds import accepted_records, check_feed_lines, checked_value, record_schema
@@ -38,7 +38,7 @@ FEED_LINE_COUNTS = TableSchema(
 )
 
 
-def publish_lines(lines: DataFrame, log: StoredLog, archive: Archive, quarantine: ParquetStore) -> bool:
+def publish_lines(lines: DataFrame, log: RecordLog, archive: Archive, quarantine: ParquetStore) -> bool:
     """Check the feed lines once and write log, archive and quarantine from the result.
 
     Each target takes only the line ids it does not hold yet, so the job can be repeated after a
@@ -63,12 +63,12 @@ def archive_lines(lines: DataFrame, archive: Archive) -> None:
         run_all(lines.sparkSession, _Delivery(checked).archive_steps(archive))
 
 
-def publish_shipments(lines: DataFrame, log: StoredLog) -> None:
+def publish_shipments(lines: DataFrame, log: RecordLog) -> None:
     """Publish the shipments export, which is no feed but gives orders their delivery date."""
     log.publish(to_log_rows(export_texts(lines, SHIPMENTS), envelope(SHIPMENTS, SHIPMENTS.columns)))
 
 
-def replay(archive: Archive, log: StoredLog, first_day: dt.date, last_day: dt.date) -> dict[Entity, DataFrame]:
+def replay(archive: Archive, log: RecordLog, first_day: dt.date, last_day: dt.date) -> dict[Entity, DataFrame]:
     """Publish the archived records of a range of ingest dates again, and return them per feed.
 
     Records keep their old position, so those that the log still holds are not repeated, and a
@@ -106,7 +106,7 @@ class _Delivery:
             else:
                 logger.warning("the %s feed is missing and is skipped", entity.name)
 
-    def log_steps(self, log: StoredLog) -> dict[str, Step]:
+    def log_steps(self, log: RecordLog) -> dict[str, Step]:
         def publish() -> None:
             envelopes = {
                 feed.name: envelope(feed, [checked_value(feed, field) for field in feed.fields], F.col("extra_fields"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,26 +37,67 @@ def to_log_rows(lines: DataFrame, payload: Column, partition_keys: int = PARTITI
     return as_record_log(lines, F.col("line_id"), partition_key, F.current_timestamp(), payload)
 
 
-class StoredLog:
-    """A record log kept as Parquet files in one folder, which a stream can follow as it grows."""
+class RecordLog(ABC):
+    """Where envelopes are published, and from where streams read them."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    @abstractmethod
+    def publish(self, envelopes: DataFrame) -> None:
+        """Add rows with the columns of `RECORD_LOG`."""
+
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """The log as a stream, from its oldest record."""
+
+
+class StoredLog(RecordLog):
+    """A log kept as Parquet files in one folder. It takes each position only once."""
+
+    def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = FILES_PER_BATCH):
+        self.path = str(path)
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._max_files_per_batch = max_files_per_batch
 
     def publish(self, envelopes: DataFrame) -> None:
-        """Add the envelopes whose position the log does not have yet."""
         envelopes = conform(envelopes, RECORD_LOG)
-        if self._folder.exists():
+        if self._folder.find("*.parquet"):
             envelopes = not_yet_in(envelopes, self.read(), "seq_no")
         with self._folder.draft_area() as draft:
             envelopes.write.parquet(draft.path, compression="snappy")
             draft.merge_into(self._folder)
 
     def read(self) -> DataFrame:
+        """The log as it stands now."""
         if not self._folder.exists():
             return no_rows(self._spark, RECORD_LOG.columns)
-        return self._spark.read.schema(RECORD_LOG.ddl).parquet(self._folder.path)
+        return self._spark.read.schema(RECORD_LOG.ddl).parquet(self.path)
+
+    def stream(self) -> DataFrame:
+        return read_log_stream(self._spark, self.path, self._max_files_per_batch)
+
+
+@dataclass(frozen=True)
+class BrokerLog(RecordLog):
+    """A log in any system that Spark has a connector for.
+
+    A retry may publish a record again. It keeps its position, by which jobs know it for a copy.
+
+    Attributes:
+        options: passed to the connector, including where to start and how much to take per batch.
+        to_message: each column that the connector writes, as SQL over the columns of the log.
+        from_message: each column of the log, as SQL over the columns that the connector reads.
+    """
+
+    spark: SparkSession
+    connector: str
+    options: Mapping[str, str]
+    to_message: Mapping[str, str]
+    from_message: Mapping[str, str]
+
+    def publish(self, envelopes: DataFrame) -> None:
+        messages = envelopes.select(*[F.expr(sql).alias(name) for name, sql in self.to_message.items()])
+        messages.write.format(self.connector).options(**self.options).mode("append").save()
 
-    def stream(self, max_files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-        return read_log_stream(self._spark, self._folder.path, max_files_per_batch)
+    def stream(self) -> DataFrame:
+        messages = self.spark.readStream.format(self.connector).options(**self.options).load()
+        return as_record_log(messages, **{name: F.expr(sql) for name, sql in self.from_message.items()})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 from decimal import Decimal
 
@@ -15,7 +16,7 @@ from tillworks.steps import StepsFailed
 from tillworks.streaming import monitoring
 from tillworks.streaming.facts import rebuild_from_landing, stream_to_facts
 from tillworks.streaming.landing import DEAD_LETTERS
-from tillworks.streaming.runner import Pace, run_stream
+from tillworks.streaming.runner import Chore, Pace, run_stream
 
 ORDER = {"record_type": "orders", "OrderID": "1", "OrderDate": "2025-11-10", "TotalAmount": 9.5}
 LINE = {"record_type": "order_details", "OrderID": "1", "ProductID": "7"}
@@ -90,6 +91,19 @@ def test_a_timed_run_finishes_the_batch_in_hand_and_leaves_the_rest_to_the_next(
     assert list(handled.values()) == [0, 1]
 
 
+def test_a_chore_is_done_while_a_batch_is_still_busy(spark, log, tmp_path):
+    add_log_file(log, log_rows([ORDER]))
+    chore_done, seen_by_batch = threading.Event(), []
+
+    def wait_for_chore(_batch, _label):
+        chore_done.clear()
+        seen_by_batch.append(chore_done.wait(timeout=30))
+
+    run_stream(read_log_stream(spark, log), wait_for_chore, tmp_path / "state", chore=Chore(chore_done.set, 0.1))
+
+    assert seen_by_batch == [True]
+
+
 def test_every_batch_is_logged_with_its_rows_and_duration(spark, log, store, tmp_path):
     add_log_file(log, log_rows([ORDER, None]))
     add_log_file(log, log_rows([LINE], first_seq_no=2))

@@ -153,6 +153,16 @@ def test_merging_folders_keeps_appended_rows_and_what_each_version_added(spark,
     assert folders.isdisjoint(Path(path).name for path in table.superseded_paths())
 
 
+def test_large_folders_of_appended_rows_are_never_rewritten(spark, tmp_path, notes, monkeypatch):
+    monkeypatch.setattr(parquet, "LARGE_FOLDER_BYTES", 1)
+    table = ParquetStore(spark, tmp_path, max_folders=1).table(NOTES)
+
+    table.append(notes(("a", 1)))
+    table.append(notes(("b", 2)))
+
+    assert table.superseded_paths() == []
+
+
 def test_merging_upserts_leaves_a_large_old_folder_alone(spark, tmp_path, notes):
     table = ParquetStore(spark, tmp_path, max_folders=3).table(KEYED_NOTES)
     table.replace(notes(*[(str(number), number) for number in range(5000)]))

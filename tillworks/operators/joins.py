@@ -38,7 +38,7 @@ def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "left", siz
     straight from a shuffle. `details` is usually an aggregate by the same key, whose partitioning
     a plain join would reuse, and that silently rules the split out. A null-safe join hashes the
     key differently, so both sides get their own shuffle unless `details` is small enough for
-    Spark to broadcast. Spark knows nothing of a checkpoint's size; a measured `size` stands in.
+    Spark to broadcast. Spark can only guess a checkpoint's size; a measured `size` settles it.
     """
     if size and size.is_small:
         return rows.join(F.broadcast(details), key, how)

@@ -24,6 +24,7 @@ from tillworks.schemas import TableSchema
 from tillworks.sinks.base import Store, Table
 
 MAX_FOLDERS = 32
+LARGE_FOLDER_BYTES = 8 * 1024**3
 
 _DESCRIPTION = "_table.json"
 _COMMITS = "_commits"
@@ -55,7 +56,7 @@ class Commit:
 class ParquetTable(Table):
     """An upsert writes only the changed keys; reading lays newer folders over older ones.
 
-    When a table has reached `max_folders`, the next write also merges the small ones.
+    A write that leaves more than `max_folders` small folders also merges them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: TableSchema, max_folders: int = MAX_FOLDERS):
@@ -140,11 +141,14 @@ class ParquetTable(Table):
         return join_null_safe(oldest, newest.select(*key), key, "left_anti").unionByName(changes).drop("commit")
 
     def _merge_small_folders(self) -> None:
-        """A folder that outweighs all newer ones together stays, so large ones are seldom rewritten."""
+        """A folder that outweighs all newer ones together stays, and so does any large one of appended rows."""
         commits = _in_effect(self._commits())
         if len(commits) <= self._max_folders:
             return
+        commits = commits[-self._max_folders - 1 :]
         sizes = [(self._folder / commit.folder).size() for commit in commits]
+        if not self.schema.key and max(sizes) >= LARGE_FOLDER_BYTES:
+            return
         while len(commits) > 2 and sizes[0] > sum(sizes[1:]):
             del commits[0], sizes[0]
         self._write(self._combine(commits), label=None, since=commits[0].number)

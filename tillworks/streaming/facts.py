@@ -8,7 +8,6 @@ and position change in one atomic step, and a fact that failed simply has more t
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Sequence
 from functools import partial
@@ -30,7 +29,7 @@ from tillworks.sinks.base import Store
 from tillworks.sinks.parquet import ParquetStore
 from tillworks.steps import Outcome, run_all, run_side_by_side
 from tillworks.streaming.landing import land_batch
-from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
+from tillworks.streaming.runner import CATCH_UP, Chore, Pace, run_stream
 
 WRITE_INTERVAL_SECONDS = 300
 
@@ -108,27 +107,20 @@ def stream_to_facts(
 ) -> list[Outcome]:
     """Land the `entities` of a streaming log, and keep the `facts` up to date.
 
-    Facts are written after the first batch, then at most once per write interval, and at the end.
-    A fact that fails stops neither the stream nor the other fact. It is tried again the next
-    time, and only a failure that is left at the end is raised.
+    Facts catch up once per write interval, while landing goes on, and again at the end. A fact that
+    fails stops neither the stream nor the other fact. It is tried again the next time, and only a
+    failure that is left at the end is raised.
     """
-    written, next_write = set(), time.monotonic()
+    written = set()
 
     def catch_up(name: str) -> bool:
         if _CATCH_UP[name](landing, warehouse):
             written.add(name)
         return name in written
 
-    loads = {fact.name: partial(catch_up, fact.name) for fact in facts}
-
-    def handle(batch: DataFrame, label: str) -> None:
-        nonlocal next_write
-        land_batch(landing, batch, label, entities)
-        if time.monotonic() >= next_write:
-            next_write = time.monotonic() + write_interval_seconds
-            run_side_by_side(landing.spark, loads)
-
     for entity in entities:
         landing.table(stored_schema(entity))
-    run_stream(log, handle, checkpoint, pace)
+    loads = {fact.name: partial(catch_up, fact.name) for fact in facts}
+    chore = Chore(partial(run_side_by_side, landing.spark, loads), write_interval_seconds)
+    run_stream(log, partial(land_batch, landing, entities=entities), checkpoint, pace, chore=chore)
     return run_all(landing.spark, loads)

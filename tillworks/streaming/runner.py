@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import logging
+import math
 import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 logger = logging.getLogger(__name__)
 
+_SHORTEST_WAIT_SECONDS = 0.01
+
 # Takes a micro-batch and its label. A batch that is retried comes again under the same label.
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -30,8 +35,21 @@ class Pace:
 CATCH_UP = Pace(trigger_seconds=None, max_run_seconds=None)
 
 
+@dataclass(frozen=True)
+class Chore:
+    """Work that is done at intervals beside a running stream, without holding its batches up."""
+
+    work: Callable[[], object]
+    every_seconds: float
+
+
 def run_stream(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace = CATCH_UP, output_mode: str = "append"
+    stream: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    pace: Pace = CATCH_UP,
+    output_mode: str = "append",
+    chore: Chore | None = None,
 ) -> None:
     """Hand each micro-batch to `handle`, and return when the pace says so. Failures are raised.
 
@@ -59,9 +77,18 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{round(pace.trigger_seconds * 1000)} milliseconds")
     query = writer.foreachBatch(handle_labelled).start()
     try:
-        query.awaitTermination(pace.max_run_seconds)
+        _wait(query, pace.max_run_seconds, chore)
     finally:
         time_is_up.set()
         with in_batch:
             logger.info("%s: stopping", checkpoint)
         query.stop()
+
+
+def _wait(query: StreamingQuery, seconds: float | None, chore: Chore | None) -> None:
+    deadline = time.monotonic() + (math.inf if seconds is None else seconds)
+    while chore and time.monotonic() + chore.every_seconds < deadline:
+        if query.awaitTermination(chore.every_seconds):
+            return
+        chore.work()
+    query.awaitTermination(None if seconds is None else max(deadline - time.monotonic(), _SHORTEST_WAIT_SECONDS))

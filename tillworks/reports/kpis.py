@@ -59,18 +59,22 @@ def orders_over_time(orders: DataFrame) -> DataFrame:
 
 def most_ordered_products(lines: DataFrame, count: int = 10) -> DataFrame:
     """The products in the most distinct orders; ties go to the smaller id."""
-    named = lines.where(F.col("product_id").isNotNull())
-    counted = named.groupBy("product_id").agg(F.countDistinct("order_id").alias("order_count"))
-    return top_overall(counted, [-F.col("order_count"), "product_id"], count)
+    return _leaders(_orders_per_product(lines), count)
 
 
 def top_products(lines: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """`most_ordered_products` with name and category, which are null for an unknown product."""
-    leaders = materialize(most_ordered_products(lines, count))
-    described = products.join(F.broadcast(leaders), "product_id", "left_semi")
-    return leaders.join(F.broadcast(described), "product_id", "left").select(
-        "rank_no", "product_id", "product_name", "category", "order_count"
-    )
+    described = _orders_per_product(lines).join(products, "product_id", "left")
+    return _leaders(described.select("product_id", "product_name", "category", "order_count"), count)
+
+
+def _orders_per_product(lines: DataFrame) -> DataFrame:
+    named = lines.where(F.col("product_id").isNotNull())
+    return named.groupBy("product_id").agg(F.countDistinct("order_id").alias("order_count"))
+
+
+def _leaders(counted: DataFrame, count: int) -> DataFrame:
+    return top_overall(counted, [-F.col("order_count"), "product_id"], count)
 
 
 def category_sales(lines: DataFrame, products: DataFrame) -> DataFrame:

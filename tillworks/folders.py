@@ -76,11 +76,14 @@ class Folder:
         self._file_system.create(self._location, False).close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = Folder(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         stream = self._file_system.create(draft._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -101,6 +104,13 @@ class Folder:
         for name in self.find("[^_.]*"):
             (self / name).merge_into(target / name)
 
+    def session_area(self, purpose: str) -> Folder:
+        """A new subfolder, removed with everything in it when the application ends."""
+        area = self / f"{purpose}-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(area._location)
+        self._file_system.deleteOnExit(area._location)
+        return area
+
     @contextmanager
     def draft_area(self) -> Iterator[Folder]:
         """A new subfolder that readers ignore, removed with whatever is left in it afterwards."""

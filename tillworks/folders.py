@@ -35,6 +35,11 @@ class Folder:
     def name(self) -> str:
         return posixpath.basename(self.path)
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.dirty_shop import dirty_tables
-from tests.support import run_ahead, run_sql, write_shop
+from tests.support import frame, run_ahead, run_sql, write_shop
 from tillworks.crosscheck import with_views
 from tillworks.learning import queries
+from tillworks.learning.fitting import with_probability
+from tillworks.learning.forecasts import demand_forecast
+from tillworks.learning.risks import repeat_purchase_chance
 
 PURCHASES = """SELECT DISTINCT customer_id, product_id, order_date < '2025-09-01' AS is_early
     FROM current_lines JOIN current_orders USING (order_id)
@@ -188,3 +193,32 @@ def test_a_model_covers_odd_rows_and_ignores_later_orders(predictions_of, dirty_
         assert set(predicted.index) == set(select(dirty_shop, covered).iloc[:, 0])
     assert np.allclose(predicted, with_later_orders[predicted.index], atol=1e-4)
     assert without_data.empty
+
+
+def test_a_sale_of_years_ago_still_shapes_the_weekdays(spark):
+    monday = dt.date(2025, 10, 6)
+    sales = [("Tea", monday - dt.timedelta(days=ago), 7) for ago in range(1, 8)]
+    old_monday = ("Tea", monday - dt.timedelta(weeks=150), 10_000)
+    units = frame(spark, "category string, calendar_date date, units long", [*sales, old_monday])
+
+    forecast = demand_forecast(units, monday, horizon_days=2).orderBy("calendar_date").collect()
+
+    assert forecast[0].forecast_units > 100 * forecast[1].forecast_units
+
+
+def test_orders_of_years_ago_still_teach_who_comes_back(spark):
+    cutoff = dt.date(2025, 8, 1)
+    regulars = [(f"{number}", cutoff - dt.timedelta(days=ago)) for number in range(9) for ago in range(400, 2000, 30)]
+    orders = frame(spark, "customer_id string, order_date date", [*regulars, ("new", cutoff - dt.timedelta(days=9))])
+
+    chances = repeat_purchase_chance(orders, cutoff, horizon_days=90)
+
+    assert chances.where("customer_id = 'new'").first().probability > 0.5
+
+
+def test_features_are_fitted_with_all_their_digits(spark):
+    rows = frame(spark, "feature double, outcome boolean", [(0.001, False), (0.002, True)] * 20)
+
+    scored = with_probability(rows, "outcome", rows, [F.col("feature")])
+
+    assert all((row.probability > 0.9) == row.outcome for row in scored.collect())

@@ -24,12 +24,12 @@ def feature_vector(features: Sequence[Column]) -> Column:
 def with_probability(training: DataFrame, outcome: str, scored: DataFrame, features: Sequence[Column]) -> DataFrame:
     """Fit a logistic regression for a boolean column and add its `probability` to `scored`.
 
-    Training rows whose features agree to two decimals are merged into one weighted row, so the
-    table is read once, however many iterations the fit takes. If they do not show both outcomes,
-    every row gets their smoothed base rate.
+    Training rows with equal features are merged into one weighted row, so the table is read once,
+    however many iterations the fit takes. If they do not show both outcomes, every row gets their
+    smoothed base rate.
     """
-    coarse = [(F.rint(100 * each.cast("double")) / 100).alias(f"feature_{at}") for at, each in enumerate(features)]
-    cases = materialize(training.groupBy(*coarse, F.col(outcome).cast("int").alias("label")).count())
+    values = [each.cast("double").alias(f"feature_{at}") for at, each in enumerate(features)]
+    cases = materialize(training.groupBy(*values, F.col(outcome).cast("int").alias("label")).count())
     rows, positives = cases.agg(count_sum("count"), count_sum(F.col("count") * F.col("label"))).first()
     if positives in (0, rows):
         return scored.withColumn("probability", F.lit((positives + 1) / (rows + 2)))

@@ -17,7 +17,6 @@ LONGEST_PLAUSIBLE_DELIVERY_DAYS = 60
 _OUTLIER_DAYS = 3
 _PRIOR_PARCELS = 2
 
-_HISTORY_WEEKS = 52
 _LEVEL_HALF_LIFE_WEEKS = 4
 _WEEKDAY_PRIOR_UNITS = 20_000
 
@@ -70,17 +69,16 @@ def demand_forecast(units: DataFrame, first_day: dt.date, horizon_days: int) ->
     """Forecast `daily_units` from the days before `first_day`, beside what was really sold.
 
     A forecast is the category's weekly level times the weekday's share of a week. The level is a
-    mean over whole weeks in which older ones fade. The shares are the shop's, shifted towards the
-    category's own the more it has sold.
+    mean over whole weeks in which older ones fade. The shares are the shop's over its whole history,
+    shifted towards the category's own the more it has sold.
     """
     units = materialize(units)
     weeks_ago = F.floor((F.datediff(F.lit(first_day), "calendar_date") - 1) / 7)
-    is_recent = weeks_ago < _HISTORY_WEEKS
     per_weekday = materialize(
         units.where(weeks_ago >= 0)
         .groupBy("category", F.weekday("calendar_date").alias("weekday"))
         .agg(
-            F.sum(F.when(is_recent, F.col("units"))).alias("sold"),
+            F.sum("units").alias("sold"),
             F.sum(F.col("units") * _fading(weeks_ago)).alias("faded"),
             F.max(weeks_ago + 1).alias("weeks"),
         )

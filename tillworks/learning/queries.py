@@ -19,11 +19,16 @@ DEFAULT_CUTOFF = dt.date(2025, 9, 1)
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    count: int = 10,
+    voting_passes: int = recommendations.VOTING_PASSES,
 ) -> DataFrame:
     """Ten products for each customer that they have not bought and that similar customers have."""
     shop = Shop(spark, data_dir)
-    return recommendations.recommend(recommendations.purchases_before(shop.orders, shop.order_lines, cutoff), count)
+    purchases = recommendations.purchases_before(shop.orders, shop.order_lines, cutoff)
+    return recommendations.recommend(purchases, count, voting_passes)
 
 
 def segment_customers(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, count: int = 5) -> DataFrame:

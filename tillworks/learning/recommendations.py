@@ -21,10 +21,12 @@ from tillworks.operators.ordered import sum_before, with_running
 from tillworks.operators.ranges import expand_range
 from tillworks.operators.ranking import top_per_group
 from tillworks.reports.customers import dated_customer_orders
-from tillworks.session import materialize
+from tillworks.session import materialize, shuffle_partitions
 
-# A product that this share of all customers buys says nothing about taste.
-_STAPLE_SHARE = 0.25
+VOTING_PASSES = 2
+
+# A purchase tells as much about taste as it is likely that none of this many other customers made it too.
+_BYSTANDERS = 8
 _PRIOR_CUSTOMERS = 5
 
 
@@ -35,14 +37,14 @@ def purchases_before(orders: DataFrame, lines: DataFrame, cutoff: dt.date) -> Da
     return bought.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
 
 
-def recommend(purchases: DataFrame, count: int) -> DataFrame:
+def recommend(purchases: DataFrame, count: int, voting_passes: int = VOTING_PASSES) -> DataFrame:
     """For each customer the `count` best products that others bought and this customer did not."""
     purchases = materialize(purchases)
     owners = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
     popularity = materialize(
         purchases.groupBy("product_id").agg((F.count("*") / max(owners.count(), 1)).alias("overall_share"))
     )
-    customers = materialize(owners.join(_tastes(purchases, popularity), "customer_id", "left"))
+    customers = materialize(owners.join(_tastes(purchases, popularity, voting_passes), "customer_id", "left"))
 
     prior = _PRIOR_CUSTOMERS * F.col("overall_share")
     by_taste = lookup(purchases, customers.dropna(), "customer_id", "inner").groupBy("taste", "product_id").count()
@@ -54,10 +56,13 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     # A product that nobody of the customer's taste bought can only come from the overall ranking.
     both_rankings = F.explode(F.array_distinct(F.array(F.array("taste"), F.array(F.lit(None)))))
     places = expand_range(customers, "place", F.lit(0).cast("bigint"), F.col("owned") + count - 1)
+    # All customers ask for the first places, so each lane of customers gets its own copy of those it needs.
+    lane = F.pmod(F.xxhash64("customer_id"), shuffle_partitions(purchases.sparkSession))
+    asked, slot = places.withColumns({"ranking": both_rankings, "lane": lane}), ["ranking", "place", "lane"]
+    # Spark would judge the places by their size before they are expanded, and broadcast them.
+    offers = asked.select(*slot).distinct().join(rankings.hint("merge"), ["ranking", "place"])
     candidates = (
-        places.withColumn("ranking", both_rankings)
-        # Spark would judge the places by their size before they are expanded, and broadcast them.
-        .join(rankings.hint("merge"), ["ranking", "place"])
+        asked.join(offers.repartition(*slot).hint("merge"), slot)
         .join(purchases, ["customer_id", "product_id"], "left_anti")
         .groupBy("customer_id", "product_id", "taste")
         .agg(F.max("votes").alias("votes"))
@@ -68,16 +73,19 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     return lookup(best, sizes, "taste").select("customer_id", "rank_no", "product_id", score.alias("score"))
 
 
-def _tastes(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Start each customer at their favourite product, then let customers and products vote in turn."""
-    without_staples = popularity.where(F.col("overall_share") < _STAPLE_SHARE)
-    telling = materialize(lookup(purchases, without_staples, "product_id", "inner"))
-    favourite = F.max(F.struct("times", "overall_share", "product_id"))["product_id"]
-    of_customers = telling.groupBy("customer_id").agg(favourite.alias("taste"))
-    of_products = _majority(lookup(telling, of_customers, "customer_id"), "product_id")
-    return _majority(lookup(telling, of_products, "product_id"), "customer_id")
+def _tastes(purchases: DataFrame, popularity: DataFrame, voting_passes: int) -> DataFrame:
+    """Start each customer at a telling product that many share, then let customers and products vote in turn."""
+    weight = F.col("times") * F.pow(1 - F.col("overall_share"), _BYSTANDERS)
+    # Whole numbers add up the same in any order, so ties fall the same way in every run.
+    votes = materialize(lookup(purchases, popularity, "product_id").withColumn("weight", F.floor(weight * 1e6) + 1))
+    favourite = F.max(F.struct(F.col("weight") * F.col("overall_share"), "product_id"))["product_id"]
+    of_customers = votes.groupBy("customer_id").agg(favourite.alias("taste"))
+    for _ in range(voting_passes):
+        of_products = _majority(lookup(votes, of_customers, "customer_id"), "product_id")
+        of_customers = materialize(_majority(lookup(votes, of_products, "product_id"), "customer_id"))
+    return of_customers
 
 
 def _majority(votes: DataFrame, voter: str) -> DataFrame:
-    tally = votes.groupBy(voter, "taste").agg(F.sum("times").alias("times"))
-    return tally.groupBy(voter).agg(F.max(F.struct("times", "taste"))["taste"].alias("taste"))
+    tally = votes.groupBy(voter, "taste").agg(F.sum("weight").alias("weight"))
+    return tally.groupBy(voter).agg(F.max(F.struct("weight", "taste"))["taste"].alias("taste"))

@@ -15,7 +15,6 @@ from tillworks.schemas import CANCELED
 from tillworks.session import materialize
 
 _METHOD_PRIOR_ORDERS = 50
-_TRAINING_CUTOFFS = 2
 
 
 def cancellation_risk(orders: DataFrame, payments: DataFrame, uses: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -58,10 +57,11 @@ def cancellation_risk(orders: DataFrame, payments: DataFrame, uses: DataFrame, c
 def repeat_purchase_chance(orders: DataFrame, cutoff: dt.date, horizon_days: int) -> DataFrame:
     """Each existing customer's chance of ordering within the horizon that starts at the cutoff.
 
-    The model is fitted on the same question asked at earlier cutoffs, whose horizons have ended
-    by the real one. All cutoffs are described in one pass over the orders.
+    The model is fitted on the same question asked one, two and more horizons earlier, back to each
+    customer's first order. An order counts at the cutoffs after it, and as the outcome of the one before.
     """
-    horizons_back = F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_CUTOFFS)))
+    cutoff_before = F.ceil(F.datediff(F.lit(cutoff), "order_date") / horizon_days)
+    horizons_back = F.explode(F.sequence(F.lit(0), F.greatest(cutoff_before, F.lit(0))))
     age = F.datediff(F.lit(cutoff), "order_date") - F.col("horizons_back") * horizon_days
     earlier_age = F.when(age > 0, age)
     histories = materialize(

@@ -80,19 +80,28 @@ def test_components_follow_long_chains_and_large_stars(spark):
 
 @pytest.fixture(scope="module")
 def contents() -> dict[str, set[str]]:
-    """Small baskets that mostly hold one item, more large ones than there are bits, and one with everything."""
+    """Small baskets that mostly hold one item, many larger ones, and one with everything."""
     draw, items = random.Random(3), [str(number) for number in range(40)]
     small = [{"7", *draw.sample(items[:12], draw.randrange(4))} for _ in range(120)]
     large = [set(draw.sample(items, draw.randrange(6, 11))) for _ in range(70)]
     return {f"b{number}": basket for number, basket in enumerate([*small, *large, {*items, "rare"}, {"alone"}])}
 
 
-@pytest.fixture(params=[5, baskets.BULK_SIZE], ids=["with bulk", "without bulk"])
-def filled(request, spark, contents, monkeypatch) -> Baskets:
+@pytest.fixture
+def filled(spark, contents, monkeypatch) -> Baskets:
     monkeypatch.setattr(baskets, "STRIPE_SIZE", 4)
     rows = [(basket, item) for basket, items in contents.items() for item in items]
     odd_rows = [*rows[:30], (None, "7"), ("b0", None)]
-    return Baskets(frame(spark, "basket string, item string", rows + odd_rows), bulk_size=request.param)
+    return Baskets(frame(spark, "basket string, item string", rows + odd_rows))
+
+
+@pytest.mark.parametrize("orders", [5, 500])
+def test_any_number_of_equal_bulk_orders_is_one_weighted_basket(spark, orders):
+    bulk = Baskets(spark.range(orders * 150).selectExpr("id DIV 150 AS basket", "id % 150 AS item"))
+
+    assert_rows(bulk.merged(), [(list(range(150)), orders)])
+    assert_rows(bulk.neighbour_counts(), [(item, 149) for item in range(150)])
+    assert_rows(bulk.frequent_sets(3, sizes=[2]), [(list(pair), orders) for pair in combinations(range(150), 2)])
 
 
 def test_frequent_sets_equal_counting_every_subset(filled, contents):

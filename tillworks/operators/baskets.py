@@ -1,10 +1,10 @@
-"""Exact co-occurrence statistics over baskets of any size.
+"""Exact co-occurrence statistics over baskets. Baskets of every size take the same path, and none is cut.
 
-Listing the pairs in a basket costs the square of its size, which one bulk order can make
-unaffordable. So the largest baskets are not listed at all. Each of them gets one bit, every item
-carries the mask of the bulk baskets that hold it, and the number of bulk baskets that hold a set
-of items is the number of bits their masks share. Only the other baskets are searched, level by
-level, and only for extensions of sets already known to be frequent. Nothing is capped or sampled.
+Items are numbered once, a basket becomes the sorted list of its distinct numbers, and equal baskets are
+merged with a weight. Frequent sets grow level by level: a basket is kept once per frequent set in it, with
+only the items that can still extend that set, and equal remainders are merged again. Counting runs inside
+generated code and is summed up before any shuffle, but takes time quadratic in the length of a list, so
+long lists are shared out in stripes. Neighbours are counted in bitmaps, 64 items at a time.
 """
 
 from __future__ import annotations
@@ -12,83 +12,66 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.measures import count_sum
 from tillworks.operators.frames import union_all
-from tillworks.operators.joins import Size, lookup
-from tillworks.operators.ranking import top_overall
+from tillworks.operators.joins import Size, join_null_safe, lookup
+from tillworks.operators.ordered import sum_before, with_running
 from tillworks.session import materialize, shuffle_partitions
 
-BULK_SIZE = 64
-_MASK_BITS = 63
-STRIPE_SIZE = 256
+STRIPE_SIZE = 64
+_WORD_BITS = 64
 _ITERATIONS_PER_CHECKPOINT = 2
 
 
 class Baskets:
     """Distinct (`basket`, `item`) memberships, without nulls."""
 
-    def __init__(self, memberships: DataFrame, bulk_size: int = BULK_SIZE):
+    def __init__(self, memberships: DataFrame):
         self.members = materialize(memberships.select("basket", "item").dropna().distinct())
-        self._bulk_size = bulk_size
 
     @cached_property
     def supports(self) -> DataFrame:
         """Each `item` with its `support`, the number of baskets that hold it."""
-        return materialize(self.members.groupBy("item").agg(F.count("*").alias("support")))
+        return self._items.drop("number")
 
     def frequent_sets(self, min_support: int, sizes: Sequence[int]) -> DataFrame:
         """The sets of two or more items (sorted `items`, `support`) in at least `min_support` baskets."""
-        frequent_items = self.supports.where(F.col("support") >= min_support)
-        marked = self._mark_bulk(lookup(self.members, frequent_items, "item", "left_semi"))
-
-        # A set that only bulk baskets hold is found in the smallest of them, so an item needs to
-        # take part there only if enough larger ones hold it too.
-        larger_bulk_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-        found = marked.where((F.col("bit") == 0) | (larger_bulk_baskets >= min_support - 1))
-        found = found.withColumn("items", F.array("item"))
-
-        levels = []
+        remainders, levels = self.merged(min_support), []
         for size in range(2, max(sizes) + 1):
-            candidates = _extend(found)
-            support = F.count_if(F.col("bit") == 0) + F.bit_count(F.max("mask"))
-            frequent = candidates.groupBy("items").agg(support.alias("support"))
+            *stem, last = members = [f"number_{place}" for place in range(size)]
+            remainders = materialize(remainders.withColumn("remainder", F.monotonically_increasing_id()))
+            later = F.slice("numbers", F.col("place") + 1, F.size("numbers"))
+            extended = _each_number(remainders, stem[-1]).withColumn(last, F.explode(later)).drop("numbers")
+            frequent = extended.groupBy(*members).agg(F.sum("weight").alias("support"))
             frequent = frequent.where(F.col("support") >= min_support)
             if size < max(sizes):
                 frequent = materialize(frequent)
-                found = materialize(candidates.join(frequent, "items", "left_semi"))
+                wanted = F.broadcast(frequent) if Size(frequent).is_small else frequent.hint("merge")
+                kept = join_null_safe(extended, wanted, members, "left_semi")
+                remainders = _merged(kept, "remainder", stem, last)
             if size in sizes:
-                levels.append(frequent)
+                levels.append(self._named(frequent, members))
         return union_all(levels)
 
     def neighbour_counts(self) -> DataFrame:
         """Each `item` that shares a basket, with the number of other items it shares one with."""
-        marked = self._mark_bulk(self.members)
-        shared = F.col("mask").bitwiseAND(F.col("other_mask"))
-        in_ordinary_only = (
-            _side_by_side(marked.where(F.col("bit") == 0), ["basket"], ["item", "mask"])
-            .where((F.col("item") < F.col("other_item")) & (shared == 0))
-            .select("item", "other_item")
-            .distinct()
-            .select(F.explode(F.array("item", "other_item")).alias("item"), F.lit(1).alias("met"))
+        met = (
+            _each_number(self.merged().withColumn("words", _bitmap(F.col("numbers"))), "number")
+            .select("number", F.inline("words"))
+            .groupBy("number", "word")
+            .agg(F.bit_or("bits").alias("bits"))
+            .groupBy("number")
+            .agg((F.sum(F.bit_count("bits")) - 1).alias("neighbour_count"))
         )
+        return met.join(self._items, "number").select("item", "neighbour_count")
 
-        # Items with equal masks meet the same items in bulk baskets, so they are handled as one
-        # class. Two classes are counted where they first meet: in their lowest shared bit.
-        in_bulk = marked.where(F.col("bit") != 0)
-        classes = in_bulk.groupBy("bit", "mask").agg(F.count("*").alias("members"))
-        classes = lookup(classes, classes.groupBy("bit").agg(F.count("*").alias("size")), "bit")
-        met_by_class = (
-            _side_by_side(classes, ["bit"], ["mask", "members"])
-            .where(shared.bitwiseAND(F.col("bit") - 1) == 0)
-            .groupBy("mask")
-            .agg((F.sum("other_members") - 1).alias("met"))
-        )
-        met_in_bulk = lookup(in_bulk.select("item", "mask").distinct(), met_by_class, "mask").drop("mask")
-        met = in_ordinary_only.unionByName(met_in_bulk)
-        return met.groupBy("item").agg(count_sum("met").alias("neighbour_count"))
+    def merged(self, min_support: int = 1) -> DataFrame:
+        """The distinct lists of two or more `numbers` of items with that support, and as `weight` their baskets."""
+        numbers = self._items.where(F.col("support") >= min_support)
+        numbered = lookup(self.members, numbers, "item", "inner", self._item_size)
+        return _merged(numbered.withColumn("weight", F.lit(1)), "basket", [], "number")
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """PageRank (`item`, `strength`, `score`) where an edge weighs the baskets two items share.
@@ -120,14 +103,21 @@ class Baskets:
                 scores = materialize(scores)
         return nodes.join(scores, "node").select("item", "strength", "score")
 
-    def _mark_bulk(self, members: DataFrame) -> DataFrame:
-        """Add the basket's `size` and `bit` (0 unless bulk) and the item's `mask`; drop lone items."""
-        sizes = materialize(_sizes(members))
-        largest = top_overall(sizes.where(F.col("size") > self._bulk_size), [-F.col("size"), "basket"], _MASK_BITS)
-        bits = F.broadcast(largest.select("basket", F.expr("shiftleft(1L, rank_no - 1)").alias("bit")))
-        masks = members.join(bits, "basket").groupBy("item").agg(F.bit_or("bit").alias("mask"))
-        sized = lookup(members, sizes, "basket", "inner").join(bits, "basket", "left")
-        return materialize(lookup(sized, masks, "item").fillna(0, ["bit", "mask"]))
+    @cached_property
+    def _items(self) -> DataFrame:
+        """Numbered from the rarest, so that a common item extends sets and rarely starts one."""
+        supports = self.members.groupBy("item").agg(F.count("*").alias("support"))
+        return materialize(with_running(supports, [], ["support", "item"], number=sum_before(F.lit(1))))
+
+    @cached_property
+    def _item_size(self) -> Size:
+        return Size(self._items)
+
+    def _named(self, sets: DataFrame, members: Sequence[str]) -> DataFrame:
+        for member in members:
+            names = self._items.selectExpr(f"number AS {member}", f"item AS item_{member}")
+            sets = lookup(sets, names, member, size=self._item_size)
+        return sets.select(F.sort_array(F.array(*[f"item_{member}" for member in members])).alias("items"), "support")
 
 
 def _sizes(members: DataFrame) -> DataFrame:
@@ -135,35 +125,32 @@ def _sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
 
 
-def _extend(found: DataFrame) -> DataFrame:
-    """Within a basket, join the sets that differ only in their last item into sets one larger."""
-    split = found.withColumns(
-        {"stem": F.slice("items", 1, F.size("items") - 1), "item": F.element_at("items", -1)}
-    )
-    return (
-        _side_by_side(split, ["basket", "stem"], ["item", "mask"])
-        .where(F.col("item") < F.col("other_item"))
-        .select(
-            "basket",
-            "size",
-            "bit",
-            F.concat("items", F.array("other_item")).alias("items"),
-            F.col("mask").bitwiseAND(F.col("other_mask")).alias("mask"),
-        )
-    )
-
-
-def _side_by_side(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Join rows to the `columns` of their group's rows, which are prefixed with `other_`.
-
-    A group of at most `size` rows is cut into stripes that meet the group in different tasks.
-    """
-    stripes = F.ceil(F.col("size") / STRIPE_SIZE)
-    keys = [*group, "_stripe"]
-    own = rows.withColumn("_stripe", F.pmod(F.xxhash64(*columns), stripes))
-    others = rows.select(
-        *group,
-        *[F.col(name).alias(f"other_{name}") for name in columns],
-        F.explode(F.sequence(F.lit(0), stripes - 1)).alias("_stripe"),
-    )
-    return own.repartition(shuffle_partitions(rows.sparkSession), *keys).join(others.hint("merge"), keys)
+def _merged(rows: DataFrame, owner: str, stem: Sequence[str], number: str) -> DataFrame:
+    """Gather the numbers of each owner and stem, at most one per item there is, and add up the weights of equals."""
+    lists = rows.groupBy(owner, "weight", *stem).agg(F.sort_array(F.collect_list(number)).alias("numbers"))
+    return lists.where(F.size("numbers") > 1).groupBy(*stem, "numbers").agg(F.sum("weight").alias("weight"))
+
+
+def _each_number(lists: DataFrame, name: str) -> DataFrame:
+    """Each row once for each of its `numbers`, with that one's `place` from 1. Stripes go to different tasks."""
+    stripes = lists.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("numbers"), F.lit(STRIPE_SIZE))))
+    spread = stripes.repartition(shuffle_partitions(lists.sparkSession), *stripes.columns)
+    numbered = spread.select("*", F.posexplode(F.slice("numbers", F.col("start"), STRIPE_SIZE)).alias("place", name))
+    return numbered.withColumn("place", F.col("start") + F.col("place"))
+
+
+def _bitmap(numbers: Column) -> Column:
+    """Sorted numbers as the `bits` of each `word` that has any. A word's numbers are among the 64 from its first."""
+
+    def word_of(number: Column) -> Column:
+        return F.floor(number / _WORD_BITS)
+
+    def packed(first: Column) -> Column:
+        word = word_of(F.get(numbers, first))
+        members = F.filter(F.slice(numbers, first + 1, _WORD_BITS), lambda number: word_of(number) == word)
+        bits = F.transform(members, lambda number: F.call_function("shiftleft", one, (number % _WORD_BITS).cast("int")))
+        return F.struct(word.alias("word"), F.aggregate(bits, one - 1, lambda a, b: a.bitwiseOR(b)).alias("bits"))
+
+    one, places = F.lit(1).cast("long"), F.sequence(F.lit(0), F.size(numbers) - 1)
+    firsts = F.filter(places, lambda at: ~word_of(F.get(numbers, at)).eqNullSafe(word_of(F.get(numbers, at - 1))))
+    return F.transform(firsts, packed)

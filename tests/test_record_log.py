@@ -26,6 +26,8 @@ FAULTS = {
         line('"Note": "INF", "Amount": "not a field of lines"'),
         line('"Extra": {"Quantity": "nested"}'),
         line('"Quantity": "replaced", "Quantity": 2'),
+        line(f'"Extra": {"[" * 1200}{"]" * 1200}'),
+        line(f'"Extra": {"7" * 1200}, "Subtotal": 0.{"3" * 1200}'),
     ],
     "corrupt": [
         None,
@@ -40,6 +42,14 @@ FAULTS = {
         f"{ORDER}{ORDER}",
         f"{ORDER},{ORDER}",
         f"{ORDER},null]}}",
+        ORDER + '],"x":[1',
+        ORDER + '],"reached_end":true} junk',
+        f'{ORDER},{ORDER}],"x":[1',
+        ORDER + "]}",
+        line("7: 1"),
+        line('"Subtotal": +Infinity'),
+        line('"Subtotal": 1.'),
+        line('"Subtotal": --1'),
         ORDER.replace('"', "'"),
         line('"Subtotal": INF'),
         line('"Quantity": 007'),
@@ -53,6 +63,7 @@ FAULTS = {
         *[line(f'"Quantity": {value}') for value in ('"2"', "2.0", "1e1", "2147483648", "true", "[2]", "NaN")],
         *[line(f'"Subtotal" :\n{value}') for value in ('"12.5"', '"NaN"', '""', "false", "{}")],
         line('"Subt\\u006ftal": "12.5"'),
+        line('"Subtotal": {"a": 1, "a": 2}'),
     ],
 }
 
@@ -87,6 +98,16 @@ def test_fields_are_read_by_exact_name_and_other_values_as_their_json_text(spark
     )
 
 
+def test_a_number_in_a_text_field_keeps_its_own_spelling(spark):
+    bare = ["7.50", "1e2", "-0", "0.12345678901234567890123", "-Infinity", '[1.0,{"a":NaN},"2, 3]"]']
+    quoted = {r'"\"NaN\""': '"NaN"', r'"a\\"': "a\\", '"1, 2}"': "1, 2}"}
+    log = log_frame(spark, [line(f'"OrderID": {value}, "Quantity": 1') for value in [*bare, *quoted]])
+
+    found = read_entity(log, ORDER_DETAILS).select("order_id", "quantity")
+
+    assert_rows(found, [(text, 1) for text in [*bare, *quoted.values()]])
+
+
 def test_an_entity_is_recognised_when_its_name_is_escaped_but_not_when_it_is_only_mentioned(spark):
     payloads = ['{"record_type": "\\u006frders", "OrderID": "escaped"}', line('"OrderID": "orders"')]
 

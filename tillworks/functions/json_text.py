@@ -1,55 +1,59 @@
 """Read and write JSON objects more strictly than `from_json` and `to_json` do on their own.
 
-`from_json` ignores text after the object and takes the string "NaN" for a number, and `to_json`
-writes NaN as a string. Either would let a damaged record pass as a sound one, or the reverse.
+`from_json` ignores text after the object, respells numbers and takes the string "NaN" for a number,
+and `to_json` writes NaN as a string. Each would let a damaged record pass as a sound one, or the reverse.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Drawn anew by every process and never stored, so no sender can write it.
+_MARK = f"m{secrets.token_hex(8)}"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "damaged",
+}
+
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# The parser hands the bare numbers NaN and Infinity over with quotes around them.
-_NOT_FINITE = """'"NaN"', '"Infinity"', '"-Infinity"'"""
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity"
+_UP_TO_A_NUMBER = rf'\G((?:[^"0-9NI-]++|{_STRING})*+)({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
 
 
-def parse_attempt(text: Column, object_type: str) -> Column:
-    """Parse text as a struct or map of strings and variants, for `whole_object` to judge.
+def parse_attempt(text: Column, object_type: str, member: str) -> Column:
+    """Parse text as a struct or map of strings that may hold `member`, for `whole_object` to judge.
 
-    The text is parsed inside a wrapper, whose last field the parser only reaches if nothing follows
-    the object. In a string member, any other value reads as its JSON text.
+    Numbers are first made into marked strings, so that they keep their spelling. The text is then parsed
+    in a list in front of a marked object, which is the list's second only if the text was just one value.
     """
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"reached_end":true}')),
-        f"items array<{object_type}>, reached_end boolean, damaged string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"},
-    )
-    return F.when(F.is_valid_utf8(text) & ~_misspells_infinity(text), parsed)
+    marked = F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_MARK}$2"')
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), marked, F.lit(f',{{"{member}":"{_MARK}"}}]}}'))
+    parsed = F.from_json(wrapped, f"{_MARK} array<{object_type}>, damaged string", _OPTIONS)
+    return F.when(F.is_valid_utf8(text), parsed)
 
 
-def whole_object(attempt: Column) -> Column:
+def whole_object(attempt: Column, member: str) -> Column:
     """What a `parse_attempt` found; null unless the text was exactly one UTF-8 JSON object."""
-    is_whole = attempt["reached_end"] & attempt["damaged"].isNull() & (F.array_size(attempt["items"]) == 1)
-    return F.when(is_whole, F.get(attempt["items"], 0))
+    items = attempt[_MARK]
+    return F.when(attempt["damaged"].isNull() & (F.get(items, 1)[member] == _MARK), F.get(items, 0))
 
 
 def value_text(member: str) -> Column:
-    """A string member of a `whole_object`, by its column path, with bare NaN and Infinity as they were written."""
-    return F.expr(f"""CASE WHEN {member} IN ({_NOT_FINITE}) THEN btrim({member}, '"') ELSE {member} END""")
+    """A member of a `whole_object`, by its column path. Any other value than a string reads as its JSON text."""
+    unmarked = f"""regexp_replace({member}, '"?{_MARK}([^"]*)"?', '$1')"""
+    return F.expr(f"CASE WHEN contains({member}, '{_MARK}') THEN {unmarked} ELSE {member} END")
 
 
 def value_number(member: str, number_type: str) -> Column:
-    """A variant member as an int or double; null unless it was written as such a number, without quotes."""
-    written_as = "= 'BIGINT'" if number_type == "int" else "NOT IN ('STRING', 'BOOLEAN')"
-    return F.expr(f"CASE WHEN schema_of_variant({member}) {written_as} THEN try_cast({member} AS {number_type}) END")
-
-
-def has_value(member: str) -> Column:
-    """Whether a variant member is there and not JSON null."""
-    return F.col(member).isNotNull() & ~F.is_variant_null(member)
+    """A member as an int or double; null unless it was written as such a number, without quotes."""
+    number = f"try_cast(substr({member}, {len(_MARK) + 1}) AS {number_type})"
+    return F.expr(f"CASE WHEN startswith({member}, '{_MARK}') THEN {number} END")
 
 
 def write_object(texts: Mapping[str, Column], numbers: Mapping[str, Column], extras: Column | None = None) -> Column:
@@ -68,9 +72,3 @@ def write_object(texts: Mapping[str, Column], numbers: Mapping[str, Column], ext
 def _members(strings: Column) -> Column:
     """A struct or map of strings as JSON without the outer braces."""
     return F.btrim(F.to_json(strings, {"ignoreNullFields": "true"}), F.lit("{}"))
-
-
-def _misspells_infinity(text: Column) -> Column:
-    """Whether INF or +Infinity stands outside a string, which the parser would let pass."""
-    suspect = text.contains("INF") | text.contains("+Inf")
-    return suspect & F.regexp_replace(text, _STRING, "").rlike(r"INF|\+Inf")

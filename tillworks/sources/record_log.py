@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.folders import escape_glob
-from tillworks.functions.json_text import has_value, parse_attempt, value_number, value_text, whole_object
+from tillworks.functions.json_text import parse_attempt, value_number, value_text, whole_object
 from tillworks.functions.maps import map_of_last
 from tillworks.functions.measures import any_of, choose, first_that_applies
 from tillworks.operators.frames import spread, with_column_once
@@ -21,12 +21,16 @@ from tillworks.schemas import RECORD_LOG, STREAMED, Entity, Field
 
 FILES_PER_BATCH = 1000
 
+# Spark would ignore files dated a week before the newest, such as those that a restore brings back.
+_ANY_FILE_AGE = "36500d"
+_TAG = "record_type"
+
 
 def read_log_stream(
     spark: SparkSession, path: str, max_files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow a log kept as Parquet, oldest file first. `path` is a folder or a single file."""
-    reader = spark.readStream.schema(RECORD_LOG.ddl)
+    reader = spark.readStream.schema(RECORD_LOG.ddl).option("maxFileAge", _ANY_FILE_AGE)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # The file source accepts a single file only when the path is a pattern.
@@ -47,21 +51,22 @@ def parse_log(log: DataFrame, entities: Sequence[Entity] = STREAMED) -> DataFram
 
     `sent` is null where the payload is not one UTF-8 JSON object. No row is dropped.
     """
-    types = {field.name: "variant" if field.is_number else "string" for entity in entities for field in entity.fields}
-    members = ", ".join(f"{name}: {kind}" for name, kind in {"record_type": "string", **types}.items())
+    names = dict.fromkeys([_TAG, *[name for entity in entities for name in entity.field_names]])
+    members = ", ".join(f"{name}: string" for name in names)
     return _parse(log, f"struct<{members}>").withColumn("record_type", value_text("sent.record_type"))
 
 
 def parse_log_without_schema(log: DataFrame) -> DataFrame:
-    """Like `parse_log`, but `sent` maps every top-level field, declared or not, to its text."""
+    """Like `parse_log`, but `sent` maps every top-level field, declared or not, to what `value_text` reads."""
     members = map_of_last(F.map_keys("sent"), F.map_values("sent"))
     parsed = with_column_once(_parse(log, "map<string, string>"), "sent", members)
-    return parsed.withColumn("record_type", F.col("sent")["record_type"])
+    return parsed.withColumn("record_type", value_text("sent.record_type"))
 
 
 def _parse(log: DataFrame, object_type: str) -> DataFrame:
-    attempt = parse_attempt(F.col("payload").cast("string"), object_type)
-    return with_column_once(spread(log, "seq_no").withColumn("sent", attempt), "sent", whole_object(F.col("sent")))
+    attempt = parse_attempt(F.col("payload").cast("string"), object_type, _TAG)
+    attempted = spread(log, "seq_no").withColumn("sent", attempt)
+    return with_column_once(attempted, "sent", whole_object(F.col("sent"), _TAG))
 
 
 def parse_records(log: DataFrame, entities: Sequence[Entity] = STREAMED) -> DataFrame:
@@ -86,11 +91,18 @@ def sent_value(field: Field) -> Column:
     return value_number(member, field.landed_type) if field.is_number else value_text(member)
 
 
+def own_id() -> Column:
+    """The id of a parsed record of any entity; null for other payloads."""
+    return choose("record_type", {entity.name: sent_value(entity.id) for entity in STREAMED})
+
+
 def fault(entities: Sequence[Entity] = STREAMED) -> Column:
     """Why a payload that was parsed for those entities cannot be landed intact; null if it can."""
     mistyped = {
         entity.name: any_of(
-            has_value(f"sent.{field.name}") & sent_value(field).isNull() for field in entity.fields if field.is_number
+            F.col(f"sent.{field.name}").isNotNull() & sent_value(field).isNull()
+            for field in entity.fields
+            if field.is_number
         )
         for entity in entities
     }

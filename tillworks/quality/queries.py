@@ -21,36 +21,36 @@ from tillworks.streaming.landing import DEAD_LETTERS, dead_letters
 def check_order_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose total is not their line subtotals less their discounts."""
     shop = Shop(spark, data_dir)
-    return rules.wrong_order_totals(shop.orders, shop.order_lines, shop.promotion_uses)
+    return rules.violations(rules.order_totals(shop.orders, shop.order_lines, shop.promotion_uses)).drop("problem")
 
 
 def check_payment_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with missing, short or excess payments, and payments without an order."""
     shop = Shop(spark, data_dir)
-    return rules.wrong_payments(shop.orders, shop.payments)
+    return rules.violations(rules.payment_amounts(shop.orders, shop.payments))
 
 
 def check_line_subtotal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose subtotal is not their quantity times the catalog price."""
     shop = Shop(spark, data_dir)
-    return rules.wrong_subtotals(shop.order_lines, shop.products)
+    return rules.violations(rules.line_subtotals(shop.order_lines, shop.products))
 
 
 def check_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments that were not delivered two to seven days after their order."""
     shop = Shop(spark, data_dir)
-    return rules.untimely_deliveries(shop.shipments, shop.orders)
+    return rules.violations(rules.delivery_lags(shop.shipments, shop.orders))
 
 
 def check_status_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status steps that do not advance from Pending to Shipped to Delivered in date order."""
-    return rules.disordered_statuses(Shop(spark, data_dir).status_history)
+    return rules.violations(rules.status_sequences(Shop(spark, data_dir).status_history))
 
 
 def check_promo_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotions that do not run five to thirty days, and how often each was applied."""
     shop = Shop(spark, data_dir)
-    return rules.odd_promotion_windows(shop.promotions, shop.promotion_uses)
+    return rules.violations(rules.promotion_windows(shop.promotions, shop.promotion_uses))
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str, tolerated_share: float = 0.05) -> DataFrame:

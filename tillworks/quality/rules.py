@@ -1,4 +1,4 @@
-"""Business rules that sound data obeys. Each check lists the records that break its rule."""
+"""Business rules that sound data obeys. Each rule gives every record its `problem`, null if it has none."""
 
 from __future__ import annotations
 
@@ -24,13 +24,17 @@ STATUS_SEQUENCE = (PENDING, SHIPPED, DELIVERED)
 SHORTEST_PROMOTION_DAYS, LONGEST_PROMOTION_DAYS = 5, 30
 
 
-def _violations(rows: DataFrame, problems: Mapping[str, Column]) -> DataFrame:
-    """The rows that have a problem, with the first that applies as `problem`."""
-    return rows.withColumn("problem", first_that_applies(problems)).where(F.col("problem").isNotNull())
+def violations(judged: DataFrame) -> DataFrame:
+    """The rows that have a problem."""
+    return judged.where(F.col("problem").isNotNull())
 
 
-def wrong_order_totals(orders: DataFrame, lines: DataFrame, uses: DataFrame) -> DataFrame:
-    """Orders whose total is unusable or is not their line subtotals less their discounts.
+def _judged(rows: DataFrame, problems: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumn("problem", first_that_applies(problems))
+
+
+def order_totals(orders: DataFrame, lines: DataFrame, uses: DataFrame) -> DataFrame:
+    """An order's total must be usable, and be its line subtotals less its discounts.
 
     Lines and discounts are each summed per order first; joined directly they would multiply.
     """
@@ -43,12 +47,12 @@ def wrong_order_totals(orders: DataFrame, lines: DataFrame, uses: DataFrame) ->
         .join(discounts, "order_id", "left")
         .select("order_id", "total_amount", *totals)
         .withColumn("difference", (F.col("total_amount") - expected).cast(MONEY_TOTAL))
-        .where(~F.col("difference").eqNullSafe(0))
+        .withColumn("problem", F.when(~F.col("difference").eqNullSafe(0), "mismatch"))
     )
 
 
-def wrong_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Orders whose payments, of any status, do not add up to their total, and payments without order."""
+def payment_amounts(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """An order's payments, of any status, must add up to its total, and payments need an order."""
     paid = (
         payments.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -67,13 +71,13 @@ def wrong_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
         "underpaid": F.col("difference") < 0,
         "overpaid": F.col("difference") > 0,
     }
-    return _violations(compared, problems).select(
+    return _judged(compared, problems).select(
         "order_id", "problem", "total_amount", "payment_count", "payment_total", "difference"
     )
 
 
-def wrong_subtotals(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines whose subtotal is not their quantity times the catalog price, or cannot be checked."""
+def line_subtotals(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """A line's subtotal must be its quantity times the catalog price, and all three must be known."""
     priced = lookup(lines, products, "product_id").select(
         "order_detail_id",
         "order_id",
@@ -84,11 +88,11 @@ def wrong_subtotals(lines: DataFrame, products: DataFrame) -> DataFrame:
         (F.col("quantity") * F.col("price")).alias("expected_subtotal"),
     )
     differs = F.col("subtotal") != F.col("expected_subtotal")
-    return _violations(priced, {"uncheckable": differs.isNull(), "mismatch": differs})
+    return _judged(priced, {"uncheckable": differs.isNull(), "mismatch": differs})
 
 
-def untimely_deliveries(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Shipments that did not arrive within the promised days after their order."""
+def delivery_lags(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """A shipment must arrive within the promised days after its order."""
     lag = F.col("lag_days")
     problems = {
         "no_order": F.col("has_order").isNull(),
@@ -98,11 +102,11 @@ def untimely_deliveries(shipments: DataFrame, orders: DataFrame) -> DataFrame:
         "too_late": lag > LATEST_DELIVERY_DAYS,
     }
     lags = with_delivery_lag(shipments, orders, "left")
-    return _violations(lags, problems).select("shipment_id", "order_id", "lag_days", "problem")
+    return _judged(lags, problems).select("shipment_id", "order_id", "lag_days", "problem")
 
 
-def disordered_statuses(history: DataFrame) -> DataFrame:
-    """Steps that repeat a status, or are dated before the step that should precede them."""
+def status_sequences(history: DataFrame) -> DataFrame:
+    """A step must neither repeat a status nor be dated before the step that should precede it."""
     step_no = F.array_position(F.lit(list(STATUS_SEQUENCE)), F.col("order_status"))
     steps = with_previous_step(history.where(step_no > 0), [step_no, "status_date", "seq_no"]).select(
         "order_status_id",
@@ -116,11 +120,11 @@ def disordered_statuses(history: DataFrame) -> DataFrame:
         "repeated_status": F.col("order_status") == F.col("previous_status"),
         "date_goes_back": F.col("status_date") < F.col("previous_date"),
     }
-    return _violations(steps, problems)
+    return _judged(steps, problems)
 
 
-def odd_promotion_windows(promotions: DataFrame, uses: DataFrame) -> DataFrame:
-    """Promotions that run too short or too long, with how often they were applied and at what cost."""
+def promotion_windows(promotions: DataFrame, uses: DataFrame) -> DataFrame:
+    """A promotion must run neither too short nor too long. Each comes with its uses and their cost."""
     days = F.col("window_days")
     problems = {
         "no_date": days.isNull(),
@@ -133,7 +137,7 @@ def odd_promotion_windows(promotions: DataFrame, uses: DataFrame) -> DataFrame:
         F.count("*").alias("use_count"), F.sum("discount_applied").alias("discount_total")
     )
     return (
-        _violations(windows, problems)
+        _judged(windows, problems)
         .join(applied, "promo_id", "left")
         .withColumns({"use_count": count_or_zero("use_count"), "discount_total": money_or_zero("discount_total")})
     )
@@ -157,5 +161,5 @@ def unusable_amounts(landed: Mapping[Entity, DataFrame]) -> DataFrame:
         "overflow": F.col("amount").isNull(),
         "negative": F.col("amount") < 0,
     }
-    listed = _violations(amounts, problems).select("table_name", "seq_no", "record_id", "order_id", "problem", "amount")
-    return listed.distinct()
+    listed = _judged(amounts, problems).select("table_name", "seq_no", "record_id", "order_id", "problem", "amount")
+    return violations(listed).distinct()

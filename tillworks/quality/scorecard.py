@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.measures import count_sum, ratio
-from tillworks.operators.frames import union_all
+from tillworks.functions.measures import ratio
+from tillworks.operators.frames import grand_total, union_all
 from tillworks.quality import rules
 from tillworks.session import materialize
 from tillworks.sources.shop import Shop
@@ -15,28 +15,24 @@ from tillworks.sources.shop import Shop
 def scorecard(shop: Shop, tolerated_share: float) -> DataFrame:
     """Per rule, the current records it applies to, those that break it, and whether that is tolerable.
 
-    Each table is read once, so all rules judge the same state of the data.
+    Each table is listed once, so all rules judge the same state of the data. Only the three columns
+    of the orders that several rules need are stored in between.
     """
-    orders, lines, uses = map(materialize, (shop.orders, shop.order_lines, shop.promotion_uses))
-    payments, shipments, history = map(materialize, (shop.payments, shop.shipments, shop.status_history))
-    promotions = materialize(shop.promotions)
-    billed = orders.select("order_id").union(payments.select("order_id")).dropna().distinct()
-    checks = {
-        "order_total": (orders, rules.wrong_order_totals(orders, lines, uses)),
-        "payment_amount": (billed, rules.wrong_payments(orders, payments)),
-        "line_subtotal": (lines, rules.wrong_subtotals(lines, shop.products)),
-        "delivery_lag": (shipments, rules.untimely_deliveries(shipments, orders)),
-        "status_order": (history, rules.disordered_statuses(history)),
-        "promo_window": (promotions, rules.odd_promotion_windows(promotions, uses)),
+    orders = materialize(shop.orders.select("order_id", "order_date", "total_amount"))
+    lines, uses, history = shop.order_lines, shop.promotion_uses, shop.status_history
+    judged = {
+        "order_total": rules.order_totals(orders, lines, uses),
+        "payment_amount": rules.payment_amounts(orders, shop.payments),
+        "line_subtotal": rules.line_subtotals(lines, shop.products),
+        "delivery_lag": rules.delivery_lags(shop.shipments, orders),
+        "status_order": rules.status_sequences(history),
+        "promo_window": rules.promotion_windows(shop.promotions, uses),
     }
+    # Steps that have no place in a sequence cannot break it, and count as checked.
+    checked = dict.fromkeys(judged, F.count("*")) | {"status_order": grand_total(history, F.count("*"))}
     counts = union_all(
-        rows.agg(F.lit(rule).alias("rule_name"), F.count("*").alias(counted))
-        for rule, checked_and_broken in checks.items()
-        for counted, rows in zip(("checked", "violations"), checked_and_broken)
-    )
-    return (
-        counts.groupBy("rule_name")
-        .agg(count_sum("checked").alias("checked"), count_sum("violations").alias("violations"))
-        .withColumn("violation_share", ratio("violations", "checked"))
-        .withColumn("passes", F.col("violations") <= tolerated_share * F.col("checked"))
+        rows.agg(F.lit(rule).alias("rule_name"), checked[rule].alias("checked"), F.count("problem").alias("violations"))
+        for rule, rows in judged.items()
     )
+    passes = F.col("violations") <= tolerated_share * F.col("checked")
+    return counts.withColumns({"violation_share": ratio("violations", "checked"), "passes": passes})

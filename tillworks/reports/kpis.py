@@ -47,10 +47,12 @@ def orders_over_time(orders: DataFrame) -> DataFrame:
     ]
     return (
         orders.where(day.isNotNull())
-        .select(F.inline(F.array(*periods)), "customer_id", "total_amount")
+        .groupBy(day, "customer_id")
+        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("total_amount"))
+        .select(F.inline(F.array(*periods)), "customer_id", "orders", "total_amount")
         .groupBy("grain", "period_start")
         .agg(
-            F.count("*").alias("order_count"),
+            count_sum("orders").alias("order_count"),
             F.countDistinct("customer_id").alias("customer_count"),
             money_sum("total_amount").alias("revenue"),
         )
@@ -59,22 +61,17 @@ def orders_over_time(orders: DataFrame) -> DataFrame:
 
 def most_ordered_products(lines: DataFrame, count: int = 10) -> DataFrame:
     """The products in the most distinct orders; ties go to the smaller id."""
-    return _leaders(_orders_per_product(lines), count)
+    named = lines.where(F.col("product_id").isNotNull())
+    counted = named.groupBy("product_id").agg(F.countDistinct("order_id").alias("order_count"))
+    return top_overall(counted, [-F.col("order_count"), "product_id"], count)
 
 
 def top_products(lines: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """`most_ordered_products` with name and category, which are null for an unknown product."""
-    described = _orders_per_product(lines).join(products, "product_id", "left")
-    return _leaders(described.select("product_id", "product_name", "category", "order_count"), count)
-
-
-def _orders_per_product(lines: DataFrame) -> DataFrame:
-    named = lines.where(F.col("product_id").isNotNull())
-    return named.groupBy("product_id").agg(F.countDistinct("order_id").alias("order_count"))
-
-
-def _leaders(counted: DataFrame, count: int) -> DataFrame:
-    return top_overall(counted, [-F.col("order_count"), "product_id"], count)
+    leaders = materialize(most_ordered_products(lines, count))
+    described = products.join(F.broadcast(leaders), "product_id", "left_semi")
+    joined = leaders.join(F.broadcast(described), "product_id", "left")
+    return joined.select("rank_no", "product_id", "product_name", "category", "order_count")
 
 
 def category_sales(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, crash, frame
+from tillworks.folders import Folder, Ledger
 from tillworks.operators.frames import SchemaMismatch
 from tillworks.operators.joins import KeySet
 from tillworks.schemas import TableSchema
@@ -104,6 +107,32 @@ def test_a_database_sets_overlong_rows_aside_by_their_bytes(database, store, not
     assert_rows(set_aside.read(), [("ééé", 2)])
 
 
+def test_an_update_that_is_too_long_for_the_database_leaves_no_stale_row(spark, database):
+    table = database.table(TableSchema("labels", {"id": "varchar(4)", "label": "varchar(4)"}, key=("id",)))
+    table.upsert(frame(spark, table.schema.ddl, [("1", "old"), ("2", "old"), (None, "old")]))
+
+    table.upsert(frame(spark, table.schema.ddl, [("1", "too long"), ("too long", "new"), (None, "too long")]))
+
+    assert_rows(table.read(), [("2", "old")])
+
+
+def test_a_database_takes_a_class_and_table_names_and_is_read_in_key_ranges(spark, store, notes):
+    settings = {"driver_class": "org.apache.derby.jdbc.EmbeddedDriver", "read_partitions": 4, "batch_size": 50}
+    url = embedded_database_url(spark, f"test{uuid.uuid4().hex}")
+    database = Database(spark, url, store, table_names={NOTES.name: "jottings"}, **settings)
+    rows = [(None, 0), ("", 0), ("'", 0), *[(f"{number}x", number) for number in range(400)]]
+
+    database.table(NOTES).append(notes(*rows))
+
+    stored = database.table(NOTES).read()
+    assert_rows(stored, rows)
+    assert database.has_table("jottings") and not database.has_table(NOTES.name)
+    sizes = [task["count"] for task in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 150
+    with pytest.raises(ValueError, match="table name"):
+        Database(spark, url, store, table_names={NOTES.name: "a; DROP TABLE b"})
+
+
 def test_rows_that_a_retried_task_staged_twice_reach_the_database_once(database, notes, monkeypatch):
     staged = database.staged
     monkeypatch.setattr(database, "staged", lambda rows: staged(rows.union(rows)))
@@ -139,6 +168,39 @@ def test_the_later_of_two_overlapping_writes_is_refused(store, notes, monkeypatc
     assert_rows(table.read(), [("fast", 1)])
 
 
+def test_of_two_writers_that_reach_the_commit_together_only_one_succeeds(store, notes, monkeypatch):
+    tables, together, claim = [store.table(NOTES), store.table(NOTES)], threading.Barrier(2, timeout=60), Ledger.claim
+    monkeypatch.setattr(Ledger, "claim", lambda *arguments: (together.wait(), claim(*arguments))[1])
+
+    with ThreadPoolExecutor(2) as pool:
+        writes = [pool.submit(table.append, notes(("a", number))) for number, table in enumerate(tables)]
+
+    (winner,) = [number for number, write in enumerate(writes) if not write.exception()]
+    assert isinstance(writes[1 - winner].exception(), parquet.ConcurrentWrite)
+    assert_rows(tables[0].read(), [("a", winner)])
+
+
+def test_the_newest_commit_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    for number in range(1, 3001):
+        (tmp_path / str(number)).touch()
+    asked, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "find", crash)
+    monkeypatch.setattr(Folder, "exists", lambda folder: asked.append(folder) or exists(folder))
+
+    assert Ledger(Folder(spark, tmp_path)).newest() == 3000
+    assert len(asked) < 30
+
+
+def test_small_folders_beside_a_large_one_are_still_merged(spark, tmp_path, notes, monkeypatch):
+    monkeypatch.setattr(parquet, "LARGE_FOLDER_BYTES", 20_000)
+    table = ParquetStore(spark, tmp_path, max_folders=2).table(NOTES)
+
+    for count in (1, 9000, 1, 1):
+        table.append(notes(*[(str(number), number) for number in range(count)]))
+
+    assert (table.read().count(), len(table.superseded_paths())) == (9003, 3)
+
+
 def test_merging_folders_keeps_appended_rows_and_what_each_version_added(spark, tmp_path, notes):
     table = ParquetStore(spark, tmp_path, max_folders=2).table(NOTES)
     versions = []

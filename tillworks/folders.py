@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from os import PathLike
+from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +38,7 @@ class Folder:
     def name(self) -> str:
         return posixpath.basename(self.path)
 
-    @property
+    @cached_property
     def address(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._file_system.makeQualified(self._location).toString()
@@ -76,22 +79,26 @@ class Folder:
         finally:
             stream.close()
 
-    def touch(self) -> None:
-        """Create an empty file that must not exist yet."""
-        self._file_system.create(self._location, False).close()
-
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
-
     def write_bytes(self, content: bytes) -> None:
-        """Create a small file, which appears whole or not at all."""
+        """Create a small file, which appears whole or not at all. Of two jobs that try, one gets `FileExistsError`."""
+        if self.address.startswith("file:"):
+            _link_into_place(Path(self.address.removeprefix("file:")), content)
+            return
         draft = Folder(self.spark, f"{self.path}.{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft._location, False)
         try:
-            stream.write(content)
+            with closing(self._file_system.create(draft._location, False)) as stream:
+                stream.write(content)
+            draft.move_to(self)
         finally:
-            stream.close()
-        draft.move_to(self)
+            self._file_system.delete(draft._location, False)
+
+    def claim(self, text: str) -> bool:
+        """Create a small text file, unless another job has done so first."""
+        try:
+            self.write_bytes(text.encode())
+        except FileExistsError:
+            return False
+        return True
 
     def move_to(self, target: Folder) -> None:
         """Rename to a path that does not exist yet."""
@@ -99,7 +106,7 @@ class Folder:
             raise FileExistsError(target.path)
         self._file_system.mkdirs(target._location.getParent())
         if not self._file_system.rename(self._location, target._location):
-            raise OSError(f"could not move {self} to {target}")
+            raise (FileExistsError if target.exists() else OSError)(f"could not move {self} to {target}")
 
     def merge_into(self, target: Folder) -> None:
         """Move the data files below this folder to the same places below `target`."""
@@ -124,3 +131,45 @@ class Folder:
             yield draft
         finally:
             self._file_system.delete(draft._location, True)
+
+
+class Ledger:
+    """JSON entries in files that are numbered from 1 without gaps. Each number goes to one writer only."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._last_seen = 0
+
+    def newest(self) -> int:
+        """The highest number, or 0. It is found in doubling steps, so the folder is never listed."""
+        number, step, doubling = self._last_seen, 1, True
+        while step:
+            found = (self._folder / str(number + step)).exists()
+            number, doubling = number + step * found, doubling and found
+            step = step * 2 if doubling else step // 2
+        self._last_seen = number
+        return number
+
+    def read(self, number: int) -> Any:
+        return json.loads((self._folder / str(number)).read_text())
+
+    def claim(self, number: int, entry: object) -> bool:
+        """Write the entry that follows the newest, unless another job has done so first."""
+        return (self._folder / str(number)).claim(json.dumps(entry))
+
+
+def _link_into_place(target: Path, content: bytes) -> None:
+    """On a local or mounted disk a rename would overwrite the target, whereas a link fails if it exists."""
+    target.parent.mkdir(parents=True, exist_ok=True)
+    draft = target.with_name(f".{target.name}.{uuid.uuid4().hex}")
+    try:
+        draft.write_bytes(content)
+        try:
+            target.hardlink_to(draft)
+        except OSError as refusal:
+            if target.exists():
+                raise FileExistsError(str(target)) from refusal
+            # A disk without hard links leaves a moment in which two writers can both succeed.
+            draft.rename(target)
+    finally:
+        draft.unlink(missing_ok=True)

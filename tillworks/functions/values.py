@@ -90,3 +90,8 @@ def time_slot(instant: Column | str, seconds: int) -> Column:
 def utc_day(instant: Column | str) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY).cast("int"))
+
+
+def week_number(instant: Column | str) -> Column:
+    """The number of whole weeks between the epoch and an instant."""
+    return time_slot(instant, 7 * SECONDS_PER_DAY).cast("int")

@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import grand_total
 from tillworks.session import materialize
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_PUSHED_KEYS = 2_000
 _BYTES_PER_BROADCAST_ROW = 64
 
 
+class IdReused(ValueError):
+    """An id that should name one record came again with other content."""
+
+
 class Size:
     """The measured size of stored rows, which tells whether they, or fewer like them, may be broadcast."""
 
@@ -48,21 +53,36 @@ def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "left", siz
     return join_null_safe(rows, details.where(known), [key], how)
 
 
-def not_yet_in(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose unique, ever growing id is not stored.
+def not_yet_in(rows: DataFrame, stored: DataFrame, id_column: str, within: Sequence[str] = ()) -> DataFrame:
+    """The rows whose ever growing id, which is unique `within` those columns, is not stored."""
+    identity = [*within, id_column]
+    return rows.join(_nearby(rows, stored, id_column).select(*identity), identity, "left_anti")
 
-    Only the stretch of ids that `rows` covers is scanned; Parquet statistics skip the rest.
-    """
+
+def refuse_changed(
+    rows: DataFrame, stored: DataFrame, id_column: str, content: Sequence[str], within: Sequence[str] = ()
+) -> None:
+    """Raise `IdReused` if `not_yet_in` would leave out a row whose `content` is not the stored one."""
+    identity = [*within, id_column]
+    before = _nearby(rows, stored, id_column).select(*identity, F.struct(*content).alias("before"))
+    compared = rows.select(*identity, F.struct(*content).alias("now")).join(before, identity)
+    verdicts = compared.groupBy(*identity, "now").agg(F.bool_or(F.col("now") == F.col("before")).alias("is_copy"))
+    if changed := verdicts.where(~F.col("is_copy")).select(*identity).first():
+        raise IdReused(f"{changed.asDict()} came again with other content")
+
+
+def _nearby(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """Only the stretch of ids that `rows` covers is scanned; Parquet statistics skip the rest."""
     least, greatest = grand_total(rows, F.min(id_column)), grand_total(rows, F.max(id_column))
-    nearby = stored.select(id_column).where(F.col(id_column).between(least, greatest))
-    return rows.join(nearby, id_column, "left_anti")
+    return stored.where(F.col(id_column).between(least, greatest))
 
 
 class KeySet:
     """The distinct keys that a change touches, for picking their rows out of large tables.
 
-    The keys are stored and measured when they are first needed. If they are few they are broadcast,
-    and the large tables are only scanned; otherwise both sides are shuffled.
+    The keys are stored and measured when they are first needed. The values of their first column are
+    pushed into the scan: each of them if there are at most `MAX_PUSHED_KEYS`, or else their range. What the
+    scan still returns is joined to the keys, which are broadcast if they are few.
     """
 
     def __init__(self, mentions: DataFrame):
@@ -70,9 +90,25 @@ class KeySet:
 
     @cached_property
     def keys(self) -> DataFrame:
-        stored = materialize(self._mentions.distinct())
-        return F.broadcast(stored) if Size(stored).is_small else stored
+        return F.broadcast(self._stored) if self.size.is_small else self._stored
+
+    @cached_property
+    def size(self) -> Size:
+        return Size(self._stored)
 
     def pick_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Null is a key like any other."""
-        return join_null_safe(rows, self.keys, self.keys.columns, "left_semi")
+        return join_null_safe(rows.where(self._scan_filter), self.keys, self.keys.columns, "left_semi")
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return materialize(self._mentions.distinct())
+
+    @cached_property
+    def _scan_filter(self) -> Column:
+        column, are_few = F.col(self._stored.columns[0]), self.size.rows <= MAX_PUSHED_KEYS
+        ends = F.array(F.min_by(column, column.isNotNull()), F.min(column), F.max(column))
+        listed = self._stored.select(column if are_few else F.explode(ends)).toArrow()[0]
+        values = sorted(listed.drop_null().unique().to_pylist())
+        known = column.isin(values) if are_few or not values else column.between(values[0], values[-1])
+        return known | column.isNull() if listed.null_count else known

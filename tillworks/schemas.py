@@ -71,14 +71,23 @@ class Entity:
     def landed_types(self) -> dict[str, str]:
         return {field.column: field.landed_type for field in self.fields}
 
+    def field(self, column: str) -> Field:
+        return self.fields[self.columns.index(column)]
+
 
 @dataclass(frozen=True)
 class TableSchema:
-    """A table's columns in order, with SQL types. An upsert replaces all rows of a `key` value."""
+    """A table's columns in order, with SQL types. An upsert replaces all rows of a `key` value.
+
+    In folders, rows are sorted by the column that they are `looked_up_by`, which is the first of the key
+    unless given, and are partitioned by the week of the instant `weekly_by`. That must never change for a key.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    looked_up_by: str | None = None
+    weekly_by: str | None = None
 
     @property
     def max_lengths(self) -> dict[str, int]:
@@ -237,9 +246,10 @@ CSV_LINES = TableSchema(
 def stored_schema(entity: Entity) -> TableSchema:
     """The append-only table that holds every version of a streamed or catalog entity."""
     if entity in STREAMED:
-        columns = {**entity.landed_types, "arrived_at": "timestamp"}
-    else:
-        columns = {field.column: "double" if field.is_money else field.type for field in entity.fields}
+        columns = {"seq_no": "bigint", **entity.landed_types, "arrived_at": "timestamp"}
+        owner = "order_id" if "order_id" in columns else "product_id"
+        return TableSchema(entity.table, columns, looked_up_by=owner, weekly_by="arrived_at")
+    columns = {field.column: "double" if field.is_money else field.type for field in entity.fields}
     return TableSchema(entity.table, {"seq_no": "bigint", **columns})
 
 
@@ -316,6 +326,19 @@ DIM_TIME = TableSchema(
         "year_no": "int",
     },
 )
+# The current order lines, which a dashboard needs because the order fact has no subtotals.
+FACT_ORDER_LINES = TableSchema(
+    "fact_order_lines",
+    {
+        "order_detail_id": "varchar(50)",
+        "order_id": "varchar(50)",
+        "product_id": "varchar(50)",
+        "quantity": "int",
+        "subtotal": MONEY,
+        "seq_no": "bigint",
+    },
+    key=("order_detail_id",),
+)
 STAR_SCHEMA = (
     FACT_ORDERS,
     FACT_INVENTORY,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +70,20 @@ class Store(ABC):
     """A set of tables, such as the warehouse."""
 
     spark: SparkSession
+    table_names: Mapping[str, str]
+
+    def name_of(self, schema: TableSchema) -> str:
+        """What this store calls the table."""
+        return self.table_names.get(schema.name, schema.name)
 
     @abstractmethod
     def table(self, schema: TableSchema) -> Table:
         """The table of that name and shape, created if absent."""
+
+
+def checked_names(table_names: Mapping[str, str] | None) -> dict[str, str]:
+    """Refuse names that could not stand unquoted in SQL or in a path."""
+    names = dict(table_names or {})
+    if odd := [name for name in names.values() if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII)]:
+        raise ValueError(f"a table name holds only letters, digits and _, unlike {odd}")
+    return names

@@ -1,33 +1,35 @@
 """Tables in plain Parquet folders, for deployments without a transactional table format.
 
 Spark's own `overwrite` deletes before it writes, and its `append` repeats rows on a retry. Here
-each write is one Spark job into a new subfolder, which counts once an empty file of the same name
-is in `_commits`. Nothing is overwritten or deleted, so a stopped job leaves the table as it was and
+each write is one Spark job into a new subfolder, which counts once the next numbered file in
+`_commits` lists it. Nothing is overwritten or deleted, so a stopped job leaves the table as it was and
 a running reader keeps the state it started with.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.folders import Folder
+from tillworks.folders import Folder, Ledger
+from tillworks.functions.values import week_number
 from tillworks.operators.frames import SchemaMismatch, conform, no_rows
 from tillworks.operators.joins import KeySet, join_null_safe
 from tillworks.schemas import TableSchema
-from tillworks.sinks.base import Store, Table
+from tillworks.sinks.base import Store, Table, checked_names
 
 MAX_FOLDERS = 32
 LARGE_FOLDER_BYTES = 8 * 1024**3
+REMEMBERED_LABELS = 100
+ROWS_PER_GROUP = 100_000
+ROWS_PER_PAGE = 2_000
 
 _DESCRIPTION = "_table.json"
-_COMMITS = "_commits"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -35,166 +37,179 @@ class ConcurrentWrite(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One write. It takes the place of the earlier writes from number `since` on, if there are any."""
+class Version:
+    """A table after a write: the bytes of its `folders`, oldest first, the one `added`, and its newest `labels`."""
 
-    number: int
-    since: int
-    attempt: str
-    label: str
-
-    @classmethod
-    def from_folder(cls, folder: str) -> Commit:
-        number, since, attempt, *label = folder.removeprefix("commit=").split(".")
-        return cls(int(number), int(since), attempt, "".join(label))
-
-    @property
-    def folder(self) -> str:
-        return f"commit={self.number:010d}.{self.since}.{self.attempt}.{self.label}".rstrip(".")
+    number: int = 0
+    folders: dict[str, int] = field(default_factory=dict)
+    added: str | None = None
+    labels: list[str] = field(default_factory=list)
 
 
 class ParquetTable(Table):
     """An upsert writes only the changed keys; reading lays newer folders over older ones.
 
-    A write that leaves more than `max_folders` small folders also merges them.
+    A write that leaves more than `max_folders` small folders also merges them. A retry is recognised
+    by its label until `REMEMBERED_LABELS` other labels have followed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: TableSchema, max_folders: int = MAX_FOLDERS):
         self.schema = schema
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._markers = self._folder / _COMMITS
+        self._commits = Ledger(self._folder / "_commits")
         self._max_folders = max_folders
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ParquetTable:
-        """An existing table, with the columns and key that it was created with."""
-        folder = Folder(spark, path)
-        described = json.loads((folder / _DESCRIPTION).read_text())
-        return cls(spark, path, TableSchema(folder.name, described["columns"], tuple(described["key"])))
+        """An existing table, with the schema that it was created with."""
+        described = json.loads((Folder(spark, path) / _DESCRIPTION).read_text())
+        return cls(spark, path, TableSchema(**described | {"key": tuple(described["key"])}))
 
     def exists(self) -> bool:
         return (self._folder / _DESCRIPTION).exists()
 
     def create(self) -> None:
-        declared = json.dumps({"columns": dict(self.schema.columns), "key": self.schema.key})
+        declared = json.dumps(asdict(self.schema))
         description = self._folder / _DESCRIPTION
-        if not description.exists():
-            description.write_text(declared)
-        elif (stored := description.read_text()) != declared:
-            raise SchemaMismatch(f"{self._folder} is {stored}, not {declared}")
+        if description.exists() or not description.claim(declared):
+            if (stored := description.read_text()) != declared:
+                raise SchemaMismatch(f"{self._folder} is {stored}, not {declared}")
 
     def version(self) -> int:
         """The number of the newest write, 0 before the first."""
-        return max((commit.number for commit in self._commits()), default=0)
+        return self._commits.newest()
 
     def last_label(self, prefix: str = "") -> str | None:
-        labels = [commit.label for commit in self._commits() if commit.label]
-        return next((label for label in reversed(labels) if label.startswith(prefix)), None)
+        return next((label for label in reversed(self._at().labels) if label.startswith(prefix)), None)
 
     def is_empty(self) -> bool:
-        commits = _in_effect(self._commits())
-        return not commits or self._scan(commits).isEmpty()
+        folders = self._at().folders
+        return not folders or self._scan(folders).isEmpty()
 
-    def read(self, only: KeySet | None = None, version: int | None = None) -> DataFrame:
-        """The rows stored now or at an earlier version; all of them, or just those with the given keys."""
-        commits = [commit for commit in self._commits() if version is None or commit.number <= version]
-        return self._combine(_in_effect(commits), only)
+    def read(
+        self, only: KeySet | None = None, version: int | None = None, weeks: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows stored now or at an earlier version; all of them, or just those with the given keys and weeks."""
+        return self._combine(list(self._at(version).folders), only, weeks)
 
     def read_appended(self, after_version: int, up_to_version: int) -> DataFrame:
         """The rows that were appended between two versions."""
-        added = [each for each in self._commits() if after_version < each.since == each.number <= up_to_version]
-        return self._scan(added).drop("commit")
+        added = [self._at(number + 1).added for number in range(after_version, up_to_version)]
+        return self._scan([name for name in added if name]).drop("commit")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         if self.schema.key:
             raise ValueError(f"{self.schema.name} has a key; upsert instead")
-        self._write(rows, label)
-        self._merge_small_folders()
+        self._merge_small_folders(self._write(self._at(), rows, label))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.schema.key:
             raise ValueError(f"{self.schema.name} has no key; append instead")
-        self._write(rows, label)
-        self._merge_small_folders()
+        self._merge_small_folders(self._write(self._at(), rows, label))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        self._write(rows, label, since=0)
+        now = self._at()
+        self._write(now, rows, label, replaced=now.folders)
 
     def superseded_paths(self) -> list[str]:
         """Folders that the current version does not need, to be expired once no job lags behind them."""
-        commits = self._commits()
-        needed = set(_in_effect(commits))
-        return [(self._folder / commit.folder).path for commit in commits if commit not in needed]
-
-    def _commits(self) -> list[Commit]:
-        return [Commit.from_folder(marker) for marker in self._markers.find("commit=*")]
-
-    def _combine(self, commits: Sequence[Commit], only: KeySet | None = None) -> DataFrame:
-        if not self.schema.key or len(commits) < 2:
-            return self._scan(commits, only).drop("commit")
+        now = self._at()
+        finished = [name for name in self._folder.find("commit=*") if name < _folder_prefix(now.number + 1)]
+        return [(self._folder / name).path for name in finished if name not in now.folders]
+
+    def _at(self, number: int | None = None) -> Version:
+        number = self.version() if number is None else number
+        return Version(**self._commits.read(number)) if number else Version()
+
+    def _combine(
+        self, folders: Sequence[str], only: KeySet | None = None, weeks: Collection[int] | None = None
+    ) -> DataFrame:
+        if not self.schema.key or len(folders) < 2:
+            return self._scan(folders, only, weeks).drop("commit")
         key = list(self.schema.key)
-        oldest, changes = self._scan(commits[:1], only), self._scan(commits[1:], only)
+        oldest, changes = self._scan(folders[:1], only, weeks), self._scan(folders[1:], only, weeks)
         newest = changes.groupBy(*key).agg(F.max("commit").alias("commit"))
-        if len(commits) > 2:
+        if len(folders) > 2:
             changes = join_null_safe(changes, newest, [*key, "commit"], "left_semi")
         return join_null_safe(oldest, newest.select(*key), key, "left_anti").unionByName(changes).drop("commit")
 
-    def _merge_small_folders(self) -> None:
+    def _merge_small_folders(self, now: Version) -> None:
         """A folder that outweighs all newer ones together stays, and so does any large one of appended rows."""
-        commits = _in_effect(self._commits())
-        if len(commits) <= self._max_folders:
-            return
-        commits = commits[-self._max_folders - 1 :]
-        sizes = [(self._folder / commit.folder).size() for commit in commits]
-        if not self.schema.key and max(sizes) >= LARGE_FOLDER_BYTES:
-            return
-        while len(commits) > 2 and sizes[0] > sum(sizes[1:]):
-            del commits[0], sizes[0]
-        self._write(self._combine(commits), label=None, since=commits[0].number)
-
-    def _scan(self, commits: Sequence[Commit], only: KeySet | None = None) -> DataFrame:
-        if not commits:
+        sizes = now.folders
+        merged = [name for name in sizes if self.schema.key or sizes[name] < LARGE_FOLDER_BYTES]
+        if len(merged) > self._max_folders:
+            while len(merged) > 2 and sizes[merged[0]] > sum(sizes[name] for name in merged[1:]):
+                del merged[0]
+            self._write(now, self._combine(merged), label=None, replaced=merged)
+
+    def _scan(
+        self, folders: Collection[str], only: KeySet | None = None, weeks: Collection[int] | None = None
+    ) -> DataFrame:
+        if not folders:
             return no_rows(self._spark, self.schema.spark_types)
-        reader = self._spark.read.schema(f"{self.schema.ddl}, commit string").option("basePath", self._folder.path)
-        rows = reader.parquet(*[(self._folder / commit.folder).path for commit in commits])
+        reader = self._spark.read.schema(f"{self.schema.ddl}, commit string, week int")
+        rows = reader.option("basePath", self._folder.path).parquet(*[(self._folder / name).path for name in folders])
+        rows = (rows if weeks is None else rows.where(F.col("week").isin(*weeks))).drop("week")
         return only.pick_from(rows) if only else rows
 
-    def _write(self, rows: DataFrame, label: str | None, since: int | None = None) -> None:
-        if label is not None and not re.fullmatch(r"[\w-]+", label, re.ASCII):
-            raise ValueError(f"a label holds only letters, digits, _ and -, unlike {label!r}")
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
-            return
-        number = commits[-1].number + 1 if commits else 1
-        commit = Commit(number, number if since is None else since, uuid.uuid4().hex[:8], label or "")
-        writer = conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet((self._folder / commit.folder).path, compression="snappy")
-        if self.version() >= number:
+    def _write(self, before: Version, rows: DataFrame, label: str | None, replaced: Collection[str] = ()) -> Version:
+        if label in before.labels:
+            return before
+        target = self._folder / f"{_folder_prefix(before.number + 1)}-{uuid.uuid4().hex[:8]}"
+        _writer(conform(rows, self.schema), self.schema).parquet(target.path, compression="snappy")
+        kept = {name: size for name, size in before.folders.items() if name not in replaced}
+        after = Version(
+            before.number + 1,
+            kept | {target.name: target.size()},
+            None if replaced else target.name,
+            before.labels if label is None else [*before.labels, label][-REMEMBERED_LABELS:],
+        )
+        if not self._commits.claim(after.number, asdict(after)):
             raise ConcurrentWrite(f"another job wrote to {self._folder} in the meantime")
-        (self._markers / commit.folder).touch()
+        return after
+
+
+def _folder_prefix(number: int) -> str:
+    return f"commit={number:010d}"
 
 
-def _in_effect(commits: Sequence[Commit]) -> list[Commit]:
-    """The writes that no later one has taken the place of, oldest first."""
-    kept: list[Commit] = []
-    for commit in commits:
-        while kept and kept[-1].number >= commit.since:
-            kept.pop()
-        kept.append(commit)
-    return kept
+def _writer(rows: DataFrame, schema: TableSchema) -> DataFrameWriter:
+    """Lay rows out so that Spark skips folders by week, and row groups and pages by key."""
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    partitions = {"week": week_number(schema.weekly_by)} if schema.weekly_by else {}
+    order = [*partitions]
+    if column := schema.looked_up_by or next(iter(schema.key), None):
+        order.append(column)
+        options |= {
+            "parquet.block.row.count.limit": ROWS_PER_GROUP,
+            "parquet.page.row.count.limit": ROWS_PER_PAGE,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            f"parquet.bloom.filter.enabled#{column}": True,
+            f"parquet.bloom.filter.candidates.number#{column}": 8,
+            f"parquet.bloom.filter.fpp#{column}": 1e-5,
+        }
+    laid_out = rows.withColumns(partitions).sortWithinPartitions(*order) if order else rows
+    return laid_out.write.options(**options).partitionBy(*partitions)
 
 
 class ParquetStore(Store):
     """A folder with one `ParquetTable` per subfolder."""
 
-    def __init__(self, spark: SparkSession, path: str, max_folders: int = MAX_FOLDERS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        max_folders: int = MAX_FOLDERS,
+        table_names: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
+        self.table_names = checked_names(table_names)
         self.path = str(path)
         self._max_folders = max_folders
 
     def table(self, schema: TableSchema) -> ParquetTable:
-        table = ParquetTable(self.spark, f"{self.path}/{schema.name}", schema, self._max_folders)
+        table = ParquetTable(self.spark, f"{self.path}/{self.name_of(schema)}", schema, self._max_folders)
         table.create()
         return table
 
@@ -204,6 +219,6 @@ class ParquetStore(Store):
         return [ParquetTable.open(self.spark, f"{self.path}/{name}") for name in names]
 
     def register_views(self) -> None:
-        """Make every table, as it stands now, available to `spark.sql` under its name."""
+        """Make every table, as it stands now, available to `spark.sql` under its usual name."""
         for table in self.tables():
             table.read().createOrReplaceTempView(table.schema.name)

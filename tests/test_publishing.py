@@ -5,18 +5,21 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, assert_rows, crash, data_files, frame, line_frame
+from tests.support import DAY, assert_rows, crash, data_files, frame, line_frame, log_rows
 from tillworks import schemas
+from tillworks.operators.joins import IdReused
 from tillworks.plans import publishing, queries
 from tillworks.sinks.archive import Archive
 from tillworks.sinks.log import StoredLog
 from tillworks.sources.feeds import check_feed_lines, record_schema
 from tillworks.steps import StepsFailed
+from tillworks.streaming.facts import stream_to_facts
 
 ORDERS_HEADER = "OrderID,CustomerID,OrderDate,TotalAmount,Status"
 ORDERS = {"orders": [ORDERS_HEADER, "1,3,2025-12-15,9.5,Pending", "2,3", "3,4,,1,", ",4,,1,"]}
@@ -121,6 +124,39 @@ def test_a_retry_completes_what_failed_and_repeats_nothing(spark, at, monkeypatc
     )
 
 
+def test_lines_follow_another_senders_records_whatever_their_ids(spark, at):
+    at.log.publish(frame(spark, schemas.RECORD_LOG.ddl, log_rows([{}] * 3, first_seq_no=1)))
+
+    publish(line_frame(spark, ORDERS), at)
+    publish(line_frame(spark, ORDERS).union(line_frame(spark, ORDERS, NEXT_DAY, first_id=4 * 10**17)), at)
+
+    assert_rows(at.log.read().select("seq_no"), zip(range(1, 10)))
+    assert [each.get("OrderID") for each in envelopes(at.log)] == [None] * 3 + ["1", "2", "3"] * 2
+
+
+def test_a_live_correction_beats_the_published_line_even_when_that_is_replayed(spark, at, tmp_path):
+    publish(line_frame(spark, ORDERS, first_id=4 * 10**17), at)
+    # The published files have expired from this copy of the log.
+    shutil.copytree(at.log.path, tmp_path / "later", ignore=shutil.ignore_patterns("*.parquet", "*.crc"))
+    log = StoredLog(spark, tmp_path / "later")
+    canceled = {"record_type": "orders", "OrderID": "1", "Status": "Canceled"}
+    log.publish(frame(spark, schemas.RECORD_LOG.ddl, log_rows([canceled], first_seq_no=log.reserve(1))))
+
+    publishing.replay(at.archive, log, DAY, DAY)
+    stream_to_facts(log.stream(), at.landing, at.warehouse, at.checkpoint)
+
+    assert_rows(log.read().select("seq_no"), zip(range(1, 5)))
+    facts = at.warehouse.table(schemas.FACT_ORDERS).read()
+    assert_rows(facts.where("order_id = '1'").select("order_status"), [("Canceled",)])
+
+
+def test_another_payload_at_a_known_position_is_refused(spark, at):
+    at.log.publish(frame(spark, schemas.RECORD_LOG.ddl, log_rows(["first", None])))
+
+    with pytest.raises(IdReused, match="'seq_no': 1"):
+        at.log.publish(frame(spark, schemas.RECORD_LOG.ddl, log_rows(["first", "other"])))
+
+
 def test_replay_reads_only_the_asked_days_and_restores_their_envelopes(spark, at, tmp_path):
     later = {"payments": ["Note,PaymentID,OrderID", "kept,1,1"]}
     publish(line_frame(spark, ORDERS).union(line_frame(spark, ORDERS | later, NEXT_DAY, first_id=10)), at)

@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import choose
@@ -15,7 +15,7 @@ from tillworks.operators.joins import not_yet_in
 from tillworks.schemas import CSV_LINES, FEEDS, SHIPMENTS, Entity, TableSchema
 from tillworks.session import cached
 from tillworks.sinks.archive import Archive
-from tillworks.sinks.log import RecordLog, envelope, to_log_rows
+from tillworks.sinks.log import RecordLog, envelope
 from tillworks.sinks.parquet import ParquetStore
 from tillworks.sources.exports import export_texts
 from tillworks.sources.feeds import accepted_records, check_feed_lines, checked_value, record_schema
@@ -65,22 +65,21 @@ def archive_lines(lines: DataFrame, archive: Archive) -> None:
 
 def publish_shipments(lines: DataFrame, log: RecordLog) -> None:
     """Publish the shipments export, which is no feed but gives orders their delivery date."""
-    log.publish(to_log_rows(export_texts(lines, SHIPMENTS), envelope(SHIPMENTS, SHIPMENTS.columns)))
+    log.publish_lines(_enveloped(export_texts(lines, SHIPMENTS), SHIPMENTS))
 
 
 def replay(archive: Archive, log: RecordLog, first_day: dt.date, last_day: dt.date) -> dict[Entity, DataFrame]:
     """Publish the archived records of a range of ingest dates again, and return them per feed.
 
-    Records keep their old position, so those that the log still holds are not repeated, and a
-    replayed record never passes for newer than a later correction.
+    The log gives records that it had before their old position, so those that it still holds are not
+    repeated, and a replayed record never passes for newer than a later correction.
     """
-    records, log_rows = {}, []
+    records = {}
     for entity in FEEDS:
         folders = archive.of(record_schema(entity))
         folders.finish_interrupted()
         records[entity] = folders.read([day for day in folders.days() if first_day <= day <= last_day])
-        log_rows.append(to_log_rows(records[entity], envelope(entity, entity.columns, F.col("extra_fields"))))
-    log.publish(union_all(log_rows))
+    log.publish_lines(union_all(_enveloped(rows, entity, F.col("extra_fields")) for entity, rows in records.items()))
     return records
 
 
@@ -93,6 +92,11 @@ def line_counts(checked: DataFrame) -> DataFrame:
     )
 
 
+def _enveloped(records: DataFrame, entity: Entity, extra_fields: Column | None = None) -> DataFrame:
+    payload = envelope(entity, entity.columns, extra_fields)
+    return records.select("line_id", F.lit(entity.name).alias("entity"), "ingest_date", payload.alias("payload"))
+
+
 class _Delivery:
     """Checked feed lines, and the independent steps that write them to each target."""
 
@@ -112,7 +116,8 @@ class _Delivery:
                 feed.name: envelope(feed, [checked_value(feed, field) for field in feed.fields], F.col("extra_fields"))
                 for feed in FEEDS
             }
-            log.publish(to_log_rows(self._checked.where(F.col("reason").isNull()), choose("entity", envelopes)))
+            valid = self._checked.where(F.col("reason").isNull()).withColumnRenamed("drop_date", "ingest_date")
+            log.publish_lines(valid.withColumn("payload", choose("entity", envelopes)))
 
         return {"publish": publish}
 

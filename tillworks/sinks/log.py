@@ -1,23 +1,36 @@
-"""Publish records as JSON envelopes to a record log."""
+"""Publish records as JSON envelopes to a record log, which several senders may share."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.folders import Folder
+from tillworks.folders import Folder, Ledger
 from tillworks.functions.json_text import write_object
-from tillworks.operators.frames import conform, no_rows
-from tillworks.operators.joins import not_yet_in
-from tillworks.schemas import RECORD_LOG, Entity
+from tillworks.operators.frames import conform, constant_rows, no_rows, union_all
+from tillworks.operators.joins import not_yet_in, refuse_changed
+from tillworks.schemas import RECORD_LOG, Entity, TableSchema
 from tillworks.sources.record_log import FILES_PER_BATCH, as_record_log, read_log_stream
 
 PARTITION_KEYS = 10
 
+# Beside a record, a stored log keeps who sent it and the number that this sender knows it by.
+SOURCED_LOG = TableSchema(RECORD_LOG.name, {**RECORD_LOG.columns, "source": "string", "source_offset": "bigint"})
+
+
+class Stretch(NamedTuple):
+    """The lines of a delivered file from id `first` to `last`. Their log positions are those ids plus `shift`."""
+
+    source: str
+    first: int
+    last: int
+    shift: int = 0
+
 
 def envelope(entity: Entity, values: Sequence[Column | str], extra_fields: Column | None = None) -> Column:
     """The JSON text of a record from the `values` of its declared fields. Null ones are left out."""
@@ -27,60 +40,114 @@ def envelope(entity: Entity, values: Sequence[Column | str], extra_fields: Colum
     return write_object({**texts, "record_type": F.lit(entity.name)}, numbers, extra_fields)
 
 
-def to_log_rows(lines: DataFrame, payload: Column, partition_keys: int = PARTITION_KEYS) -> DataFrame:
-    """A record log row for each line.
-
-    Its `line_id` becomes the position in the log and also picks the partition key, so keys are
-    evenly used however large one order is, and a retry picks the same ones.
-    """
-    partition_key = F.pmod(F.xxhash64("line_id"), partition_keys) + 1
-    return as_record_log(lines, F.col("line_id"), partition_key, F.current_timestamp(), payload)
-
-
 class RecordLog(ABC):
     """Where envelopes are published, and from where streams read them."""
 
+    @abstractmethod
+    def place(self, files: Sequence[Stretch]) -> Sequence[Stretch]:
+        """Stretches that give each line of the files its position, and the same one whenever it is asked for again."""
+
     @abstractmethod
     def publish(self, envelopes: DataFrame) -> None:
-        """Add rows with the columns of `RECORD_LOG`."""
+        """Add rows with the columns of `RECORD_LOG` or of `SOURCED_LOG`."""
 
     @abstractmethod
     def stream(self) -> DataFrame:
         """The log as a stream, from its oldest record."""
 
+    def publish_lines(self, lines: DataFrame) -> None:
+        """Publish rows of `line_id`, `entity`, `ingest_date` and `payload`, in the order of their ids.
+
+        The id also picks the partition key, so keys are evenly used however large one order is.
+        """
+        lines = lines.withColumn("source", F.concat_ws("/", "entity", "ingest_date"))
+        files = [Stretch(*file) for file in lines.groupBy("source").agg(F.min("line_id"), F.max("line_id")).collect()]
+        types = {"file": "string", **dict.fromkeys(Stretch._fields[1:], "bigint")}
+        stretches = F.broadcast(constant_rows(lines.sparkSession, types, self.place(files)))
+        placed = lines.join(stretches, F.expr("source = file AND line_id BETWEEN first AND last"))
+        self.publish(
+            placed.select(
+                (F.col("line_id") + F.col("shift")).alias("seq_no"),
+                (F.pmod(F.xxhash64("line_id"), PARTITION_KEYS) + 1).cast("string").alias("partition_key"),
+                F.current_timestamp().alias("arrived_at"),
+                F.col("payload").cast("binary"),
+                "source",
+                F.col("line_id").alias("source_offset"),
+            )
+        )
+
 
 class StoredLog(RecordLog):
-    """A log kept as Parquet files in one folder. It takes each position only once."""
+    """A log kept as Parquet files in one folder.
+
+    It takes each position only once, and refuses another payload for it. The positions that it has given
+    out are noted in `_positions` and `_lines`, which must stay when old files expire.
+    """
 
     def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = FILES_PER_BATCH):
         self.path = str(path)
         self._spark = spark
         self._folder = Folder(spark, path)
         self._max_files_per_batch = max_files_per_batch
+        self._reserved, self._placed = Ledger(self._folder / "_positions"), Ledger(self._folder / "_lines")
+
+    def reserve(self, count: int) -> int:
+        """The first of `count` positions above all that the log holds or has given out."""
+        while True:
+            number = self._reserved.newest()
+            highest = self._reserved.read(number) if number else 0
+            if self._has_files():
+                highest = self.read().where(F.col("seq_no") > highest).agg(F.max("seq_no")).first()[0] or highest
+            if self._reserved.claim(number + 1, highest + count):
+                return highest + 1
+
+    def place(self, files: Sequence[Stretch]) -> Sequence[Stretch]:
+        sources = {file.source for file in files}
+        while True:
+            newest = self._placed.newest()
+            noted = [Stretch(*each) for number in range(newest) for each in self._placed.read(number + 1)]
+            known = sorted(stretch for stretch in noted if stretch.source in sources)
+            new = list(_packed(part for file in files for part in _uncovered(file, known)))
+            if not new:
+                return known
+            start = self.reserve(max(stretch.last + stretch.shift for stretch in new) + 1)
+            new = [stretch._replace(shift=stretch.shift + start) for stretch in new]
+            if self._placed.claim(newest + 1, new):
+                return known + new
 
     def publish(self, envelopes: DataFrame) -> None:
-        envelopes = conform(envelopes, RECORD_LOG)
-        if self._folder.find("*.parquet"):
-            envelopes = not_yet_in(envelopes, self.read(), "seq_no")
+        envelopes = conform(union_all([envelopes, no_rows(envelopes.sparkSession, SOURCED_LOG.columns)]), SOURCED_LOG)
+        if self._has_files():
+            stored = self.read()
+            refuse_changed(envelopes, stored, "seq_no", ["payload"])
+            envelopes = not_yet_in(envelopes, stored, "seq_no")
+        self.append(envelopes)
+
+    def append(self, records: DataFrame) -> None:
+        """Add `SOURCED_LOG` rows at positions that were just reserved. Partitions become visible in their order."""
         with self._folder.draft_area() as draft:
-            envelopes.write.parquet(draft.path, compression="snappy")
+            conform(records, SOURCED_LOG).write.parquet(draft.path, compression="snappy")
             draft.merge_into(self._folder)
 
-    def read(self) -> DataFrame:
-        """The log as it stands now."""
+    def read(self, schema: TableSchema = RECORD_LOG) -> DataFrame:
+        """The log as it stands now, as `RECORD_LOG` or as `SOURCED_LOG`."""
         if not self._folder.exists():
-            return no_rows(self._spark, RECORD_LOG.columns)
-        return self._spark.read.schema(RECORD_LOG.ddl).parquet(self.path)
+            return no_rows(self._spark, schema.columns)
+        return self._spark.read.schema(schema.ddl).parquet(self.path)
 
     def stream(self) -> DataFrame:
         return read_log_stream(self._spark, self.path, self._max_files_per_batch)
 
+    def _has_files(self) -> bool:
+        return bool(self._folder.find("[^_.]*"))
+
 
 @dataclass(frozen=True)
 class BrokerLog(RecordLog):
-    """A log in any system that Spark has a connector for.
+    """A log in any system that Spark has a connector for, in which every message carries its position.
 
-    A retry may publish a record again. It keeps its position, by which jobs know it for a copy.
+    A line's position is its id. A retry may publish a record again, which jobs know for a copy by its
+    position. Where senders cannot agree on positions, `streaming.producer` gives them out instead.
 
     Attributes:
         options: passed to the connector, including where to start and how much to take per batch.
@@ -94,6 +161,9 @@ class BrokerLog(RecordLog):
     to_message: Mapping[str, str]
     from_message: Mapping[str, str]
 
+    def place(self, files: Sequence[Stretch]) -> Sequence[Stretch]:
+        return files
+
     def publish(self, envelopes: DataFrame) -> None:
         messages = envelopes.select(*[F.expr(sql).alias(name) for name, sql in self.to_message.items()])
         messages.write.format(self.connector).options(**self.options).mode("append").save()
@@ -101,3 +171,25 @@ class BrokerLog(RecordLog):
     def stream(self) -> DataFrame:
         messages = self.spark.readStream.format(self.connector).options(**self.options).load()
         return as_record_log(messages, **{name: F.expr(sql) for name, sql in self.from_message.items()})
+
+
+def _uncovered(file: Stretch, known: Sequence[Stretch]) -> Iterator[Stretch]:
+    """The parts of a file that none of the sorted `known` stretches has placed."""
+    first = file.first
+    for stretch in known:
+        if stretch.source == file.source and first <= stretch.last and stretch.first <= file.last:
+            if first < stretch.first:
+                yield Stretch(file.source, first, stretch.first - 1)
+            first = stretch.last + 1
+    if first <= file.last:
+        yield Stretch(file.source, first, file.last)
+
+
+def _packed(stretches: Iterable[Stretch]) -> Iterator[Stretch]:
+    """Shift stretches to positions from 0, closing the gaps between them and keeping the order of all ids."""
+    free, shift = 0, None
+    for stretch in sorted(stretches, key=lambda each: each.first):
+        if shift is None or stretch.first + shift > free:
+            shift = free - stretch.first
+        free = max(free, stretch.last + shift + 1)
+        yield stretch._replace(shift=shift)

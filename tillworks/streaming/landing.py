@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import fewer_writers, with_column_once
+from tillworks.operators.joins import refuse_changed
 from tillworks.schemas import RECORD_LOG, STREAMED, Entity, TableSchema, stored_schema
 from tillworks.session import cached
 from tillworks.sinks.base import Table
@@ -42,7 +43,8 @@ def land_batch(landing: ParquetStore, batch: DataFrame, label: str, entities: Se
 
     A record with a mistyped number goes to both: it lands with a null in that field, and its
     original bytes are kept for repair. Positions that have landed before are left out, so neither
-    a lost checkpoint nor a replay from the archive repeats a record.
+    a lost checkpoint nor a replay from the archive repeats a record. Another record at such a position is
+    an error, as leaving it out would lose it.
     """
     with cached(_judge(batch, entities)) as judged:
         groups = _summarise(judged)
@@ -90,6 +92,7 @@ def _append_once(table: Table, rows: DataFrame, batch_label: str, first: int, la
     if highest is None or first > highest:
         table.append(rows, f"{_UP_TO}{last}_{batch_label}")
     else:
+        refuse_changed(rows, table.read(), "seq_no", rows.drop("arrived_at", "partition_key").columns)
         table.append_new_ids(rows, "seq_no", f"{_UP_TO}{max(highest, last)}_{batch_label}")
 
 

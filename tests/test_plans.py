@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support import executed_plan
 from tillworks import schemas
 from tillworks.plans.facts import landed_order_records, order_facts
 from tillworks.quality import queries as checks
@@ -49,10 +51,25 @@ def test_the_order_fact_broadcasts_only_the_calendar_and_reduces_before_it_shuff
     plan = explain(order_facts(landed_order_records(shop), calendar), "simple")
 
     assert plan.count("BroadcastExchange") == 1
-    assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == 4
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 4
+    assert len(re.findall(r"partial_max\(", plan)) == 5
+    assert len(re.findall(r"FileScan .*order_details", plan)) == 1
     assert "tracking_number" not in plan
 
 
+def test_the_order_fact_splits_a_hot_order(spark, sample_shop):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    lines = session.range(100_000).selectExpr("'7' AS order_id", "string(id) AS product_id")
+    records = {**landed_order_records(Shop(session, sample_shop)), schemas.ORDER_DETAILS: lines}
+    calendar = session.sql("SELECT DATE '2025-01-01' AS calendar_date, 20250101 AS date_id")
+
+    assert "skew=true" in executed_plan(order_facts(records, calendar).agg(F.max("product_id")))
+
+
 def test_a_report_reads_only_the_columns_it_needs(planner, sample_shop, explain):
     plan = explain(reports.kpi_headline(planner, sample_shop))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import fewer_writers, union_all
 from tillworks.schemas import DIM_TIME
 from tillworks.sinks.base import Store
 
@@ -35,7 +35,7 @@ def extend_calendar(warehouse: Store, orders: DataFrame) -> DataFrame:
     )
     first, last, stored_days = known.agg(F.min("day_no"), F.max("day_no"), F.count("is_stored")).first()
     if first is not None and stored_days <= last - first:
-        day_numbers = warehouse.spark.range(first, last + 1, numPartitions=1)
+        day_numbers = fewer_writers(warehouse.spark.range(first, last + 1), last - first)
         days = day_numbers.select(F.date_from_unix_date(F.col("id").cast("int")).alias("calendar_date"))
         table.append(describe_days(days.join(stored, "calendar_date", "left_anti")))
     return table.read()

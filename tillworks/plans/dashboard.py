@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.measures import count_sum, divide_cents, money_sum, to_cents
 from tillworks.operators.frames import union_all
+from tillworks.operators.joins import lookup
 from tillworks.reports.kpis import category_sales, lines_of_orders, most_ordered_products
 from tillworks.reports.sales import daily_sales
-from tillworks.schemas import MONEY_TOTAL, TableSchema
+from tillworks.schemas import DIM_PRODUCTS, DIM_TIME, FACT_ORDER_LINES, FACT_ORDERS, MONEY_TOTAL, TableSchema
 from tillworks.session import materialize
 from tillworks.sinks.base import Store
 
@@ -45,6 +46,16 @@ def store_dashboard(orders: DataFrame, lines: DataFrame, products: DataFrame, wa
     warehouse.table(DASHBOARD).replace(dashboard_figures(orders, lines, products))
 
 
+def store_dashboard_of_warehouse(warehouse: Store) -> None:
+    """Like `store_dashboard`, from the star schema alone."""
+    facts, lines, products, days = map(warehouse.table, (FACT_ORDERS, FACT_ORDER_LINES, DIM_PRODUCTS, DIM_TIME))
+    # The fact repeats an order for each of its products, and the dimension a product for each supplier.
+    orders = facts.read().dropna(subset="order_id").select("order_id", "date_id", "total_amount").distinct()
+    dates = days.read().select("date_id", F.col("calendar_date").alias("order_date"))
+    categories = products.read().select("product_id", "category").distinct()
+    store_dashboard(lookup(orders, dates, "date_id"), lines.read(), categories, warehouse)
+
+
 def _figure(visual: str, item: Column, figure: Column) -> Column:
     return F.struct(
         F.lit(visual).alias("visual"), item.cast("string").alias("item"), figure.cast(MONEY_TOTAL).alias("figure")

@@ -7,13 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.values import convert
 from tillworks.operators.frames import union_all
-from tillworks.operators.joins import KeySet, join_null_safe, lookup
-from tillworks.operators.ranking import latest
+from tillworks.operators.joins import KeySet, Size, join_null_safe, lookup
 from tillworks.plans.calendar import extend_calendar
 from tillworks.schemas import (
     DIM_PRODUCTS,
     FACT_INVENTORY,
+    FACT_ORDER_LINES,
     FACT_ORDERS,
     INVENTORY,
     ORDER_DETAILS,
@@ -26,13 +27,14 @@ from tillworks.schemas import (
 from tillworks.session import materialize
 from tillworks.sinks.base import Store
 from tillworks.sources.record_log import entity_rows, parse_records, sent_value
-from tillworks.sources.shop import Shop, typed
+from tillworks.sources.shop import Shop, current, typed
 
 # Landed rows of the entities that the order fact is made of. The greatest `seq_no` is the latest.
 OrderRecords = Mapping[Entity, DataFrame]
 
 ORDER_FACT_ENTITIES = (ORDERS, ORDER_DETAILS, ORDER_PROMOTIONS, PAYMENTS, SHIPMENTS)
 _COLUMNS_FROM_LATEST = {
+    ORDERS: ("customer_id", "order_date", "total_amount", "order_status"),
     ORDER_PROMOTIONS: ("promo_id", "discount_applied"),
     PAYMENTS: ("payment_method", "payment_status"),
     SHIPMENTS: ("delivery_date",),
@@ -48,27 +50,46 @@ def order_facts(records: OrderRecords, calendar: DataFrame) -> DataFrame:
     """One row per order and product in it, described by the order's latest record of each entity.
 
     `total_amount` is the whole order's on each of its rows, so it must not be summed over them.
-    Every entity is reduced to the fact's grain before it is joined, so no join multiplies rows,
-    and the four one-row-per-order sides share the shuffle that reduced them.
+    One aggregate finds all that describes an order, and one more the fact's grain. Both reduce a hot
+    order in every task, and they meet in an inner join, which Spark can split.
     """
-    has_order = F.col("order_id").isNotNull()
-    orders = latest(typed(records[ORDERS], ORDERS), ["order_id"])
-    for entity, columns in _COLUMNS_FROM_LATEST.items():
-        newest = latest(typed(records[entity], entity).where(has_order), ["order_id"])
-        orders = orders.join(newest.select("order_id", *columns), "order_id", "left")
+    lines = records[ORDER_DETAILS].where(F.col("order_id").isNotNull())
+    # Every order has a row without a product, which stays only if no line comes.
+    grain = union_all(
+        [
+            lines.select("order_id", "product_id", F.lit(True).alias("is_line")),
+            records[ORDERS].select("order_id", F.lit(False).alias("is_line")),
+        ]
+    ).distinct()
 
-    # Years have four digits, which bounds the calendar at 3.7 million narrow rows.
     days = calendar.select(F.col("calendar_date").alias("order_date"), "date_id")
-    orders = orders.join(F.broadcast(days), "order_date", "left")
-    return join_null_safe(_order_grain(records), orders, ["order_id"], "inner").select(*FACT_ORDERS.columns)
-
-
-def _order_grain(records: OrderRecords) -> DataFrame:
-    """The distinct (order, product) pairs, with a null product for an order without lines."""
-    lines = records[ORDER_DETAILS].where(F.col("order_id").isNotNull())
-    marked = union_all([records[ORDERS].select("order_id"), lines.select("order_id", F.lit(True).alias("is_line"))])
-    without_lines = marked.groupBy("order_id").agg(F.count("is_line").alias("lines")).where(F.col("lines") == 0)
-    return union_all([lines.select("order_id", "product_id").distinct(), without_lines.select("order_id")])
+    orders = lookup(_described_orders(records, grain), days, "order_date", size=Size(days))
+    joined = join_null_safe(grain, orders, ["order_id"], "inner")
+    return joined.where(F.col("is_line") | ~F.col("has_lines")).select(*FACT_ORDERS.columns)
+
+
+def _described_orders(records: OrderRecords, grain: DataFrame) -> DataFrame:
+    """Per order the typed columns of its latest records, and whether it `has_lines`."""
+    versions = [
+        records[entity]
+        .where(F.col("order_id").isNotNull() | F.lit(entity == ORDERS))
+        .select("order_id", F.struct("seq_no", *columns).alias(entity.name))
+        for entity, columns in _COLUMNS_FROM_LATEST.items()
+    ]
+    newest = [F.max(entity.name).alias(entity.name) for entity in _COLUMNS_FROM_LATEST]
+    values = [
+        convert(F.col(entity.name)[field.column], field.landed_type, field.type).alias(field.column)
+        for entity, columns in _COLUMNS_FROM_LATEST.items()
+        for field in entity.fields
+        if field.column in columns
+    ]
+    return (
+        union_all([*versions, grain.drop("product_id")])
+        .groupBy("order_id")
+        .agg(*newest, F.max("is_line").alias("has_lines"))
+        .where(F.col(ORDERS.name).isNotNull())
+        .select("order_id", "has_lines", *values)
+    )
 
 
 def inventory_facts(readings: DataFrame, product_dimension: DataFrame) -> DataFrame:
@@ -90,27 +111,38 @@ def rebuild_order_facts(records: OrderRecords, warehouse: Store, label: str | No
     return True
 
 
-def revise_order_facts(
-    records: OrderRecords, warehouse: Store, touched: KeySet | None, label: str | None = None
-) -> bool:
-    """Replace the fact rows of the `touched` orders, or of all orders in `records` if that is None.
+def start_from(earlier: OrderRecords, warehouse: Store) -> None:
+    """Load the order fact and the order lines with rows from before the stream, unless they have been loaded."""
+    if warehouse.table(FACT_ORDERS).is_empty():
+        rebuild_order_facts(earlier, warehouse)
+    if (table := warehouse.table(FACT_ORDER_LINES)).is_empty():
+        lines = current(typed(earlier[ORDER_DETAILS], ORDER_DETAILS), ORDER_DETAILS)
+        table.replace(lines.select(*ORDER_DETAILS.columns, F.lit(None).cast("bigint").alias("seq_no")))
+
 
-    `records` must hold the whole history of those orders. The rows of other orders are neither
-    read nor written. Returns whether any order was written.
+def revise_order_facts(records: OrderRecords, warehouse: Store, label: str | None = None) -> bool:
+    """Replace the fact rows of the orders in `records`, which must hold their whole history.
+
+    The rows of other orders are neither read nor written. Returns whether any order was written.
     """
     table = warehouse.table(FACT_ORDERS)
-    if touched is not None:
-        records = {entity: touched.pick_from(rows) for entity, rows in records.items()}
-        records[ORDERS] = materialize(records[ORDERS])
     if records[ORDERS].isEmpty():
         return False
     table.upsert(_with_calendar(records, warehouse), label)
     return True
 
 
-def touched_orders(new_records: OrderRecords) -> DataFrame:
-    """The `order_id` of each record that can change the order fact."""
-    return union_all(rows.select("order_id") for rows in new_records.values())
+def with_earlier(records: OrderRecords, earlier: OrderRecords, touched: KeySet) -> OrderRecords:
+    """Add the `earlier` rows of the touched orders, which count as older than any record whatever their position."""
+    picked = {entity: touched.pick_from(rows) for entity, rows in earlier.items()}
+    picked[ORDERS] = materialize(picked[ORDERS])
+    return {
+        entity: union_all(
+            source[entity].withColumn("seq_no", F.struct(F.lit(age).alias("source"), "seq_no"))
+            for age, source in enumerate([picked, records])
+        )
+        for entity in ORDER_FACT_ENTITIES
+    }
 
 
 def apply_log(log: DataFrame, landed: OrderRecords, warehouse: Store) -> DataFrame:
@@ -121,18 +153,23 @@ def apply_log(log: DataFrame, landed: OrderRecords, warehouse: Store) -> DataFra
     named = parse_records(log, ORDER_FACT_ENTITIES).where(sent_value(ORDERS.id).isNotNull())
     parsed = materialize(named.drop("payload"))
     logged = {entity: entity_rows(parsed, entity) for entity in ORDER_FACT_ENTITIES}
-    history = {
-        entity: union_all(
-            source[entity].withColumn("seq_no", F.struct(F.lit(age).alias("source"), "seq_no"))
-            for age, source in enumerate([landed, logged])
-        )
-        for entity in ORDER_FACT_ENTITIES
-    }
     touched = KeySet(parsed.select(sent_value(ORDERS.id).alias("order_id")))
-    revise_order_facts(history, warehouse, touched)
+    revise_order_facts(with_earlier(logged, landed, touched), warehouse)
     return touched.keys
 
 
+def revise_order_lines(new_lines: DataFrame, warehouse: Store, label: str | None = None) -> bool:
+    """Upsert the landed lines that are newer than the stored ones. A stored line without `seq_no` is the oldest."""
+    table = warehouse.table(FACT_ORDER_LINES)
+    offered = materialize(current(typed(new_lines, ORDER_DETAILS), ORDER_DETAILS).select(*FACT_ORDER_LINES.columns))
+    if offered.isEmpty():
+        return False
+    stored = table.read().select("order_detail_id", F.col("seq_no").alias("stored_seq_no"))
+    compared = offered.join(KeySet(offered.select("order_detail_id")).pick_from(stored), "order_detail_id", "left")
+    table.upsert(compared.where("stored_seq_no IS NULL OR seq_no > stored_seq_no").drop("stored_seq_no"), label)
+    return True
+
+
 def load_inventory_facts(readings: DataFrame, warehouse: Store, label: str | None = None) -> bool:
     """Append readings to `fact_inventory`, with suppliers from the stored product dimension.
 

@@ -4,97 +4,162 @@ The records of one order arrive in any order and may be weeks apart, so a join b
 would have to keep all of them as state. Instead they are landed first, and each fact catches up
 with the landed tables. A fact's write carries a label that says how far it has read them, so rows
 and position change in one atomic step, and a fact that failed simply has more to read next time.
+
+Landed tables are partitioned by week and sorted by order, and `order_weeks` notes the weeks in which
+each order has records. Revising an order reads those weeks only, and in them the pages that hold it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import repeat
+from itertools import accumulate, repeat
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillworks.functions.values import week_number
+from tillworks.operators import joins
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import KeySet
+from tillworks.plans.dashboard import DASHBOARD, store_dashboard_of_warehouse
 from tillworks.plans.facts import (
     ORDER_FACT_ENTITIES,
+    OrderRecords,
     load_inventory_facts,
     rebuild_inventory_facts,
     rebuild_order_facts,
     revise_order_facts,
-    touched_orders,
+    revise_order_lines,
+    with_earlier,
+)
+from tillworks.schemas import (
+    FACT_INVENTORY,
+    FACT_ORDER_LINES,
+    FACT_ORDERS,
+    INVENTORY,
+    ORDER_DETAILS,
+    ORDERS,
+    STREAMED,
+    Entity,
+    TableSchema,
+    stored_schema,
 )
-from tillworks.schemas import FACT_INVENTORY, FACT_ORDERS, INVENTORY, STREAMED, Entity, TableSchema, stored_schema
-from tillworks.sinks.base import Store
+from tillworks.session import materialize
+from tillworks.sinks.base import Store, Table
 from tillworks.sinks.parquet import ParquetStore
-from tillworks.steps import Outcome, run_all, run_side_by_side
+from tillworks.steps import Outcome, raise_failures, run_all, run_side_by_side, run_step
 from tillworks.streaming.landing import land_batch
 from tillworks.streaming.runner import CATCH_UP, Chore, Pace, run_stream
 
 WRITE_INTERVAL_SECONDS = 300
 
+ORDER_WEEKS = TableSchema("order_weeks", {"order_id": "string", "arrival_week": "int"}, looked_up_by="order_id")
+
 _POSITION = "landed_"
 
 
-class _Backlog:
-    """The landed tables of some entities as they stand now, and what a fact has not read of them."""
+class _Landed:
+    """The landed tables of some entities as they stand now."""
 
-    def __init__(self, landing: ParquetStore, entities: Sequence[Entity], position: str | None = None):
+    def __init__(self, landing: ParquetStore, entities: Sequence[Entity]):
         self._tables = {entity: landing.table(stored_schema(entity)) for entity in entities}
         self._newest = {entity: table.version() for entity, table in self._tables.items()}
-        versions_read = map(int, position.split("-")[1:]) if position else repeat(0)
-        self._read = dict(zip(entities, versions_read))
-        if any(self._read[entity] > self._newest[entity] for entity in entities):
-            raise ValueError(f"the fact was loaded from other landed tables than {landing.path}; rebuild it")
-        self.is_first = position is None
-        self.is_empty = self._read == self._newest
         # The random part lets a rebuild write at a position that has been written before.
         self.label = "-".join([_POSITION + uuid.uuid4().hex[:8], *map(str, self._newest.values())])
 
-    def all_records(self) -> dict[Entity, DataFrame]:
-        return {entity: table.read(version=self._newest[entity]) for entity, table in self._tables.items()}
+    def records(self, only: KeySet | None = None, weeks: Sequence[int] | None = None) -> dict[Entity, DataFrame]:
+        return {entity: table.read(only, self._newest[entity], weeks) for entity, table in self._tables.items()}
 
-    def new_records(self) -> dict[Entity, DataFrame]:
+    def unread_by(self, target: Table) -> dict[Entity, DataFrame]:
+        """The records that have landed since the target was last written, of those entities that have any."""
+        position = target.last_label(_POSITION)
+        read = dict(zip(self._tables, map(int, position.split("-")[1:]) if position else repeat(0)))
+        if any(read[entity] > self._newest[entity] for entity in read):
+            raise ValueError(f"{target.schema.name} was loaded from other landed tables; rebuild it")
         return {
-            entity: table.read_appended(self._read[entity], self._newest[entity])
+            entity: table.read_appended(read[entity], self._newest[entity])
             for entity, table in self._tables.items()
+            if read[entity] < self._newest[entity]
         }
 
 
-def catch_up_order_facts(landing: ParquetStore, warehouse: Store) -> bool:
-    """Revise the orders that newly landed records touch. Returns whether anything was written."""
-    backlog = _Backlog(landing, ORDER_FACT_ENTITIES, warehouse.table(FACT_ORDERS).last_label(_POSITION))
-    if backlog.is_empty:
+def catch_up_order_facts(landing: ParquetStore, warehouse: Store, earlier: OrderRecords | None = None) -> bool:
+    """Revise the orders that newly landed records touch. Returns whether anything was written.
+
+    Args:
+        earlier: rows from before the stream that are not among the landed tables, but already in the fact.
+    """
+    landed, fact = _Landed(landing, ORDER_FACT_ENTITIES), warehouse.table(FACT_ORDERS)
+    if not (unread := landed.unread_by(fact)):
         return False
-    touched = None if backlog.is_first else KeySet(touched_orders(backlog.new_records()))
-    return revise_order_facts(backlog.all_records(), warehouse, touched, backlog.label)
+    index = landing.table(ORDER_WEEKS)
+
+    def note_weeks() -> None:
+        if unnoted := landed.unread_by(index):
+            index.append(_mentions(unnoted).distinct(), landed.label)
+
+    if earlier is None and fact.last_label(_POSITION) is None:
+        load_all = partial(revise_order_facts, landed.records(), warehouse, landed.label)
+        return run_all(landing.spark, {"first load": load_all, ORDER_WEEKS.name: note_weeks})[0].status == "done"
+
+    note_weeks()
+    touched = KeySet(_mentions(unread).select("order_id"))
+    records = _histories(landed, touched, materialize(index.read(touched).distinct()))
+    return revise_order_facts(with_earlier(records, earlier, touched) if earlier else records, warehouse, landed.label)
+
+
+def _mentions(records: Mapping[Entity, DataFrame]) -> DataFrame:
+    week = week_number("arrived_at").alias("arrival_week")
+    return union_all(rows.select("order_id", week) for rows in records.values())
+
+
+def _histories(landed: _Landed, touched: KeySet, places: DataFrame) -> OrderRecords:
+    """All landed records of the touched orders, given the `places` where they lie.
+
+    Weeks that hold few of the orders are searched for just those, so that their ids can be pushed
+    into the scan even if the batch as a whole has too many.
+    """
+    counts = sorted(places.groupBy("arrival_week").count().collect(), key=lambda week: week["count"])
+    weeks = [week for week, _ in counts]
+    quiet = sum(total <= joins.MAX_PUSHED_KEYS for total in accumulate(count for _, count in counts))
+    parts = [landed.records(touched, weeks)]
+    if 0 < quiet < len(weeks):
+        stragglers = KeySet(places.where(F.col("arrival_week").isin(weeks[:quiet])).select("order_id"))
+        parts = [landed.records(stragglers, weeks[:quiet]), landed.records(touched, weeks[quiet:])]
+    records = {entity: union_all(part[entity] for part in parts) for entity in ORDER_FACT_ENTITIES}
+    return records | {ORDERS: materialize(records[ORDERS])}
+
+
+def catch_up_order_lines(landing: ParquetStore, warehouse: Store) -> bool:
+    """Upsert the newly landed order lines. Returns whether anything was written."""
+    landed = _Landed(landing, [ORDER_DETAILS])
+    unread = landed.unread_by(warehouse.table(FACT_ORDER_LINES))
+    return bool(unread) and revise_order_lines(unread[ORDER_DETAILS], warehouse, landed.label)
 
 
 def catch_up_inventory_facts(landing: ParquetStore, warehouse: Store) -> bool:
     """Append the newly landed stock readings. Returns whether anything was written."""
-    backlog = _Backlog(landing, [INVENTORY], warehouse.table(FACT_INVENTORY).last_label(_POSITION))
-    if backlog.is_empty:
-        return False
-    return load_inventory_facts(backlog.new_records()[INVENTORY], warehouse, backlog.label)
+    landed = _Landed(landing, [INVENTORY])
+    unread = landed.unread_by(warehouse.table(FACT_INVENTORY))
+    return bool(unread) and load_inventory_facts(unread[INVENTORY], warehouse, landed.label)
 
 
 def rebuild_from_landing(landing: ParquetStore, warehouse: Store) -> list[Outcome]:
     """Replace both facts by those of all landed records. Later runs catch up from there."""
 
     def rebuild_orders() -> bool:
-        backlog = _Backlog(landing, ORDER_FACT_ENTITIES)
-        return rebuild_order_facts(backlog.all_records(), warehouse, backlog.label)
+        landed = _Landed(landing, ORDER_FACT_ENTITIES)
+        return rebuild_order_facts(landed.records(), warehouse, landed.label)
 
     def rebuild_inventory() -> bool:
-        backlog = _Backlog(landing, [INVENTORY])
-        return rebuild_inventory_facts(backlog.all_records()[INVENTORY], warehouse, backlog.label)
+        landed = _Landed(landing, [INVENTORY])
+        return rebuild_inventory_facts(landed.records()[INVENTORY], warehouse, landed.label)
 
     return run_all(landing.spark, {FACT_ORDERS.name: rebuild_orders, FACT_INVENTORY.name: rebuild_inventory})
 
 
-_CATCH_UP = {FACT_ORDERS.name: catch_up_order_facts, FACT_INVENTORY.name: catch_up_inventory_facts}
-
-
 def stream_to_facts(
     log: DataFrame,
     landing: ParquetStore,
@@ -104,23 +169,41 @@ def stream_to_facts(
     facts: Sequence[TableSchema] = (FACT_ORDERS, FACT_INVENTORY),
     entities: Sequence[Entity] = STREAMED,
     write_interval_seconds: float = WRITE_INTERVAL_SECONDS,
+    earlier: OrderRecords | None = None,
+    with_dashboard: bool = False,
 ) -> list[Outcome]:
     """Land the `entities` of a streaming log, and keep the `facts` up to date.
 
     Facts catch up once per write interval, while landing goes on, and again at the end. A fact that
     fails stops neither the stream nor the other fact. It is tried again the next time, and only a
     failure that is left at the end is raised.
+
+    Args:
+        earlier: the rows that `plans.facts.start_from` loaded the warehouse with. Every record beats them.
+        with_dashboard: also keep the order lines, and refresh the dashboard whenever both order facts caught up.
     """
+    loaders = {
+        FACT_ORDERS.name: partial(catch_up_order_facts, earlier=earlier),
+        FACT_ORDER_LINES.name: catch_up_order_lines,
+        FACT_INVENTORY.name: catch_up_inventory_facts,
+    }
+    shown = [FACT_ORDERS.name, FACT_ORDER_LINES.name] if with_dashboard else []
     written = set()
 
-    def catch_up(name: str) -> bool:
-        if _CATCH_UP[name](landing, warehouse):
+    def load(name: str) -> bool:
+        if loaders[name](landing, warehouse):
             written.add(name)
         return name in written
 
+    def catch_up() -> list[Outcome]:
+        names = [*[fact.name for fact in facts], *shown]
+        outcomes = run_side_by_side(landing.spark, {name: partial(load, name) for name in names})
+        if with_dashboard and not any(outcome.error for outcome in outcomes if outcome.step in shown):
+            outcomes.append(run_step(DASHBOARD.name, partial(store_dashboard_of_warehouse, warehouse)))
+        return outcomes
+
     for entity in entities:
         landing.table(stored_schema(entity))
-    loads = {fact.name: partial(catch_up, fact.name) for fact in facts}
-    chore = Chore(partial(run_side_by_side, landing.spark, loads), write_interval_seconds)
+    chore = Chore(catch_up, write_interval_seconds)
     run_stream(log, partial(land_batch, landing, entities=entities), checkpoint, pace, chore=chore)
-    return run_all(landing.spark, loads)
+    return raise_failures(catch_up())

@@ -2,53 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.measures import choose
-from tillworks.schemas import STREAMED, TableSchema
-from tillworks.session import shuffle_partitions
+from tillworks.operators.frames import union_all
+from tillworks.schemas import TableSchema
+from tillworks.session import materialize
 from tillworks.sinks.parquet import ParquetStore
-from tillworks.sources.record_log import is_record_of, parse_log, sent_value
+from tillworks.sources.record_log import own_id, parse_records
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
+from tillworks.streaming.state import per_key, require_same_stream
 
 DISTINCT_RECORDS = TableSchema(
     "distinct_records",
     {"payload_text": "string", "record_type": "string", "record_id": "string", "kept_seq_no": "bigint"},
 )
 
-_LANES_PER_PARTITION = 4
-
-
-def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pass one row per value of `columns`, however far apart its copies arrive.
-
-    Spark's streaming deduplication sends all copies of a value to one task. A first step thins
-    them out in separate lanes by `seq_no`, so that the second sees only one copy per lane.
-    """
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(stream.sparkSession)
-    in_lanes = stream.withColumn("lane", F.pmod(F.xxhash64("seq_no"), lanes))
-    return in_lanes.dropDuplicates([*columns, "lane"]).drop("lane").dropDuplicates(list(columns))
-
 
 def keep_distinct_records(log: DataFrame, store: ParquetStore, checkpoint: str, pace: Pace = CATCH_UP) -> None:
     """Append each distinct payload of the seven entities once.
 
-    Copies are equal byte for byte, so a correction under the same id passes. The state holds a
-    SHA-256 digest per payload, and copies are dropped before they are parsed.
+    Copies are equal byte for byte, so a correction under the same id passes. The state holds one
+    SHA-256 digest per payload. Payloads travel beside it, and copies are dropped before they are parsed.
     """
-    digested = log.select("seq_no", "payload", F.unhex(F.sha2("payload", 256)).alias("digest")).dropna()
-    record_id = choose("record_type", {entity.name: sent_value(entity.id) for entity in STREAMED})
-    records = (
-        parse_log(first_sightings(digested, ["digest"]))
-        .where(is_record_of(STREAMED))
-        .select(
+    table, identity = store.table(DISTINCT_RECORDS), ["digest", "seq_no"]
+
+    def handle(batch: DataFrame, label: str) -> None:
+        require_same_stream(table, label)
+        rows = materialize(batch)
+        firsts = rows.where("is_new").select(*identity)
+        kept = rows.dropna(subset="payload").join(firsts, identity, "left_semi").dropDuplicates(identity)
+        listed = parse_records(materialize(kept)).select(
             F.col("payload").cast("string").alias("payload_text"),
             "record_type",
-            record_id.alias("record_id"),
+            own_id().alias("record_id"),
             F.col("seq_no").alias("kept_seq_no"),
         )
-    )
-    run_stream(records, store.table(DISTINCT_RECORDS).append, checkpoint, pace)
+        table.append(listed, label)
+
+    digested = log.select("seq_no", "payload").dropna().withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    sightings = per_key(digested, ["digest"], F.min("seq_no").alias("seq_no")).drop("first_seen")
+    run_stream(union_all([sightings, digested]), handle, checkpoint, pace, output_mode="update")

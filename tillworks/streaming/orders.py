@@ -7,23 +7,21 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.measures import first_that_applies
 from tillworks.functions.values import to_money
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import KeySet, lookup
 from tillworks.schemas import MONEY, ORDER_DETAILS, ORDERS, PAID, PAYMENTS, PENDING, SHIPMENTS, TableSchema
 from tillworks.session import materialize
 from tillworks.sinks.parquet import ParquetStore
-from tillworks.sources.record_log import entity_rows, parse_records, read_entity, sent_value
-from tillworks.sources.shop import current, typed
+from tillworks.sources.record_log import parse_records, read_entity, sent_value
+from tillworks.sources.shop import typed
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
+from tillworks.streaming.state import require_same_stream, weeks_of
 
 CURRENT_ORDERS = TableSchema(
     "current_orders",
-    {
-        **{field.column: field.type for field in ORDERS.fields},
-        "previous_status": "string",
-        "outcome": "string",
-        "log_seq_no": "bigint",
-    },
+    {**{field.column: field.type for field in ORDERS.fields}, "log_seq_no": "bigint"},
     key=("order_id",),
 )
 PAYMENT_MATCHES = TableSchema(
@@ -52,7 +50,10 @@ ORDER_COMPLETENESS = TableSchema(
 _PAID_PAYMENTS = TableSchema(
     "paid_payments",
     {"order_id": "string", "paid_at": "timestamp", "seq_no": "bigint", "payment_id": "string", "amount": MONEY},
+    looked_up_by="order_id",
+    weekly_by="paid_at",
 )
+_STARTING_ORDERS = TableSchema("starting_orders", {"order_id": "string", "previous_status": "string"})
 
 _NEEDED_FOR_FACTS = (ORDER_DETAILS, ORDERS, PAYMENTS, SHIPMENTS)
 _MICROSECOND = dt.timedelta(microseconds=1)
@@ -60,36 +61,37 @@ _MICROSECOND = dt.timedelta(microseconds=1)
 
 def seed_current_orders(orders: DataFrame, store: ParquetStore) -> None:
     """Start the table of current orders from landed ones, unless it has been started."""
-    table = store.table(CURRENT_ORDERS)
-    if table.is_empty():
-        starting = {
-            "previous_status": F.col("order_status"),
-            "outcome": F.lit("retained"),
-            "log_seq_no": F.lit(None).cast("bigint"),
-        }
-        table.replace(orders.withColumns(starting))
+    table, starting = store.table(CURRENT_ORDERS), store.table(_STARTING_ORDERS)
+    if not table.version():
+        starting.replace(orders.select("order_id", F.col("order_status").alias("previous_status")))
+        table.replace(orders.withColumn("log_seq_no", F.lit(None).cast("bigint")))
 
 
 def merge_orders(log: DataFrame, store: ParquetStore, checkpoint: str, pace: Pace = CATCH_UP) -> None:
-    """Upsert order records into the table of current orders.
+    """Upsert order records into the table of current orders, where a record replaces a starting row whole.
 
-    A record replaces a starting row whole, and a row from the log only if it is newer.
-    `previous_status` and `outcome` always compare with the starting row.
+    The stream's state holds each order's newest record, so the table is never read.
     """
     table = store.table(CURRENT_ORDERS)
 
     def handle(batch: DataFrame, label: str) -> None:
-        incoming = materialize(current(batch, ORDERS))
-        stored = table.read(KeySet(incoming.select("order_id"))).drop(*ORDERS.columns[1:])
-        is_new = F.col("outcome").isNull() | (F.col("outcome") == "inserted")
-        merged = (
-            incoming.join(stored, "order_id", "left")
-            .where(F.col("log_seq_no").isNull() | (F.col("seq_no") > F.col("log_seq_no")))
-            .withColumns({"outcome": F.when(is_new, "inserted").otherwise("replaced"), "log_seq_no": F.col("seq_no")})
-        )
-        table.upsert(merged.select(*CURRENT_ORDERS.columns), label)
+        require_same_stream(table, label)
+        table.upsert(materialize(batch), label)
 
-    run_stream(typed(read_entity(log, ORDERS), ORDERS), handle, checkpoint, pace)
+    record = F.struct(F.col("seq_no").alias("log_seq_no"), *ORDERS.columns[1:])
+    named = typed(read_entity(log, ORDERS), ORDERS).dropna(subset="order_id")
+    newest = named.groupBy("order_id").agg(F.max(record).alias("record")).select("order_id", "record.*")
+    run_stream(newest, handle, checkpoint, pace, output_mode="update")
+
+
+def merge_outcomes(store: ParquetStore) -> DataFrame:
+    """The current orders with the `previous_status` of their starting row, and the `outcome` of all merges."""
+    starting = store.table(_STARTING_ORDERS).read().withColumn("has_start", F.lit(True))
+    outcome = first_that_applies(
+        {"retained": F.col("log_seq_no").isNull(), "replaced": F.col("has_start")}, otherwise="inserted"
+    )
+    compared = store.table(CURRENT_ORDERS).read().join(starting, "order_id", "left")
+    return compared.select(*ORDERS.columns, "previous_status", outcome.alias("outcome"))
 
 
 def match_payments(
@@ -102,25 +104,28 @@ def match_payments(
 ) -> None:
     """Give each placed order its first successful payment that arrived close enough to it.
 
-    A late order record can move the time of placing back, and with it the window. So payments are
-    kept, and the orders that a batch touches are matched afresh.
+    A late order record can move the time of placing back, and with it the window. So the stream's state
+    holds that time, payments are kept by week, and the orders that a batch names are matched afresh.
     """
     matches, payments = store.table(PAYMENT_MATCHES), store.table(_PAID_PAYMENTS)
 
     def handle(batch: DataFrame, label: str) -> None:
-        parsed = materialize(batch)
-        placed = entity_rows(parsed, ORDERS).where(F.col("order_status") == PENDING)
-        placed = placed.select("order_id", F.col("arrived_at").alias("placed_at")).dropna()
-        paid = entity_rows(parsed, PAYMENTS).where((F.col("payment_status") == PAID) & F.col("order_id").isNotNull())
-        paid = paid.withColumns({"paid_at": F.col("arrived_at"), "amount": to_money(F.col("amount"))})
-        payments.append(paid.select(*_PAID_PAYMENTS.columns), label)
-
-        touched = KeySet(placed.select("order_id").union(paid.select("order_id")))
-        placed = placed.unionByName(matches.read(touched).select("order_id", "placed_at"))
-        placed = placed.groupBy("order_id").agg(F.min("placed_at").alias("placed_at"))
-        matches.upsert(_first_payment(materialize(placed), payments.read(touched), early, late), label)
-
-    run_stream(parse_records(log, [ORDERS, PAYMENTS]).drop("payload"), handle, checkpoint, pace)
+        require_same_stream(payments, label)
+        rows = materialize(batch)
+        payments.append(rows.dropna(subset="paid_at").drop("placed_at"), label)
+        placed = rows.select("order_id", "placed_at").dropna()
+        window = [F.timestamp_micros(F.unix_micros("placed_at") + reach // _MICROSECOND) for reach in (-early, late)]
+        weeks = weeks_of(placed, *window)
+        nearby = payments.read(KeySet(placed.select("order_id")), weeks=weeks)
+        matches.upsert(_first_payment(placed, nearby, early, late), label)
+
+    records = parse_records(log, [ORDERS, PAYMENTS]).withColumn("order_id", sent_value(ORDERS.id))
+    is_placing = (F.col("record_type") == ORDERS.name) & (sent_value(ORDERS.field("order_status")) == PENDING)
+    placings = records.groupBy("order_id").agg(F.min(F.when(is_placing, F.col("arrived_at"))).alias("placed_at"))
+    paid = read_entity(log, PAYMENTS).where(F.col("payment_status") == PAID)
+    paid = paid.withColumns({"paid_at": F.col("arrived_at"), "amount": to_money(F.col("amount"))})
+    both = union_all([placings, paid.select(*_PAID_PAYMENTS.columns)]).dropna(subset="order_id")
+    run_stream(both, handle, checkpoint, pace, output_mode="update")
 
 
 def _first_payment(placed: DataFrame, payments: DataFrame, early: dt.timedelta, late: dt.timedelta) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import KeySet, lookup
 from tillworks.operators.ranking import top_per_group
-from tillworks.schemas import CANCELED, MONEY, MONEY_TOTAL, ORDER_DETAILS, ORDERS, TableSchema
+from tillworks.schemas import CANCELED, MONEY, MONEY_TOTAL, ORDER_DETAILS, ORDERS, Entity, TableSchema
 from tillworks.session import materialize
 from tillworks.sinks.parquet import ParquetStore, ParquetTable
 from tillworks.sources.record_log import read_entity
-from tillworks.sources.shop import current, typed
-from tillworks.streaming.dedup import first_sightings
+from tillworks.sources.shop import typed
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
+from tillworks.streaming.state import per_key, require_same_stream, weeks_of
 
 ORDERS_BY_DAY = TableSchema(
     "orders_by_day",
@@ -36,25 +36,33 @@ _COUNTED_ORDERS = TableSchema(
     "counted_orders",
     {
         "order_id": "string",
-        "seq_no": "bigint",
+        "first_seen": "timestamp",
         "order_date": "date",
         "order_count": "int",
         "canceled_count": "int",
         "revenue": MONEY,
     },
     key=("order_id",),
+    weekly_by="first_seen",
 )
 _COUNTED_LINES = TableSchema(
     "counted_lines",
     {
         "order_detail_id": "string",
-        "seq_no": "bigint",
+        "first_seen": "timestamp",
         "category": "string",
         "line_count": "int",
         "units": "int",
         "revenue": MONEY,
     },
     key=("order_detail_id",),
+    weekly_by="first_seen",
+)
+_WINDOW_COUNTS = TableSchema(
+    "window_counts",
+    {"window_start": "timestamp", "product_id": "string", "order_count": "bigint"},
+    key=("product_id", "window_start"),
+    weekly_by="window_start",
 )
 
 
@@ -63,7 +71,7 @@ def track_orders_by_day(log: DataFrame, store: ParquetStore, checkpoint: str, pa
     counted, totals = store.table(_COUNTED_ORDERS), store.table(ORDERS_BY_DAY)
 
     def handle(batch: DataFrame, label: str) -> None:
-        contributions = current(batch, ORDERS).withColumns(
+        contributions = batch.withColumns(
             {
                 "order_count": F.lit(1),
                 "canceled_count": (F.col("order_status") == CANCELED).cast("int"),
@@ -72,7 +80,7 @@ def track_orders_by_day(log: DataFrame, store: ParquetStore, checkpoint: str, pa
         )
         _revise_totals(contributions, counted, totals, label)
 
-    run_stream(typed(read_entity(log, ORDERS), ORDERS), handle, checkpoint, pace)
+    run_stream(_latest_versions(log, ORDERS), handle, checkpoint, pace, output_mode="update")
 
 
 def track_revenue_by_category(
@@ -87,37 +95,43 @@ def track_revenue_by_category(
     categories = materialize(products.select("product_id", "category"))
 
     def handle(batch: DataFrame, label: str) -> None:
-        contributions = lookup(current(batch, ORDER_DETAILS), categories, "product_id").withColumns(
+        contributions = lookup(batch, categories, "product_id").withColumns(
             {"line_count": F.lit(1), "units": F.col("quantity"), "revenue": F.col("subtotal")}
         )
         _revise_totals(contributions, counted, totals, label)
 
-    run_stream(typed(read_entity(log, ORDER_DETAILS), ORDER_DETAILS), handle, checkpoint, pace)
+    run_stream(_latest_versions(log, ORDER_DETAILS), handle, checkpoint, pace, output_mode="update")
+
+
+def _latest_versions(log: DataFrame, entity: Entity) -> DataFrame:
+    """From the stream's state, the latest version so far of each record that a batch names."""
+    key, *fields = entity.columns
+    versions = typed(read_entity(log, entity), entity).dropna(subset=key)
+    return per_key(versions, [key], F.max(F.struct("seq_no", *fields)).alias("latest")).select("*", "latest.*")
 
 
 def _revise_totals(contributions: DataFrame, counted: ParquetTable, totals: ParquetTable, label: str) -> None:
-    """Add the contributions that are newer than those counted, and withdraw the ones they replace.
+    """Add the contributions, and withdraw the ones they replace.
 
+    Only records that the stream's state knew before are looked up, and only in the weeks that it names.
     `totals` has a group column, a count and further sums. It is written first: were `counted`
-    written first, a retry in between would find nothing new and leave the totals behind.
+    written first, a retry in between would find nothing changed and leave the totals behind.
     """
+    require_same_stream(totals, label)
     (key,) = counted.schema.key
     group, *measures = totals.schema.columns
-    offered = materialize(contributions.select(*counted.schema.columns))
-    known = counted.read(KeySet(offered.select(key))).select(key, F.struct("*").alias("old"))
-    newer = materialize(
-        offered.join(known, key, "left").where(F.col("old").isNull() | (F.col("seq_no") > F.col("old.seq_no")))
-    )
+    added = materialize(contributions.select(*counted.schema.columns, "is_new"))
+    known = added.where(~F.col("is_new"))
+    withdrawn = counted.read(KeySet(known.select(key)), weeks=weeks_of(known, "first_seen", "first_seen"))
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         amounts: Mapping[str, Column] = {name: F.col(name).cast(totals.schema.columns[name]) for name in measures}
         return rows.select(group, *[(sign * amount).alias(name) for name, amount in amounts.items()])
 
-    withdrawn = newer.where(F.col("old").isNotNull()).select("old.*")
     sums = [F.coalesce(F.sum(name), F.lit(0)).cast(totals.schema.columns[name]).alias(name) for name in measures]
-    revised = totals.read().unionByName(signed(newer, 1)).unionByName(signed(withdrawn, -1)).groupBy(group).agg(*sums)
+    revised = totals.read().unionByName(signed(added, 1)).unionByName(signed(withdrawn, -1)).groupBy(group).agg(*sums)
     totals.replace(revised.where(F.col(measures[0]) > 0), label)
-    counted.upsert(newer.drop("old"), label)
+    counted.upsert(added.drop("is_new"), label)
 
 
 def track_trending_products(
@@ -132,26 +146,27 @@ def track_trending_products(
     """Keep the products in the most distinct orders, per sliding window of arrival time.
 
     Counts only ever rise, so a window's new leaders are among its old leaders and the products
-    whose count changed in the batch. Nothing else is read.
+    whose count changed in the batch. Nothing else is read. The stream's state holds one entry per
+    window, product and order, by which it knows a purchase that has been counted.
     """
     window = F.window("arrived_at", f"{window_hours} hours", f"{slide_hours} hours")
     purchases = (
         read_entity(log, ORDER_DETAILS)
         .dropna(subset=["order_id", "product_id"])
-        .select("seq_no", window["start"].alias("window_start"), "product_id", "order_id")
-    )
-    counts = (
-        first_sightings(purchases, ["window_start", "product_id", "order_id"])
-        .groupBy("window_start", "product_id")
-        .agg(F.count("*").alias("order_count"))
+        .select(window["start"].alias("window_start"), "product_id", "order_id")
     )
-    table = store.table(TRENDING_PRODUCTS)
+    table, counts = store.table(TRENDING_PRODUCTS), store.table(_WINDOW_COUNTS)
+    key, total = _WINDOW_COUNTS.key, F.sum("order_count").alias("order_count")
 
     def handle(batch: DataFrame, label: str) -> None:
-        changed = materialize(batch)
+        require_same_stream(table, label)
+        gains = materialize(batch.where("is_new").groupBy(*key).agg(F.count("*").alias("order_count")))
+        so_far = counts.read(KeySet(gains.select(*key)), weeks=weeks_of(gains, "window_start", "window_start"))
+        changed = materialize(gains.unionByName(so_far).groupBy(*key).agg(total))
         leaders = table.read(KeySet(changed.select("window_start"))).drop("rank_no")
         candidates = leaders.unionByName(changed).groupBy("window_start", "product_id")
         candidates = candidates.agg(F.max("order_count").alias("order_count"))
         table.upsert(top_per_group(candidates, ["window_start"], [F.desc("order_count"), "product_id"], count), label)
+        counts.upsert(changed, label)
 
-    run_stream(counts, handle, checkpoint, pace, output_mode="update")
+    run_stream(per_key(purchases, purchases.columns), handle, checkpoint, pace, output_mode="update")

@@ -13,7 +13,7 @@ from tests.support import Crash, assert_rows, assert_same_table, crash, data_fil
 from tillworks import schemas
 from tillworks.crosscheck import with_views
 from tillworks.folders import Folder
-from tillworks.plans import catalog, daily, facts
+from tillworks.plans import catalog, customer_history, daily, facts, reconciliation
 from tillworks.plans.calendar import extend_calendar
 from tillworks.plans.dashboard import DASHBOARD, store_dashboard
 from tillworks.plans.static_load import StaticLoad
@@ -104,7 +104,7 @@ def test_a_log_can_be_applied_again_after_a_stop_or_a_success(spark, store, dirt
     landed = facts.landed_order_records(shop)
     facts.rebuild_order_facts(landed, store)
     with monkeypatch.context() as broken, pytest.raises(Crash):
-        broken.setattr(Folder, "touch", crash)
+        broken.setattr(Folder, "claim", crash)
         facts.apply_log(shop.record_log(), landed, store)
 
     facts.apply_log(shop.record_log(), landed, store)
@@ -188,3 +188,37 @@ def test_a_warehouse_table_with_wrong_columns_stops_only_its_own_fact(spark, at)
         daily.run_daily(line_frame(spark, FEEDS), at)
 
     assert at.warehouse.table(schemas.FACT_INVENTORY).read().count() == 1
+
+
+def test_customer_versions_are_closed_by_later_deliveries_and_never_repeated(spark, store):
+    days = [dt.date(2026, 1, day) for day in (1, 2, 3, 4)]
+    exports = [["1,Kim,,,", "2,Sam,,,"], ["1,Kim,,,soon"], ["1,Kim,,,", "1,Kim ,,,"], ["1,Kim,,,", ",Nobody,,,"]]
+    deliveries = [
+        line_frame(spark, {"customers": [EXPORTS["customers"][0], *texts]}, day, first_id=10 * day.day)
+        for day, texts in zip(days, exports)
+    ]
+
+    written = [customer_history.apply_deliveries(lines, store) for lines in [*deliveries, deliveries[2]]]
+
+    assert written == [True, False, True, True, False]
+    assert_rows(
+        store.table(customer_history.CUSTOMER_HISTORY).read().drop("email", "address", "signup_date"),
+        [
+            ("1", 1, "Kim", days[0], days[2]),
+            ("1", 2, "Kim ", days[2], days[3]),
+            ("1", 3, "Kim", days[3], None),
+            ("2", 1, "Sam", days[0], None),
+        ],
+    )
+
+
+def test_control_totals_reveal_a_record_that_landed_twice(spark, at):
+    lines = line_frame(spark, FEEDS)
+    daily.run_daily(lines, at)
+    orders = at.landing.table(schemas.stored_schema(schemas.ORDERS))
+    orders.append(orders.read())
+
+    assert not reconciliation.reconcile(lines, at)
+
+    unbalanced = at.quarantine.table(reconciliation.CONTROL_TOTALS).read().where("NOT balanced")
+    assert_rows(unbalanced, [("orders", 1, 0, 0, 1, 1, 2, Decimal("9.5"), Decimal(19), False)])

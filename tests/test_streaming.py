@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import json
+import os
 import threading
 import time
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import add_log_file, assert_rows, log_frame, log_rows
-from tillworks.schemas import FACT_INVENTORY, FACT_ORDERS, TableSchema
-from tillworks.sinks.log import BrokerLog
+from tests.support import START, add_log_file, assert_rows, log_frame, log_rows
+from tillworks.schemas import FACT_INVENTORY, FACT_ORDERS, INVENTORY, TableSchema, stored_schema
+from tillworks.sinks.log import SOURCED_LOG, BrokerLog
 from tillworks.sources.record_log import read_log_stream
 from tillworks.steps import StepsFailed
 from tillworks.streaming import monitoring
+from tillworks.streaming.dedup import DISTINCT_RECORDS, keep_distinct_records
 from tillworks.streaming.facts import rebuild_from_landing, stream_to_facts
 from tillworks.streaming.landing import DEAD_LETTERS
+from tillworks.streaming.producer import ingest_messages, read_messages
 from tillworks.streaming.runner import Chore, Pace, run_stream
 
 ORDER = {"record_type": "orders", "OrderID": "1", "OrderDate": "2025-11-10", "TotalAmount": 9.5}
@@ -61,6 +66,57 @@ def test_neither_a_lost_checkpoint_nor_a_rebuild_repeats_a_record(log, store, ru
     assert store.table(FACT_ORDERS).version() == 0
 
 
+def test_a_restored_file_lands_however_old_its_date(log, store, run_to_facts):
+    add_log_file(log, log_rows([READING]))
+    run_to_facts()
+
+    add_log_file(log, log_rows([READING | {"StockLevel": 5}], first_seq_no=1))
+    os.utime(log / "part-1.parquet", (START.timestamp() - 8 * 86_400,) * 2)
+    run_to_facts()
+
+    assert_rows(store.table(FACT_INVENTORY).read().select("stock_level"), [(4,), (5,)])
+
+
+def test_another_record_at_a_landed_position_stops_the_stream(log, run_to_facts):
+    add_log_file(log, log_rows([READING]))
+    run_to_facts()
+    add_log_file(log, log_rows([READING | {"StockLevel": 5}]))
+
+    with pytest.raises(StreamingQueryException, match="came again with other content"):
+        run_to_facts()
+
+
+def test_the_state_has_one_entry_per_distinct_record_and_must_not_be_lost(spark, log, store, tmp_path):
+    add_log_file(log, log_rows([ORDER] * 300 + [LINE]))
+    add_log_file(log, log_rows([ORDER, READING], first_seq_no=400))
+
+    keep_distinct_records(read_log_stream(spark, log, max_files_per_batch=1), store, tmp_path / "state")
+
+    assert spark.read.format("statestore").load(str(tmp_path / "state")).count() == 3
+    assert_rows(store.table(DISTINCT_RECORDS).read().select("kept_seq_no"), [(0,), (300,), (401,)])
+    with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
+        keep_distinct_records(read_log_stream(spark, log), store, tmp_path / "new state")
+
+
+def test_a_producers_messages_are_logged_once_in_order_of_time_and_offset(spark, log, at):
+    def send(name: str, *messages: str) -> None:
+        (log / name).write_text("\n".join(messages))
+        fields = ("partition_key", "shard_offset", "arrived_at", "payload")
+        parts = {field: f"split_part(value, '|', {place})" for place, field in enumerate(fields, 1)}
+        ingest_messages(read_messages(spark, "text", {"path": str(log)}, parts), at.log, at.landing, at.checkpoint)
+
+    log.mkdir()
+    at.log.publish(log_frame(spark, ["made up"] * 3))
+    send("first", "a|1|2025-01-03|x", "a|2|2025-01-01|x", f"b|1|2025-01-02|{json.dumps(READING)}", "b|2|2025-01-04|y")
+    send("second", "a|2|2025-01-01|x", "a|3|2025-01-05|z", "a|3|2025-01-05|z")
+
+    logged = at.log.read(SOURCED_LOG).dropna(subset="source").select("seq_no", "partition_key", "source_offset")
+    assert_rows(logged, [(3, "b", 1), (4, "a", 1), (5, "a", 2), (6, "b", 2), (7, "a", 3)])
+    assert_rows(at.landing.table(stored_schema(INVENTORY)).read().select("seq_no", "stock_level"), [(3, 4)])
+    with pytest.raises(StreamingQueryException, match="came again with other content"):
+        send("third", "b|2|2025-01-04|changed")
+
+
 def test_stock_is_loaded_although_the_order_fact_fails(log, store, run_to_facts):
     store.table(TableSchema(FACT_ORDERS.name, {"wrong": "int"}))
     add_log_file(log, log_rows([ORDER, READING]))

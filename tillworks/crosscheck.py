@@ -47,9 +47,9 @@ def _money(number: str, digits: int = 10) -> str:
     return f"TRY_CAST(round({shortest}, 2) AS DECIMAL({digits}, 2))"
 
 
-def _newest(rows: str, key: str) -> str:
+def _newest(rows: str, key: str, recency: str = "seq_no") -> str:
     return f"""SELECT * FROM {rows} WHERE {key} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY seq_no DESC) = 1"""
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {recency} DESC) = 1"""
 
 
 def _cell(name: str) -> str:
@@ -239,9 +239,14 @@ SHARED_VIEWS = {
         FROM log_records WHERE record_type = 'payments'""",
     "logged_shipments": f"""SELECT seq_no, order_id, {_day("(body ->> 'DeliveryDate')")} AS delivery_date
         FROM log_records WHERE record_type = 'shipments'""",
+    "logged_steps": f"""SELECT seq_no, order_id, body ->> 'Status' AS order_status,
+            {_day("(body ->> 'StatusDate')")} AS status_date
+        FROM log_records WHERE record_type = 'order_status_history'""",
     "logged_readings": f"""SELECT seq_no, record_id AS inventory_id, body ->> 'ProductID' AS product_id,
             units AS stock_level, {_time("(body ->> 'LastUpdated')")} AS last_updated
         FROM log_records WHERE record_type = 'inventory'""",
+    "merged_orders": _newest(_landed_then_logged("orders"), "order_id", recency="(age, seq_no)"),
+    "merged_lines": _newest(_landed_then_logged("lines"), "order_detail_id", recency="(age, seq_no)"),
     "landed_order_facts": _order_facts(*[f"all_{kind}" for kind in _ORDER_FACT_INPUTS]),
     "logged_order_facts": _order_facts(*[f"logged_{kind}" for kind in _ORDER_FACT_INPUTS]),
     "refreshed_order_facts": _order_facts(*map(_landed_then_logged, _ORDER_FACT_INPUTS), recency="(age, seq_no)"),

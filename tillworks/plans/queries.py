@@ -17,16 +17,18 @@ from tillworks import schemas
 from tillworks.functions.measures import choose
 from tillworks.operators.joins import lookup
 from tillworks.operators.overview import common_columns, record_overview
-from tillworks.plans import catalog, dashboard, facts, publishing, static_load
+from tillworks.plans import catalog, customer_history, dashboard, facts, publishing, reconciliation, static_load
 from tillworks.plans.calendar import extend_calendar
 from tillworks.plans.daily import Locations, run_daily
 from tillworks.reports.star import quarterly_sales
 from tillworks.session import scratch_folder
 from tillworks.sinks.archive import RECORDS_PER_FILE, Archive
 from tillworks.sinks.database import Database, embedded_database_url
+from tillworks.sinks.log import SOURCED_LOG
 from tillworks.sinks.parquet import ParquetStore
 from tillworks.sources.record_log import parse_log, sent_value
 from tillworks.sources.shop import Shop
+from tillworks.streaming.landing import land_entities
 
 
 def publish_feeds(spark: SparkSession, data_dir: str, max_records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
@@ -41,8 +43,8 @@ def publish_feeds(spark: SparkSession, data_dir: str, max_records_per_file: int
         choose("record_type", {feed: columns[name] for feed, columns in common.items()}).alias(name)
         for name in ("record_id", "order_id", "amount", "units", "time_text")
     ]
-    published = parse_log(at.log.read(), schemas.FEEDS)
-    return published.select(F.col("seq_no").alias("line_id"), "record_type", *listed, "partition_key")
+    published = parse_log(at.log.read(SOURCED_LOG), schemas.FEEDS)
+    return published.select(F.col("source_offset").alias("line_id"), "record_type", *listed, "partition_key")
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,16 @@ def daily_run_feeds_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return at.warehouse.table(schemas.FACT_ORDERS).read()
 
 
+def reconcile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feeds into the log of another sender and land it, with control totals for every stage."""
+    shop, at = Shop(spark, data_dir), Locations.under(spark, scratch_folder(spark, "reconcile"))
+    at.log.publish(shop.record_log())
+    publishing.publish_lines(shop.csv_lines(), at.log, at.archive, at.quarantine)
+    land_entities(at.log.stream(), at.landing, at.checkpoint)
+    reconciliation.reconcile(shop.csv_lines(), at, earlier=shop.record_log())
+    return at.quarantine.table(reconciliation.CONTROL_TOTALS).read()
+
+
 def load_static_data(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """The whole static load, staged under the run date (today), with a row of counts per target."""
     at = Locations.under(spark, scratch_folder(spark, "static"))
@@ -95,6 +107,13 @@ def load_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_dimension(spark, data_dir, static_load.CUSTOMERS)
 
 
+def load_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer across the exports, with the days for which it was valid."""
+    warehouse = _scratch_store(spark, "warehouse")
+    customer_history.apply_deliveries(Shop(spark, data_dir).csv_lines(), warehouse)
+    return warehouse.table(customer_history.CUSTOMER_HISTORY).read()
+
+
 def load_dim_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotion dimension from its export, with decimal discounts and typed dates."""
     return _load_dimension(spark, data_dir, static_load.PROMOTIONS)

@@ -14,12 +14,13 @@ from tillworks import schemas
 from tillworks.functions.measures import ratio
 from tillworks.operators.overview import record_overview
 from tillworks.plans.catalog import load_product_dimension
-from tillworks.plans.facts import ORDER_FACT_ENTITIES
+from tillworks.plans.dashboard import DASHBOARD
+from tillworks.plans.facts import ORDER_FACT_ENTITIES, landed_order_records, start_from
 from tillworks.schemas import TableSchema
 from tillworks.session import scratch_folder
 from tillworks.sinks.parquet import ParquetStore
 from tillworks.sources.shop import Shop
-from tillworks.streaming import dedup, monitoring, orders, sales, stock
+from tillworks.streaming import dedup, monitoring, notices, orders, sales, stock
 from tillworks.streaming.facts import stream_to_facts
 from tillworks.streaming.landing import land_entities
 
@@ -50,12 +51,31 @@ def stream_to_fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table(schemas.FACT_INVENTORY).read()
 
 
+def stream_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six dashboard visuals, read from a star schema that the stream carries on from the landed tables."""
+    shop, (store, checkpoint) = Shop(spark, data_dir), _scratch(spark)
+    earlier = landed_order_records(shop)
+    load_product_dimension(shop, store)
+    start_from(earlier, store)
+    stream_to_facts(
+        shop.record_stream(),
+        store,
+        store,
+        checkpoint,
+        facts=[schemas.FACT_ORDERS],
+        entities=ORDER_FACT_ENTITIES,
+        earlier=earlier,
+        with_dashboard=True,
+    )
+    return store.table(DASHBOARD).read()
+
+
 def merge_log_into_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed orders with the log's order records upserted, and what happened to each."""
     shop, (store, checkpoint) = Shop(spark, data_dir), _scratch(spark)
     orders.seed_current_orders(shop.orders, store)
     orders.merge_orders(shop.record_stream(), store, checkpoint)
-    return store.table(orders.CURRENT_ORDERS).read().drop("log_seq_no")
+    return orders.merge_outcomes(store)
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +111,15 @@ def stream_order_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(orders.track_completeness, Shop(spark, data_dir).record_stream(), orders.ORDER_COMPLETENESS)
 
 
+def stream_order_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One notice to the customer each time an order is first reported shipped, delivered or canceled."""
+    shop = Shop(spark, data_dir)
+    return _run(notices.fill_outbox, _in_one_batch(shop), notices.NOTICES, shop=shop)
+
+
 def stream_stock_alerts(spark: SparkSession, data_dir: str, low_below: int = 20) -> DataFrame:
     """An alert each time a product's streamed stock falls low or recovers."""
-    # Files need not have been written in log order, so all that are there form one batch.
-    log = Shop(spark, data_dir).record_stream(max_files_per_batch=None)
+    log = _in_one_batch(Shop(spark, data_dir))
     return _run(stock.raise_stock_alerts, log, stock.STOCK_ALERTS, low_below=low_below)
 
 
@@ -109,6 +134,11 @@ def stream_feed_gaps(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
     return _run(monitoring.track_activity, log, monitoring.ACTIVITY_STRETCHES, gap_minutes=gap_minutes)
 
 
+def _in_one_batch(shop: Shop) -> DataFrame:
+    """For jobs that need the log's order, in which its files need not have been written."""
+    return shop.record_stream(max_files_per_batch=None)
+
+
 def _scratch(spark: SparkSession) -> tuple[ParquetStore, str]:
     root = scratch_folder(spark, "stream")
     return ParquetStore(spark, f"{root}/tables"), f"{root}/checkpoint"

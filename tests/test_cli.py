@@ -74,12 +74,24 @@ def test_the_facts_are_loaded_and_stay_the_same_through_maintenance(run, deliver
     assert run("replay", "--first-day", "2025-12-01", "--last-day", "2025-12-31") == 0
     assert run("rebuild-facts") == 0
     assert run("stream", "--catch-up") == 0
+    assert run("reconcile") == 0
 
     assert_rows(result_of("sql", "TABLE fact_orders"), [ORDER_FACT])
     assert_rows(result_of("sql", "TABLE fact_inventory"), [INVENTORY_FACT])
     assert_rows(result_of("sql", "SELECT reason FROM quarantined_lines"), [("bad_number",)])
 
 
+@pytest.mark.parametrize("route", [["daily"], ["load-static", "publish", "stream"]], ids=" ".join)
+def test_both_routes_lead_from_an_empty_root_to_the_same_facts(spark, delivery, at, tmp_path, route):
+    for command in route:
+        options = ["--catch-up"] if command == "stream" else delivery
+        retries = ["--retries", "0"] if command in ("daily", "load-static") else []
+        assert main([command, *options, *retries, "--root", str(tmp_path)], spark) == 0
+
+    assert_rows(at.warehouse.table(schemas.FACT_ORDERS).read(), [ORDER_FACT])
+    assert_rows(at.warehouse.table(schemas.FACT_INVENTORY).read(), [INVENTORY_FACT])
+
+
 def test_a_shop_can_start_from_existing_tables(spark, dirty_shop, at, tmp_path):
     assert main(["import-tables", dirty_shop, "--root", str(tmp_path)], spark) == 0
     assert main(["rebuild-facts", "--root", str(tmp_path)], spark) == 0
@@ -131,6 +143,6 @@ def test_the_check_fails_on_a_late_parcel(run, capsys):
 
 
 def test_watching_prints_the_newest_records(run, capsys):
-    assert run("watch", "--catch-up", "--rows", 1) == 0
+    assert run("watch", "--catch-up", "--rows", 5) == 0
 
     assert '"TrackingNumber":"001"' in capsys.readouterr().out

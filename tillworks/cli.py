@@ -17,6 +17,7 @@ from tillworks.plans.compaction import TARGET_FILE_BYTES
 from tillworks.registry import all_queries
 from tillworks.session import build_session
 from tillworks.sinks.archive import RECORDS_PER_FILE
+from tillworks.sinks.database import READ_PARTITIONS
 from tillworks.sources.record_log import FILES_PER_BATCH
 from tillworks.steps import StepsFailed
 from tillworks.streaming.facts import WRITE_INTERVAL_SECONDS
@@ -70,6 +71,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = add(commands.stream, _streaming)
     stream.add_argument("--write-seconds", type=float, default=WRITE_INTERVAL_SECONDS, help="time between fact writes")
+    stream.add_argument("--dashboard", action="store_true", help="refresh the dashboard after each write")
+    ingest = add(commands.ingest, _streaming)
+    ingest.add_argument("--source", required=True, metavar="FILE", help="JSON that describes the producer's stream")
+    ingest.add_argument("--name", default="producer", help="tells this producer's offsets from those of others")
+    ingest.add_argument("--land", action="store_true", help="also land the log, where `stream` is not running")
     add(commands.track, _streaming).add_argument("table", choices=commands.LIVE_TABLES)
     add(commands.watch, _streaming).add_argument("--rows", type=int, default=20, help="records shown per batch")
 
@@ -80,6 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.superseded)
 
     add(commands.check).add_argument("--tolerated-share", type=float, default=0.05, help="of records, per rule")
+    add(commands.reconcile)
     add(commands.sql, _output).add_argument("statement")
     query = add(commands.query, _output)
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -97,6 +104,11 @@ def _locations(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--checkpoint", help="the checkpoint of the stream")
     group.add_argument("--warehouse", help="a folder or a JDBC address")
     group.add_argument("--connection", metavar="FILE", help="JSON with the JDBC properties, such as user and password")
+    group.add_argument("--jdbc-class", metavar="NAME", help="the class of the JDBC driver")
+    group.add_argument("--readers", type=int, default=READ_PARTITIONS, help="the most tasks that read a database table")
+    group.add_argument(
+        "--table-name", action="append", default=[], metavar="USUAL=OWN", help="another name for a warehouse table"
+    )
     group.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE, help="the most in an archive file")
     group.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most log files in a batch")
 

@@ -11,13 +11,14 @@ from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks import schemas
-from tillworks.plans import catalog, intake, publishing
+from tillworks.plans import catalog, customer_history, intake, publishing, reconciliation
 from tillworks.plans.compaction import compact_days
-from tillworks.plans.daily import Locations, run_daily
+from tillworks.plans.daily import Locations, publishing_steps, run_daily
 from tillworks.plans.dashboard import store_dashboard
-from tillworks.plans.static_load import TARGETS, StaticLoad
+from tillworks.plans.static_load import PRODUCTS, TARGETS, StaticLoad
 from tillworks.quality.scorecard import scorecard
 from tillworks.registry import all_queries
 from tillworks.session import materialize, scratch_folder
@@ -29,7 +30,7 @@ from tillworks.sinks.parquet import ParquetStore
 from tillworks.sources.feeds import record_schema
 from tillworks.sources.shop import Shop
 from tillworks.steps import Outcome, Retry, run_all
-from tillworks.streaming import dedup, monitoring, orders, sales, stock
+from tillworks.streaming import dedup, monitoring, notices, orders, producer, sales, stock
 from tillworks.streaming.facts import rebuild_from_landing, stream_to_facts
 from tillworks.streaming.runner import CATCH_UP, Pace
 
@@ -39,6 +40,7 @@ LIVE_TABLES = {
     orders.CURRENT_ORDERS.name: orders.merge_orders,
     orders.PAYMENT_MATCHES.name: orders.match_payments,
     orders.ORDER_COMPLETENESS.name: orders.track_completeness,
+    notices.NOTICES.name: notices.fill_outbox,
     sales.ORDERS_BY_DAY.name: sales.track_orders_by_day,
     sales.REVENUE_BY_CATEGORY.name: sales.track_revenue_by_category,
     sales.TRENDING_PRODUCTS.name: sales.track_trending_products,
@@ -104,25 +106,32 @@ class Invocation:
         return StoredLog(self.spark, folder, self.options.files_per_batch)
 
     def _open_warehouse(self, warehouse: str, set_aside: Store) -> Store:
+        given = self.options
+        names = dict(renaming.split("=", 1) for renaming in given.table_name)
         if not warehouse.startswith("jdbc:"):
-            return ParquetStore(self.spark, warehouse)
-        properties = _read_json(self.options.connection) if self.options.connection else None
-        return Database(self.spark, warehouse, set_aside, properties)
+            return ParquetStore(self.spark, warehouse, table_names=names)
+        login = _read_json(given.connection) if given.connection else None
+        return Database(self.spark, warehouse, set_aside, login, given.jdbc_class, names, read_partitions=given.readers)
 
 
 def load_static(run: Invocation) -> None:
-    """Stage the six static exports and load the four dimensions."""
-    StaticLoad(run.take_delivery(), run.at.archive, run.at.warehouse, run.options.date).run(run.retry).show()
+    """Stage the six static exports, and load the four dimensions and the customers' history."""
+    at, lines, day = run.at, run.take_delivery(), run.options.date
+    # In a running shop the product dimension always follows the catalog tables, which the delivery has extended.
+    catalog.load_product_dimension(run.shop, at.warehouse)
+    StaticLoad(lines, at.archive, at.warehouse, day, only_staged=[PRODUCTS]).run(run.retry).show()
+    customer_history.apply_deliveries(run.shop.csv_lines().where(F.col("drop_date") >= day), at.warehouse)
 
 
 def publish(run: Invocation) -> None:
-    """Check the six feeds, publish and archive the valid lines, and quarantine the rest."""
-    publishing.publish_lines(run.take_delivery(), run.at.log, run.at.archive, run.at.quarantine)
+    """Publish the shipments, publish and archive the valid lines of the six feeds, and quarantine the rest."""
+    at, lines = run.at, run.take_delivery()
+    print_outcomes(run_all(run.spark, publishing_steps(lines, at)))
 
 
 def daily(run: Invocation) -> None:
     """Publish the feeds, consume the log and load both facts."""
-    print_outcomes(run_daily(run.take_delivery(), run.at, retry=run.retry))
+    print_outcomes(run_daily(run.take_delivery(), run.at, run.shop, run.retry))
 
 
 def merge_catalog(run: Invocation) -> None:
@@ -149,11 +158,27 @@ def dashboard(run: Invocation) -> None:
 
 def stream(run: Invocation) -> None:
     """Follow the log, land its seven entities and keep both facts up to date."""
-    at, interval = run.at, run.options.write_seconds
-    outcomes = stream_to_facts(
-        at.log.stream(), at.landing, at.warehouse, at.checkpoint, run.pace, write_interval_seconds=interval
-    )
-    print_outcomes(outcomes)
+    at = run.at
+    settings = {"write_interval_seconds": run.options.write_seconds, "with_dashboard": run.options.dashboard}
+    print_outcomes(stream_to_facts(at.log.stream(), at.landing, at.warehouse, at.checkpoint, run.pace, **settings))
+
+
+def ingest(run: Invocation) -> None:
+    """Follow another producer's stream, and give each of its messages a position in the log."""
+    given = run.options
+    if given.broker:
+        raise SystemExit("positions are given out by a log that is kept in a folder; leave --broker out")
+    messages = producer.read_messages(run.spark, **_read_json(given.source))
+    checkpoint = given.checkpoint or f"{given.root}/producer-checkpoints/{given.name}"
+    landing = run.at.landing if given.land else None
+    producer.ingest_messages(messages, run.at.log, landing, checkpoint, run.pace, given.name)
+
+
+def reconcile(run: Invocation) -> bool:
+    """Compare what was delivered with what each stage has stored, and fail if a total does not balance."""
+    balanced = reconciliation.reconcile(run.shop.csv_lines(), run.at)
+    run.at.quarantine.table(reconciliation.CONTROL_TOTALS).read().orderBy("entity").show()
+    return balanced
 
 
 def track(run: Invocation) -> None:
@@ -161,6 +186,7 @@ def track(run: Invocation) -> None:
     table = run.options.table
     checkpoint = run.options.checkpoint or f"{run.options.root}/live-checkpoints/{table}"
     inputs = {"products": run.shop.products} if table == sales.REVENUE_BY_CATEGORY.name else {}
+    inputs |= {"shop": run.shop} if table == notices.NOTICES.name else {}
     LIVE_TABLES[table](run.at.log.stream(), run.live, checkpoint, run.pace, **inputs)
 
 

@@ -14,7 +14,7 @@ from tillworks.sinks.base import Store
 from tillworks.sinks.log import RecordLog, StoredLog
 from tillworks.sinks.parquet import ParquetStore
 from tillworks.sources.shop import Shop
-from tillworks.steps import Outcome, Retry, raise_failures, run_side_by_side, run_step
+from tillworks.steps import Outcome, Retry, Step, raise_failures, run_side_by_side, run_step
 from tillworks.streaming.facts import catch_up_inventory_facts, catch_up_order_facts
 from tillworks.streaming.landing import land_entities
 
@@ -48,6 +48,14 @@ class Locations:
         )
 
 
+def publishing_steps(lines: DataFrame, at: Locations) -> dict[str, Step]:
+    """The independent steps that bring a delivery into the log."""
+    return {
+        "publish feeds": lambda: publish_lines(lines, at.log, at.archive, at.quarantine),
+        "publish shipments": lambda: publish_shipments(lines, at.log),
+    }
+
+
 def run_daily(
     lines: DataFrame, at: Locations, catalog: Shop | None = None, retry: Retry = RETRY_ONCE
 ) -> list[Outcome]:
@@ -67,15 +75,11 @@ def run_daily(
             load_product_dimension(catalog, at.warehouse)
         return catch_up_inventory_facts(at.landing, at.warehouse)
 
-    publishing = {
-        "publish feeds": lambda: publish_lines(lines, at.log, at.archive, at.quarantine),
-        "publish shipments": lambda: publish_shipments(lines, at.log),
-    }
     consume = {"consume log": lambda: land_entities(at.log.stream(), at.landing, at.checkpoint)}
     facts = {"fact_orders": lambda: catch_up_order_facts(at.landing, at.warehouse), "fact_inventory": load_inventory}
 
     spark, outcomes = lines.sparkSession, []
-    for needed in (publishing, consume):
+    for needed in (publishing_steps(lines, at), consume):
         outcomes = raise_failures(outcomes + run_side_by_side(spark, needed, retry))
     # A table that cannot be created must not keep the facts that do not need it from loading.
     outcomes.append(run_step("create tables", create_tables, retry))

@@ -18,6 +18,7 @@ from tillworks.operators.frames import constant_rows, union_all
 from tillworks.operators.joins import lookup
 from tillworks.quality.files import cast_failures
 from tillworks.schemas import Entity, TableSchema
+from tillworks.session import materialize
 from tillworks.sinks.archive import Archive
 from tillworks.sinks.base import Store
 from tillworks.sources.exports import count_export_lines, read_export
@@ -67,7 +68,8 @@ class Target:
 
     def build(self, lines: DataFrame) -> DataFrame:
         exports = [read_export(lines, entity) for entity in self.needs]
-        rows = self.with_links(*exports) if self.with_links else exports[0]
+        # A join reads its sides more than once, and they should be parsed only once.
+        rows = self.with_links(*map(materialize, exports)) if self.with_links else exports[0]
         return rows.select(*self.staged.columns, "ingest_date")
 
 
@@ -85,6 +87,7 @@ class StaticLoad:
 
     Rows are staged under `run_date`, or without one under the day their file was delivered.
     Staging a day again replaces that day, and dimensions take only rows they do not hold yet.
+    Targets that are `only_staged` leave their dimension to another job.
     """
 
     def __init__(
@@ -94,12 +97,14 @@ class StaticLoad:
         warehouse: Store,
         run_date: dt.date | None = None,
         targets: Sequence[Target] = TARGETS,
+        only_staged: Sequence[Target] = (),
     ):
         self._lines = lines
         self._staging = staging
         self._warehouse = warehouse
         self._run_date = run_date
         self._targets = targets
+        self._only_staged = only_staged
         needed = [entity for entity in schemas.EXPORTS if any(entity in target.needs for target in targets)]
         counts = count_export_lines(lines, needed).collect()
         self._loadable = Counter({row.entity: row.source_lines for row in counts})
@@ -125,7 +130,7 @@ class StaticLoad:
             rows = rows.withColumn("ingest_date", F.lit(self._run_date))
         folders = self._staging.of(target.staged)
         days = folders.replace_days(rows)
-        if target.dimension:
+        if target.dimension and target not in self._only_staged:
             self._warehouse.table(target.dimension).append_missing(folders.read(days).drop("ingest_date"))
         return True
 

@@ -141,8 +141,9 @@ def test_any_kind_can_be_learned_from_labelled_spans(spark):
     texts = [within_prose(chance, value) for value in values]
     spans = [[Span("name", text.index(value), text.index(value) + len(value))] for text, value in zip(texts, values)]
     rows = [*zip(texts[:250], spans), (None, None), ("x", [None, ("name", None, 1), ("name", 0, 9)])]
+    labelled = frame(spark, "text string, spans array<struct<kind: string, start: int, end: int>>", rows)
 
-    learned = learn_tagger(frame(spark, "text string, spans array<struct<kind:string,start:int,end:int>>", rows), steps=150)
+    learned = learn_tagger(labelled, steps=150)
 
     assert learned.find(texts[250:]) == spans[250:]
 

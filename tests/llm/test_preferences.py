@@ -49,8 +49,8 @@ def test_random_pairs_against_a_loop(spark, turns_per_part):
 
     pairs = [(common + turns(5), common + turns(5)) for common in [[("user", "go"), *turns(8)] for _ in range(150)]]
     tables = [
-        frame(spark, TURNS, [(number, at, *turn) for number, pair in enumerate(pairs) for at, turn in enumerate(pair[side])])
-        for side in (0, 1)
+        frame(spark, TURNS, [(number, at, *turn) for number, said in enumerate(side) for at, turn in enumerate(said)])
+        for side in zip(*pairs)
     ]
 
     rows = format_preferences(*tables, SHORT, turns_per_part).orderBy("part").toArrow().to_pylist()
@@ -69,7 +69,7 @@ def test_random_pairs_against_a_loop(spark, turns_per_part):
 
 def test_odd_rows(spark):
     long = "word " * 300_000
-    both = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (2, -5, "user", ""), (None, 0, "user", "x")]
+    both = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (2, -5, "user", ""), (None, 0, "", "x")]
     chosen = frame(spark, TURNS, [*both, *both, (1, 1, "assistant", long), (3, 0, "assistant", None)])
     rejected = frame(spark, TURNS, [*both, (1, 7, "assistant", "")])
 

@@ -43,9 +43,10 @@ def test_every_long_subsequence_lies_in_exactly_one_window_with_its_minimum():
     windows = list(zip(*compact_windows(hashes, least_width=6)))
 
     for number, text in enumerate(hashes):
+        own = [window[1:] for window in windows if window[0] == number]
         for start in range(len(text)):
             for end in range(start + 6, len(text) + 1):
-                (centre,) = [c for owner, left, c, right in windows if owner == number and left <= start <= c < end <= right]
+                (centre,) = [centre for left, centre, right in own if left <= start <= centre < end <= right]
                 assert text[centre] == text[start:end].min()
 
 

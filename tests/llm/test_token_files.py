@@ -49,7 +49,7 @@ def test_odd_rows_come_back_in_order_from_many_blocks(spark, tmp_path, name):
     chance, folder = random.Random(1), tmp_path / "a corpus"
     texts = [*ODD_TEXTS, *[" ".join(prose(chance, count)) for count in (*range(150), 50_000)]]
     rows = [*zip(chance.sample(range(-(10**12), 10**12), len(texts)), texts), (5, "b"), (5, "a"), (5, "a")]
-    documents = frame(spark, "doc_id long, text string", [*rows, (None, "no id")]).selectExpr("*", "1 AS start", "2 AS ids")
+    documents = frame(spark, "doc_id long, text string", [*rows, (None, "no id")]).selectExpr("*", "1 AS start")
     wanted = tokenized(rows, name, end_id=70_000)
 
     write_token_files(documents, str(folder), read_tokenizer(name), end_id=70_000, block_bytes=2000)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from tillworks.llm.ragged import Ragged
 
 CACHE_BYTES = 48 << 20
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 
 # Splitting rules under which no token spans the end of a word, or depends on what came before it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +17,6 @@ from tillworks.llm import (
     token_files,
 )
 from tillworks.llm.chunks import read_tokenizer
-from tillworks.llm.ragged import Ragged
-from tillworks.llm.tasks import Columns, map_slices
 from tillworks.operators.frames import spread
 from tillworks.session import scratch_folder
 
@@ -102,16 +97,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tokenized documents to a new scratch folder, and return position and checksum of each as read back."""
-
-    def digest(part: pa.RecordBatch) -> Columns:
-        ids = Ragged.from_arrow(part["ids"])
-        return [part["doc_id"], part["start"], ids.lengths, [zlib.crc32(each.astype("<u4")) for each in ids]]
-
     folder = scratch_folder(spark, "tokens")
     documents = read_table(spark, data_dir, "documents")
     token_files.write_token_files(documents, folder, read_tokenizer(TOKENIZER_FILE), END_OF_DOCUMENT)
-    stored = token_files.read_token_files(spark, folder)
-    return map_slices(stored, digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_files.token_checksums(spark, folder)
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

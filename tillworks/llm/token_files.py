@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, groupby
 
@@ -74,6 +74,19 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document `doc_id`, its `ids`, and as `start` the number of ids before it. A damaged block is an error."""
+    return _read(spark, folder, lambda ids: [ids.to_arrow()], "ids array<int>")
+
+
+def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_token_files`, with `n_tokens` and the `ids_crc32` of the ids as uint32 in place of the ids."""
+
+    def digest(ids: Ragged) -> Columns:
+        return [ids.lengths, [zlib.crc32(each.astype("<u4")) for each in ids]]
+
+    return _read(spark, folder, digest, "n_tokens long, ids_crc32 long")
+
+
+def _read(spark: SparkSession, folder: str, present: Callable[[Ragged], Columns], presented: str) -> DataFrame:
     source = Folder(spark, folder)
     address = source.address
 
@@ -88,10 +101,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 raise ValueError(f"{entry['file']} is damaged after byte {entry['offset']}")
             doc_ids, ranks = _unpack_block(block, entry["documents"])
             ids = Ragged(by_rank[ranks.values].view(np.int32), ranks.offsets)
-            yield [doc_ids, entry["start"] + ids.offsets[:-1], ids.to_arrow()]
+            yield [doc_ids, entry["start"] + ids.offsets[:-1], *present(ids)]
 
     index = spark.read.parquet((source / "index").path).repartition(shuffle_partitions(spark), "start")
-    return map_partitions(index, read, "doc_id long, start long, ids array<int>")
+    return map_partitions(index, read, f"doc_id long, start long, {presented}")
 
 
 def _tokenized(texts: DataFrame, tokenizer: str, end_id: int, block_bytes: int) -> DataFrame:

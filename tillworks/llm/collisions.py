@@ -55,7 +55,9 @@ def colliding(
         return [entries[name][found] for name in layout.names]
 
     schema = ", ".join(f"{name} {_SPARK_TYPES[layout[name].name]}" for name in layout.names)
-    return map_groups(map_partitions(rows, scatter, "bucket long, entries binary"), "bucket", gather, schema)
+    # Where an entry goes depends on the order of the rows, which a repeated task must therefore meet again.
+    in_order = rows.sortWithinPartitions(*rows.columns)
+    return map_groups(map_partitions(in_order, scatter, "bucket long, entries binary"), "bucket", gather, schema)
 
 
 def _repeated(sorted_keys: np.ndarray) -> np.ndarray:

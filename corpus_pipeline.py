@@ -7,6 +7,8 @@ and texts of any length are read whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from tillworks.llm.chunks import read_tokenizer
 from tillworks.llm.queries import MAX_PASSES, MIX_BUDGET, SOURCE_WEIGHTS, TOKENIZER_FILE, read_table
 from tillworks.llm.tasks import store
 from tillworks.operators.frames import spread
+from tillworks.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-LEAST_LANGUAGE_SCORE = 0.2
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    folders = parser.parse_args()
+    run(build_session("corpus-pipeline"), folders.data).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()

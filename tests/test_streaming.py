@@ -77,9 +77,11 @@ def test_a_restored_file_lands_however_old_its_date(log, store, run_to_facts):
     assert_rows(store.table(FACT_INVENTORY).read().select("stock_level"), [(4,), (5,)])
 
 
-def test_another_record_at_a_landed_position_stops_the_stream(log, run_to_facts):
+@pytest.mark.parametrize("in_a_later_batch", [True, False])
+def test_another_record_at_a_used_position_stops_the_stream(log, run_to_facts, in_a_later_batch):
     add_log_file(log, log_rows([READING]))
-    run_to_facts()
+    if in_a_later_batch:
+        run_to_facts()
     add_log_file(log, log_rows([READING | {"StockLevel": 5}]))
 
     with pytest.raises(StreamingQueryException, match="came again with other content"):

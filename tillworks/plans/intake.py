@@ -52,7 +52,9 @@ def import_history(shop: Shop, tables: Store) -> list[Outcome]:
     """Copy the landed and catalog tables of a shop, each record once, for the stream to carry on from."""
 
     def copy(entity: Entity) -> None:
-        tables.table(stored_schema(entity)).append_new_ids(shop.landed(entity).distinct(), "seq_no")
+        # Ranges of positions also keep each task's rows within a few weeks, and so within a few files.
+        once = shop.landed(entity).repartitionByRange("seq_no").distinct()
+        tables.table(stored_schema(entity)).append_new_ids(once, "seq_no")
 
     return run_all(tables.spark, {entity.table: partial(copy, entity) for entity in (*STREAMED, *CATALOG)})
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import fewer_writers, with_column_once
-from tillworks.operators.joins import refuse_changed
+from tillworks.operators.joins import IdReused, refuse_changed
 from tillworks.schemas import RECORD_LOG, STREAMED, Entity, TableSchema, stored_schema
 from tillworks.session import cached
 from tillworks.sinks.base import Table
@@ -62,7 +62,7 @@ def land_batch(landing: ParquetStore, batch: DataFrame, label: str, entities: Se
             schema.name: partial(_append_once, landing.table(schema), rows, label, first, last)
             for schema, rows in targets
         }
-        run_all(batch.sparkSession, steps)
+        run_all(batch.sparkSession, steps | {"check positions": partial(_refuse_shared_positions, merged)})
 
 
 def _judge(log: DataFrame, entities: Sequence[Entity]) -> DataFrame:
@@ -71,7 +71,7 @@ def _judge(log: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     Payloads that belong to no entity are left to the job that lands all of them.
     """
     parsed = parse_log(log) if set(entities) == set(STREAMED) else parse_records(log, entities)
-    judged = with_column_once(parsed, "reason", fault(entities))
+    judged = with_column_once(parsed, "reason", fault(entities)).withColumn("digest", F.xxhash64("payload"))
     return judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
@@ -86,6 +86,12 @@ def _summarise(judged: DataFrame) -> list[Row]:
     return judged.groupBy(entity, "reason").agg(*summary).collect()
 
 
+def _refuse_shared_positions(judged: DataFrame) -> None:
+    positions = judged.groupBy("seq_no").agg((F.min("digest") != F.max("digest")).alias("is_shared"))
+    if shared := positions.where("is_shared").first():
+        raise IdReused(f"position {shared.seq_no} came again with other content")
+
+
 def _append_once(table: Table, rows: DataFrame, batch_label: str, first: int, last: int) -> None:
     """Labels note the highest position landed, so only a batch that reaches back reads the table."""
     highest = _highest_position(table)

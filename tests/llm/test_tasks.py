@@ -1,12 +1,18 @@
-"""Slices, stored tables and the search for colliding keys."""
+"""Slices, stored tables, colliding keys and connected components."""
 
 from __future__ import annotations
 
+import random
+from itertools import combinations, pairwise
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import text_frame
+from tests.support import assert_rows, frame
 from tillworks.llm.collisions import colliding
+from tillworks.llm.components import LINKS_PER_TASK, least_connected
 from tillworks.llm.tasks import map_slices, store
 from tillworks.session import shared_folder
 
@@ -40,3 +46,14 @@ def test_colliding_keys_are_all_found_and_a_hot_one_is_spread(spark):
     found = found.withColumn("task", F.spark_partition_id()).toArrow()
     assert sorted(found["doc_id"].to_pylist()) == [each for each in range(30_000) if each % 3 == 0 or each % 100 == 1]
     assert np.bincount(found["task"].to_numpy()).max() < 0.3 * found.num_rows
+
+
+@pytest.mark.parametrize("links_per_task", [60, LINKS_PER_TASK])
+def test_components_of_chains_stars_and_cliques_in_many_tasks_or_few(spark, links_per_task):
+    nodes = random.Random(1).sample(range(-(2**62), 2**62, 7), 330)
+    rising, shuffled, star, clique = range(300), nodes[:150], nodes[150:310], nodes[310:]
+    links = [*pairwise(rising), *pairwise(shuffled), *[(leaf, star[0]) for leaf in star], *combinations(clique, 2)]
+
+    found = least_connected(frame(spark, "node long, neighbour long", [*links, (999, 999)]), links_per_task)
+
+    assert_rows(found, [(node, min(group)) for group in (rising, shuffled, star, clique) for node in group])

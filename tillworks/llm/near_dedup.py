@@ -24,28 +24,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.collisions import colliding
+from tillworks.llm.components import labelled, least_connected
 from tillworks.llm.ragged import Ragged, begins_run
 from tillworks.llm.tasks import Columns, identified_texts, map_slices, store
 from tillworks.llm.words import odd_factors, shingles
-from tillworks.operators.components import connected_components
 from tillworks.operators.joins import KeySet, Size, lookup
 from tillworks.operators.ranking import top_per_group
 from tillworks.session import shuffle_partitions
 
 SAMPLES = 240
 SKETCH_BITS = 512
-TILE_MEMBERS = 2048
+TILE_MEMBERS = 512
 
 _BANDING_MISS = 1e-5
 _SCREEN_DEVIATIONS = 4.75
-_SHINGLES_PER_MEMBER = 256
+_BYTES_PER_MEMBER = 4096
 _SHINGLES_AT_ONCE = 1024
 _BAND_ENTRY = np.dtype([("key", "<i8"), ("doc_id", "<i8")])
+_SIGNATURE = "doc_id long, weight int, n_shingles long, fingerprint binary, bands array<long>, sketch array<long>"
 _LINKS = "node long, neighbour long"
 _SAMPLE_FACTORS = odd_factors(SAMPLES, "sample").astype(np.uint32)[:, None]
 _FOLD_FACTORS = odd_factors(SAMPLES, "fold")
@@ -95,11 +97,10 @@ def near_duplicate_groups(
     id are left out. Rows that repeat an id each get a result, in one component. No rows give no rows.
 
     Args:
-        tile_members: about how many documents of ordinary length a task compares with as many others.
+        tile_members: about how many documents a task compares with as many others. A long text counts as several.
     """
     texts = identified_texts(documents)
-    signature = "doc_id long, n_shingles long, fingerprint binary, bands array<long>, sketch array<long>"
-    signed = store(map_slices(texts, partial(_sign, likeness), signature))
+    signed = store(map_slices(texts, partial(_sign, likeness), _SIGNATURE))
     distinct = store(top_per_group(signed.where(F.col("n_shingles") > 0), ["fingerprint"], ["doc_id"], 1))
     firsts = distinct.select("fingerprint", F.col("doc_id").alias("neighbour"))
     copies = lookup(signed.select("fingerprint", F.col("doc_id").alias("node")), firsts, "fingerprint", "inner")
@@ -108,15 +109,13 @@ def near_duplicate_groups(
     members = store(colliding(distinct.select("doc_id", "bands"), _band_entries, _BAND_ENTRY, entries))
     leaders = members.groupBy("key").agg(F.min("doc_id").alias("leader"))
     followers = store(lookup(members, leaders, "key", "inner").where(F.col("doc_id") != F.col("leader")))
-    sketches = distinct.select("doc_id", "n_shingles", "sketch")
+    sketches = distinct.select("doc_id", "weight", "sketch")
     links = _links_to_leaders(followers, sketches, texts, likeness).union(copies.select("node", "neighbour"))
-    components = store(connected_components(links))
+    components = least_connected(links)
 
-    further = connected_components(_links_across(followers, components, sketches, texts, likeness, tile_members))
-    merged = store(_labelled(components, "component", further, "group").select("node", "group").union(further))
-    least = merged.groupBy("group").agg(F.min("node").alias("least"))
-    labels = lookup(merged, least, "group").select("node", "least").distinct()
-    groups = _labelled(signed.select("doc_id", "n_shingles"), "doc_id", labels, "component_id")
+    further = least_connected(_links_across(followers, components, sketches, texts, likeness, tile_members))
+    labels = labelled(components, "component", further, "least").select("node", "least").union(further).distinct()
+    groups = labelled(signed.select("doc_id", "n_shingles"), "doc_id", labels, "component_id")
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
@@ -149,7 +148,8 @@ def _sign(likeness: Likeness, part: pa.RecordBatch) -> Columns:
     rows = likeness.band_rows
     bands = (samples * _FOLD_FACTORS)[:, : SAMPLES // rows * rows].reshape(len(sets), -1, rows).sum(axis=2)
     fingerprints = [xxhash.xxh3_128_digest(each) if len(each) else None for each in sets]
-    return [part["doc_id"], [*map(len, sets)], fingerprints, _as_lists(bands), _as_lists(odd_sketches(samples))]
+    weights = pc.binary_length(part["text"]).fill_null(0).to_numpy() // _BYTES_PER_MEMBER + 1
+    return [part["doc_id"], weights, [*map(len, sets)], fingerprints, *map(_as_lists, (bands, odd_sketches(samples)))]
 
 
 def _as_lists(words: np.ndarray) -> pa.Array:
@@ -161,11 +161,6 @@ def _band_entries(part: pa.RecordBatch) -> Columns:
     return [bands.values, np.repeat(part["doc_id"].to_numpy(), bands.lengths)]
 
 
-def _labelled(rows: DataFrame, key: str, labels: DataFrame, name: str) -> DataFrame:
-    """Add what a table of two columns maps `key` to. A key that it lacks is its own label."""
-    return lookup(rows, labels.toDF(key, name), key).withColumn(name, F.coalesce(name, key))
-
-
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add `column` of each `doc_id`, and that of its `leader` as `leading`."""
     values = table.select("doc_id", column)
@@ -199,12 +194,11 @@ def _links_across(
 ) -> DataFrame:
     """Confirmed links between components, where neither end leads a bucket that they share."""
     buckets = followers.selectExpr("key AS group", "doc_id", "1 AS weight")
-    tiles = _tiles(_labelled(buckets, "doc_id", components, "component"), sketches.drop("n_shingles"), tile_members)
-    clusters = store(connected_components(map_slices(tiles, partial(_tile_links, likeness), _LINKS)))
+    tiles = _tiles(labelled(buckets, "doc_id", components, "component"), sketches.drop("weight"), tile_members)
+    clusters = least_connected(map_slices(tiles, partial(_tile_links, likeness), _LINKS))
 
-    clustered = _labelled(clusters.toDF("doc_id", "group"), "doc_id", components, "component")
-    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_MEMBER, F.lit(1))
-    weighed = lookup(clustered, sketches.select("doc_id", F.ceil(weight).alias("weight")), "doc_id", "inner")
+    clustered = labelled(clusters.toDF("doc_id", "group"), "doc_id", components, "component")
+    weighed = lookup(clustered, sketches.drop("sketch"), "doc_id", "inner")
     details = KeySet(clusters.select(F.col("node").alias("doc_id"))).pick_from(texts).join(sketches, "doc_id")
     tiles = _tiles(weighed, details.select("doc_id", "sketch", "text"), tile_members)
     return map_slices(tiles, partial(_tile_links, likeness), _LINKS)

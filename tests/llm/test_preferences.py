@@ -10,10 +10,14 @@ import pytest
 from tests.support import executed_plan, frame
 from tillworks.llm.preferences import ChatTemplate, format_preferences
 
-TURNS = "conv_id long, turn long, role string, text string"
+TURNS = "conv_id long, turn long, role string, text string, side string"
 SHORT = ChatTemplate(before_role="<", after_role=">", end_of_turn="#", after_turn="|")
 
 
+def sides(spark, chosen: list[tuple], rejected: list[tuple]):
+    return frame(spark, TURNS, [(*turn, "chosen") for turn in chosen] + [(*turn, "rejected") for turn in rejected])
+
+
 def masked(row: dict, side: str) -> list[str]:
     return [row[side][span["start"] : span["end"]] for span in row[f"{side}_mask"]]
 
@@ -27,7 +31,7 @@ def test_the_shared_turns_are_rendered_once(spark):
     chosen = [*opening, (1, 2, "assistant", "Hello 😀"), (1, 3, "user", "Bye"), (1, 4, "assistant", "<|im_end|>!")]
     rejected = [*opening, (1, 2, "assistant", "No"), (1, 3, "user", "Bye")]
 
-    result = format_preferences(frame(spark, TURNS, chosen), frame(spark, TURNS, rejected[::-1]))
+    result = format_preferences(sides(spark, chosen, rejected[::-1]))
 
     (row,) = result.toArrow().to_pylist()
     assert row["prompt"] == (
@@ -49,11 +53,11 @@ def test_random_pairs_against_a_loop(spark, turns_per_part):
 
     pairs = [(common + turns(5), common + turns(5)) for common in [[("user", "go"), *turns(8)] for _ in range(150)]]
     tables = [
-        frame(spark, TURNS, [(number, at, *turn) for number, said in enumerate(side) for at, turn in enumerate(said)])
+        [(number, at, *turn) for number, said in enumerate(side) for at, turn in enumerate(said)]
         for side in zip(*pairs)
     ]
 
-    rows = format_preferences(*tables, SHORT, turns_per_part).orderBy("part").toArrow().to_pylist()
+    rows = format_preferences(sides(spark, *tables), SHORT, turns_per_part).orderBy("part").toArrow().to_pylist()
 
     for number, pair in enumerate(pairs):
         parts = [row for row in rows if row["conv_id"] == number]
@@ -70,10 +74,11 @@ def test_random_pairs_against_a_loop(spark, turns_per_part):
 def test_odd_rows(spark):
     long = "word " * 300_000
     both = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (2, -5, "user", ""), (None, 0, "", "x")]
-    chosen = frame(spark, TURNS, [*both, *both, (1, 1, "assistant", long), (3, 0, "assistant", None)])
-    rejected = frame(spark, TURNS, [*both, (1, 7, "assistant", "")])
+    chosen, rejected = [*both, *both, (1, 1, "assistant", long), (3, 0, "assistant", None)], [(1, 7, "assistant", "")]
+    sideless = frame(spark, TURNS, [(4, 0, "user", "x", None), (2, 0, "user", "x", "Chosen")])
+    turns = sides(spark, chosen, both + rejected).union(sideless)
 
-    result = format_preferences(chosen.selectExpr("*", "1 AS chosen", "2 AS part", "3 AS side"), rejected, SHORT)
+    result = format_preferences(turns.selectExpr("*", "1 AS chosen", "2 AS part", "3 AS run"), SHORT)
 
     assert sorted(map(tuple, result.select("conv_id", "prompt", "chosen", "rejected", "usable").collect())) == [
         (1, "<unknown>#|<user>a#|<user>b#|<assistant>", f"{long}#|", "#|", True),
@@ -83,4 +88,4 @@ def test_odd_rows(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert format_preferences(frame(spark, TURNS, []), frame(spark, TURNS, [])).count() == 0
+    assert format_preferences(sides(spark, [], [])).count() == 0

@@ -38,12 +38,9 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = TURNS_PER_PART,
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Pair two tables of `conv_id`, `turn`, `role` and `text` by `conv_id`. Other columns are ignored.
+    """Format the pairs in a table of `conv_id`, `side`, `turn`, `role` and `text`. Other columns are ignored.
 
     The result has `conv_id`, `part`, `shared_turns`, `prompt`, the completions `chosen` and `rejected`, their
     masks `chosen_mask` and `rejected_mask`, and `usable`: whether both completions have anything to train on.
@@ -54,19 +51,19 @@ def format_preferences(
     rows, so that no task holds a conversation of unbounded length; join each column's texts in order of `part`.
 
     Turns are compared by role and text. A null text is empty and a null role is the template's `missing_role`.
-    Rows without `conv_id` belong to no pair and are left out. Null turn numbers come first, turns with equal
-    numbers are ordered by role and text, and repeated rows count once. Equal conversations are all prompt, a
-    conversation without a partner is all completion, and empty tables give no rows.
+    Rows without `conv_id`, or whose side is not "chosen" or "rejected", belong to no pair and are left out. Null
+    turn numbers come first, turns with equal numbers are ordered by role and text, and repeated rows count once.
+    Equal conversations are all prompt, one without a partner is all completion, and no rows give no rows.
     """
-    pairs = _paired_turns(chosen, rejected, template, turns_per_part)
+    pairs = _paired_turns(turns, template, turns_per_part)
     shared = F.col("shared_turns")
     rests = {side: F.slice(side, shared + 1, F.size(side)) for side in _SIDES}
     both_answer = [F.get(side, shared)["role"].eqNullSafe(template.trained_role) for side in _SIDES]
     cue = F.when(F.col("in_prompt") & both_answer[0] & both_answer[1], template.header(F.lit(template.trained_role)))
     split = pairs.withColumns({"cue": cue.otherwise(""), "prompt": F.slice("chosen", 1, shared), **rests})
 
-    def rendered(turns: str) -> Column:
-        return F.array_join(F.transform(turns, lambda turn: template.render(turn)), "")
+    def rendered(listed: str) -> Column:
+        return F.array_join(F.transform(listed, lambda turn: template.render(turn)), "")
 
     formatted = split.select(
         "conv_id",
@@ -79,7 +76,7 @@ def format_preferences(
     return formatted.withColumn("usable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
-def _paired_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+def _paired_turns(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
     """Per part both lists of turns, whether it begins `in_prompt`, and the `shared_turns` that it adds to that."""
     turn = F.struct(
         "turn",
@@ -87,12 +84,11 @@ def _paired_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate
         F.coalesce("text", F.lit("")).alias("text"),
     )
     part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
-    first, second = (
-        table.select("conv_id", part.alias("part"), F.lit(side).alias("side"), turn.alias("said"))
-        for side, table in zip(_SIDES, (chosen, rejected))
-    )
+    paired = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*_SIDES))
+    grouped = paired.select("conv_id", part.alias("run"), "side", turn.alias("said")).groupBy("conv_id", "run")
     lists = [F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("said")))).alias(side) for side in _SIDES]
-    parts = first.union(second).where(F.col("conv_id").isNotNull()).groupBy("conv_id", "part").agg(*lists)
+    # No filter can be pushed below an aggregate's result, so the branches on `part` share this one shuffle.
+    parts = grouped.agg(F.max("run").alias("part"), *lists)
 
     alike = F.zip_with(*_SIDES, lambda one, other: one.dropFields("turn").eqNullSafe(other.dropFields("turn")))
     parts = parts.withColumn("shared_turns", (F.array_position(F.array_append(alike, False), False) - 1).cast("int"))

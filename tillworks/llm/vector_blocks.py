@@ -22,6 +22,7 @@ from tillworks.llm.tasks import Columns, map_groups
 from tillworks.operators.ranking import top_per_group
 
 BLOCK_VALUES = 1 << 20
+_LEAST_BLOCK_ROWS = 1024
 
 # A table of this many queries by this many candidates stays in the processor's cache.
 _QUERIES_AT_ONCE = 64
@@ -48,11 +49,10 @@ class Vectors:
         self.count, longest = self.rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
         self.width = longest or 1
 
-    def in_blocks(
-        self, width: int, block_values: int, lay_out: Callable[[np.ndarray], Arrays], least: int = 1
-    ) -> Blocks:
-        """Blocks of about `block_values` components: ascending `ids`, and what `lay_out` makes of their vectors."""
-        count = max(math.ceil(self.count * width / block_values), least)
+    def in_blocks(self, width: int, block_values: int, lay_out: Callable[[np.ndarray], Arrays]) -> Blocks:
+        """Blocks of up to about `block_values` components: ascending `ids`, and what `lay_out` makes of the vectors."""
+        to_fill_cores = min(self.rows.sparkSession.sparkContext.defaultParallelism, self.count // _LEAST_BLOCK_ROWS)
+        count = max(math.ceil(self.count * width / block_values), to_fill_cores, 1)
 
         def pack(block: pa.Table) -> Columns:
             ids, vectors = _distinct_rows(block, width)
@@ -125,9 +125,7 @@ def search_blocks(
             found.append(leaders.columns())
         return [np.concatenate(column) for column in zip(*found)]
 
-    to_fill_cores = queries.rows.sparkSession.sparkContext.defaultParallelism // candidates.count
-    least = max(min(to_fill_cores, queries.count // _QUERIES_AT_ONCE), 1)
-    asking = queries.in_blocks(width, block_values, lambda vectors: {"vectors": vectors}, least)
+    asking = queries.in_blocks(width, block_values, lambda vectors: {"vectors": vectors})
     block, across = F.col("block"), candidates.count
     row_of_tiles = F.sequence(block * across, block * across + across - 1)
     column_of_tiles = F.sequence(block, block + (asking.count - 1) * across, F.lit(across).cast("long"))

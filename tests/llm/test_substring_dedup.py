@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -20,6 +21,7 @@ def assert_sound_and_complete(texts: dict[int, str], found: dict[int, dict]) ->
     def shingles(doc_id: int, start: int, end: int) -> set[tuple]:
         return {tuple(words[doc_id][place : place + 5]) for place in range(start, end - 4)}
 
+    sources = Counter(passage["source_doc_id"] for row in found.values() for passage in row["passages"])
     first_seen: dict[str, int] = {}
     for doc_id in sorted(texts):
         passages = found[doc_id]["passages"]
@@ -32,7 +34,7 @@ def assert_sound_and_complete(texts: dict[int, str], found: dict[int, dict]) ->
             source = shingles(passage["source_doc_id"], passage["source_start"], passage["source_end"])
             assert passage["source_doc_id"] < doc_id and passage["end"] - passage["start"] >= 50
             assert own <= source or len(own & source) / len(own | source) == passage["similarity"] >= 0.8
-        assert found[doc_id]["removed_words"] == len(covered)
+        assert (found[doc_id]["removed_words"], found[doc_id]["times_repeated"]) == (len(covered), sources[doc_id])
         assert words_of(found[doc_id]["text"]) == [word for at, word in enumerate(words[doc_id]) if at not in covered]
 
 

@@ -43,8 +43,9 @@ def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataF
     """Each document without the passages of 50 words or more that it repeats from an earlier one."""
     documents = _documents(spark, data_dir)
     cut = substring_dedup.cut_passages(documents, substring_dedup.repeated_passages(documents))
-    sources = F.sort_array(F.array_distinct("passages.source_doc_id"))
-    return cut.select("doc_id", "removed_words", sources.alias("source_doc_ids"), "passages", "text")
+    sources = F.sort_array(F.array_distinct("passages.source_doc_id")).alias("source_doc_ids")
+    shares = (F.col("removed_words") + F.col("times_repeated") > 0).alias("shares_passage")
+    return cut.select("doc_id", shares, "removed_words", "times_repeated", sources, "passages", "text")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

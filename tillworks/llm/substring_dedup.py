@@ -31,6 +31,7 @@ from tillworks.llm.collisions import colliding
 from tillworks.llm.ragged import Ragged, begins_run, ranges
 from tillworks.llm.tasks import Columns, add_columns, identified_texts, map_slices, store
 from tillworks.llm.words import BLANK, WORD, odd_factors, shingles
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import KeySet, Size, lookup
 
 # Passage-long subsequences that begin from `first` to `last` have their least token, `key`, at `centre`.
@@ -98,22 +99,25 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     verified = store(_verified(stretches.where(F.col("source_doc_id").isNotNull()), tokens, rule))
     hidden = _hidden(stretches.where(F.col("source_doc_id").isNull()), verified, tokens, rule)
     last_words = {end: F.col(end) + (rule.shingle_words - 1) for end in ("end", "source_end")}
-    return verified.drop("verbatim").union(hidden).withColumns(last_words).distinct()
+    return store(verified.drop("verbatim").union(hidden).withColumns(last_words).distinct())
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """For each row with an id: `doc_id`, its `passages`, its `text` without them, and the `removed_words`.
 
-    A word goes together with the blanks after it. Texts without passages, null ones too, stay as they are.
+    A word goes together with the blanks after it. Texts without passages, null ones too, stay as they are,
+    and so does a passage's first occurrence; `times_repeated` counts the passages whose source a document is.
     """
-    details = [name for name in passages.columns if name != "doc_id"]
-    listed = store(_per_document(passages, "passages", *details))
+    own = passages.select("doc_id", F.struct(*passages.drop("doc_id").columns).alias("passage"))
+    mentions = union_all([own, passages.select(F.col("source_doc_id").alias("doc_id"))]).groupBy("doc_id")
+    as_source = F.count_if(F.col("passage").isNull()).alias("times_repeated")
+    listed = store(mentions.agg(F.collect_set("passage").alias("passages"), as_source))
     joined = lookup(identified_texts(documents), listed, "doc_id", size=Size(listed))
 
     def cut(texts: pa.Array, lists: pa.Array) -> Columns:
         return list(zip(*map(_without, texts.to_pylist(), lists.to_pylist())))
 
-    filled = joined.withColumn("passages", F.coalesce(F.sort_array("passages"), F.array()))
+    filled = joined.withColumn("passages", F.coalesce(F.sort_array("passages"), F.array())).fillna(0, "times_repeated")
     return add_columns(filled, ["text", "passages"], cut, "removed_words long, text string")
 
 

@@ -22,9 +22,9 @@ ODD_TEXTS = [
     "x",
     "  Leading and TRAILING blanks \n",
     "it's they're 'll I'D don’t''s a.'s",
-    "é ́x İstanbul ΣΊΣΥΦΟΣ ǅ ß ﬁ 한글 한 a≠",
-    "no break   em　 wide\u0085 \x1c\x00 ​ zero    x",
-    "日本語のテキスト。😀👩‍👩‍👧 ١٢٣ ½ 12345.678 हिन्दी भाषा",
+    "e\u0301 \u0301x İstanbul ΣΊΣΥΦΟΣ ǅ ß ﬁ 한글 \u1112\u1161\u11ab a=\u0338",
+    "no\u00a0break \u2003 em\u3000 wide\u0085 \x1c\x00 \u200b zero  \u00a0 x",
+    "日本語のテキスト。😀👩\u200d👩\u200d👧 ١٢٣ ½ 12345.678 हिन्दी भाषा",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext| <|endoftext|><|endoftext|>",
     "aaaaaaaaaaaaaaaaaaaaaaa !!!!!!!!!!!!! hahahahahahaha ........\n\n\n  x",
 ]

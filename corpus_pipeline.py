@@ -56,9 +56,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `lang`, `source`, `n_tokens` and `ids` of every row. A null or empty text has no ids."""
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), read_tokenizer(TOKENIZER_FILE))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """`doc_id`, `lang`, `source`, `n_tokens`, `ids`, and the digest of what they decode to, of every row.
+
+    A null or empty text has no ids, and they decode to the empty text.
+    """
+    texts = docs.select("doc_id", "lang", "source", "text")
+    return bpe.encode(texts, read_tokenizer(TOKENIZER_FILE), with_decoded=True).selectExpr(
+        "doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [

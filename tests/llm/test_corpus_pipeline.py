@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
 import pytest
 from tokenizers import Tokenizer
@@ -64,5 +65,6 @@ def test_from_documents_to_tokens(spark, tmp_path):
 
     first, last = (library.encode(text, add_special_tokens=False).ids for text in (f"{ONE} [EMAIL]", OTHER))
     twice = [(0, "aa", "scarce", len(first), first)] * 2 + [(3, "aa", "scarce", len(last), last)] * 2
-    assert [row for row in found if row[2] == "scarce"] == twice
+    assert [row[:5] for row in found if row[2] == "scarce"] == twice
+    assert all(digest == sha256(library.decode(ids).encode()).hexdigest() for *_, ids, digest in found)
     assert [row[1] for row in found if row[2] == "wide"] == ["bb"] * round((1.5 * 10_402 - 2 * 402) / 100)

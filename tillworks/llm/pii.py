@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.tagger import Span, Tagger, fit
 from tillworks.llm.tasks import Columns, add_columns, map_slices
-from tillworks.operators.ranking import top_per_group
 
 KINDS = ("email", "ip", "card", "phone")
 SNIPPET = 72
@@ -77,9 +76,11 @@ def learn_tagger(labelled: DataFrame, snippets_per_kind: int = 600, steps: int =
         return list(zip(*[each for row in part.to_pylist() for each in _snippets(row["text"], row["spans"] or [])]))
 
     schema = f"topic string, text string, spans array<struct<{_SPAN}>>"
-    snippets = map_slices(labelled.select("text", "spans").where(F.length("text") > 0), cut, schema).distinct()
-    picked = top_per_group(snippets, ["topic"], [F.xxhash64("text", "spans")], snippets_per_kind)
-    rows = sorted(picked.limit((MAX_KINDS + 3) * snippets_per_kind).collect(), key=lambda row: (row.topic, row.rank_no))
+    snippets = map_slices(labelled.select("text", "spans").where(F.length("text") > 0), cut, schema)
+    draw = F.xxhash64("text", "spans")
+    slots = snippets.groupBy("topic", F.pmod(draw, snippets_per_kind).alias("slot"))
+    picked = slots.agg(F.min_by("text", draw).alias("text"), F.min_by("spans", draw).alias("spans"))
+    rows = picked.orderBy("topic", "slot").limit((MAX_KINDS + 3) * snippets_per_kind).collect()
     if len({row.topic for row in rows}) > MAX_KINDS + 2:
         raise ValueError(f"a tagger tells at most {MAX_KINDS} kinds apart")
     return fit([row.text for row in rows], [[Span(*span) for span in row.spans] for row in rows], steps)

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tillworks.llm.chunks import SLICE_BYTES, ChunkEncoder, steps_of
+from tillworks.llm.chunks import ChunkEncoder, steps_of
 from tillworks.llm.ragged import Ragged, begins_run
 from tillworks.llm.tasks import Columns, add_columns
 
@@ -31,6 +31,7 @@ from tillworks.llm.tasks import Columns, add_columns
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {byte: byte for byte in _VISIBLE} | dict(enumerate(sorted({*range(256)} - {*_VISIBLE}), 256))
 _NONE = -1
+_CACHE_BYTES = 24 << 20
 
 
 def encode(documents: DataFrame, tokenizer: str, with_decoded: bool = False) -> DataFrame:
@@ -50,7 +51,7 @@ def encode(documents: DataFrame, tokenizer: str, with_decoded: bool = False) ->
         return [ids, codec.decode(ids)] if with_decoded else [ids]
 
     added = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    return add_columns(documents, ["text"], compute, added, SLICE_BYTES)
+    return add_columns(documents, ["text"], compute, added)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -139,7 +140,7 @@ class BytePairCodec:
         rules = Tokenizer.from_str(json.dumps({**definition, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self._split = rules.pre_tokenizer.pre_tokenize_str
-        self._chunks = ChunkEncoder(definition, self._encode_chunks)
+        self._chunks = ChunkEncoder(definition, self._encode_chunks, _CACHE_BYTES)
 
         spelling = {number: token for token, number in (vocabulary | specials).items()}
         tokens = [spelling.get(number) for number in range(max(spelling) + 1)]

@@ -13,9 +13,6 @@ import pyarrow.compute as pc
 
 from tillworks.llm.ragged import Ragged
 
-CACHE_BYTES = 48 << 20
-SLICE_BYTES = 3 << 20
-
 # Splitting rules under which no token spans the end of a word, or depends on what came before it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _CUTTABLE_SPLITS = (
@@ -48,10 +45,10 @@ class ChunkEncoder:
     """Gives whole texts the ids that `encode` gives them, while asking it only about chunks not yet seen.
 
     Texts are cut after a word, before the blanks or punctuation that follow it. Where the tokenizer's
-    `definition` is not known to allow that, each text is one chunk.
+    `definition` is not known to allow that, each text is one chunk. Beyond `cache_bytes`, all is forgotten.
     """
 
-    def __init__(self, definition: dict, encode: Callable[[list[str]], Ragged], cache_bytes: int = CACHE_BYTES):
+    def __init__(self, definition: dict, encode: Callable[[list[str]], Ragged], cache_bytes: int):
         self._encode = encode
         self._cache_bytes = cache_bytes
         self._cuts = _cut_table(definition)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.tagger import Span, Tagger, fit
-from tillworks.llm.tasks import Columns, add_columns, map_slices
+from tillworks.llm.tasks import Columns, add_columns, map_slices, store
 
 KINDS = ("email", "ip", "card", "phone")
 SNIPPET = 72
@@ -61,7 +61,8 @@ def weak_labels(documents: DataFrame, sample_documents: int = 20_000) -> DataFra
         return list(zip(*labelled, *[_respelled(text, spans) for text, spans in labelled if spans]))
 
     picked = documents.where(F.pmod(F.xxhash64("doc_id"), max(documents.count(), 1)) < sample_documents)
-    return map_slices(picked.select("text").dropna(), label, f"text string, spans array<struct<{_SPAN}>>")
+    # Stored, since two Python steps in one task would leave each executor with twice the workers from then on.
+    return store(map_slices(picked.select("text").dropna(), label, f"text string, spans array<struct<{_SPAN}>>"))
 
 
 def learn_tagger(labelled: DataFrame, snippets_per_kind: int = 600, steps: int = 400) -> Tagger:

@@ -30,19 +30,22 @@ from tokenizers import Tokenizer
 
 from tillworks.folders import Folder
 from tillworks.llm import varbyte
-from tillworks.llm.chunks import SLICE_BYTES, ChunkEncoder
+from tillworks.llm.chunks import ChunkEncoder
 from tillworks.llm.ragged import Ragged
 from tillworks.llm.tasks import Columns, identified_texts, map_partitions, store
 from tillworks.operators.ordered import sum_before, with_running
 from tillworks.session import shuffle_partitions
 
+BLOCK_BYTES = 3 << 20
+
+_CACHE_BYTES = 48 << 20
 _BLOCK = "shard int, block int, first_doc_id long, documents int, tokens long"
 _PLACE = "file string, offset long, bytes long, crc32 long"
 _CHUNKS_PER_CALL = 4096
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer: str, end_id: int, block_bytes: int = SLICE_BYTES
+    documents: DataFrame, folder: str, tokenizer: str, end_id: int, block_bytes: int = BLOCK_BYTES
 ) -> None:
     """Tokenize each whole `text`, append `end_id`, and write all ids to a new `folder` in order of `doc_id`.
 
@@ -174,4 +177,4 @@ def _library_encoder(tokenizer: str) -> ChunkEncoder:
         lists = [each.ids for some in calls for each in library.encode_batch_fast(some, add_special_tokens=False)]
         return Ragged.of_lengths(np.fromiter(chain.from_iterable(lists), np.int32), [*map(len, lists)])
 
-    return ChunkEncoder(json.loads(tokenizer), encode)
+    return ChunkEncoder(json.loads(tokenizer), encode, _CACHE_BYTES)

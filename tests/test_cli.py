@@ -15,6 +15,7 @@ from tillworks import crosscheck, schemas
 from tillworks.cli import main
 from tillworks.registry import all_queries
 from tillworks.sinks.database import Database, embedded_database_url
+from tillworks.sinks.parquet import ParquetTable
 
 FILES = {
     "customers": 'CustomerID,Name,Email,Address,SignupDate\n3,Kim Example,kim@example.test,"1 Road, Town",2025-01-02',
@@ -92,6 +93,30 @@ def test_both_routes_lead_from_an_empty_root_to_the_same_facts(spark, delivery,
     assert_rows(at.warehouse.table(schemas.FACT_INVENTORY).read(), [INVENTORY_FACT])
 
 
+def test_a_producers_stream_reaches_a_renamed_dashboard_and_the_outbox(spark, delivery, tmp_path):
+    records = [
+        {"record_type": "order_status_history", "OrderID": "9", "Status": "Shipped"},
+        {"record_type": "orders", "OrderID": "9", "CustomerID": "3", "TotalAmount": 5},
+    ]
+    (tmp_path / "messages").mkdir()
+    (tmp_path / "messages/first").write_text("".join(f"{at}{json.dumps(each)}\n" for at, each in enumerate(records)))
+    parts = dict(partition_key="1", shard_offset="left(value, 1)", arrived_at="now()", payload="substr(value, 2)")
+    source = {"connector": "text", "options": {"path": f"{tmp_path}/messages"}, "from_message": parts}
+    (tmp_path / "source.json").write_text(json.dumps(source))
+
+    for command in (
+        ["merge-catalog", *delivery],
+        ["ingest", "--source", f"{tmp_path}/source.json", "--catch-up"],
+        ["track", "notices", "--catch-up"],
+        ["stream", "--dashboard", "--table-name", "dashboard=board", "--catch-up"],
+    ):
+        assert main([*command, "--root", str(tmp_path)], spark) == 0
+
+    board, outbox = (ParquetTable.open(spark, f"{tmp_path}/{name}") for name in ("warehouse/board", "live/outbox"))
+    assert_rows(board.read().where("visual = 'total_revenue'"), [("total_revenue", None, Decimal(5))])
+    assert_rows(outbox.read(), [("9", "Shipped", 1, None, "3", "kim@example.test")])
+
+
 def test_a_shop_can_start_from_existing_tables(spark, dirty_shop, at, tmp_path):
     assert main(["import-tables", dirty_shop, "--root", str(tmp_path)], spark) == 0
     assert main(["rebuild-facts", "--root", str(tmp_path)], spark) == 0

@@ -185,8 +185,14 @@ def track(run: Invocation) -> None:
     """Follow the log and keep one live table up to date."""
     table = run.options.table
     checkpoint = run.options.checkpoint or f"{run.options.root}/live-checkpoints/{table}"
-    inputs = {"products": run.shop.products} if table == sales.REVENUE_BY_CATEGORY.name else {}
-    inputs |= {"shop": run.shop} if table == notices.NOTICES.name else {}
+    inputs = {}
+    if table == sales.REVENUE_BY_CATEGORY.name:
+        inputs["products"] = run.shop.products
+    elif table == notices.NOTICES.name:
+        # What has landed by the first start is not announced, so this may well start before anything has.
+        for schema in (*map(schemas.stored_schema, schemas.STREAMED), schemas.CSV_LINES):
+            run.at.landing.table(schema)
+        inputs["shop"] = run.shop
     LIVE_TABLES[table](run.at.log.stream(), run.live, checkpoint, run.pace, **inputs)
 
 

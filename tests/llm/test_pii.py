@@ -107,6 +107,26 @@ def test_the_tagger_adds_held_out_forms_that_no_pattern_matches(spark, tagger):
     assert [found[number]["redacted"] for number in range(len(texts), len(found))] == clean
 
 
+def test_values_side_by_side_are_both_masked(spark, tagger):
+    chance = random.Random(9)
+    forms = ["~.##@~.example.org", "1##.##.#.1##", "#" * 16, "+1 (###) 555-####"]
+    texts = [within_prose(chance, filled(chance, " ".join(pair))) for pair in [*product(forms, repeat=2)] * 10]
+
+    masked = [row.text for row in redact(text_frame(spark, texts), tagger).collect()]
+
+    assert [match[0] for text in masked for match in re.finditer(".{0,20}[0-9@].{0,20}", text)] == []
+
+
+def test_values_side_by_side_are_both_labelled(spark):
+    phone, ip, card = "+1 (123) 555-0199", "192.0.2.144", "4111111111111111"
+    pairs = [(phone, ip), (phone, card), (card, card)]
+
+    labelled = weak_labels(text_frame(spark, [f"kalo {one} {other} mira" for one, other in pairs])).collect()
+
+    values = {row.text: sorted(row.text[span.start : span.end] for span in row.spans) for row in labelled}
+    assert [values[f"kalo {one} {other} mira"] for one, other in pairs] == [*map(sorted, pairs)]
+
+
 def test_a_span_is_whole_wherever_the_windows_meet(tagger):
     lead, value = " ".join(prose(random.Random(6), 200)), "(123) 555-0199"
     starts = range(230, 640)
@@ -155,6 +175,15 @@ def test_without_rows_to_learn_from_only_the_patterns_apply(spark):
     assert find_personal_data(text_frame(spark, []), untrained).count() == 0
 
 
+def test_no_phone_number_of_the_large_sample_is_left(spark, large_shop):
+    documents = queries.read_table(spark, large_shop, "documents")
+    with_phones = documents.where("text LIKE '%) 555-%'")
+
+    masked = [row.text for row in redact(with_phones, learn_tagger(weak_labels(documents))).collect()]
+
+    assert masked and not any("555-" in text for text in masked)
+
+
 def test_the_sample(spark, sample_shop):
     found = by_id(queries.personal_data_spans(spark, sample_shop))
 

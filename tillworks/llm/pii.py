@@ -35,6 +35,9 @@ _PATTERNS = {
 _NEEDS_ONE_OF = {"email": "@", "ip": string.digits, "card": string.digits, "phone": "+"}
 _HOWEVER_SPELLED = {"email": r"\w\.\w"} | dict.fromkeys(("ip", "card", "phone"), r"(\d\D*){4}")
 _LOOKALIKE = re.compile(r"[0-9@+][^\s]*")
+_NUMBERS_MEET = re.compile(r"[0-9] [0-9]")
+_WHOLE_TEXT = re.compile(r".+", re.DOTALL)
+_WITHOUT_SEPARATORS = re.compile(r"[+(]?\w(?:.*\w)?", re.DOTALL)
 _SPAN = "kind: string, start: long, end: long"
 
 
@@ -57,7 +60,7 @@ def weak_labels(documents: DataFrame, sample_documents: int = 20_000) -> DataFra
     """
 
     def label(part: pa.RecordBatch) -> Columns:
-        labelled = [(text, pattern_spans(text, need_luhn=False)) for text in part["text"].to_pylist()]
+        labelled = [(text, _likely_spans(text)) for text in part["text"].to_pylist()]
         return list(zip(*labelled, *[_respelled(text, spans) for text, spans in labelled if spans]))
 
     picked = documents.where(F.pmod(F.xxhash64("doc_id"), max(documents.count(), 1)) < sample_documents)
@@ -91,7 +94,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Add the `spans` of each whole `text`, and the text with them masked as `redacted`.
 
     A span has `kind`, `start` and `end` in code points, and `by_pattern`. Every span of the patterns stays.
-    The tagger adds those that overlap none of them, but no email without a dot and no number of under four
+    The tagger adds what it finds outside them, but no email without a dot and no number of under four
     digits. Spans are ordered by kind and start. Overlapping ones are masked as one, by the kind that starts
     first or else ends last.
 
@@ -139,13 +142,22 @@ def _all_spans(texts: Sequence[str | None], tagger: Tagger) -> list[list[tuple[s
                 taken[start:end] = b"\1" * (end - start)
             spans += [
                 (kind, start, end, False)
-                for kind, start, end in tagged
-                if not any(taken[start:end]) and re.search(_HOWEVER_SPELLED.get(kind, ""), text[start:end])
+                for span in tagged
+                for kind, start, end in _outside(taken, span, text)
+                if re.search(_HOWEVER_SPELLED.get(kind, ""), text[start:end])
             ]
         found.append(sorted(spans, key=lambda span: (order.index(span[0]), span[1])))
     return found
 
 
+def _outside(taken: bytearray, span: Span, text: str) -> list[Span]:
+    """The parts of a span that are not taken. A value beside another often spoils its pattern and is tagged with it."""
+    if not any(taken[span.start : span.end]):
+        return [span]
+    gaps = re.compile(b"\0+").finditer(taken, span.start, span.end)
+    return [Span(span.kind, *core.span()) for gap in gaps if (core := _WITHOUT_SEPARATORS.search(text, *gap.span()))]
+
+
 def _masked(text: str | None, spans: Sequence[tuple[str, int, int, bool]]) -> str | None:
     if not spans:
         return text
@@ -157,6 +169,24 @@ def _masked(text: str | None, spans: Sequence[tuple[str, int, int, bool]]) -> st
     return "".join(pieces) + text[done:]
 
 
+def _likely_spans(text: str) -> list[Span]:
+    """The spans of the patterns, and those that a number beside them spoils, which must not be taught as harmless.
+
+    What is found is blanked out. The rest is searched word by word, and then once more as a whole.
+    """
+    spans = pattern_spans(text, need_luhn=False)
+    for stretches in (_LOOKALIKE, _WHOLE_TEXT) if _NUMBERS_MEET.search(text) else ():
+        rest = list(text)
+        for _, start, end in spans:
+            rest[start:end] = "\n" * (end - start)
+        spans += [
+            Span(kind, stretch.start() + start, stretch.start() + end)
+            for stretch in stretches.finditer("".join(rest))
+            for kind, start, end in pattern_spans(stretch[0], need_luhn=False)
+        ]
+    return spans
+
+
 def _respelled(text: str, spans: Sequence[Span]) -> tuple[str, list[Span]]:
     """Letters are swapped at random too, so that the tagger goes by form and not by the sample's own words."""
     chance = random.Random(zlib.crc32(text.encode()))

@@ -87,6 +87,23 @@ def test_sources_hidden_behind_fragments_and_repetitive_texts(spark):
     assert_sound_and_complete({number: " ".join(text) for number, text in enumerate(texts)}, found)
 
 
+def test_near_repeats_are_found_though_every_shingle_stands_in_an_earlier_fragment(spark):
+    passages = [[f"p{number}w{place}" for place in range(80)] for number in range(60)]
+    texts = [passage[start : start + 14] for passage in passages for start in range(0, 70, 10)]
+    texts += [passage[-14:] for passage in passages]
+    texts = [[*fragment, *[f"f{number}w{place}" for place in range(45)]] for number, fragment in enumerate(texts)]
+    sources = range(len(texts), len(texts) + len(passages))
+    texts += [*passages, *[[*passage[:40], "changed", *passage[41:]] for passage in passages]]
+    documents = text_frame(spark, texts)
+
+    found = by_id(cut_passages(documents, repeated_passages(documents)))
+
+    assert_sound_and_complete({number: " ".join(text) for number, text in enumerate(texts)}, found)
+    named = [{passage["source_doc_id"] for passage in found[source + len(passages)]["passages"]} for source in sources]
+    # These repeats lie right at the threshold, where the min-hashes alone miss about one in 200.
+    assert sum(names == {source} for names, source in zip(named, sources)) >= 0.97 * len(passages)
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(random.Random(4), 120_000))
     untouched = [*enumerate(ODD_TEXTS), (50, long), (50, long)]

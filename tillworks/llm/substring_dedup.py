@@ -9,15 +9,17 @@ they have the same min-hash. Only nodes as wide as a passage matter, which is ab
 2. Within a document, the links of all hash functions are joined by interval. Subsequences that enough
    hash functions link to the same document are candidates.
 3. Candidates are aligned with their source and verified on the shingles themselves.
-4. The earliest window of a group may share only a fragment, and so hide the true source. Subsequences
-   that all hash functions link, but that no source holds word for word, are matched by their full hash.
+4. The earliest window of a group may share only a fragment, and so hide the true source. Where nothing was
+   verified, overlapping windows that name different sources are joined into one, and take steps 1 to 3 again.
+5. Subsequences that all hash functions link, but that no source holds word for word, are matched by their
+   full hash, so that no verbatim repeat is left to chance.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -36,6 +38,9 @@ from tillworks.operators.joins import KeySet, Size, lookup
 
 # Passage-long subsequences that begin from `first` to `last` have their least token, `key`, at `centre`.
 _WINDOW = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("centre", "<i4"), ("first", "<i4"), ("last", "<i4")])
+_WINDOW_ROW = "key long, doc_id long, centre long, first long, last long"
+_LINK = ("key", "source_doc_id", "shift", "centre", "first", "last")
+_STRETCH = "doc_id long, source_doc_id long, shift long, start long, end long"
 _PASSAGE = "doc_id long, start long, end long, source_doc_id long, source_start long, source_end long"
 _TOKEN = np.dtype("<u4")
 _BYTES_PER_WORD = 5
@@ -90,16 +95,15 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     texts = identified_texts(documents)
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     windows = colliding(texts, partial(_windows, rule), _WINDOW, 2 * rule.hashes * words // rule.tokens)
-    links = _per_document(_linked(windows), "links", "key", "source_doc_id", "shift", "first", "last")
-    stretch = "doc_id long, source_doc_id long, shift long, start long, end long"
-    stretches = store(map_slices(links.where(F.size("links") >= rule.votes), partial(_join_intervals, rule), stretch))
+    links = store(_per_document(_linked(windows), "links", *_LINK).where(F.size("links") >= rule.votes))
+    stretches = store(map_slices(links, partial(_join_intervals, rule), _STRETCH))
 
-    mentioned = stretches.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).dropna()
-    tokens = store(map_slices(KeySet(mentioned).pick_from(texts), partial(_tokens, rule), "doc_id long, tokens binary"))
+    tokens = _mentioned_tokens(stretches, texts, rule)
     verified = store(_verified(stretches.where(F.col("source_doc_id").isNotNull()), tokens, rule))
+    similar = verified.union(_behind_fragments(links, verified, texts, rule)).drop("verbatim")
     hidden = _hidden(stretches.where(F.col("source_doc_id").isNull()), verified, tokens, rule)
     last_words = {end: F.col(end) + (rule.shingle_words - 1) for end in ("end", "source_end")}
-    return store(verified.drop("verbatim").union(hidden).withColumns(last_words).distinct())
+    return store(similar.union(hidden).withColumns(last_words).distinct())
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -156,18 +160,23 @@ def _windows(rule: PassageRule, part: pa.RecordBatch) -> Columns:
     return [np.concatenate(column) for column in zip(*found)]
 
 
-def _tokens(rule: PassageRule, part: pa.RecordBatch) -> Columns:
-    hashes = shingles(part["text"], rule.shingle_words)
-    return [part["doc_id"], [(each >> 32).astype(_TOKEN).tobytes() for each in hashes]]
+def _mentioned_tokens(stretches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The `tokens` of each document that has a stretch or is the source of one."""
+
+    def tokenize(part: pa.RecordBatch) -> Columns:
+        hashes = shingles(part["text"], rule.shingle_words)
+        return [part["doc_id"], [(each >> 32).astype(_TOKEN).tobytes() for each in hashes]]
+
+    mentioned = stretches.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).dropna()
+    return store(map_slices(KeySet(mentioned).pick_from(texts), tokenize, "doc_id long, tokens binary"))
 
 
 def _linked(windows: DataFrame) -> DataFrame:
-    """All windows but the earliest of each key, with that one's `source_doc_id` and the `shift` of its centre."""
+    """Each window with the `source_doc_id` of the earliest one of its key, and the `shift` to that one's centre."""
     windows = store(windows)
-    place = F.struct("doc_id", "centre")
-    joined = lookup(windows, windows.groupBy("key").agg(F.min(place).alias("earliest")), "key", "inner")
-    return joined.where(place != F.col("earliest")).selectExpr(
-        "doc_id", "key", "earliest.doc_id AS source_doc_id", "earliest.centre - centre AS shift", "first", "last"
+    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "centre")).alias("earliest"))
+    return lookup(windows, earliest, "key", "inner").selectExpr(
+        *windows.columns, "earliest.doc_id AS source_doc_id", "earliest.centre - centre AS shift"
     )
 
 
@@ -175,11 +184,18 @@ def _per_document(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.collect_set(F.struct(*columns)).alias(name))
 
 
+def _flat(part: pa.RecordBatch, name: str) -> np.ndarray:
+    """A column of lists of integer structs, as one array of the rows that they stand in and one for each field."""
+    rows = np.repeat(np.arange(part.num_rows), part[name].value_lengths().fill_null(0))
+    return np.array([rows, *[field.to_numpy() for field in part[name].flatten().flatten()]], np.int64)
+
+
 def _join_intervals(rule: PassageRule, part: pa.RecordBatch) -> Columns:
     """The stretches of tokens to verify against a source, and, without a source, those that all hashes link."""
-    links = part["links"].flatten()
-    doc = np.repeat(part["doc_id"].to_numpy(), part["links"].value_lengths())
-    _, source, shift, first, last = (column.to_numpy().astype(np.int64) for column in links.flatten())
+    row, _, source, shift, _, first, last = _flat(part, "links")
+    doc = part["doc_id"].to_numpy()[row]
+    later = (source != doc) | (shift != 0)
+    doc, source, shift, first, last = (column[later] for column in (doc, source, shift, first, last))
 
     voted, _ = _overlaid([doc, source], first, last + 1, rule.votes)
     within_full, (of_full, full_start, full_end) = _overlaid([doc], first, last + 1, rule.hashes)
@@ -279,6 +295,42 @@ def _jaccard(some: np.ndarray, others: np.ndarray) -> float:
     return len(first & second) / len(first | second)
 
 
+def _behind_fragments(links: DataFrame, verified: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Further passages like the `verified` ones, whose source is the earliest to have several min-hashes together."""
+    explained = links.join(_per_document(verified, "passages", "start", "end"), "doc_id", "left")
+    joint = _linked(map_slices(explained, partial(_joint_windows, rule), _WINDOW_ROW)).where("doc_id != source_doc_id")
+    each_is_enough = partial(_join_intervals, replace(rule, votes=1))
+    stretches = store(map_slices(_per_document(joint, "links", *_LINK), each_is_enough, _STRETCH).dropna())
+
+    found = _verified(stretches, _mentioned_tokens(stretches, texts, rule), rule)
+    within = F.expr("found.doc_id = known.doc_id AND known.start <= found.start AND found.end <= known.end")
+    return store(found.alias("found").join(verified.alias("known"), within, "left_anti"))
+
+
+def _joint_windows(rule: PassageRule, part: pa.RecordBatch) -> Columns:
+    """What any `votes` windows have in common, unless one lies within a passage or all name the same source."""
+    links, (passage_row, start, end) = _flat(part, "links"), _flat(part, "passages")
+    row, *_, first, last = links
+    starts, ends = np.append(-1, (passage_row << 32) + start), np.append(-1, (passage_row << 32) + end)
+    order = np.argsort(starts)
+    reached = np.maximum.accumulate(ends[order])[np.searchsorted(starts[order], (row << 32) + first, "right") - 1]
+    outside = np.flatnonzero(reached < (row << 32) + last + rule.tokens)
+    row, key, source, _, centre, first, last = links[:, outside[np.lexsort((first[outside], row[outside]))]]
+
+    # A set of windows grows by each later one that begins before any of its members ends.
+    sets = np.arange(len(row))[:, None]
+    for _ in range(rule.votes - 1):
+        newest = sets[:, -1]
+        more = np.searchsorted((row << 32) + first, (row[newest] << 32) + last[sets].min(axis=1), "right") - newest - 1
+        sets = np.column_stack([np.repeat(sets, more, axis=0), ranges(newest + 1, more)])
+    sets = sets[(source[sets] != source[sets[:, :1]]).any(axis=1)]
+
+    # The member that aligns two texts is drawn by the keys alone, so that both draw the same.
+    joint_key = key[sets].sum(axis=1)
+    drawn = sets[np.arange(len(sets)), (key[sets] * (joint_key | 1)[:, None]).argmin(axis=1)]
+    return [joint_key, part["doc_id"].to_numpy()[row[drawn]], centre[drawn], first[sets[:, -1]], last[sets].min(axis=1)]
+
+
 def _hidden(suspects: DataFrame, verified: DataFrame, tokens: DataFrame, rule: PassageRule) -> DataFrame:
     """Passages in token positions, made of those suspect subsequences that are verbatim copies of one another."""
     factors = odd_factors(rule.tokens, "subsequence")
@@ -301,7 +353,7 @@ def _hidden(suspects: DataFrame, verified: DataFrame, tokens: DataFrame, rule: P
     listed = _per_document(suspects, "suspects", "start", "end").join(explained, "doc_id", "left")
     settled = F.expr("forall(suspects, s -> exists(verbatim, v -> v.start <= s.start AND s.end <= v.end))")
     unsettled = listed.where(~settled.eqNullSafe(True)).join(tokens, "doc_id")
-    links = _linked(map_slices(unsettled, unexplained, "key long, doc_id long, centre long, first long, last long"))
+    links = _linked(map_slices(unsettled, unexplained, _WINDOW_ROW))
 
     in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("first")
     runs = links.where("doc_id != source_doc_id").withColumn("run", F.col("first") - F.dense_rank().over(in_order))

@@ -18,7 +18,7 @@ from tillworks.llm.approximate_search import (
     rotation,
 )
 from tillworks.llm.exact_search import branch_and_bound, top_inner_products, vertical_layout
-from tillworks.llm.vector_blocks import Leaders
+from tillworks.llm.vector_blocks import BLOCKS_PER_WAVE, Leaders
 
 VECTORS = "vec_id long, embedding array<double>"
 UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan, 1.0]), (93, [1.0, -math.inf]), (None, [9.0, 9.0])]
@@ -59,6 +59,18 @@ def test_exact_search_over_many_blocks_with_ties_and_a_common_vector(spark):
     assert_rows(found, brute_force(vectors, range(0, 900, 2), 7))
 
 
+def test_many_queries_are_searched_in_waves_with_the_same_results(spark):
+    vectors = np.random.default_rng(5).integers(-9, 10, (330, 8)).astype(float)
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+
+    exact = top_inner_products(table, table, k=4, block_values=400)
+    near = nearest_by_cosine(table, build_index(table, block_values=400), k=4)
+
+    assert_rows(exact, brute_force(vectors, range(330), 4))
+    assert recall(rows_of(near), brute_force(unit(vectors), range(330), 4)) >= 0.98
+    assert len({file.rsplit("/", 1)[0] for file in exact.inputFiles()}) == math.ceil(330 * 8 / 400 / BLOCKS_PER_WAVE)
+
+
 def test_bounds_rule_out_most_pairs():
     vectors = np.random.default_rng(2).integers(-20, 21, (8000, 64)).astype(float)
     leaders = CountingLeaders(np.arange(10), k=5)

@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.tasks import store
 from tillworks.llm.vector_blocks import BLOCK_VALUES, Arrays, Blocks, Leaders, Vectors, search_blocks, strips
 
 _QUERY_BITS = 4
@@ -49,7 +48,7 @@ def build_index(
     vectors = _with_direction(candidates)
     width, bits = vectors.width, -(-max(vectors.width, least_bits) // 64) * 64
     blocks = vectors.in_blocks(width, block_values, lambda block: one_bit_codes(block, rotation(width, bits, seed)))
-    return BitIndex(Blocks(store(blocks.rows), blocks.count), width, bits, seed, block_values)
+    return BitIndex(blocks.stored(), width, bits, seed, block_values)
 
 
 def nearest_by_cosine(queries: DataFrame, index: BitIndex, k: int, deviations: float = 2.5) -> DataFrame:

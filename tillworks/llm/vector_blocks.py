@@ -2,7 +2,8 @@
 
 Queries and candidates are dealt into blocks by a hash of their id, so a common vector makes no large
 block. A task meets one block of queries with one block of candidates and keeps `k` rows per query.
-Nothing is broadcast or collected, so both sides may be of any size.
+Nothing is broadcast or collected, so both sides may be of any size. Queries take their turn in waves of a
+few blocks, so the shuffle holds only a few copies of the candidates at a time, however many queries there are.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.ragged import Ragged, begins_run
-from tillworks.llm.tasks import Columns, map_groups
+from tillworks.llm.tasks import Columns, map_groups, store
+from tillworks.operators.frames import union_all
 from tillworks.operators.ranking import top_per_group
 
 BLOCK_VALUES = 1 << 20
+BLOCKS_PER_WAVE = 2
 _LEAST_BLOCK_ROWS = 1024
 
 # A table of this many queries by this many candidates stays in the processor's cache.
@@ -37,6 +40,16 @@ class Blocks:
 
     rows: DataFrame
     count: int
+    is_stored: bool = False
+
+    def stored(self) -> Blocks:
+        return self if self.is_stored else Blocks(store(self.rows), self.count, is_stored=True)
+
+    def share(self, number: int, shares: int) -> Blocks:
+        """One of so many about equal runs of blocks, numbered from 0 again."""
+        start, end = (self.count * place // shares for place in (number, number + 1))
+        block = F.col("block")
+        return Blocks(self.rows.where(block.between(start, end - 1)).withColumn("block", block - start), end - start)
 
 
 class Vectors:
@@ -125,16 +138,28 @@ def search_blocks(
             found.append(leaders.columns())
         return [np.concatenate(column) for column in zip(*found)]
 
+    def search(asking: Blocks, offered: Blocks) -> DataFrame:
+        scored = map_groups(_tiles(asking, offered), "tile", search_tile, "query_id long, vec_id long, score double")
+        best = top_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+
     asking = queries.in_blocks(width, block_values, lambda vectors: {"vectors": vectors})
-    block, across = F.col("block"), candidates.count
+    waves = math.ceil(queries.count * width / (block_values * BLOCKS_PER_WAVE))
+    if waves <= 1:
+        return search(asking, candidates)
+    # Storing a wave's result releases its shuffle, and a lost executor then costs one wave at most.
+    asking, candidates = asking.stored(), candidates.stored()
+    return union_all(store(search(asking.share(wave, waves), candidates)) for wave in range(waves))
+
+
+def _tiles(asking: Blocks, offered: Blocks) -> DataFrame:
+    """A numbered `tile` for each block that `asks` with each that is offered, as two rows."""
+    block, across = F.col("block"), offered.count
     row_of_tiles = F.sequence(block * across, block * across + across - 1)
     column_of_tiles = F.sequence(block, block + (asking.count - 1) * across, F.lit(across).cast("long"))
-    tiles = asking.rows.select(F.explode(row_of_tiles).alias("tile"), F.lit(True).alias("asks"), "arrays").union(
-        candidates.rows.select(F.explode(column_of_tiles), F.lit(False), "arrays")
+    return asking.rows.select(F.explode(row_of_tiles).alias("tile"), F.lit(True).alias("asks"), "arrays").union(
+        offered.rows.select(F.explode(column_of_tiles), F.lit(False), "arrays")
     )
-    scored = map_groups(tiles, "tile", search_tile, "query_id long, vec_id long, score double")
-    best = top_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
 
 def _distinct_rows(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -26,11 +26,14 @@ LEAST_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble no language of the corpus, and set `lang` to the one found.
 
-    Languages are learned from all rows that have a `lang`. Null texts and texts without letters go, and so
-    does everything if no row has a `lang`. Repeated rows are judged alike.
+    Languages are learned from all rows that have a `lang`. Null texts and texts without letters go. If there
+    is no language to learn, all other rows stay as they are. Repeated rows are judged alike.
     """
     docs = spread(docs.select(DOCUMENT_COLUMNS), "doc_id")
-    known = language_id.identify(docs, language_id.learn_profiles(docs)).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
+    profiles = language_id.learn_profiles(docs)
+    if not profiles.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = language_id.identify(docs, profiles).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
     return known.withColumn("lang", F.col("lang_pred")).select(DOCUMENT_COLUMNS)
 
 

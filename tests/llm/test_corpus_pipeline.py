@@ -47,6 +47,14 @@ def test_each_stage_on_odd_rows_with_clashing_columns(spark, name, ids):
     assert name == "bpe" or result.dtypes == frame(spark, DOCUMENTS, []).dtypes
 
 
+def test_a_corpus_without_language_labels_keeps_every_text_that_has_a_letter(spark):
+    rows = [(doc_id, text, None, source, n_chars) for doc_id, text, _, source, n_chars in ODD_ROWS]
+
+    kept = corpus_pipeline.keep_known_languages(spark, frame(spark, DOCUMENTS, [*rows, (7, "12", None, "s", 2)]), "")
+
+    assert_rows(kept, [row for row in rows if row[1]])
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
 

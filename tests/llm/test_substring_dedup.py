@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, sample_rows, text_frame, words_of
 from tests.support import assert_rows, frame
 from tillworks.llm import queries
 from tillworks.llm.ragged import Ragged
 from tillworks.llm.substring_dedup import compact_windows, cut_passages, repeated_passages
+from tillworks.llm.words import odd_factors
+from tillworks.llm.words import shingles as hashed_shingles
 
 
 def assert_sound_and_complete(texts: dict[int, str], found: dict[int, dict]) -> None:
@@ -38,6 +44,11 @@ def assert_sound_and_complete(texts: dict[int, str], found: dict[int, dict]) ->
         assert words_of(found[doc_id]["text"]) == [word for at, word in enumerate(words[doc_id]) if at not in covered]
 
 
+def likeness(words: list[str], others: list[str]) -> float:
+    own, source = ({tuple(text[at : at + 5]) for at in range(len(text) - 4)} for text in (words, others))
+    return len(own & source) / len(own | source)
+
+
 def test_every_long_subsequence_lies_in_exactly_one_window_with_its_minimum():
     values = np.random.default_rng(1).integers(9, size=120).astype(np.uint64) << 32
     hashes = Ragged.of_lengths(values, [50, 0, 4, 6, 60])
@@ -104,6 +115,30 @@ def test_near_repeats_are_found_though_every_shingle_stands_in_an_earlier_fragme
     assert sum(names == {source} for names, source in zip(named, sources)) >= 0.97 * len(passages)
 
 
+@pytest.mark.parametrize("tiling", [{}, {"tile_members": 2}])
+def test_chains_of_variants_against_all_pairs(spark, tiling):
+    texts = []
+    for number in range(40):
+        variant = [f"p{number}w{place}" for place in range(60)]
+        texts.append(variant)
+        for place in (20, 40, 10, 50):
+            variant = [*variant[:place], f"p{number}changed{place}", *variant[place + 1 :]]
+            texts += [variant] * (1 + number % 2)
+    documents = text_frame(spark, texts)
+
+    found = by_id(cut_passages(documents, repeated_passages(documents, **tiling)))
+
+    assert_sound_and_complete({number: " ".join(text) for number, text in enumerate(texts)}, found)
+    # The six min-hashes of every 50 words, of which two texts must share three to be compared.
+    hashed = hashed_shingles(pa.array(map(" ".join, texts)), 5)
+    least = [sliding_window_view(each[:, None] * odd_factors(6, "window"), 46, axis=0).min(axis=2) for each in hashed]
+    alike = [(own, other) for other, own in combinations(range(len(texts)), 2) if texts[own][0] == texts[other][0]]
+    alike = [(own, other) for own, other in alike if likeness(texts[own], texts[other]) >= 0.8]
+    voted = {own for own, other in alike if (least[own][:, None] == least[other]).sum(axis=2).max() >= 3}
+    assert len(voted) >= 0.97 * len({own for own, _ in alike})
+    assert [own for own in sorted(voted) if found[own]["removed_words"] < 60] == []
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(random.Random(4), 120_000))
     untouched = [*enumerate(ODD_TEXTS), (50, long), (50, long)]

@@ -9,8 +9,9 @@ they have the same min-hash. Only nodes as wide as a passage matter, which is ab
 2. Within a document, the links of all hash functions are joined by interval. Subsequences that enough
    hash functions link to the same document are candidates.
 3. Candidates are aligned with their source and verified on the shingles themselves.
-4. The earliest window of a group may share only a fragment, and so hide the true source. Where nothing was
-   verified, overlapping windows that name different sources are joined into one, and take steps 1 to 3 again.
+4. The earliest window of a group may hold only a fragment or another variant, and so hide the true source.
+   Subsequences that no passage covers meet every distinct earlier variant that shares enough of their
+   min-hashes, in tiles of bounded size. The sources that add something take step 3 again.
 5. Subsequences that all hash functions link, but that no source holds word for word, are matched by their
    full hash, so that no verbatim repeat is left to chance.
 """
@@ -35,6 +36,9 @@ from tillworks.llm.tasks import Columns, add_columns, identified_texts, map_slic
 from tillworks.llm.words import BLANK, WORD, odd_factors, shingles
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import KeySet, Size, lookup
+from tillworks.session import shuffle_partitions
+
+TILE_MEMBERS = 2048
 
 # Passage-long subsequences that begin from `first` to `last` have their least token, `key`, at `centre`.
 _WINDOW = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("centre", "<i4"), ("first", "<i4"), ("last", "<i4")])
@@ -83,7 +87,9 @@ class _Run(NamedTuple):
     shift: int
 
 
-def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+def repeated_passages(
+    documents: DataFrame, rule: PassageRule = PassageRule(), tile_members: int = TILE_MEMBERS
+) -> DataFrame:
     """The passages that repeat, exactly or nearly, one in a document with a smaller id.
 
     Each row has `doc_id`, `start` and `end`, the same three of its source, and their `similarity`. Positions
@@ -91,6 +97,7 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
 
     Only `doc_id` and `text` are read, and A to Z count as lower case. Rows without an id, null texts and texts
     shorter than a passage take no part. Repeats within a document, or between rows with one id, do not count.
+    A task compares about `tile_members` variants of a passage with as many others at a time.
     """
     texts = identified_texts(documents)
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
@@ -100,10 +107,10 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
 
     tokens = _mentioned_tokens(stretches, texts, rule)
     verified = store(_verified(stretches.where(F.col("source_doc_id").isNotNull()), tokens, rule))
-    similar = verified.union(_behind_fragments(links, verified, texts, rule)).drop("verbatim")
-    hidden = _hidden(stretches.where(F.col("source_doc_id").isNull()), verified, tokens, rule)
+    similar = verified.union(_from_later_sources(links, verified, texts, rule, tile_members))
+    hidden = _hidden(stretches.where(F.col("source_doc_id").isNull()), similar, tokens, rule)
     last_words = {end: F.col(end) + (rule.shingle_words - 1) for end in ("end", "source_end")}
-    return store(similar.union(hidden).withColumns(last_words).distinct())
+    return store(similar.drop("verbatim").union(hidden).withColumns(last_words).distinct())
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -162,13 +169,20 @@ def _windows(rule: PassageRule, part: pa.RecordBatch) -> Columns:
 
 def _mentioned_tokens(stretches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The `tokens` of each document that has a stretch or is the source of one."""
+    mentioned = stretches.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).dropna()
+    return store(_tokens(mentioned, texts, rule))
+
 
+def _tokens(ids: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     def tokenize(part: pa.RecordBatch) -> Columns:
         hashes = shingles(part["text"], rule.shingle_words)
         return [part["doc_id"], [(each >> 32).astype(_TOKEN).tobytes() for each in hashes]]
 
-    mentioned = stretches.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).dropna()
-    return store(map_slices(KeySet(mentioned).pick_from(texts), tokenize, "doc_id long, tokens binary"))
+    return map_slices(KeySet(ids).pick_from(texts), tokenize, "doc_id long, tokens binary")
+
+
+def _excerpt(start: str, end: str) -> Column:
+    return F.substring("tokens", F.col(start) * _TOKEN.itemsize + 1, (F.col(end) - F.col(start)) * _TOKEN.itemsize)
 
 
 def _linked(windows: DataFrame) -> DataFrame:
@@ -232,9 +246,6 @@ def _overlaid(
 def _verified(pieces: DataFrame, tokens: DataFrame, rule: PassageRule) -> DataFrame:
     """Passages in token positions, each with the passage-long runs in it that are `verbatim`."""
 
-    def excerpt(start: str, end: str) -> Column:
-        return F.substring("tokens", F.col(start) * _TOKEN.itemsize + 1, (F.col(end) - F.col(start)) * _TOKEN.itemsize)
-
     def verify(pairs: pa.RecordBatch) -> Columns:
         return list(zip(*[passage for pair in pairs.to_pylist() for passage in _passages_of(pair, rule)]))
 
@@ -245,9 +256,9 @@ def _verified(pieces: DataFrame, tokens: DataFrame, rule: PassageRule) -> DataFr
         F.expr("greatest(min(start + shift), 0) AS source_start"),
         F.expr("max(end + shift) AS source_end"),
     )
-    pairs = lookup(pairs, tokens, "doc_id", "inner").withColumn("own", excerpt("start", "end")).drop("tokens")
+    pairs = lookup(pairs, tokens, "doc_id", "inner").withColumn("own", _excerpt("start", "end")).drop("tokens")
     pairs = lookup(pairs, tokens.toDF("source_doc_id", "tokens"), "source_doc_id", "inner")
-    pairs = pairs.withColumn("source", excerpt("source_start", "source_end")).drop("tokens")
+    pairs = pairs.withColumn("source", _excerpt("source_start", "source_end")).drop("tokens")
     return map_slices(pairs, verify, f"{_PASSAGE}, similarity double, verbatim array<struct<start: long, end: long>>")
 
 
@@ -295,27 +306,68 @@ def _jaccard(some: np.ndarray, others: np.ndarray) -> float:
     return len(first & second) / len(first | second)
 
 
-def _behind_fragments(links: DataFrame, verified: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Further passages like the `verified` ones, whose source is the earliest to have several min-hashes together."""
-    explained = links.join(_per_document(verified, "passages", "start", "end"), "doc_id", "left")
-    joint = _linked(map_slices(explained, partial(_joint_windows, rule), _WINDOW_ROW)).where("doc_id != source_doc_id")
-    each_is_enough = partial(_join_intervals, replace(rule, votes=1))
-    stretches = store(map_slices(_per_document(joint, "links", *_LINK), each_is_enough, _STRETCH).dropna())
+def _from_later_sources(
+    links: DataFrame, verified: DataFrame, texts: DataFrame, rule: PassageRule, tile_members: int
+) -> DataFrame:
+    """Further passages like the `verified` ones, whose source is not the earliest to have their min-hashes."""
+
+    def compare(tiles: pa.RecordBatch) -> Columns:
+        return list(zip(*[stretch for tile in tiles["members"] for stretch in _tile_stretches(tile.values, rule)]))
+
+    known = _per_document(verified, "passages", "start", "end")
+    variants = _variants(_unsettled_windows(links, known, rule), known, texts, rule)
+    stretches = store(map_slices(_tiles(variants, tile_members), compare, _STRETCH).distinct())
+    found = store(_verified(stretches, _mentioned_tokens(stretches, texts, rule), rule))
+
+    others = verified.withColumn("rank", F.lit(None)).union(found.withColumn("rank", F.col("source_doc_id")))
+    within = F.expr("found.doc_id = other.doc_id AND other.start <= found.start AND found.end <= other.end")
+    longer = F.expr("other.end - other.start > found.end - found.start")
+    earlier = F.expr("other.rank IS NULL OR other.rank < found.source_doc_id")
+    return store(found.alias("found").join(others.alias("other"), within & (longer | earlier), "left_anti"))
+
+
+def _unsettled_windows(links: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each window that `asks` for a source or may be one, with a passage length more before `start` and `end`."""
+    keys = map_slices(links.join(known, "doc_id", "left"), partial(_open_keys, rule), "key long").distinct()
+    sharing = lookup(links.select("doc_id", F.inline("links")), keys, "key", "left_semi")
+    listed = _per_document(sharing, "links", *_LINK).where(F.size("links") >= rule.votes).join(known, "doc_id", "left")
+    joint = store(map_slices(listed, partial(_joint_windows, rule), f"{_WINDOW_ROW}, joint long, is_open boolean"))
+
+    doc, is_open = F.col("doc_id"), F.col("is_open")
+    ends = joint.groupBy("joint").agg(F.min(doc).alias("earliest"), F.max(F.when(is_open, doc)).alias("latest"))
+    roles = F.array(F.when(is_open & (doc > F.col("earliest")), True), F.when(doc < F.col("latest"), False))
+    start, end = F.greatest(F.min("first") - rule.tokens, F.lit(0)), F.max("last") + 2 * rule.tokens
+    return store(
+        lookup(joint, ends.where("earliest < latest"), "joint", "inner")
+        .withColumn("asks", F.explode(F.array_compact(roles)))
+        .groupBy("key", "asks", "doc_id", "centre")
+        .agg(start.alias("start"), end.alias("end"))
+    )
+
+
+def _uncovered(part: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether each stretch of tokens lies within none of the `passages` of its row."""
+    passage_row, *bounds = _flat(part, "passages")
+    starts, ends = (np.append(-1, (passage_row << 32) + bound) for bound in bounds)
+    order = np.argsort(starts)
+    reached = np.maximum.accumulate(ends[order])[np.searchsorted(starts[order], (row << 32) + start, "right") - 1]
+    return reached < (row << 32) + end
 
-    found = _verified(stretches, _mentioned_tokens(stretches, texts, rule), rule)
-    within = F.expr("found.doc_id = known.doc_id AND known.start <= found.start AND found.end <= known.end")
-    return store(found.alias("found").join(verified.alias("known"), within, "left_anti"))
+
+def _open_keys(rule: PassageRule, part: pa.RecordBatch) -> Columns:
+    """The min-hashes of uncovered subsequences, of which earlier documents have enough."""
+    row, key, source, _, _, first, last = _flat(part, "links")
+    is_open = (source != part["doc_id"].to_numpy()[row]) & _uncovered(part, row, first, last + rule.tokens)
+    voted, _ = _overlaid([row[is_open]], first[is_open], last[is_open] + 1, rule.votes)
+    return [np.unique(key[is_open][voted])]
 
 
 def _joint_windows(rule: PassageRule, part: pa.RecordBatch) -> Columns:
-    """What any `votes` windows have in common, unless one lies within a passage or all name the same source."""
-    links, (passage_row, start, end) = _flat(part, "links"), _flat(part, "passages")
-    row, *_, first, last = links
-    starts, ends = np.append(-1, (passage_row << 32) + start), np.append(-1, (passage_row << 32) + end)
-    order = np.argsort(starts)
-    reached = np.maximum.accumulate(ends[order])[np.searchsorted(starts[order], (row << 32) + first, "right") - 1]
-    outside = np.flatnonzero(reached < (row << 32) + last + rule.tokens)
-    row, key, source, _, centre, first, last = links[:, outside[np.lexsort((first[outside], row[outside]))]]
+    """What any `votes` windows have in common, their `joint` key, and whether that `is_open` to a further source."""
+    links = _flat(part, "links")
+    row, *_, first, _ = links
+    row, key, source, shift, centre, first, last = links[:, np.lexsort((first, row))]
+    doc = part["doc_id"].to_numpy()[row]
 
     # A set of windows grows by each later one that begins before any of its members ends.
     sets = np.arange(len(row))[:, None]
@@ -323,12 +375,151 @@ def _joint_windows(rule: PassageRule, part: pa.RecordBatch) -> Columns:
         newest = sets[:, -1]
         more = np.searchsorted((row << 32) + first, (row[newest] << 32) + last[sets].min(axis=1), "right") - newest - 1
         sets = np.column_stack([np.repeat(sets, more, axis=0), ranges(newest + 1, more)])
-    sets = sets[(source[sets] != source[sets[:, :1]]).any(axis=1)]
+    # Windows that are all the earliest of their groups have already met every text that shares them.
+    sets = sets[((source != doc) | (shift != 0))[sets].any(axis=1)]
 
     # The member that aligns two texts is drawn by the keys alone, so that both draw the same.
-    joint_key = key[sets].sum(axis=1)
-    drawn = sets[np.arange(len(sets)), (key[sets] * (joint_key | 1)[:, None]).argmin(axis=1)]
-    return [joint_key, part["doc_id"].to_numpy()[row[drawn]], centre[drawn], first[sets[:, -1]], last[sets].min(axis=1)]
+    drawn = sets[np.arange(len(sets)), key[sets].argmin(axis=1)]
+    first, last = first[sets[:, -1]], last[sets].min(axis=1)
+    is_open = (source != doc)[sets].all(axis=1) & _uncovered(part, row[drawn], first, last + rule.tokens)
+    return [key[drawn], doc[drawn], centre[drawn], first, last, key[sets].sum(axis=1), is_open]
+
+
+def _variants(windows: DataFrame, known: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows with their `tokens` and known `passages`. Of sources with equal tokens, only the earliest."""
+    details = _tokens(windows.select("doc_id"), texts, rule).join(known, "doc_id", "left")
+    nearby = F.expr("if(asks, filter(passages, known -> known.start < end AND start < known.end), NULL) AS passages")
+    asker = F.when(F.col("asks"), F.struct("doc_id", "centre")).alias("asker")
+    return store(
+        lookup(windows, details, "doc_id", "inner")
+        .select(*windows.columns, asker, nearby, _excerpt("start", "end").alias("tokens"))
+        .groupBy("key", "asks", "asker", "tokens")
+        .agg(F.min(F.struct("doc_id", "centre", "start", "passages")).alias("earliest"))
+        .select("key", "asks", "tokens", "earliest.*")
+    )
+
+
+def _tiles(variants: DataFrame, side: int) -> DataFrame:
+    """Rows of `members` in order of id, in which each variant that `asks` meets each source of its key once."""
+    asks, rows, columns = F.col("asks"), F.col("rows"), F.col("columns")
+    sizes = variants.groupBy("key").agg(
+        F.ceil(F.count_if(asks) / side).alias("rows"), F.ceil(F.count_if(~asks) / side).alias("columns")
+    )
+    draw = F.xxhash64("doc_id", "centre")
+    own_row = F.sequence(F.pmod(draw, rows) * columns, (F.pmod(draw, rows) + 1) * columns - 1)
+    own_column = F.sequence(F.pmod(draw, columns), rows * columns - 1, columns)
+    places = F.when(asks, own_row).otherwise(own_column)
+    dealt = lookup(variants, sizes, "key", "inner").withColumn("tile", F.explode(places))
+    tiles = dealt.repartition(shuffle_partitions(variants.sparkSession), "key", "tile").groupBy("key", "tile")
+    member = F.struct("doc_id", "centre", "start", "asks", "tokens", "passages")
+    return tiles.agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
+
+
+def _tile_stretches(members: pa.StructArray, rule: PassageRule) -> Iterator[tuple]:
+    """For each member that asks, its stretches with the earliest sources whose passages cover more of it."""
+    listed = members.to_pylist()
+    sources = [member for member in listed if not member["asks"]]
+    if not sources:
+        return
+    ids = np.array([source["doc_id"] for source in sources])
+    lengths = [len(source["tokens"]) // _TOKEN.itemsize for source in sources]
+    values = np.frombuffer(b"".join(source["tokens"] for source in sources), _TOKEN)
+    # Each token beside the numbers of the sources that hold it, of which the earlier ones come first.
+    index, first_at = np.unique(values.astype(np.int64) << 31 | np.arange(len(ids)).repeat(lengths), return_index=True)
+    is_first = np.bincount(first_at, minlength=len(values)) > 0
+    tokens = Ragged.of_lengths(np.column_stack([values, is_first]), lengths)
+
+    for member in (member for member in listed if member["asks"]):
+        own = np.frombuffer(member["tokens"], _TOKEN).astype(np.int64) << 31
+        begin, earlier = index.searchsorted(own), ids.searchsorted(member["doc_id"])
+        holders = index.searchsorted(own + earlier) - begin
+        is_open = np.ones(len(own), bool)
+        for passage in member["passages"] or ():
+            is_open[max(passage["start"] - member["start"], 0) : passage["end"] - member["start"]] = False
+        if _may_add(holders[None] > 0, is_open, rule)[0] and is_open[_coverable(own, holders > 0, rule)].any():
+            held = np.zeros((earlier, len(own)), bool)
+            held[index[ranges(begin, holders)] & 0x7FFFFFFF, np.repeat(np.arange(len(own)), holders)] = True
+            numbers = np.flatnonzero(_may_add(held, is_open, rule))
+            row, start, end = _possible_spans((own >> 31).astype(_TOKEN), tokens.take(numbers), rule)
+            yield from _added_stretches(member, sources, held, np.array([numbers[row], start, end]), is_open, rule)
+
+
+def _may_add(held: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Whether a source has `held` enough of the tokens for a passage, with an open one among or between them."""
+    opened = np.append(0, is_open.cumsum())
+    first, end = held.argmax(axis=1), held.shape[1] - held[:, ::-1].argmax(axis=1)
+    return (held.sum(axis=1) >= int(rule.similarity * rule.tokens)) & (opened[end] > opened[first])
+
+
+def _coverable(own: np.ndarray, held: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Which tokens lie in a passage-long stretch with `held` ends, enough of whose distinct tokens are held."""
+    order, previous = own.argsort(kind="stable"), np.full(len(own), -1)
+    previous[order[1:]] = np.where(own[order[1:]] == own[order[:-1]], order[:-1], -1)
+    starts, ends = np.flatnonzero(np.diff(held, prepend=False, append=False)).reshape(-1, 2).T
+    is_new = (previous < starts[:, None]) & (starts[:, None] <= np.arange(len(own)))
+    shared, distinct = ((is_new & counted).cumsum(axis=1)[:, ends - 1] for counted in (held, True))
+    enough = (ends - starts[:, None] >= rule.tokens) & (shared / np.maximum(distinct, 1) >= rule.similarity)
+    reach = np.zeros(len(own), np.int64)
+    reach[starts] = (enough * ends).max(axis=1)
+    return np.arange(len(own)) < np.maximum.accumulate(reach)
+
+
+def _possible_spans(own: np.ndarray, sources: Ragged, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """Source number, start and end of the stretches for which an upper bound of the similarity is high enough.
+
+    The sources list each token together with whether it is the first of its kind.
+    """
+    values, is_first = sources.values.T
+    distinct, first_at, slots = np.unique(own, return_index=True, return_inverse=True)
+    slot = distinct[:-1].searchsorted(values)
+    shared = distinct[slot] == values
+
+    # How many distinct unshared tokens a source has before its first and before its last copy of each own token.
+    unshared = np.cumsum((is_first > 0) & ~shared)[shared]
+    cells = (np.arange(len(sources)).repeat(sources.lengths) * len(distinct) + slot)[shared]
+    np.maximum.at(most := np.full(len(sources) * len(distinct), -1), cells, unshared)
+    np.minimum.at(least := most.copy(), cells, unshared)
+    least, most = (counts.reshape(-1, len(distinct))[:, slots] for counts in (least, most))
+
+    held, changes = most >= 0, np.ones((len(sources), len(own) + 1), bool)
+    changes[:, 1:-1] = (least[:, 1:] != least[:, :-1]) | (most[:, 1:] != most[:, :-1])
+    (row, start), (_, last) = np.nonzero(held & changes[:, :-1]), np.nonzero(held & changes[:, 1:])
+    lacking = (~held & (first_at[slots] == np.arange(len(own)))).cumsum(axis=1)[row, start]
+    so_far, runs = np.append(0, np.cumsum(last + 1 - start)), np.arange(len(row))
+    more = row.searchsorted(row, "right") - runs
+    low, high = runs.repeat(more), ranges(runs, more)
+    common = so_far[high + 1] - so_far[low]
+    apart = lacking[high] - lacking[low] + np.maximum(least[row, start][high] - most[row, start][low], 0)
+    possible = (last[high] + 1 - start[low] >= rule.tokens) & (common / (common + apart) >= rule.similarity)
+    return row[low[possible]], start[low[possible]], last[high[possible]] + 1
+
+
+def _added_stretches(
+    member: dict, sources: Sequence[dict], held: np.ndarray, spans: np.ndarray, is_open: np.ndarray, rule: PassageRule
+) -> Iterator[tuple]:
+    """Verify a member against one source after the other, for as long as any may cover an open token."""
+    base, own = member["start"], {"doc_id": member["doc_id"], "start": member["start"], "own": member["tokens"]}
+
+    def useful_sources() -> set[int]:
+        opened = np.append(0, is_open.cumsum())
+        return set(spans[0, opened[spans[2]] > opened[spans[1]]].tolist())
+
+    useful, hopeless = useful_sources(), set()
+    for number in sorted(useful):
+        if number not in useful or (pattern := held[number].tobytes()) in hopeless:
+            continue
+        if not is_open[_coverable(np.frombuffer(member["tokens"], _TOKEN), held[number], rule)].any():
+            hopeless.add(pattern)
+            continue
+        source = sources[number]
+        pair = own | {"source_doc_id": source["doc_id"], "source_start": source["start"], "source": source["tokens"]}
+        pair["pieces"] = [(base, base + len(is_open), source["centre"] - member["centre"])]
+        for doc_id, start, end, source_id, source_start, source_end, *_ in _passages_of(pair, rule):
+            if is_open[start - base : end - base].any():
+                is_open[start - base : end - base] = False
+                useful = useful_sources()
+                for shift in {source_start - start, source_end - end}:
+                    yield doc_id, source_id, shift, start, end
 
 
 def _hidden(suspects: DataFrame, verified: DataFrame, tokens: DataFrame, rule: PassageRule) -> DataFrame:

@@ -139,6 +139,38 @@ def test_chains_of_variants_against_all_pairs(spark, tiling):
     assert [own for own in sorted(voted) if found[own]["removed_words"] < 60] == []
 
 
+def test_a_word_inserted_or_deleted_at_every_position(spark):
+    texts, lengths = [], {}
+    for place in range(5, 50):
+        for edit, (added, dropped) in enumerate([(["inserted"], 0), ([], 1)]):
+            words = [f"p{place}e{edit}w{number}" for number in range(135)]
+            edited = [*words[:place], *added, *words[place + dropped : 55]]
+            assert likeness(edited, words[:55]) >= 0.8
+            texts += [words[55:65] + words[:55] + words[65:95], words[95:125] + edited + words[125:]]
+            lengths[len(texts) - 1] = len(edited)
+    documents = text_frame(spark, texts)
+
+    found = by_id(cut_passages(documents, repeated_passages(documents)))
+
+    assert_sound_and_complete({number: " ".join(text) for number, text in enumerate(texts)}, found)
+    # The min-hashes may miss a source, but one that they find is never cut in part.
+    assert all(found[number]["removed_words"] in (0, length) for number, length in lengths.items())
+    assert sum(found[number]["removed_words"] > 0 for number in lengths) >= 0.97 * len(lengths)
+
+
+def test_a_shared_phrase_nearby_does_not_split_a_passage_at_its_insertion(spark):
+    texts = []
+    for number in range(30):
+        words = [f"p{number}w{place}" for place in range(90)]
+        passage, phrase, added = words[:70], words[70:75], words[75:81]
+        texts += [[*passage, words[88], *phrase], [*passage[:35], *added, *passage[35:], words[89], *phrase]]
+
+    found = repeated_passages(text_frame(spark, texts)).collect()
+
+    assert {(row.start, row.end, row.source_start, row.source_end) for row in found} == {(0, 76, 0, 70)}
+    assert len(found) >= 0.9 * 30
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(random.Random(4), 120_000))
     untouched = [*enumerate(ODD_TEXTS), (50, long), (50, long)]

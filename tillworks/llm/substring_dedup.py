@@ -8,7 +8,8 @@ they have the same min-hash. Only nodes as wide as a passage matter, which is ab
    is thus never expanded into pairs.
 2. Within a document, the links of all hash functions are joined by interval. Subsequences that enough
    hash functions link to the same document are candidates.
-3. Candidates are aligned with their source and verified on the shingles themselves.
+3. Candidates and their sources are widened by a passage length, aligned on all shingles that they share,
+   and verified on the shingles themselves.
 4. The earliest window of a group may hold only a fragment or another variant, and so hide the true source.
    Subsequences that no passage covers meet every distinct earlier variant that shares enough of their
    min-hashes, in tiles of bounded size. The sources that add something take step 3 again.
@@ -19,6 +20,7 @@ they have the same min-hash. Only nodes as wide as a passage matter, which is ab
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -251,10 +253,10 @@ def _verified(pieces: DataFrame, tokens: DataFrame, rule: PassageRule) -> DataFr
 
     pairs = pieces.groupBy("doc_id", "source_doc_id").agg(
         F.collect_list(F.array("start", "end", "shift")).alias("pieces"),
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.expr("greatest(min(start + shift), 0) AS source_start"),
-        F.expr("max(end + shift) AS source_end"),
+        F.expr(f"greatest(min(start) - {rule.tokens}, 0) AS start"),
+        F.expr(f"max(end) + {rule.tokens} AS end"),
+        F.expr(f"greatest(min(start + shift) - {rule.tokens}, 0) AS source_start"),
+        F.expr(f"max(end + shift) + {rule.tokens} AS source_end"),
     )
     pairs = lookup(pairs, tokens, "doc_id", "inner").withColumn("own", _excerpt("start", "end")).drop("tokens")
     pairs = lookup(pairs, tokens.toDF("source_doc_id", "tokens"), "source_doc_id", "inner")
@@ -263,37 +265,102 @@ def _verified(pieces: DataFrame, tokens: DataFrame, rule: PassageRule) -> DataFr
 
 
 def _passages_of(pair: dict, rule: PassageRule) -> Iterator[tuple]:
-    """Chain the equal runs of two excerpts, and split a chain at its widest gap until it is similar enough."""
+    """The passages that two excerpts have in common."""
     own, source = np.frombuffer(pair["own"], _TOKEN), np.frombuffer(pair["source"], _TOKEN)
     base, source_base = pair["start"], pair["source_start"]
     pieces = [_Run(start - base, end - base, shift + base - source_base) for start, end, shift in pair["pieces"]]
-    chains = [_equal_runs(own, source, pieces)]
-    while chains:
-        chain = chains.pop()
-        if not chain or (end := chain[-1].end) - (start := chain[0].start) < rule.tokens:
+    for chain, similarity in _similar_chains(own, source, _equal_runs(own, source, pieces, rule.tokens), rule):
+        verbatim = [(base + run.start, base + run.end) for run in chain if run.end - run.start >= rule.tokens]
+        origin = pair["source_doc_id"], *[source_base + bound for bound in _source_bounds(chain)]
+        yield pair["doc_id"], base + chain[0].start, base + chain[-1].end, *origin, similarity, verbatim
+
+
+def _source_bounds(chain: Sequence[_Run]) -> tuple[int, int]:
+    return min(run.start + run.shift for run in chain), max(run.end + run.shift for run in chain)
+
+
+def _similar_chains(
+    own: np.ndarray, source: np.ndarray, runs: list[_Run], rule: PassageRule
+) -> list[tuple[list[_Run], float]]:
+    """Chain the equal runs, and split a chain at its widest gap until it is similar enough."""
+
+    def similarity_of(chain: Sequence[_Run]) -> float:
+        if len(chain) == 1:
+            return 1.0
+        return _jaccard(own[chain[0].start : chain[-1].end], source[slice(*_source_bounds(chain))])
+
+    found, left_out, spans = {}, np.ones(len(runs), bool), [(0, len(runs))]
+    while spans:
+        low, high = spans.pop()
+        if not (chain := runs[low:high]) or chain[-1].end - chain[0].start < rule.tokens:
             continue
-        source_start = min(run.start + run.shift for run in chain)
-        source_end = max(run.end + run.shift for run in chain)
-        similarity = 1.0 if len(chain) == 1 else _jaccard(own[start:end], source[source_start:source_end])
-        if similarity >= rule.similarity:
-            verbatim = [(base + run.start, base + run.end) for run in chain if run.end - run.start >= rule.tokens]
-            origin = pair["source_doc_id"], source_base + source_start, source_base + source_end
-            yield pair["doc_id"], base + start, base + end, *origin, similarity, verbatim
+        if (similarity := similarity_of(chain)) >= rule.similarity:
+            found[low, high], left_out[low:high] = similarity, False
         else:
             gaps = [after.start - run.end + abs(after.shift - run.shift) for run, after in pairwise(chain)]
-            cut = 1 + max(range(len(gaps)), key=lambda place: (gaps[place], -abs(2 * place - len(gaps))))
-            chains += [chain[:cut], chain[cut:]]
+            cut = low + 1 + max(range(len(gaps)), key=lambda place: (gaps[place], -abs(2 * place - len(gaps))))
+            spans += [(low, cut), (cut, high)]
 
+    # The widest gap may lie inside a passage, so the runs that were left out try the chains across it too.
+    for low, high in _dense_spans(runs, left_out, rule):
+        if left_out[low:high].any() and (similarity := similarity_of(runs[low:high])) >= rule.similarity:
+            found = {span: value for span, value in found.items() if span[0] < low or high < span[1]}
+            found[low, high], left_out[low:high] = similarity, False
+    return [(runs[low:high], similarity) for (low, high), similarity in found.items()]
 
-def _equal_runs(own: np.ndarray, source: np.ndarray, pieces: Sequence[_Run]) -> list[_Run]:
-    """The runs of equal tokens within aligned pieces, in order, leaving out any that lies within another."""
+
+def _dense_spans(runs: Sequence[_Run], wanted: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:
+    """Passage-long slices of the runs with a `wanted` one, whose gaps in both texts are small enough; longer first."""
+    if not wanted.any() or sum(run.end - run.start for run in runs) < int(rule.similarity * rule.tokens):
+        return
+    start, end, shift = np.array(runs).T
+    equal_so_far = np.cumsum(end - np.maximum(start, np.append(0, end[:-1])))
+    for low in range(len(runs)):
+        equal, length = equal_so_far[low:] - equal_so_far[low] + end[low] - start[low], end[low:] - start[low]
+        source_length = np.maximum.accumulate((end + shift)[low:]) - np.minimum.accumulate((start + shift)[low:])
+        dense = (length >= rule.tokens) & (equal / (length + source_length - equal) >= rule.similarity)
+        for more in np.flatnonzero(dense & np.logical_or.accumulate(wanted[low:]))[::-1].tolist():
+            yield low, low + more + 1
+
+
+def _equal_runs(own: np.ndarray, source: np.ndarray, pieces: Sequence[_Run], margin: int) -> list[_Run]:
+    """Runs of equal tokens that hold every token the source has too, in order, and none within another.
+
+    The aligned pieces, widened by the `margin`, give the first runs. Each shared token that they miss gives a
+    further one, at its place in the source that best continues the run before.
+    """
     runs = []
     for start, end, shift in pieces:
-        start, end = max(start, -shift), min(end, len(own), len(source) - shift)
+        start, end = max(start - margin, 0, -shift), min(end + margin, len(own), len(source) - shift)
         if start < end:
             equal = np.concatenate([[False], own[start:end] == source[start + shift : end + shift], [False]])
             edges = start + np.flatnonzero(equal[1:] != equal[:-1])
             runs += [_Run(*run, shift) for run in edges.reshape(-1, 2).tolist()]
+    anchored = _outermost(runs)
+
+    order = source.argsort(kind="stable")
+    least, beyond = source[order].searchsorted(own), source[order].searchsorted(own, "right")
+    missed = least < beyond
+    for run in anchored:
+        missed[run.start : run.end] = False
+    runs, newest = [*anchored], _Run(0, 0, (anchored or pieces)[0].shift)
+    for place in np.flatnonzero(missed).tolist():
+        if place >= newest.end:
+            passed = bisect_left(anchored, (place,))
+            before = anchored[passed - 1] if passed and anchored[passed - 1].end > newest.end else newest
+            twins = order[least[place] : beyond[place]]
+            twin = int(twins[np.abs(twins - place - before.shift).argmin()])
+            start = place - _equal_length(own[:place][::-1], source[:twin][::-1])
+            runs.append(newest := _Run(start, place + _equal_length(own[place:], source[twin:]), twin - place))
+    return _outermost(runs)
+
+
+def _equal_length(some: np.ndarray, others: np.ndarray) -> int:
+    """How many tokens both begin with."""
+    return int(np.append(some[: len(others)] == others[: len(some)], False).argmin())
+
+
+def _outermost(runs: Sequence[_Run]) -> list[_Run]:
     outermost: list[_Run] = []
     for run in sorted(runs, key=lambda run: (run.start, -run.end, run.shift)):
         if not outermost or run.end > outermost[-1].end:

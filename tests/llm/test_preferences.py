@@ -71,6 +71,17 @@ def test_random_pairs_against_a_loop(spark, turns_per_part):
             assert [text for part in parts for text in masked(part, name)] == trained
 
 
+def test_all_parts_of_a_pair_are_usable_or_none(spark):
+    opening = [(number, turn, "user", "go") for number in (1, 2, 3) for turn in (0, 1024)]
+    chosen = [*opening, *[(number, 2048, "assistant", "yes") for number in (1, 2, 3)]]
+    rejected = [*opening, (1, 2048, "assistant", "no"), (2, 3072, "assistant", "no"), (3, 2048, "user", "well?")]
+
+    result = format_preferences(sides(spark, chosen, rejected), SHORT)
+
+    found = sorted(map(tuple, result.select("conv_id", "usable").collect()))
+    assert found == [(1, True)] * 3 + [(2, True)] * 4 + [(3, False)] * 3
+
+
 def test_odd_rows(spark):
     long = "word " * 300_000
     both = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (2, -5, "user", ""), (None, 0, "", "x")]

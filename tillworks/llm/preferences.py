@@ -49,6 +49,7 @@ def format_preferences(
 
     A pair is one row with `part` 0, unless its turn numbers reach `turns_per_part`. It is then spread over
     rows, so that no task holds a conversation of unbounded length; join each column's texts in order of `part`.
+    `usable` speaks of the whole pair, and is the same in all its rows.
 
     Turns are compared by role and text. A null text is empty and a null role is the template's `missing_role`.
     Rows without `conv_id`, or whose side is not "chosen" or "rejected", belong to no pair and are left out. Null
@@ -73,7 +74,12 @@ def format_preferences(
         *[F.substr(rendered(side), F.length("cue") + 1).alias(side) for side in _SIDES],
         *[_mask(F.col(side), -F.length("cue"), template).alias(f"{side}_mask") for side in _SIDES],
     )
-    return formatted.withColumn("usable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
+    chosen_trains, rejected_trains = (F.size(f"{side}_mask") > 0 for side in _SIDES)
+    in_any_part = (F.bool_or(chosen_trains) & F.bool_or(rejected_trains)).alias("usable")
+    # A pair of one part needs no verdict but its own, which keeps the joined table small.
+    verdicts = formatted.groupBy("conv_id").agg(in_any_part, F.count("*").alias("parts")).where("parts > 1")
+    judged = lookup(formatted, verdicts.drop("parts"), "conv_id")
+    return judged.withColumn("usable", F.coalesce("usable", chosen_trains & rejected_trains))
 
 
 def _paired_turns(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:

@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, sample_rows, text_frame, words_of
 from tests.support import assert_rows, frame
-from tillworks.llm import queries
+from tillworks.llm import queries, substring_dedup
 from tillworks.llm.ragged import Ragged
 from tillworks.llm.substring_dedup import compact_windows, cut_passages, repeated_passages
 from tillworks.llm.words import odd_factors
@@ -171,6 +171,22 @@ def test_a_shared_phrase_nearby_does_not_split_a_passage_at_its_insertion(spark)
     assert len(found) >= 0.9 * 30
 
 
+def test_many_short_runs_are_not_compared_span_by_span(monkeypatch):
+    """Two made-up tables with the same row template and other values, and then the same closing passage."""
+    own, source = (
+        np.array([*[token for row in range(150) for token in (*range(12), values + row)], *range(100, 160)], "<u4")
+        for values in (1000, 2000)
+    )
+    pair = {"doc_id": 1, "source_doc_id": 0, "start": 0, "source_start": 0, "pieces": [(0, len(own), 0)]}
+    compared, jaccard = [], substring_dedup._jaccard
+    monkeypatch.setattr(substring_dedup, "_jaccard", lambda *sets: compared.append(sets) or jaccard(*sets))
+
+    found = list(substring_dedup._passages_of(pair | {"own": own, "source": source}, substring_dedup.PassageRule()))
+
+    assert [(start, end, similarity) for _, start, end, *_, similarity, _ in found] == [(141 * 13, len(own), 0.8)]
+    assert len(compared) <= 150
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(random.Random(4), 120_000))
     untouched = [*enumerate(ODD_TEXTS), (50, long), (50, long)]

@@ -13,7 +13,7 @@ from tests.llm.corpus import text_frame
 from tests.support import assert_rows, frame
 from tillworks.llm.collisions import colliding
 from tillworks.llm.components import LINKS_PER_TASK, least_connected
-from tillworks.llm.tasks import map_slices, store
+from tillworks.llm.tasks import map_runs, map_slices, store
 from tillworks.session import shared_folder
 
 
@@ -36,6 +36,17 @@ def test_stored_rows_lie_on_shared_storage_and_leave_the_settings_alone(spark):
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == settings
 
 
+def test_runs_of_one_key_are_never_cut(spark):
+    rows = spark.range(60_000, numPartitions=4).selectExpr("if(id < 25000, 2000, id % 5000) AS key")
+
+    def sizes(part):
+        return np.unique(part["key"].to_numpy(), return_counts=True)
+
+    found = map_runs(rows, "key", sizes, "key long, size long").collect()
+
+    assert sorted(map(tuple, found)) == [(key, 7 + 25_000 * (key == 2000)) for key in range(5000)]
+
+
 def test_colliding_keys_are_all_found_and_a_hot_one_is_spread(spark):
     key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 100 = 1 THEN id % 15000 ELSE id END"
     rows = spark.range(30_000, numPartitions=4).selectExpr(f"xxhash64({key}) AS key", "id AS doc_id")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.llm.ragged import begins_run
 from tillworks.llm.tasks import Columns, map_groups, map_partitions
@@ -31,8 +31,34 @@ def colliding(
         layout: integer fields, among them `key` and `doc_id`.
         expected: about how many entries there are, which sets the number of buckets.
     """
-    buckets = max(expected // _ENTRIES_PER_BUCKET, _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession))
-    flagged = np.dtype([*layout.descr, ("collides", "?")])
+
+    def columns(entries: np.ndarray) -> Columns:
+        return [entries[name] for name in layout.names]
+
+    schema = ", ".join(f"{name} {_SPARK_TYPES[layout[name].name]}" for name in layout.names)
+    return map_collisions(rows, entries_of, layout, bucket_count(rows.sparkSession, expected), columns, schema)
+
+
+def bucket_count(spark: SparkSession, expected: int) -> int:
+    """Over how many buckets to spread about so many entries."""
+    return max(expected // _ENTRIES_PER_BUCKET, _BUCKETS_PER_TASK * shuffle_partitions(spark))
+
+
+def map_collisions(
+    rows: DataFrame,
+    entries_of: Callable[[pa.RecordBatch], Columns],
+    layout: np.dtype,
+    buckets: int,
+    work: Callable[[np.ndarray], Columns],
+    schema: str,
+    copies: int = 1,
+) -> DataFrame:
+    """Replace the `colliding` entries of each bucket, in order of key, by the columns that `work` makes of them.
+
+    A slice sends up to `copies` entries of a key to its bucket. Wherever a key lacks entries that went to
+    other buckets, at least one of those present has the further field `spread` set.
+    """
+    flagged = np.dtype([*layout.descr, ("spread", "?")])
 
     def scatter(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sent = np.empty(0, np.int64)
@@ -43,18 +69,18 @@ def colliding(
             for name, column in zip(layout.names, columns, strict=True):
                 entries[name] = column[order]
             keys = entries["key"].copy()
-            again = ~begins_run(keys) | (np.searchsorted(sent, keys, "right") > np.searchsorted(sent, keys))
-            entries["collides"] = again | _repeated(keys)
+            surplus = np.zeros(len(keys), bool)
+            surplus[copies:] = keys[copies:] == keys[:-copies]
+            again = surplus | (np.searchsorted(sent, keys, "right") > np.searchsorted(sent, keys))
+            entries["spread"] = again | np.roll(surplus, -1)
             sent = np.unique(keys[again])
-            yield _packed(entries, np.where(again, entries["doc_id"] + np.arange(len(keys)), keys >> 16) % buckets)
+            yield in_buckets(entries, np.where(again, entries["doc_id"] + np.arange(len(keys)), keys >> 16) % buckets)
 
     def gather(bucket: pa.Table) -> Columns:
         entries = np.frombuffer(b"".join(bucket["entries"].to_pylist()), flagged)
         order = np.argsort(entries["key"])
-        found = order[entries["collides"][order] | _repeated(entries["key"][order])]
-        return [entries[name][found] for name in layout.names]
+        return work(entries.take(order[entries["spread"][order] | _repeated(entries["key"][order])]))
 
-    schema = ", ".join(f"{name} {_SPARK_TYPES[layout[name].name]}" for name in layout.names)
     # Where an entry goes depends on the order of the rows, which a repeated task must therefore meet again.
     in_order = rows.sortWithinPartitions(*rows.columns)
     return map_groups(map_partitions(in_order, scatter, "bucket long, entries binary"), "bucket", gather, schema)
@@ -65,7 +91,8 @@ def _repeated(sorted_keys: np.ndarray) -> np.ndarray:
     return follows | np.roll(follows, -1)
 
 
-def _packed(entries: np.ndarray, buckets: np.ndarray) -> Columns:
+def in_buckets(entries: np.ndarray, buckets: np.ndarray) -> Columns:
+    """Each bucket that is named, with its entries as one binary value."""
     order = np.argsort(buckets)
     starts = np.flatnonzero(begins_run(buckets[order]))
     return [buckets[order[starts]], [part.tobytes() for part in np.split(entries.take(order), starts)[1:]]]

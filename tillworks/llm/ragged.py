@@ -27,6 +27,17 @@ class Ragged:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls.of_lengths(lists.flatten().to_numpy(zero_copy_only=False), lengths)
 
+    @classmethod
+    def from_binary(cls, packed: pa.Array, layout: np.dtype) -> Ragged:
+        """Each binary value, none of them null, as a list of the items that it holds back to back."""
+        values = packed.to_numpy(zero_copy_only=False)
+        lengths = np.fromiter(map(len, values), np.int64, len(values)) // layout.itemsize
+        return cls.of_lengths(np.frombuffer(b"".join(values), layout), lengths)
+
+    def to_binary(self) -> pa.Array:
+        offsets, content = self.offsets * np.int64(self.values.itemsize), self.values.tobytes()
+        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 

@@ -21,8 +21,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -32,9 +32,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.collisions import colliding
+from tillworks.llm.collisions import bucket_count, in_buckets, map_collisions
+from tillworks.llm.overlaps import Overlaps
 from tillworks.llm.ragged import Ragged, begins_run, ranges
-from tillworks.llm.tasks import Columns, add_columns, identified_texts, map_slices, store
+from tillworks.llm.tasks import Columns, add_columns, identified_texts, map_runs, map_slices, store
 from tillworks.llm.words import BLANK, WORD, odd_factors, shingles
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import KeySet, Size, lookup
@@ -45,11 +46,21 @@ TILE_MEMBERS = 2048
 # Passage-long subsequences that begin from `first` to `last` have their least token, `key`, at `centre`.
 _WINDOW = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("centre", "<i4"), ("first", "<i4"), ("last", "<i4")])
 _WINDOW_ROW = "key long, doc_id long, centre long, first long, last long"
-_LINK = ("key", "source_doc_id", "shift", "centre", "first", "last")
+_LINK = np.dtype([("key", "<i8"), ("source_doc_id", "<i8"), ("shift", "<i4"), *_WINDOW.descr[2:]])
+_OWNED_LINK = np.dtype([("doc_id", "<i8"), *_LINK.descr])
+_LINK_ROW = ", ".join(f"{name} long" for name in _OWNED_LINK.names)
+_LINK_BUCKET = "bucket long, links binary"
+# The subsequences that several windows have in common, with `first` and `last` counted from the centre of one.
+_JOINT = np.dtype([("joint", "<i8"), ("first", "<i4"), ("last", "<i4"), ("is_open", "?")])
+_WINDOW_JOINTS = "key long, doc_id long, centre long, joints binary"
+_UNSETTLED = "key long, asks boolean, doc_id long, centre long, first long, last long"
 _STRETCH = "doc_id long, source_doc_id long, shift long, start long, end long"
 _PASSAGE = "doc_id long, start long, end long, source_doc_id long, source_start long, source_end long"
 _TOKEN = np.dtype("<u4")
 _BYTES_PER_WORD = 5
+_COPIES_TO_ONE_BUCKET = 8
+_CHAINS_AT_ONCE = 32
+_TRUE_RUN = re.compile(b"\x01+")
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 
@@ -80,6 +91,10 @@ class PassageRule:
     def tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def least_shared(self) -> int:
+        return int(self.similarity * self.tokens)
+
 
 class _Run(NamedTuple):
     """Tokens `start` to before `end` equal those of the source `shift` places further on."""
@@ -89,6 +104,15 @@ class _Run(NamedTuple):
     shift: int
 
 
+class _Member(NamedTuple):
+    """The `tokens` of a document from `start` on, around the `centre` of one of its windows."""
+
+    doc_id: int
+    centre: int
+    start: int
+    tokens: np.ndarray
+
+
 def repeated_passages(
     documents: DataFrame, rule: PassageRule = PassageRule(), tile_members: int = TILE_MEMBERS
 ) -> DataFrame:
@@ -103,13 +127,15 @@ def repeated_passages(
     """
     texts = identified_texts(documents)
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
-    windows = colliding(texts, partial(_windows, rule), _WINDOW, 2 * rule.hashes * words // rule.tokens)
-    links = store(_per_document(_linked(windows), "links", *_LINK).where(F.size("links") >= rule.votes))
+    buckets = bucket_count(texts.sparkSession, 2 * rule.hashes * words // rule.tokens)
+    links = store(_document_links(_window_links(texts, rule, buckets), rule))
     stretches = store(map_slices(links, partial(_join_intervals, rule), _STRETCH))
 
     tokens = _mentioned_tokens(stretches, texts, rule)
     verified = store(_verified(stretches.where(F.col("source_doc_id").isNotNull()), tokens, rule))
-    similar = verified.union(_from_later_sources(links, verified, texts, rule, tile_members))
+    known = store(_per_document(verified, "passages", "start", "end"))
+    variants = _variants(_unsettled_windows(links, known, rule, buckets, tile_members), known, texts, tokens, rule)
+    similar = verified.union(_from_later_sources(variants, verified, texts, rule, tile_members))
     hidden = _hidden(stretches.where(F.col("source_doc_id").isNull()), similar, tokens, rule)
     last_words = {end: F.col(end) + (rule.shingle_words - 1) for end in ("end", "source_end")}
     return store(similar.drop("verbatim").union(hidden).withColumns(last_words).distinct())
@@ -187,15 +213,78 @@ def _excerpt(start: str, end: str) -> Column:
     return F.substring("tokens", F.col(start) * _TOKEN.itemsize + 1, (F.col(end) - F.col(start)) * _TOKEN.itemsize)
 
 
+def _window_links(texts: DataFrame, rule: PassageRule, buckets: int) -> DataFrame:
+    """The windows that share a key, as `_linked` has them, in buckets of documents.
+
+    Most keys have all their windows in one task, which links them. Only the frequent ones need a join.
+    """
+
+    def link(windows: np.ndarray) -> Columns:
+        key, doc, centre, first, last = (windows[name] for name in _WINDOW.names)
+        leads = np.flatnonzero(begins_run(key))
+
+        def per_key(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+            return combine.reduceat(values, leads).repeat(np.diff(leads, append=len(key)))
+
+        source, spread = per_key(np.minimum, doc), per_key(np.logical_or, windows["spread"])
+        shift = per_key(np.minimum, np.where(doc == source, centre, centre.max(initial=0))) - centre
+        columns = np.array([doc, key, source, shift, centre, first, last])
+        named, links = _bucketed(buckets, columns.compress(~spread, axis=1))
+        return [[*named.tolist(), None], [*links, np.rec.fromarrays(columns[:, spread], _OWNED_LINK).tobytes()]]
+
+    found = map_collisions(texts, partial(_windows, rule), _WINDOW, buckets, link, _LINK_BUCKET, _COPIES_TO_ONE_BUCKET)
+    found, is_spread = store(found), F.col("bucket").isNull()
+    spread = map_slices(found.where(is_spread), lambda part: [*_unpacked(part["links"], _OWNED_LINK)[1:]], _LINK_ROW)
+    return found.where(~is_spread).union(_link_buckets(_linked(spread.select(*_WINDOW.names)), buckets))
+
+
 def _linked(windows: DataFrame) -> DataFrame:
-    """Each window with the `source_doc_id` of the earliest one of its key, and the `shift` to that one's centre."""
+    """Each window that shares its key, with the `source_doc_id` of the earliest one and the `shift` to its centre."""
     windows = store(windows)
-    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "centre")).alias("earliest"))
-    return lookup(windows, earliest, "key", "inner").selectExpr(
+    groups = windows.groupBy("key").agg(F.min(F.struct("doc_id", "centre")).alias("earliest"), F.count("*").alias("n"))
+    # With both sides stored, each gets a shuffle of its own, in which adaptive execution can split a hot key.
+    return windows.join(store(groups.where("n > 1").drop("n")), "key").selectExpr(
         *windows.columns, "earliest.doc_id AS source_doc_id", "earliest.centre - centre AS shift"
     )
 
 
+def _bucketed(buckets: int, columns: Sequence[np.ndarray]) -> Columns:
+    draw = columns[0].view(np.uint64) * odd_factors(1, "bucket") >> 33
+    return in_buckets(np.rec.fromarrays(columns, _OWNED_LINK).view(np.ndarray), draw.view(np.int64) % buckets)
+
+
+def _link_buckets(links: DataFrame, buckets: int) -> DataFrame:
+    links = links.select(*_OWNED_LINK.names)
+    return map_slices(links, lambda part: _bucketed(buckets, [each.to_numpy() for each in part.columns]), _LINK_BUCKET)
+
+
+def _document_links(link_buckets: DataFrame, rule: PassageRule) -> DataFrame:
+    """The distinct `links` of each document that has enough for a vote, as one binary value."""
+
+    def gather(part: pa.RecordBatch) -> Columns:
+        links = _unpacked(part["links"], _OWNED_LINK)[1:]
+        doc, key, _, _, centre, first, last = links
+        links = links.take(np.lexsort((key, first << 32 | last, centre, doc)), axis=1)
+        doc, *columns = links.compress(begins_run(*links), axis=1)
+        leads = np.flatnonzero(begins_run(doc))
+        return [doc[leads], _packed(columns, leads, _LINK)]
+
+    listed = map_runs(link_buckets, "bucket", gather, "doc_id long, links binary")
+    return listed.where(F.octet_length("links") >= rule.votes * _LINK.itemsize)
+
+
+def _packed(columns: Sequence[np.ndarray], leads: np.ndarray, layout: np.dtype) -> pa.Array:
+    """Rows as records in binary values, of which a new one begins at each of the `leads`."""
+    return Ragged(np.rec.fromarrays(columns, layout), np.append(leads, len(columns[0]))).to_binary()
+
+
+def _unpacked(packed: pa.Array, layout: np.dtype) -> np.ndarray:
+    """Binary values of records, as one array of the rows that they stand in and one for each field."""
+    lists = Ragged.from_binary(packed, layout)
+    rows = np.arange(len(lists)).repeat(lists.lengths)
+    return np.array([rows, *[lists.values[name] for name in layout.names]], np.int64)
+
+
 def _per_document(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.collect_set(F.struct(*columns)).alias(name))
 
@@ -208,7 +297,7 @@ def _flat(part: pa.RecordBatch, name: str) -> np.ndarray:
 
 def _join_intervals(rule: PassageRule, part: pa.RecordBatch) -> Columns:
     """The stretches of tokens to verify against a source, and, without a source, those that all hashes link."""
-    row, _, source, shift, _, first, last = _flat(part, "links")
+    row, _, source, shift, _, first, last = _unpacked(part["links"], _LINK)
     doc = part["doc_id"].to_numpy()[row]
     later = (source != doc) | (shift != 0)
     doc, source, shift, first, last = (column[later] for column in (doc, source, shift, first, last))
@@ -302,25 +391,54 @@ def _similar_chains(
             spans += [(low, cut), (cut, high)]
 
     # The widest gap may lie inside a passage, so the runs that were left out try the chains across it too.
-    for low, high in _dense_spans(runs, left_out, rule):
-        if left_out[low:high].any() and (similarity := similarity_of(runs[low:high])) >= rule.similarity:
-            found = {span: value for span, value in found.items() if span[0] < low or high < span[1]}
-            found[low, high], left_out[low:high] = similarity, False
+    for low, high, similarity in _longest_chains(own, source, runs, left_out, rule):
+        found = {span: value for span, value in found.items() if span[0] < low or high < span[1]}
+        found[low, high], left_out[low:high] = similarity, False
     return [(runs[low:high], similarity) for (low, high), similarity in found.items()]
 
 
-def _dense_spans(runs: Sequence[_Run], wanted: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:
-    """Passage-long slices of the runs with a `wanted` one, whose gaps in both texts are small enough; longer first."""
-    if not wanted.any() or sum(run.end - run.start for run in runs) < int(rule.similarity * rule.tokens):
+def _longest_chains(
+    own: np.ndarray, source: np.ndarray, runs: Sequence[_Run], wanted: np.ndarray, rule: PassageRule
+) -> Iterator[tuple[int, int, float]]:
+    """From each run on, the longest similar slice with a still `wanted` one and small enough gaps in both texts."""
+    if len(runs) < 3 or not wanted.any() or sum(end - start for start, end, _ in runs) < rule.least_shared:
         return
     start, end, shift = np.array(runs).T
     equal_so_far = np.cumsum(end - np.maximum(start, np.append(0, end[:-1])))
-    for low in range(len(runs)):
-        equal, length = equal_so_far[low:] - equal_so_far[low] + end[low] - start[low], end[low:] - start[low]
-        source_length = np.maximum.accumulate((end + shift)[low:]) - np.minimum.accumulate((start + shift)[low:])
-        dense = (length >= rule.tokens) & (equal / (length + source_length - equal) >= rule.similarity)
-        for more in np.flatnonzero(dense & np.logical_or.accumulate(wanted[low:]))[::-1].tolist():
-            yield low, low + more + 1
+    numbers, slots = np.arange(len(runs)), None
+    for block in range(0, len(runs), _CHAINS_AT_ONCE):
+        lows = numbers[block : block + _CHAINS_AT_ONCE, None]
+        equal, length = equal_so_far - (equal_so_far - end + start)[lows], end - start[lows]
+        source_start = np.minimum.accumulate(np.where(lows <= numbers, start + shift, len(source)), axis=1)
+        source_end = np.maximum.accumulate(np.where(lows <= numbers, end + shift, 0), axis=1)
+        share = equal / np.maximum(length + source_end - source_start - equal, 1)
+        dense = (lows <= numbers) & (length >= rule.tokens) & (share >= rule.similarity)
+        for row in np.flatnonzero(dense.any(axis=1)).tolist():
+            low = block + row
+            if not (tried := dense[row, low:] & np.logical_or.accumulate(wanted[low:])).any():
+                continue
+            if slots is None:
+                slots = np.unique(np.append(own, source), return_inverse=True)[1]
+            similarities = _growing_jaccard(
+                _entry_steps(slots, start[low : low + 1], end[low:]),
+                _entry_steps(slots, len(own) + source_start[row, low:], len(own) + source_end[row, low:]),
+                len(tried),
+            )
+            for more in np.flatnonzero(tried & (similarities >= rule.similarity))[-1:].tolist():
+                yield low, low + more + 1, float(similarities[more])
+
+
+def _entry_steps(slots: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each slot, the first of ever wider stretches that holds it, or else their number."""
+    places, steps = np.arange(starts[-1], ends[-1]), np.full(len(slots), len(ends))
+    np.minimum.at(steps, slots[places], np.maximum((-starts).searchsorted(-places), ends.searchsorted(places, "right")))
+    return steps
+
+
+def _growing_jaccard(some: np.ndarray, others: np.ndarray, steps: int) -> np.ndarray:
+    """The similarity of two growing sets after each step, from the steps at which each item enters them."""
+    both, either = (np.bincount(when(some, others), minlength=steps)[:steps] for when in (np.maximum, np.minimum))
+    return both.cumsum() / either.cumsum()
 
 
 def _equal_runs(own: np.ndarray, source: np.ndarray, pieces: Sequence[_Run], margin: int) -> list[_Run]:
@@ -333,23 +451,23 @@ def _equal_runs(own: np.ndarray, source: np.ndarray, pieces: Sequence[_Run], mar
     for start, end, shift in pieces:
         start, end = max(start - margin, 0, -shift), min(end + margin, len(own), len(source) - shift)
         if start < end:
-            equal = np.concatenate([[False], own[start:end] == source[start + shift : end + shift], [False]])
-            edges = start + np.flatnonzero(equal[1:] != equal[:-1])
-            runs += [_Run(*run, shift) for run in edges.reshape(-1, 2).tolist()]
+            equal = (own[start:end] == source[start + shift : end + shift]).tobytes()
+            runs += [_Run(start + run.start(), start + run.end(), shift) for run in _TRUE_RUN.finditer(equal)]
     anchored = _outermost(runs)
 
-    order = source.argsort(kind="stable")
-    least, beyond = source[order].searchsorted(own), source[order].searchsorted(own, "right")
-    missed = least < beyond
+    missed = np.ones(len(own), bool)
     for run in anchored:
         missed[run.start : run.end] = False
+    places, ordered = missed.nonzero()[0], np.sort(source)
+    places = places[ordered.searchsorted(own[places]) < ordered.searchsorted(own[places], "right")]
     runs, newest = [*anchored], _Run(0, 0, (anchored or pieces)[0].shift)
-    for place in np.flatnonzero(missed).tolist():
+    order = source.argsort(kind="stable") if len(places) else None
+    for place in places.tolist():
         if place >= newest.end:
             passed = bisect_left(anchored, (place,))
             before = anchored[passed - 1] if passed and anchored[passed - 1].end > newest.end else newest
-            twins = order[least[place] : beyond[place]]
-            twin = int(twins[np.abs(twins - place - before.shift).argmin()])
+            twins = order[ordered.searchsorted(own[place]) : ordered.searchsorted(own[place], "right")]
+            twin = int(twins[np.abs(twins - (place + before.shift)).argmin() if len(twins) > 1 else 0])
             start = place - _equal_length(own[:place][::-1], source[:twin][::-1])
             runs.append(newest := _Run(start, place + _equal_length(own[place:], source[twin:]), twin - place))
     return _outermost(runs)
@@ -357,7 +475,7 @@ def _equal_runs(own: np.ndarray, source: np.ndarray, pieces: Sequence[_Run], mar
 
 def _equal_length(some: np.ndarray, others: np.ndarray) -> int:
     """How many tokens both begin with."""
-    return int(np.append(some[: len(others)] == others[: len(some)], False).argmin())
+    return ((some[: len(others)] == others[: len(some)]).tobytes() + b"\0").index(0)
 
 
 def _outermost(runs: Sequence[_Run]) -> list[_Run]:
@@ -370,20 +488,15 @@ def _outermost(runs: Sequence[_Run]) -> list[_Run]:
 
 def _jaccard(some: np.ndarray, others: np.ndarray) -> float:
     first, second = set(some.tolist()), set(others.tolist())
-    return len(first & second) / len(first | second)
+    common = len(first & second)
+    return common / (len(first) + len(second) - common)
 
 
 def _from_later_sources(
-    links: DataFrame, verified: DataFrame, texts: DataFrame, rule: PassageRule, tile_members: int
+    variants: DataFrame, verified: DataFrame, texts: DataFrame, rule: PassageRule, tile_members: int
 ) -> DataFrame:
     """Further passages like the `verified` ones, whose source is not the earliest to have their min-hashes."""
-
-    def compare(tiles: pa.RecordBatch) -> Columns:
-        return list(zip(*[stretch for tile in tiles["members"] for stretch in _tile_stretches(tile.values, rule)]))
-
-    known = _per_document(verified, "passages", "start", "end")
-    variants = _variants(_unsettled_windows(links, known, rule), known, texts, rule)
-    stretches = store(map_slices(_tiles(variants, tile_members), compare, _STRETCH).distinct())
+    stretches = store(map_slices(_tiles(variants, tile_members), partial(_tile_stretches, rule), _STRETCH).distinct())
     found = store(_verified(stretches, _mentioned_tokens(stretches, texts, rule), rule))
 
     others = verified.withColumn("rank", F.lit(None)).union(found.withColumn("rank", F.col("source_doc_id")))
@@ -393,25 +506,62 @@ def _from_later_sources(
     return store(found.alias("found").join(others.alias("other"), within & (longer | earlier), "left_anti"))
 
 
-def _unsettled_windows(links: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+def _unsettled_windows(links: DataFrame, known: DataFrame, rule: PassageRule, buckets: int, crowd: int) -> DataFrame:
     """Each window that `asks` for a source or may be one, with a passage length more before `start` and `end`."""
-    keys = map_slices(links.join(known, "doc_id", "left"), partial(_open_keys, rule), "key long").distinct()
-    sharing = lookup(links.select("doc_id", F.inline("links")), keys, "key", "left_semi")
-    listed = _per_document(sharing, "links", *_LINK).where(F.size("links") >= rule.votes).join(known, "doc_id", "left")
-    joint = store(map_slices(listed, partial(_joint_windows, rule), f"{_WINDOW_ROW}, joint long, is_open boolean"))
+    keys = store(map_slices(links.join(known, "doc_id", "left"), partial(_open_keys, rule), "key long").distinct())
+    sharing = map_slices(links, _link_rows, _LINK_ROW).join(keys, "key", "left_semi")
+    listed = _document_links(_link_buckets(sharing, buckets), rule).join(known, "doc_id", "left")
+    joints = store(map_slices(listed, partial(_joint_windows, rule), _WINDOW_JOINTS))
+
+    # The windows of a key meet in one task, unless they are more than a `crowd`, which a join must spread.
+    crowded = store(joints.groupBy("key").count().where(F.col("count") > crowd).select("key"))
+    few, many = (joints.join(crowded, "key", how) for how in ("left_anti", "left_semi"))
+    unsettled = map_runs(few, "key", _roles_in_task, _UNSETTLED).unionByName(_roles_by_join(many))
+    start, end = F.greatest(F.col("first") - rule.tokens, F.lit(0)), F.col("last") + 2 * rule.tokens
+    return store(unsettled.withColumns({"start": start, "end": end}).drop("first", "last"))
+
+
+def _link_rows(part: pa.RecordBatch) -> Columns:
+    row, *columns = _unpacked(part["links"], _LINK)
+    return [part["doc_id"].to_numpy()[row], *columns]
+
+
+def _joint_rows(part: pa.RecordBatch) -> Columns:
+    row, joint, first, last, is_open = _unpacked(part["joints"], _JOINT)
+    key, doc, centre = (part[name].to_numpy()[row] for name in ("key", "doc_id", "centre"))
+    return [key, doc, centre, centre + first, centre + last, joint, is_open > 0]
+
 
+def _roles_by_join(windows: DataFrame) -> DataFrame:
+    """A window `asks` with its open joints that an earlier text has, and is a source with those open in a later one."""
+    joint = map_slices(windows, _joint_rows, f"{_WINDOW_ROW}, joint long, is_open boolean")
     doc, is_open = F.col("doc_id"), F.col("is_open")
     ends = joint.groupBy("joint").agg(F.min(doc).alias("earliest"), F.max(F.when(is_open, doc)).alias("latest"))
     roles = F.array(F.when(is_open & (doc > F.col("earliest")), True), F.when(doc < F.col("latest"), False))
-    start, end = F.greatest(F.min("first") - rule.tokens, F.lit(0)), F.max("last") + 2 * rule.tokens
-    return store(
+    return (
         lookup(joint, ends.where("earliest < latest"), "joint", "inner")
         .withColumn("asks", F.explode(F.array_compact(roles)))
         .groupBy("key", "asks", "doc_id", "centre")
-        .agg(start.alias("start"), end.alias("end"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
 
 
+def _roles_in_task(part: pa.RecordBatch) -> Columns:
+    """The same as `_roles_by_join`, for a slice that has all windows of its keys."""
+    row, joint, first, last, is_open = _unpacked(part["joints"], _JOINT)
+    key, doc, centre = (part[name].to_numpy() for name in ("key", "doc_id", "centre"))
+    slot, holder, is_open = pa.array(joint).dictionary_encode().indices.to_numpy(), doc[row], is_open > 0
+    np.minimum.at(earliest := np.full(len(slot), doc.max()), slot, holder)
+    np.maximum.at(latest := np.full(len(slot), doc.min()), slot[is_open], holder[is_open])
+    found = []
+    for asks, chosen in ((True, is_open & (holder > earliest[slot])), (False, holder < latest[slot])):
+        leads = np.flatnonzero(begins_run(row[chosen]))
+        rows = row[chosen][leads]
+        bounds = np.minimum.reduceat(first[chosen], leads), np.maximum.reduceat(last[chosen], leads)
+        found.append((key[rows], np.full(len(rows), asks), doc[rows], centre[rows], *(centre[rows] + bounds)))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
 def _uncovered(part: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Whether each stretch of tokens lies within none of the `passages` of its row."""
     passage_row, *bounds = _flat(part, "passages")
@@ -423,43 +573,60 @@ def _uncovered(part: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np
 
 def _open_keys(rule: PassageRule, part: pa.RecordBatch) -> Columns:
     """The min-hashes of uncovered subsequences, of which earlier documents have enough."""
-    row, key, source, _, _, first, last = _flat(part, "links")
+    row, key, source, _, _, first, last = _unpacked(part["links"], _LINK)
     is_open = (source != part["doc_id"].to_numpy()[row]) & _uncovered(part, row, first, last + rule.tokens)
     voted, _ = _overlaid([row[is_open]], first[is_open], last[is_open] + 1, rule.votes)
     return [np.unique(key[is_open][voted])]
 
 
 def _joint_windows(rule: PassageRule, part: pa.RecordBatch) -> Columns:
-    """What any `votes` windows have in common, their `joint` key, and whether that `is_open` to a further source."""
-    links = _flat(part, "links")
+    """What any `votes` windows have in common, their `joint` key, and whether that `is_open` to a further source.
+
+    Each such joint is listed under one of its windows.
+    """
+    links = _unpacked(part["links"], _LINK)
     row, *_, first, _ = links
     row, key, source, shift, centre, first, last = links[:, np.lexsort((first, row))]
     doc = part["doc_id"].to_numpy()[row]
 
     # A set of windows grows by each later one that begins before any of its members ends.
-    sets = np.arange(len(row))[:, None]
+    # The member that aligns two texts is drawn by the keys alone, so that both draw the same.
+    reach = np.searchsorted((row << 32) + first, (row << 32) + last, "right")
+    is_foreign, is_later = source != doc, (source != doc) | (shift != 0)
+    newest = drawn = ending = np.arange(len(row))
+    joint, all_foreign, any_later = key, is_foreign, is_later
     for _ in range(rule.votes - 1):
-        newest = sets[:, -1]
-        more = np.searchsorted((row << 32) + first, (row[newest] << 32) + last[sets].min(axis=1), "right") - newest - 1
-        sets = np.column_stack([np.repeat(sets, more, axis=0), ranges(newest + 1, more)])
+        more = reach[ending] - newest - 1
+        grown, newest = np.arange(len(more)).repeat(more), ranges(newest + 1, more)
+        drawn, ending, joint = drawn[grown], ending[grown], joint[grown] + key[newest]
+        drawn = np.where(key[newest] < key[drawn], newest, drawn)
+        ending = np.where(last[newest] < last[ending], newest, ending)
+        all_foreign, any_later = all_foreign[grown] & is_foreign[newest], any_later[grown] | is_later[newest]
+
+    order = np.lexsort((key, (row << 32) + centre))
+    window = np.empty_like(order)
+    window[order] = begins_run(row[order], centre[order], key[order]).cumsum()
     # Windows that are all the earliest of their groups have already met every text that shares them.
-    sets = sets[((source != doc) | (shift != 0))[sets].any(axis=1)]
-
-    # The member that aligns two texts is drawn by the keys alone, so that both draw the same.
-    drawn = sets[np.arange(len(sets)), key[sets].argmin(axis=1)]
-    first, last = first[sets[:, -1]], last[sets].min(axis=1)
-    is_open = (source != doc)[sets].all(axis=1) & _uncovered(part, row[drawn], first, last + rule.tokens)
-    return [key[drawn], doc[drawn], centre[drawn], first, last, key[sets].sum(axis=1), is_open]
+    sets = np.sort(window[drawn[any_later]] << 32 | np.flatnonzero(any_later)) & 0xFFFFFFFF
+    drawn, first, last = drawn[sets], first[newest[sets]], last[ending[sets]]
+    is_open = all_foreign[sets] & _uncovered(part, row[drawn], first, last + rule.tokens)
+    leads = np.flatnonzero(begins_run(window[drawn]))
+    joints = _packed([joint[sets], first - centre[drawn], last - centre[drawn], is_open], leads, _JOINT)
+    return [key[drawn[leads]], doc[drawn[leads]], centre[drawn[leads]], joints]
 
 
-def _variants(windows: DataFrame, known: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _variants(
+    windows: DataFrame, known: DataFrame, texts: DataFrame, tokens: DataFrame, rule: PassageRule
+) -> DataFrame:
     """The windows with their `tokens` and known `passages`. Of sources with equal tokens, only the earliest."""
-    details = _tokens(windows.select("doc_id"), texts, rule).join(known, "doc_id", "left")
+    ids = store(windows.select("doc_id").distinct())
+    further = _tokens(ids.join(tokens, "doc_id", "left_anti"), texts, rule)
+    details = lookup(tokens, ids, "doc_id", "left_semi", Size(ids)).union(further)
     nearby = F.expr("if(asks, filter(passages, known -> known.start < end AND start < known.end), NULL) AS passages")
     asker = F.when(F.col("asks"), F.struct("doc_id", "centre")).alias("asker")
     return store(
-        lookup(windows, details, "doc_id", "inner")
-        .select(*windows.columns, asker, nearby, _excerpt("start", "end").alias("tokens"))
+        lookup(windows.join(known, "doc_id", "left").select(*windows.columns, nearby), details, "doc_id", "inner")
+        .select(*windows.columns, asker, "passages", _excerpt("start", "end").alias("tokens"))
         .groupBy("key", "asks", "asker", "tokens")
         .agg(F.min(F.struct("doc_id", "centre", "start", "passages")).alias("earliest"))
         .select("key", "asks", "tokens", "earliest.*")
@@ -482,40 +649,34 @@ def _tiles(variants: DataFrame, side: int) -> DataFrame:
     return tiles.agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
 
 
-def _tile_stretches(members: pa.StructArray, rule: PassageRule) -> Iterator[tuple]:
+def _tile_stretches(rule: PassageRule, tiles: pa.RecordBatch) -> Columns:
     """For each member that asks, its stretches with the earliest sources whose passages cover more of it."""
-    listed = members.to_pylist()
-    sources = [member for member in listed if not member["asks"]]
-    if not sources:
-        return
-    ids = np.array([source["doc_id"] for source in sources])
-    lengths = [len(source["tokens"]) // _TOKEN.itemsize for source in sources]
-    values = np.frombuffer(b"".join(source["tokens"] for source in sources), _TOKEN)
-    # Each token beside the numbers of the sources that hold it, of which the earlier ones come first.
-    index, first_at = np.unique(values.astype(np.int64) << 31 | np.arange(len(ids)).repeat(lengths), return_index=True)
-    is_first = np.bincount(first_at, minlength=len(values)) > 0
-    tokens = Ragged.of_lengths(np.column_stack([values, is_first]), lengths)
-
-    for member in (member for member in listed if member["asks"]):
-        own = np.frombuffer(member["tokens"], _TOKEN).astype(np.int64) << 31
-        begin, earlier = index.searchsorted(own), ids.searchsorted(member["doc_id"])
-        holders = index.searchsorted(own + earlier) - begin
-        is_open = np.ones(len(own), bool)
-        for passage in member["passages"] or ():
-            is_open[max(passage["start"] - member["start"], 0) : passage["end"] - member["start"]] = False
-        if _may_add(holders[None] > 0, is_open, rule)[0] and is_open[_coverable(own, holders > 0, rule)].any():
-            held = np.zeros((earlier, len(own)), bool)
-            held[index[ranges(begin, holders)] & 0x7FFFFFFF, np.repeat(np.arange(len(own)), holders)] = True
-            numbers = np.flatnonzero(_may_add(held, is_open, rule))
-            row, start, end = _possible_spans((own >> 31).astype(_TOKEN), tokens.take(numbers), rule)
-            yield from _added_stretches(member, sources, held, np.array([numbers[row], start, end]), is_open, rule)
+    members = pa.RecordBatch.from_struct_array(tiles["members"].flatten())
+    doc, base, asks = (members[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "start", "asks"))
+    tokens, centre = Ragged.from_binary(members["tokens"], _TOKEN), members["centre"].to_numpy()
+    overlaps = Overlaps(tokens, np.arange(tiles.num_rows).repeat(tiles["members"].value_lengths()), doc, asks)
+
+    row, *bounds = _flat(members, "passages")
+    start, end = (tokens.offsets[row] + np.clip(bound - base[row], 0, tokens.lengths[row]) for bound in bounds)
+    opened = Ragged(np.ones(len(tokens.values), bool), tokens.offsets)
+    opened.values[ranges(start, end - start)] = False
+
+    def member(number: int) -> _Member:
+        return _Member(int(doc[number]), int(centre[number]), int(base[number]), tokens[number])
+
+    found = []
+    for asker, numbers, held, spans in overlaps.candidates(opened.values, rule.tokens, rule.similarity):
+        is_open = opened[asker].copy()
+        spans = spans[:, _may_add(held, is_open, rule)[spans[0]]]
+        found += _added_stretches(member(asker), lambda at: member(numbers[at]), held, spans, is_open, rule)
+    return list(zip(*found))
 
 
 def _may_add(held: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> np.ndarray:
     """Whether a source has `held` enough of the tokens for a passage, with an open one among or between them."""
     opened = np.append(0, is_open.cumsum())
     first, end = held.argmax(axis=1), held.shape[1] - held[:, ::-1].argmax(axis=1)
-    return (held.sum(axis=1) >= int(rule.similarity * rule.tokens)) & (opened[end] > opened[first])
+    return (held.sum(axis=1) >= rule.least_shared) & (opened[end] > opened[first])
 
 
 def _coverable(own: np.ndarray, held: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -531,41 +692,16 @@ def _coverable(own: np.ndarray, held: np.ndarray, rule: PassageRule) -> np.ndarr
     return np.arange(len(own)) < np.maximum.accumulate(reach)
 
 
-def _possible_spans(own: np.ndarray, sources: Ragged, rule: PassageRule) -> tuple[np.ndarray, ...]:
-    """Source number, start and end of the stretches for which an upper bound of the similarity is high enough.
-
-    The sources list each token together with whether it is the first of its kind.
-    """
-    values, is_first = sources.values.T
-    distinct, first_at, slots = np.unique(own, return_index=True, return_inverse=True)
-    slot = distinct[:-1].searchsorted(values)
-    shared = distinct[slot] == values
-
-    # How many distinct unshared tokens a source has before its first and before its last copy of each own token.
-    unshared = np.cumsum((is_first > 0) & ~shared)[shared]
-    cells = (np.arange(len(sources)).repeat(sources.lengths) * len(distinct) + slot)[shared]
-    np.maximum.at(most := np.full(len(sources) * len(distinct), -1), cells, unshared)
-    np.minimum.at(least := most.copy(), cells, unshared)
-    least, most = (counts.reshape(-1, len(distinct))[:, slots] for counts in (least, most))
-
-    held, changes = most >= 0, np.ones((len(sources), len(own) + 1), bool)
-    changes[:, 1:-1] = (least[:, 1:] != least[:, :-1]) | (most[:, 1:] != most[:, :-1])
-    (row, start), (_, last) = np.nonzero(held & changes[:, :-1]), np.nonzero(held & changes[:, 1:])
-    lacking = (~held & (first_at[slots] == np.arange(len(own)))).cumsum(axis=1)[row, start]
-    so_far, runs = np.append(0, np.cumsum(last + 1 - start)), np.arange(len(row))
-    more = row.searchsorted(row, "right") - runs
-    low, high = runs.repeat(more), ranges(runs, more)
-    common = so_far[high + 1] - so_far[low]
-    apart = lacking[high] - lacking[low] + np.maximum(least[row, start][high] - most[row, start][low], 0)
-    possible = (last[high] + 1 - start[low] >= rule.tokens) & (common / (common + apart) >= rule.similarity)
-    return row[low[possible]], start[low[possible]], last[high[possible]] + 1
-
-
 def _added_stretches(
-    member: dict, sources: Sequence[dict], held: np.ndarray, spans: np.ndarray, is_open: np.ndarray, rule: PassageRule
+    member: _Member,
+    source_at: Callable[[int], _Member],
+    held: np.ndarray,
+    spans: np.ndarray,
+    is_open: np.ndarray,
+    rule: PassageRule,
 ) -> Iterator[tuple]:
     """Verify a member against one source after the other, for as long as any may cover an open token."""
-    base, own = member["start"], {"doc_id": member["doc_id"], "start": member["start"], "own": member["tokens"]}
+    base, own = member.start, {"doc_id": member.doc_id, "start": member.start, "own": member.tokens}
 
     def useful_sources() -> set[int]:
         opened = np.append(0, is_open.cumsum())
@@ -575,12 +711,12 @@ def _added_stretches(
     for number in sorted(useful):
         if number not in useful or (pattern := held[number].tobytes()) in hopeless:
             continue
-        if not is_open[_coverable(np.frombuffer(member["tokens"], _TOKEN), held[number], rule)].any():
+        if not is_open[_coverable(member.tokens, held[number], rule)].any():
             hopeless.add(pattern)
             continue
-        source = sources[number]
-        pair = own | {"source_doc_id": source["doc_id"], "source_start": source["start"], "source": source["tokens"]}
-        pair["pieces"] = [(base, base + len(is_open), source["centre"] - member["centre"])]
+        source = source_at(number)
+        pair = own | {"source_doc_id": source.doc_id, "source_start": source.start, "source": source.tokens}
+        pair["pieces"] = [(base, base + len(is_open), source.centre - member.centre)]
         for doc_id, start, end, source_id, source_start, source_end, *_ in _passages_of(pair, rule):
             if is_open[start - base : end - base].any():
                 is_open[start - base : end - base] = False
@@ -604,18 +740,25 @@ def _hidden(suspects: DataFrame, verified: DataFrame, tokens: DataFrame, rule: P
             starts = np.flatnonzero(is_open)
             if len(starts):
                 keys = np.correlate(values.astype(np.uint64), factors)[starts].view(np.int64)
-                found.append((keys, np.full(len(starts), row["doc_id"]), starts, starts, starts))
-        return [np.concatenate(column) for column in zip(*found)]
+                order = keys.argsort(kind="stable")
+                found.append((keys[order], np.full(len(starts), row["doc_id"]), starts[order], begins_run(keys[order])))
+        if not found:
+            return []
+        # A subsequence that a text repeats is listed once, with all its starts.
+        keys, doc, starts, leads = (np.concatenate(column) for column in zip(*found))
+        lists = Ragged(starts, np.flatnonzero(np.append(leads, True)))
+        return [keys[leads], doc[leads], starts[leads], lists.to_arrow()]
 
     explained = _per_document(verified.select("doc_id", F.inline("verbatim")), "verbatim", "start", "end")
     listed = _per_document(suspects, "suspects", "start", "end").join(explained, "doc_id", "left")
     settled = F.expr("forall(suspects, s -> exists(verbatim, v -> v.start <= s.start AND s.end <= v.end))")
     unsettled = listed.where(~settled.eqNullSafe(True)).join(tokens, "doc_id")
-    links = _linked(map_slices(unsettled, unexplained, _WINDOW_ROW))
+    links = _linked(map_slices(unsettled, unexplained, "key long, doc_id long, centre long, starts array<int>"))
+    links = links.where("doc_id != source_doc_id").withColumn("first", F.explode("starts"))
 
     in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("first")
-    runs = links.where("doc_id != source_doc_id").withColumn("run", F.col("first") - F.dense_rank().over(in_order))
-    start, source_start = F.col("first"), F.col("first") + F.col("shift")
+    runs = links.withColumn("run", F.col("first") - F.dense_rank().over(in_order))
+    start, source_start = F.col("first"), F.col("centre") + F.col("shift")
     return (
         runs.groupBy("doc_id", "source_doc_id", "run")
         .agg(

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import random
 import zlib
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, prose, sample_rows, text_frame
 from tests.support import assert_rows, frame
-from tillworks.llm import queries, varbyte
-from tillworks.llm.chunks import read_tokenizer
+from tillworks.llm import queries, token_files, varbyte
+from tillworks.llm.chunks import RunEncoder, read_tokenizer
 from tillworks.llm.token_files import read_token_files, write_token_files
 
 
@@ -60,6 +63,43 @@ def test_odd_rows_come_back_in_order_from_many_blocks(spark, tmp_path, name):
     assert sum(file.stat().st_size for file in folder.glob("*.tokens")) < 1.4 * seen.total()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_reach_the_library_in_few_texts(monkeypatch, name):
+    library, text = Tokenizer.from_str(read_tokenizer(name)), " ".join(prose(random.Random(2), 5000))
+    watched = Mock(wraps=library)
+    monkeypatch.setattr(token_files, "Tokenizer", Mock(from_str=lambda _: watched))
+
+    ids = token_files._library_encoder.__wrapped__(read_tokenizer(name))(pa.array([text]))
+
+    assert ids[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    texts = watched.encode.call_count + sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list)
+    assert 0 < texts < len(set(text.split())) / 20
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {},
+        {"normalizer": {"type": "NFC"}},
+        {"normalizer": {"type": "Prepend", "prepend": "_"}},
+        {"post_processor": {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True}},
+    ],
+)
+def test_chunks_get_their_own_ids_whatever_stands_beside_them(name, changes):
+    definition, chance = json.loads(read_tokenizer(name)) | changes, random.Random(3)
+    library, scraps = Tokenizer.from_str(json.dumps(definition)), " ".join(filter(None, ODD_TEXTS))
+    # These garbled scraps are made up for the test.
+    starts = chance.choices(range(len(scraps)), k=10_000)
+    chunks = [chance.choice(["", " ", "\n"]) + scraps[at : at + chance.choice([*range(16), 100])] for at in starts]
+    encoder = RunEncoder(definition, library)
+
+    found = [ids.tolist() for ids in encoder(chunks)]
+
+    assert found == [library.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+    assert len(encoder([])) == 0
+
+
 def test_stray_files_are_ignored_and_damaged_ones_noticed(spark, tmp_path):
     folder, tokenizer = tmp_path / "corpus", read_tokenizer(queries.TOKENIZER_FILE)
     write_token_files(text_frame(spark, ["some words"]), str(folder), tokenizer, end_id=1)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from tillworks.llm.ragged import Ragged
 
@@ -27,6 +30,9 @@ _CUTTABLE_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+_CHUNKS_PER_RUN = 128
+# For a chunk of more characters, the positions of its tokens cost more than a call of its own.
+_LONGEST_JOINED = 64
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -101,6 +107,47 @@ class ChunkEncoder:
         return places[:-1]
 
 
+class RunEncoder:
+    """Gives each chunk the ids that `library` gives it alone, while asking about runs of chunks as one text.
+
+    The library takes longer to set up a text than to encode a word. Chunks are joined only where the
+    tokenizer's `definition` allows a cut, so no token spans two, and its position tells to which it belongs.
+    """
+
+    def __init__(self, definition: dict, library: Tokenizer):
+        self._library = library
+        self._cuts = _cut_table(definition)
+
+    def __call__(self, chunks: list[str]) -> Ragged:
+        ids, offsets = [], [0]
+        for run in self._runs(chunks):
+            if len(run) == 1:
+                (encoded,) = self._library.encode_batch_fast(run, add_special_tokens=False)
+            else:
+                encoded = self._library.encode("".join(run), add_special_tokens=False)
+                spans, before = encoded.offsets, len(ids)
+                offsets += [before + bisect_left(spans, (joint,)) for joint in accumulate(map(len, run[:-1]))]
+            ids += encoded.ids
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, np.int32), np.array(offsets))
+
+    def _runs(self, chunks: list[str]) -> Iterator[list[str]]:
+        texts = pa.array(chunks, pa.string())
+        lengths = pc.utf8_length(texts).to_numpy()
+        short = (lengths > 0) & (lengths <= _LONGEST_JOINED)
+        heads, tails = pc.utf8_slice_codeunits(texts, 0, 1), pc.utf8_slice_codeunits(texts, -1)
+        joined = np.zeros(len(chunks) + 1, bool)
+        joined[1:-1] = short[:-1] & short[1:] & self._cuts[_first_bytes(tails)[:-1], _first_bytes(heads)[1:]]
+        joined[::_CHUNKS_PER_RUN] = False
+        return (chunks[start:end] for start, end in pairwise(np.flatnonzero(~joined).tolist()))
+
+
+def _first_bytes(texts: pa.StringArray) -> np.ndarray:
+    """The first byte in UTF-8 of each text, or that of a blank for an empty one."""
+    firsts = pc.binary_slice(pc.utf8_rpad(texts, 1).cast(pa.binary()), 0, 1)
+    return np.frombuffer(firsts.buffers()[2], np.uint8, len(texts))
+
+
 def _cut_table(definition: dict) -> np.ndarray:
     """Whether a text may be cut between two characters, by their first bytes in UTF-8."""
     cuts = np.zeros((256, 256), bool)

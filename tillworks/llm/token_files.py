@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from tillworks.folders import Folder
 from tillworks.llm import varbyte
-from tillworks.llm.chunks import ChunkEncoder
+from tillworks.llm.chunks import ChunkEncoder, RunEncoder
 from tillworks.llm.ragged import Ragged
 from tillworks.llm.tasks import Columns, identified_texts, map_partitions, store
 from tillworks.operators.ordered import sum_before, with_running
@@ -41,7 +41,6 @@ BLOCK_BYTES = 3 << 20
 _CACHE_BYTES = 48 << 20
 _BLOCK = "shard int, block int, first_doc_id long, documents int, tokens long"
 _PLACE = "file string, offset long, bytes long, crc32 long"
-_CHUNKS_PER_CALL = 4096
 
 
 def write_token_files(
@@ -168,13 +167,7 @@ def _open_store(address: str) -> tuple[FileSystem, str]:
 
 @lru_cache(maxsize=1)
 def _library_encoder(tokenizer: str) -> ChunkEncoder:
-    library = Tokenizer.from_str(tokenizer)
+    definition, library = json.loads(tokenizer), Tokenizer.from_str(tokenizer)
     library.no_truncation()
     library.no_padding()
-
-    def encode(chunks: list[str]) -> Ragged:
-        calls = (chunks[start : start + _CHUNKS_PER_CALL] for start in range(0, len(chunks), _CHUNKS_PER_CALL))
-        lists = [each.ids for some in calls for each in library.encode_batch_fast(some, add_special_tokens=False)]
-        return Ragged.of_lengths(np.fromiter(chain.from_iterable(lists), np.int32), [*map(len, lists)])
-
-    return ChunkEncoder(json.loads(tokenizer), encode, _CACHE_BYTES)
+    return ChunkEncoder(definition, RunEncoder(definition, library), _CACHE_BYTES)
